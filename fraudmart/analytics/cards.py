@@ -1,13 +1,15 @@
-"""How cards are used."""
+"""How cards are used. The transactions should come from a stored table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.measures import DECLINED, SUCCEEDED
 from fraudmart.operators.joins import skew_join
-from fraudmart.operators.ordered import Trailing, middle_values, with_trailing_sums
+from fraudmart.operators.ordered import Running, Trailing, with_running, with_trailing_sums
 from fraudmart.scratch import materialize
 
+COLUMNS = ("card_num", "amount", "oper_result")
+
 _CARD_DAY = ["card_num", "transaction_day"]
 
 
@@ -42,13 +44,12 @@ def amount_spikes(
 ) -> DataFrame:
     """Successes of at least ``factor`` times their card's exact median over the days before.
 
-    The median is worked out only for the days on which a spike is possible at all: those whose
-    largest amount is that far above the smallest of a long enough baseline.
+    The median, the lower one for an even count, matters only if it is small enough to make the
+    day's largest amount a spike. So only the few baseline amounts that small are put in order, and
+    the median is among them if they reach to the middle of the whole baseline.
     """
-    spending = materialize(
-        transactions.where(f"card_num IS NOT NULL AND {SUCCEEDED} AND amount > 0").select(
-            "transaction_id", *_CARD_DAY, "transaction_date", "amount"
-        )
+    spending = transactions.where(f"card_num IS NOT NULL AND {SUCCEEDED} AND amount > 0").select(
+        "transaction_id", *_CARD_DAY, "transaction_date", "amount"
     )
     before = f"""OVER (PARTITION BY card_num ORDER BY transaction_day
                        RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"""
@@ -61,17 +62,26 @@ def amount_spikes(
             "card_num",
             "transaction_day AS suspect_day",
             "baseline_count",
-            f"""explode(sequence(transaction_day - {baseline_days}, transaction_day - 1))
-                AS transaction_day""",
+            "high",
+            f"explode(sequence(1, {baseline_days})) AS days_before",
         )
+        .withColumn("transaction_day", F.expr("suspect_day - days_before"))
     )
-    baselines = skew_join(spending, suspect_days, _CARD_DAY)
-    medians = middle_values(baselines, ["card_num", "suspect_day", "baseline_count"], "amount")
-    medians = medians.selectExpr(
-        "card_num",
-        "suspect_day AS transaction_day",
-        "baseline_count",
-        "lower_middle AS baseline_median",
+    baseline = ["card_num", "suspect_day", "baseline_count"]
+    small_amounts = materialize(
+        skew_join(spending, suspect_days, _CARD_DAY, where=f"high >= {factor} * amount")
+        .groupBy(*baseline, "amount")
+        .agg(F.expr("count(*) AS copies"))
+    )
+    medians = (
+        with_running(small_amounts, baseline, ["amount"], reached=Running("sum", "copies"))
+        .where("(baseline_count + 1) DIV 2 BETWEEN reached - copies + 1 AND reached")
+        .selectExpr(
+            "card_num",
+            "suspect_day AS transaction_day",
+            "baseline_count",
+            "amount AS baseline_median",
+        )
     )
     is_spike = f"amount >= {factor} * baseline_median"
     return skew_join(spending, medians, _CARD_DAY, where=is_spike).drop("transaction_day")

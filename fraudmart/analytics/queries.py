@@ -62,12 +62,12 @@ def client_activity_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def card_velocity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How busy each transaction's card was in the 20 minutes, hour and day up to it."""
-    return cards.velocity(Dataset(spark, sf_dir).transactions)
+    return cards.velocity(Dataset(spark, sf_dir).stored_transactions(*cards.COLUMNS))
 
 
 def card_amount_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Successful operations of ten times what their card usually spent in the week before."""
-    return cards.amount_spikes(Dataset(spark, sf_dir).transactions)
+    return cards.amount_spikes(Dataset(spark, sf_dir).stored_transactions(*cards.COLUMNS))
 
 
 def city_turnover_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,7 +97,8 @@ def terminal_risk_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def terminal_decline_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unbroken runs of declines at a terminal: an outage, or stolen cards being tested."""
-    return terminals.decline_runs(Dataset(spark, sf_dir).transactions)
+    data = Dataset(spark, sf_dir)
+    return terminals.decline_runs(data.stored_transactions("terminal", "card_num", "oper_result"))
 
 
 def common_point_of_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:

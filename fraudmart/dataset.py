@@ -22,7 +22,7 @@ from fraudmart.sources.landing import LandingArea
 from fraudmart.warehouse.blacklist import merge_blacklist
 from fraudmart.warehouse.store import Warehouse
 from fraudmart.warehouse.terminals import history_of
-from fraudmart.warehouse.transactions import first_deliveries
+from fraudmart.warehouse.transactions import first_deliveries, with_transaction_day
 
 # Stands in for the latest day of a feed without rows, for which every day gives the same result.
 _ANY_DAY = date(1970, 1, 1)
@@ -84,6 +84,11 @@ class Dataset:
         """Each transaction id's first row, if it is dated."""
         return self.all_transactions.where("transaction_date IS NOT NULL")
 
+    def stored_transactions(self, *columns: str) -> DataFrame:
+        """Id, time, day and the given columns of ``transactions``, for jobs that read them twice."""
+        kept = self.transactions.selectExpr("transaction_id", "transaction_date", *columns)
+        return with_transaction_day(materialize(kept))
+
     @cached_property
     def last_transaction_day(self) -> date:
         """A day that no transaction lies after."""

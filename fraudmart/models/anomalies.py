@@ -49,7 +49,7 @@ def ranked_anomalies(transactions: DataFrame, master: MasterData, history: DataF
         "0 AS everyone",
     )
     return with_running(
-        scored,
+        materialize(scored),
         ["everyone"],
         ["anomaly_score", "transaction_id", "client_id"],
         anomaly_rank=Running("sum", "1", backwards=True),

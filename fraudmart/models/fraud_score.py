@@ -3,9 +3,13 @@
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fraudmart.functions.measures import DECLINED
-from fraudmart.operators.ordered import Running, with_previous, with_running
+from fraudmart.operators.joins import skew_join
+from fraudmart.operators.ordered import with_previous
+
+COLUMNS = ("card_num", "amount", "oper_type", "oper_result", "terminal")
 
 _LOG_AMOUNT = "ln(1 + greatest(double(amount), 0))"
 _SECONDS_SINCE = "bigint(transaction_date - {}.transaction_date)"
@@ -13,7 +17,7 @@ _SECONDS_SINCE = "bigint(transaction_date - {}.transaction_date)"
 # A feature draws only on the transaction and its card's earlier ones, so it is known in time.
 FEATURES = {
     "size": "log_amount",
-    "size_over_habit": "log_amount - try_divide(log_total - log_amount, operations - 1)",
+    "size_over_habit": "log_amount - habit",
     "size_over_previous": "log_amount - previous_1.log_amount",
     "hour": "hour(transaction_date)",
     "is_withdrawal": "oper_type = 'WITHDRAW'",
@@ -36,11 +40,19 @@ def with_features(transactions: DataFrame) -> DataFrame:
         f"{_LOG_AMOUNT} AS log_amount",
         "coalesce(card_num, 'no card ' || transaction_id) AS card",
     )
-    habits = with_running(
-        rows, ["card"], order, operations=Running("sum", "1"), log_total=Running("sum", "log_amount")
+    earlier_days = "OVER (PARTITION BY card ORDER BY transaction_day ROWS UNBOUNDED PRECEDING)"
+    habits = (
+        rows.groupBy("card", "transaction_day")
+        .agg(F.expr("sum(log_amount) AS total"), F.expr("count(*) AS n"))
+        .selectExpr(
+            "card",
+            "transaction_day",
+            f"try_divide(sum(total) {earlier_days} - total, sum(n) {earlier_days} - n) AS habit",
+        )
     )
     recalled = ["transaction_date", "log_amount", "oper_result", "terminal"]
-    return with_previous(habits, ["card"], order, recalled, depth=2).selectExpr(
+    recent = with_previous(rows, ["card"], order, recalled, depth=2)
+    return skew_join(recent, habits, ["card", "transaction_day"]).selectExpr(
         *order,
         "transaction_day",
         *(f"coalesce(float({value}), 0F) AS {name}" for name, value in FEATURES.items()),
@@ -51,10 +63,13 @@ def train(examples: DataFrame, model_path: object, seed: int = 0) -> None:
     """Fit the forest to rows of features with ``is_fraud``, and save it under a new path.
 
     It is a regression on 0 and 1, whose prediction is the share of frauds among similar examples
-    and is defined even if all verdicts agree.
+    and is defined even if all verdicts agree. Verdicts are scarce, so every tree sees them all and
+    the trees differ by the features that they may choose from.
     """
     labelled = examples.selectExpr(*FEATURES, "double(is_fraud) AS label")
-    forest = RandomForestRegressor(numTrees=30, maxDepth=7, minInstancesPerNode=5, seed=seed)
+    forest = RandomForestRegressor(
+        numTrees=30, maxDepth=7, minInstancesPerNode=5, bootstrap=False, seed=seed
+    )
     forest.fit(_assembled(labelled)).save(str(model_path))
 
 

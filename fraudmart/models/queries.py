@@ -16,7 +16,8 @@ def fraud_score_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     data = Dataset(spark, sf_dir)
     is_new = f"transaction_day >= DATE '{latest_day(data.transaction_feed) - timedelta(3)}'"
-    features = materialize(fraud_score.with_features(data.transactions))
+    transactions = data.stored_transactions(*fraud_score.COLUMNS)
+    features = materialize(fraud_score.with_features(transactions))
     examples = materialize(features.where(f"NOT {is_new}").join(data.verdicts, "transaction_id"))
     if examples.isEmpty():
         return features.where(is_new).selectExpr("transaction_id", "transaction_date", "0.5D score")

@@ -40,10 +40,10 @@ def with_segments(habits: DataFrame, segments: int = 4) -> DataFrame:
     spreads = habits.selectExpr(*(f"stddev_pop({name})" for name in HABITS)).first()
     scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(HABITS, spreads)]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    # A start can leave a segment empty when many cards are alike; another one is tried then.
-    for seed in range(_MAX_STARTS):
-        kmeans = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005, seed=seed)
-        model = kmeans.fit(points)
+    # When most cards are alike, a start can miss a segment. The next one then searches longer.
+    kmeans = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005)
+    for start in range(1, _MAX_STARTS + 1):
+        model = kmeans.setSeed(start).setInitSteps(2**start).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     return model.transform(points).drop("features")

@@ -11,6 +11,7 @@ from fraudmart.operators.joins import skew_join
 from fraudmart.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 5
+_SPREADS_PER_CHECKPOINT = 10
 _LINKS_PER_SALT = 50_000
 
 
@@ -104,38 +105,40 @@ def spread_from_seeds(
     """Personalised PageRank: a ``score`` for every ``node`` of distinct, undirected ``edges``.
 
     The ``seeds``, one row per ``node``, share a score of 1 at the start. The links are the large
-    side, so they are shuffled once and that shuffle serves every iteration. A hub's links are
-    salted in proportion to their number, and only its one score is copied to each salt.
+    side, so they are reduced to numbers and shuffled once for all iterations between checkpoints.
+    A hub's links are salted in proportion to their number, and its score is copied to each salt.
     """
-    links = both_ways(edges)
-    seed_count = seeds.count()
+    start = f"1D / {seeds.count() or 1} AS start"
     nodes = materialize(
-        links.selectExpr("node", "1 AS degree", "0D AS start")
-        .unionByName(seeds.selectExpr("node", "0 AS degree", f"1D / {seed_count or 1} AS start"))
+        both_ways(edges)
+        .selectExpr("node", "1 AS degree", "0D AS start")
+        .unionByName(seeds.selectExpr("node", "0 AS degree", start))
         .groupBy("node")
         .agg(F.expr("sum(degree) AS degree"), F.expr("max(start) AS start"))
-        .withColumn("salts", F.expr(f"ceil(degree / {_LINKS_PER_SALT})"))
-    )
-    hubs = nodes.where("salts > 1").select("node", "salts")
-    links = materialize(
-        skew_join(links, hubs, "node", "left").selectExpr(
-            "node", "neighbour", "pmod(xxhash64(neighbour), coalesce(salts, 1)) AS salt"
+        .selectExpr(
+            "*", "monotonically_increasing_id() AS id", f"ceil(degree / {_LINKS_PER_SALT}) AS salts"
         )
     )
+    numbered = edges
+    for end in ("node", "neighbour"):
+        numbers = nodes.selectExpr(f"node AS {end}", "struct(id, salts) AS number")
+        numbered = skew_join(numbered, numbers, end).drop(end).withColumnRenamed("number", end)
+    links = both_ways(materialize(numbered)).selectExpr(
+        "node.id", "pmod(xxhash64(neighbour.id), node.salts) AS salt", "neighbour.id AS target"
+    )
 
     scores = nodes.withColumn("score", F.col("start"))
-    for iteration in range(1, iterations + 1):
+    for iteration in range(iterations):
+        if iteration and iteration % _SPREADS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
         shares = scores.selectExpr(
-            "node", "explode(sequence(0, salts - 1)) AS salt", "score / degree AS share"
+            "id", "explode(sequence(0, salts - 1)) AS salt", "score / degree AS share"
         )
         received = (
-            links.join(shares, ["node", "salt"])
-            .groupBy(F.col("neighbour").alias("node"))
+            links.join(shares, ["id", "salt"])
+            .groupBy(F.expr("target AS id"))
             .agg(F.expr("sum(share) AS received"))
         )
-        scores = nodes.join(received, "node").selectExpr(
-            *nodes.columns, f"(1 - {damping}D) * start + {damping}D * received AS score"
-        )
-        if iteration % _STEPS_PER_CHECKPOINT == 0 and iteration < iterations:
-            scores = materialize(scores)
+        score = F.expr(f"(1 - {damping}D) * start + {damping}D * received")
+        scores = nodes.join(received, "id").withColumn("score", score)
     return scores.select("node", "score")

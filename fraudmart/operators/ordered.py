@@ -4,7 +4,8 @@ A plain window sorts each group in one task. These operators first cut the overs
 slices, run the window within each slice, and pass on only what a slice needs to know of the
 others: a few neighbouring rows, or their totals. With no oversized group they are a plain window.
 
-``order`` must be unique within a group. The input is stored once, so select what is needed first.
+``order`` must be unique within a group. The rows are counted and sampled before they are sorted,
+so they should come from a stored table; ``materialize`` any that are costly to compute.
 """
 
 from collections.abc import Sequence
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.clock import MICROS_PER_SECOND, epoch_micros
-from fraudmart.operators.ranking import top_per_key
-from fraudmart.operators.slices import SAMPLES_PER_SLICE, SLICE, slice_groups
+from fraudmart.operators.slices import LENT, SLICE, slice_groups
+from fraudmart.scratch import materialize
 
 # How a slice's own running value combines with that of the slices before it.
 _COMBINED = {
@@ -56,23 +57,14 @@ def with_previous(
     depth: int = 1,
 ) -> DataFrame:
     """Add ``previous_1`` to ``previous_<depth>``: the ``columns`` of the rows before, as structs."""
-    if not 1 <= depth <= SAMPLES_PER_SLICE:
-        raise ValueError(f"depth must be between 1 and {SAMPLES_PER_SLICE}, not {depth}")
-    sliced, is_cut = slice_groups(rows, keys, order)
-    sliced = sliced.withColumn("_lent", F.lit(False))
-    if is_cut:
-        last_first = [F.desc(column) for column in order]
-        hot = sliced.where(f"{SLICE} IS NOT NULL")
-        tails = top_per_key(hot, [*keys, SLICE], last_first, depth, "_place").drop("_place")
-        lent_to_next = tails.withColumns({SLICE: F.expr(f"{SLICE} + 1"), "_lent": F.lit(True)})
-        sliced = sliced.unionByName(lent_to_next)
+    sliced, _ = slice_groups(rows, keys, order, overlap=depth)
     window = _over([*keys, SLICE], order)
     previous = [f"lag(_row, {back}) {window} AS previous_{back}" for back in range(1, depth + 1)]
     return (
         sliced.selectExpr("*", f"struct({', '.join(columns)}) AS _row")
         .selectExpr("*", *previous)
-        .where("NOT _lent")
-        .drop(SLICE, "_lent", "_row")
+        .where(f"NOT {LENT}")
+        .drop(SLICE, LENT, "_row")
     )
 
 
@@ -91,7 +83,7 @@ def with_running(
         ),
     )
     if not is_cut:
-        return within_slices.drop(SLICE)
+        return within_slices.drop(SLICE, LENT)
 
     # One row per slice of a cut group, so the broadcast is bounded like the cuts themselves.
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -127,9 +119,10 @@ def with_trailing_sums(
     """
     timed = rows.withColumn("_micros", epoch_micros(time))
     sliced, is_cut = slice_groups(timed, keys, ["_micros", row_key])
-    result = _trailing_by_difference(sliced.where(f"{SLICE} IS NULL").drop(SLICE), keys, sums)
+    ordinary = sliced.where(f"{SLICE} IS NULL").drop(SLICE, LENT)
+    result = _trailing_by_difference(ordinary, keys, sums)
     if is_cut:
-        hot = sliced.where(f"{SLICE} IS NOT NULL").drop(SLICE)
+        hot = sliced.where(f"{SLICE} IS NOT NULL").drop(SLICE, LENT)
         result = result.unionByName(_trailing_by_sweep(hot, keys, row_key, sums))
     return result.drop("_micros")
 
@@ -176,14 +169,12 @@ def _trailing_by_sweep(
     return swept.where(f"_phase = {read}").select(*rows.columns, *sums)
 
 
-def middle_values(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1"
-) -> DataFrame:
+def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact ``lower_middle`` and ``upper_middle`` of each group, equal for an odd count.
 
     Spark's ``median`` holds a group's distinct values in one task's memory; this does not.
     """
-    counts = rows.groupBy(*keys, value).agg(F.expr(f"sum({weight}) AS _weight"))
+    counts = materialize(rows.groupBy(*keys, value).agg(F.expr("count(*) AS _weight")))
     placed = with_running(
         counts,
         keys,

@@ -2,72 +2,81 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.scratch import materialize
-
 SLICE = "_slice"
+LENT = "_lent"
+MAX_OVERLAP = 16
 MIN_SLICE_ROWS_SETTING = "spark.fraudmart.minSliceRows"
 
-# Every slice but a group's last has at least this many rows, as it holds that many sampled ones.
-SAMPLES_PER_SLICE = 16
-
 _DEFAULT_MIN_SLICE_ROWS = 50_000
 _SLICES_PER_PARTITION = 4
+_SAMPLES_PER_SLICE = 64
 _MAX_CUTS = 65_535
 
 
 def slice_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], overlap: int = 0
 ) -> tuple[DataFrame, bool]:
-    """Add the column ``SLICE``, and say whether any group had to be cut.
+    """Add the columns ``SLICE`` and ``LENT``, and say whether any group had to be cut.
 
     The slice is null in ordinary groups. In a group with more than one task's share of the rows it
     counts up from 0 along ``order``, which must be unique within the group. The cuts follow the
     rows rather than the clock, so a burst, or a crowd at one instant, is cut as evenly as steady
     traffic. They are placed from a sample, which decides only how the work is shared: every row
     is kept, and any choice of cuts leads to the same results.
+
+    At least the last ``overlap`` rows of each slice are repeated in the next, marked as lent.
     """
-    stored = materialize(rows)
-    position = f"struct({', '.join(order)})"
-    cuts, cut_count = _choose_cuts(stored, keys, position)
+    if not 0 <= overlap <= MAX_OVERLAP:
+        raise ValueError(f"Slices can overlap by up to {MAX_OVERLAP} rows, not by {overlap}")
+    placed = rows.withColumn("_position", F.expr(f"struct({', '.join(order)})"))
+    cuts, cut_count = _choose_cuts(placed, keys, overlap)
     if not cut_count:
-        return stored.withColumn(SLICE, F.expr("CAST(NULL AS INT)")), False
+        return rows.selectExpr("*", f"CAST(NULL AS INT) AS {SLICE}", f"false AS {LENT}"), False
 
-    cuts_by_group = cuts.groupBy(*keys).agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
-    sliced = stored.join(F.broadcast(cuts_by_group), list(keys), "left").withColumn(SLICE, F.lit(0))
+    cuts_by_group = cuts.groupBy(*keys).agg(
+        F.expr("sort_array(collect_list(struct(last, lend_from))) AS _cuts")
+    )
+    sliced = placed.join(F.broadcast(cuts_by_group), list(keys), "left").withColumn("_n", F.lit(0))
     # A binary search, unrolled so that it is compiled and reads the broadcast cuts in place.
     for power in reversed(range(cut_count.bit_length())):
-        further = f"{SLICE} + {2**power}"
-        passed = f"get(_cuts, {further} - 1) < {position}"
-        sliced = sliced.withColumn(SLICE, F.expr(f"if({passed}, {further}, {SLICE})"))
-    # The generator keeps later filters from being rewritten in terms of the whole search.
-    found = F.expr(f"explode(array(if(_cuts IS NULL, NULL, {SLICE})))")
-    return sliced.select(*stored.columns, found.alias(SLICE)), True
+        passed = f"get(_cuts, _n + {2**power - 1}).last < _position"
+        sliced = sliced.withColumn("_n", F.expr(f"if({passed}, _n + {2**power}, _n)"))
+    is_lent = f"{overlap} > 0 AND get(_cuts, _n).lend_from <= _position"
+    slices = f"CASE WHEN {is_lent} THEN array(_n, _n + 1) WHEN _cuts IS NOT NULL THEN array(_n) END"
+    copies = sliced.selectExpr(*rows.columns, f"posexplode_outer({slices}) AS (_copy, {SLICE})")
+    return copies.selectExpr(*rows.columns, SLICE, f"_copy <=> 1 AS {LENT}"), True
 
 
 def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], position: str
+    rows: DataFrame, keys: Sequence[str], overlap: int
 ) -> tuple[DataFrame | None, int]:
-    """The last position of each full slice, and their number, which is at most ``_MAX_CUTS``."""
-    spark = rows.sparkSession
+    """Where each full slice ends and its overlap begins, and how many: ``_MAX_CUTS`` at most."""
+    settings = rows.sparkSession.conf
     row_count = rows.count()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
     slice_rows = max(
         row_count // min(_SLICES_PER_PARTITION * partitions, _MAX_CUTS // 2),
-        int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))),
-        SAMPLES_PER_SLICE,
+        int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))),
+        MAX_OVERLAP,
     )
     if row_count <= slice_rows:
         return None, 0
+    samples = min(_SAMPLES_PER_SLICE, slice_rows)
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _position)"
     cuts = (
-        rows.selectExpr(*keys, f"{position} AS _cut")
-        .sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
-        .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        .where(f"_nth % {SAMPLES_PER_SLICE} = 0")
-        .drop("_nth")
+        rows.select(*keys, "_position")
+        .sample(samples / slice_rows, seed=0)
+        .selectExpr(
+            *keys,
+            "_position AS last",
+            f"lag(_position, {max(overlap - 1, 0)}) {in_order} AS lend_from",
+            f"row_number() {in_order} AS nth",
+        )
+        .where(f"nth % {samples} = 0")
         .limit(_MAX_CUTS)
-        .toArrow()
     )
-    return (spark.createDataFrame(cuts), cuts.num_rows) if cuts.num_rows else (None, 0)
+    fixed = cuts.toArrow()
+    return rows.sparkSession.createDataFrame(fixed, cuts.schema), fixed.num_rows

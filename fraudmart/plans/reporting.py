@@ -60,7 +60,9 @@ def rebuild_report(
     state = warehouse.latest()
     known = {*state.days(tables.TRANSACTIONS), *state.days(tables.REPORT)}
     days = sorted(day for day in known if first_day <= day <= last_day)
-    _report_again(warehouse, days)
+    if days:
+        with scratch_scope(warehouse.spark), warehouse.updating() as update:
+            report_days(update, days, include_late=True)
     return days
 
 
@@ -72,24 +74,24 @@ def stale_days(state: State) -> list[date]:
 
 
 def restate_report(warehouse: Warehouse) -> DataFrame:
-    """Report the stale days again, and return the rows whose number of copies changed."""
-    published = warehouse.latest()
-    days = stale_days(published)
-    _report_again(warehouse, days)
-    before = published.read(tables.REPORT, days).withColumn("is_new", F.lit(False))
-    after = warehouse.read(tables.REPORT, days).withColumn("is_new", F.lit(True))
-    return (
-        before.unionByName(after)
-        .groupBy(*tables.REPORT.columns)
-        .agg(
-            F.expr("count_if(NOT is_new) AS copies_before"),
-            F.expr("count_if(is_new) AS copies_after"),
-        )
-        .where("copies_before <> copies_after")
-    )
-
+    """Report the stale days again, and return the rows whose number of copies changed.
 
-def _report_again(warehouse: Warehouse, days: Sequence[date]) -> None:
-    if days:
-        with scratch_scope(warehouse.spark), warehouse.updating() as update:
-            report_days(update, days, include_late=True)
+    These corrections are also added to their own table, in the same commit.
+    """
+    days = stale_days(warehouse.latest())
+    if not days:
+        return warehouse.read(tables.REPORT_CORRECTIONS).limit(0)
+    with scratch_scope(warehouse.spark), warehouse.updating() as update:
+        before = update.read(tables.REPORT, days).withColumn("is_new", F.lit(False))
+        report_days(update, days, include_late=True)
+        after = update.read(tables.REPORT, days).withColumn("is_new", F.lit(True))
+        corrections = (
+            before.unionByName(after)
+            .groupBy(*tables.REPORT.columns)
+            .agg(
+                F.expr("count_if(NOT is_new) AS copies_before"),
+                F.expr("count_if(is_new) AS copies_after"),
+            )
+            .where("copies_before <> copies_after")
+        )
+        return update.append(tables.REPORT_CORRECTIONS, corrections)

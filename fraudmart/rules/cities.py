@@ -70,7 +70,7 @@ def with_partners(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> D
     """
     timed = _in_periods(sightings, limit_seconds)
     place = f"row_number() OVER (PARTITION BY {', '.join(_PERIOD)} ORDER BY {{}}, terminal_city)"
-    witnesses = (
+    witnesses = materialize(
         _travellers_stays(timed)
         .selectExpr("*", f"least({place.format('arrived')}, {place.format('departed DESC')}) AS nth")
         .where("nth <= 2")
@@ -112,9 +112,9 @@ def different_city_hits(
 
 def city_hops(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> DataFrame:
     """The sightings whose very next one that day is in another city, within the limit."""
-    kept = ["transaction_id", "transaction_date", "terminal_city"]
+    order = ["transaction_date", "transaction_id"]
     return (
-        with_previous(sightings, _CLIENT_DAY, ["transaction_date", "transaction_id"], kept)
+        with_previous(materialize(sightings), _CLIENT_DAY, order, [*order, "terminal_city"])
         .where("previous_1.terminal_city <> terminal_city")
         .where(f"transaction_date - previous_1.transaction_date <= INTERVAL {limit_seconds} SECONDS")
         .selectExpr(
@@ -232,8 +232,9 @@ def arrivals_from_elsewhere(visits: DataFrame, limit_seconds: int = LIMIT_SECOND
     the latest such other visit; two cities at one time count for each other.
     """
     keys, order = ["client_id"], ["event_dt", "terminal_city"]
-    tied = visits.withColumn("tied", F.expr("count(*) OVER (PARTITION BY client_id, event_dt) > 1"))
-    moves = with_previous(tied, keys, order, order).selectExpr(
+    tied = F.expr("count(*) OVER (PARTITION BY client_id, event_dt) > 1")
+    marked = materialize(visits.withColumn("tied", tied))
+    moves = with_previous(marked, keys, order, order).selectExpr(
         *visits.columns,
         """CASE
                WHEN tied THEN event_dt
@@ -241,7 +242,7 @@ def arrivals_from_elsewhere(visits: DataFrame, limit_seconds: int = LIMIT_SECOND
            END AS elsewhere_at""",
     )
     return (
-        with_running(moves, keys, order, previous_time=Running("max", "elsewhere_at"))
+        with_running(materialize(moves), keys, order, previous_time=Running("max", "elsewhere_at"))
         .where(f"event_dt <= previous_time + INTERVAL {limit_seconds} SECONDS")
         .drop("elsewhere_at")
     )

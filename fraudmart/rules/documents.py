@@ -4,6 +4,7 @@ A document is invalid from its expiry day on, and one without an expiry never is
 result does not matter.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,45 +12,41 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators.joins import skew_join
 from fraudmart.rules import hits
-from fraudmart.rules.owners import card_owners
 from fraudmart.sources.feeds import MasterData
 
 PASSPORT_REASONS = ("passport_expired", "passport_blacklisted")
 ACCOUNT_REASONS = ("account_expired",)
 BLOCK_REASONS = PASSPORT_REASONS + ACCOUNT_REASONS
 
+_INVALID_FROM = {
+    hits.BAD_PASSPORT: "least(passport_valid_to, first_seen_dt)",
+    hits.BAD_ACCOUNT: "account_valid_to",
+}
 
-def bad_passport_owners(master: MasterData, blacklist: DataFrame) -> DataFrame:
-    """Card owners, each ``blocked_from`` the day its passport expired or was first listed."""
-    listed = blacklist.select("passport_num", "first_seen_dt")
-    clients = skew_join(master.clients, listed, "passport_num", "left").withColumn(
-        "passport_valid_to", F.least("passport_valid_to", "first_seen_dt")
-    )
-    owners = card_owners(MasterData(master.cards, master.accounts, clients))
-    return _blocked(owners, "passport_valid_to", hits.BAD_PASSPORT)
-
-
-def bad_account_owners(master: MasterData) -> DataFrame:
-    """Card owners, each ``blocked_from`` the day that card's own contract expired."""
-    return _blocked(card_owners(master), "account_valid_to", hits.BAD_ACCOUNT)
-
-
-def _blocked(owners: DataFrame, since: str, event_type: str) -> DataFrame:
-    return owners.selectExpr(
-        "card_num", "passport_num", "fio", "phone", f"{since} AS blocked_from"
-    ).withColumn("event_type", F.lit(event_type))
 
-
-def blocked_owner_hits(
-    transactions: DataFrame, owners: DataFrame, last_day: date = date.max
+def invalid_document_hits(
+    transactions: DataFrame,
+    owners: DataFrame,
+    event_types: Sequence[str] = tuple(_INVALID_FROM),
+    last_day: date = date.max,
 ) -> DataFrame:
-    """A report row for each transaction and each of its card's owners blocked by that day.
+    """A report row for each transaction, owner of its card and rule that applied on its day.
 
-    Given the ``last_day`` that the transactions reach, the great majority of owners, whose
-    documents outlast it, are dropped before any join.
+    The passport rule needs owners ``with_listing``. Given the ``last_day`` that the transactions
+    reach, the great majority of owners, whose documents outlast it, never meet the transactions.
     """
-    blocked = owners.where(f"blocked_from <= DATE '{last_day}'")
-    return hits.report_rows(on_blocked_cards(transactions, blocked))
+    rules = ", ".join(f"'{event_type}', {_INVALID_FROM[event_type]}" for event_type in event_types)
+    in_time = " OR ".join(f"{_INVALID_FROM[rule]} <= DATE '{last_day}'" for rule in event_types)
+    blocks = owners.where(in_time).selectExpr(
+        "*", f"stack({len(event_types)}, {rules}) AS (event_type, blocked_from)"
+    )
+    return hits.report_rows(on_blocked_cards(transactions, blocks))
+
+
+def with_listing(people: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Add ``first_seen_dt``, the day that each ``passport_num`` was first blacklisted, if ever."""
+    listed = blacklist.select("passport_num", "first_seen_dt")
+    return skew_join(people, listed, "passport_num", "left")
 
 
 def on_blocked_cards(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -63,9 +60,8 @@ def card_blocks(master: MasterData, blacklist: DataFrame, last_day: date = date.
     Each of ``BLOCK_REASONS`` is a column with the first day that it applies, if it ever does, and
     ``blocked_from`` is the earliest of them. Repeated master rows are merged before each join.
     """
-    listed = blacklist.select("passport_num", "first_seen_dt")
     clients = (
-        skew_join(master.clients, listed, "passport_num", "left")
+        with_listing(master.clients, blacklist)
         .groupBy("client_id")
         .agg(
             F.expr("min(passport_valid_to) AS passport_expired"),

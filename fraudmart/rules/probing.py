@@ -1,4 +1,7 @@
-"""Amount probing: declined operations with falling amounts, soon followed by one that succeeds."""
+"""Amount probing: declined operations with falling amounts, soon followed by one that succeeds.
+
+The transactions are read more than once, so they should come from a stored table.
+"""
 
 from collections.abc import Sequence
 
@@ -9,9 +12,7 @@ from fraudmart.functions.measures import DECLINED, SUCCEEDED, total
 from fraudmart.operators.joins import skew_join
 from fraudmart.operators.ordered import Running, with_previous, with_running
 from fraudmart.rules import hits
-from fraudmart.rules.owners import card_owners
 from fraudmart.scratch import materialize
-from fraudmart.sources.feeds import MasterData
 
 CHAIN_LENGTH = 3
 LIMIT_SECONDS = 1200
@@ -22,11 +23,12 @@ CARD_AND_DAY = ("card_num", "transaction_day")
 CARD = ("card_num",)
 
 ORDER = ("transaction_date", "transaction_id")
+COLUMNS = ("card_num", "amount", "oper_result")
 _STEP = ("transaction_date", "amount", "oper_result")
 
 
 def _with_predecessors(transactions: DataFrame, within: Sequence[str], depth: int) -> DataFrame:
-    needed = dict.fromkeys([*within, *ORDER, *_STEP, "card_num"])
+    needed = dict.fromkeys([*within, *ORDER, *COLUMNS])
     rows = transactions.selectExpr(*needed).dropna(subset=[*within, "transaction_date"])
     return with_previous(rows, within, ORDER, _STEP, depth)
 
@@ -69,9 +71,9 @@ def probing_chains(
     )
 
 
-def probing_hits(chains: DataFrame, master: MasterData, *leading: str) -> DataFrame:
+def probing_hits(chains: DataFrame, owners: DataFrame, *leading: str) -> DataFrame:
     """A report row for each chain and each owner of the card that succeeded."""
-    owned = skew_join(chains, card_owners(master), "card_num")
+    owned = skew_join(chains, owners, "card_num")
     return hits.report_rows(owned.withColumn("event_type", F.lit(hits.AMOUNT_PROBING)), *leading)
 
 
@@ -81,7 +83,7 @@ def long_chains(
     """Each card's chains of at least ``min_length``, followed back as far as the limit allows."""
     limit = f"INTERVAL {limit_seconds} SECONDS"
     continues = f"(previous_1.{DECLINED} AND previous_1.amount > amount) IS TRUE"
-    members = (
+    members = materialize(
         _with_predecessors(transactions, CARD_AND_DAY, 1)
         .selectExpr(*CARD_AND_DAY, "transaction_id", *_STEP, f"{continues} AS continues")
         .where(f"{DECLINED} OR {SUCCEEDED} AND continues")

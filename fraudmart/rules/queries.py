@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.dataset import Dataset, latest_day, scratch_warehouse
 from fraudmart.operators.joins import skew_join
-from fraudmart.rules import cities, documents, probing
+from fraudmart.rules import cities, documents, hits, probing
 from fraudmart.rules.owners import card_owners, one_row_per_client
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.terminals import with_terminal_version
@@ -23,15 +23,18 @@ def transactions_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fraud_bad_passport(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every operation of a client whose passport had expired or been blacklisted by that day."""
     data = Dataset(spark, sf_dir)
-    owners = documents.bad_passport_owners(data.master, data.blacklist)
-    return documents.blocked_owner_hits(data.transactions, owners, data.last_transaction_day)
+    owners = documents.with_listing(card_owners(data.master), data.blacklist)
+    return documents.invalid_document_hits(
+        data.transactions, owners, [hits.BAD_PASSPORT], data.last_transaction_day
+    )
 
 
 def fraud_bad_account(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every operation on an account whose contract had expired by that day."""
     data = Dataset(spark, sf_dir)
-    owners = documents.bad_account_owners(data.master)
-    return documents.blocked_owner_hits(data.transactions, owners, data.last_transaction_day)
+    return documents.invalid_document_hits(
+        data.transactions, card_owners(data.master), [hits.BAD_ACCOUNT], data.last_transaction_day
+    )
 
 
 def card_stop_list(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,21 +75,22 @@ def fraud_cities_across_midnight(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fraud_amount_probing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A success straight after two declines with falling amounts, in the day's overall order."""
     data = Dataset(spark, sf_dir)
-    return probing.probing_hits(probing.probing_chains(data.transactions), data.master)
+    chains = probing.probing_chains(data.stored_transactions(*probing.COLUMNS))
+    return probing.probing_hits(chains, card_owners(data.master))
 
 
 def fraud_probing_per_card(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Amount probing within each card, where other traffic neither makes nor breaks a chain."""
     data = Dataset(spark, sf_dir)
-    chains = probing.probing_chains(data.transactions, probing.CARD_AND_DAY)
-    return probing.probing_hits(chains, data.master, "transaction_id", "card_num")
+    chains = probing.probing_chains(data.stored_transactions(*probing.COLUMNS), probing.CARD_AND_DAY)
+    return probing.probing_hits(chains, card_owners(data.master), "transaction_id", "card_num")
 
 
 def fraud_probing_long_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Probing chains of more than three operations, each with its whole extent."""
-    return probing.long_chains(Dataset(spark, sf_dir).transactions)
+    return probing.long_chains(Dataset(spark, sf_dir).stored_transactions(*probing.COLUMNS))
 
 
 def probing_threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many alerts per-card probing would raise under other chain lengths and time limits."""
-    return probing.threshold_sweep(Dataset(spark, sf_dir).transactions)
+    return probing.threshold_sweep(Dataset(spark, sf_dir).stored_transactions(*probing.COLUMNS))

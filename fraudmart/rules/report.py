@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from fraudmart.rules import cities, documents, probing
+from fraudmart.rules.owners import card_owners
+from fraudmart.scratch import materialize
 from fraudmart.session import in_parallel
 from fraudmart.sources.feeds import MasterData
 
@@ -30,17 +31,18 @@ def fraud_report(inputs: RuleInputs) -> DataFrame:
     """
     transactions, master = inputs.transactions, inputs.master
 
-    def invalid_documents() -> DataFrame:
-        passports = documents.bad_passport_owners(master, inputs.blacklist)
-        owners = passports.unionByName(documents.bad_account_owners(master))
-        return documents.blocked_owner_hits(transactions, owners, inputs.last_day)
-
     def different_cities() -> DataFrame:
         sightings = cities.sightings_of(transactions, master, inputs.terminal_history)
         return cities.different_city_hits(sightings, master.clients)
 
-    def amount_probing() -> DataFrame:
-        return probing.probing_hits(probing.probing_chains(transactions), master)
-
-    rules = (invalid_documents, different_cities, amount_probing)
-    return reduce(DataFrame.unionByName, in_parallel(transactions.sparkSession, *rules))
+    owners, chains, city_hits = in_parallel(
+        transactions.sparkSession,
+        lambda: materialize(documents.with_listing(card_owners(master), inputs.blacklist)),
+        lambda: materialize(probing.probing_chains(transactions)),
+        different_cities,
+    )
+    return (
+        documents.invalid_document_hits(transactions, owners, last_day=inputs.last_day)
+        .unionByName(city_hits)
+        .unionByName(probing.probing_hits(chains, owners))
+    )

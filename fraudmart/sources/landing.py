@@ -91,6 +91,8 @@ class LandingArea:
 
     def feed_files(self, feed: str | None = None) -> list[FeedFile]:
         """The files of one feed, or of all three, in the order of their paths."""
+        if not self.root.exists():
+            raise FileNotFoundError(f"There is no landing area at {self.root}")
         found = (FeedFile.parse(path) for path in self.root.walk())
         return sorted(file for file in found if file and feed in (None, file.feed))
 

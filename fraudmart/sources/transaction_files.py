@@ -46,74 +46,48 @@ class TransactionFiles:
 
 
 def read_transactions(landing: LandingArea, files: Sequence[FeedFile]) -> TransactionFiles:
-    """Read the files once. The result stays usable after they have been archived."""
-    lines = materialize(
-        landing.spark.read.text(landing.locations(files), lineSep="\n").select(
-            landing.scanned_file_path(),
-            F.expr("_metadata.file_block_start AS block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.expr("is_valid_utf8(value) AS is_utf8"),
-            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line"),
-        )
-    )
-    listing = file_listing(landing.spark, files)
-    blocks = materialize(
-        listing.join(_describe_blocks(lines), "file_path", "left").withColumn(
-            "problem", F.expr("if(block IS NULL, 'empty', problem)")
-        )
+    """Parse the files into a scratch table, which stays usable after they have been archived."""
+    text = landing.spark.read.text(landing.locations(files), lineSep="\n").select(
+        landing.scanned_file_path(),
+        F.expr("_metadata.file_block_start AS block"),
+        F.expr("monotonically_increasing_id() AS position"),
+        F.expr("is_valid_utf8(value) AS is_utf8"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line"),
     )
-    numbered = (
-        skew_join(lines, blocks.where("problem IS NULL"), ["file_path", "block"])
-        .withColumn("line_no", F.expr("position + to_line_no"))
-        .where("line_no > 1 AND raw_line <> ''")
-    )
-    unreadable = blocks.where("problem IS NOT NULL AND coalesce(block, 0) = 0")
+    layouts = materialize(_layouts(text, file_listing(landing.spark, files)))
+    typed = materialize(_typed(skew_join(text, layouts.where("problem IS NULL"), "file_path")))
+    unreadable = layouts.where("problem IS NOT NULL")
     return TransactionFiles(
-        _typed(numbered), unreadable.select("file_path", "feed", "batch_date", "problem")
+        _numbered(typed).where("line_no > 1 AND NOT raw_line <=> ''"),
+        unreadable.select("file_path", "feed", "batch_date", "problem"),
     )
 
 
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """What each split must know of its whole file: the header, any problem, and the lines before.
-
-    Positions are consecutive within a split, so this numbers the lines without sorting them.
-    """
-    whole_file = "OVER (PARTITION BY file_path)"
+def _layouts(text: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per file, the ``places`` of the business columns in its header, or else its ``problem``."""
+    headers = text.groupBy("file_path").agg(
+        F.expr("bool_and(is_utf8) AS is_utf8"),
+        F.expr("min_by(raw_line, position) FILTER (WHERE block = 0) AS header"),
+    )
     places = ", ".join(f"array_position(names, '{column}') - 1" for column in _COLUMNS)
+    problem = """
+        CASE
+            WHEN header IS NULL THEN 'empty'
+            WHEN NOT is_utf8 THEN 'not_utf8'
+            WHEN names IS NULL OR array_min(places) < 0 THEN 'missing_column'
+        END AS problem
+    """
     return (
-        lines.groupBy("file_path", "block")
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("max(position) AS last_position"),
-            F.expr("bool_and(is_utf8) AS is_utf8"),
-            F.expr("min_by(raw_line, position) AS first_line"),
-        )
-        .selectExpr(
-            "file_path",
-            "block",
-            """sum(line_count) OVER (PARTITION BY file_path ORDER BY block) - last_position
-               AS to_line_no""",
-            f"bool_and(is_utf8) {whole_file} AS is_utf8",
-            f"min_by(first_line, block) {whole_file} AS header",
-        )
-        .withColumn("names", F.expr(f"transform({_split('header')}, name -> {_unquote('name')})"))
+        listing.join(headers, "file_path", "left")
+        .withColumn("names", F.expr(_fields("header")))
         .withColumn("places", F.expr(f"CAST(array({places}) AS ARRAY<INT>)"))
-        .selectExpr(
-            "file_path",
-            "block",
-            "to_line_no",
-            "places",
-            "size(names) AS field_count",
-            """CASE
-                   WHEN NOT is_utf8 THEN 'not_utf8'
-                   WHEN names IS NULL OR array_min(places) < 0 THEN 'missing_column'
-               END AS problem""",
-        )
+        .selectExpr(*listing.columns, "places", "array_size(names) AS field_count", problem)
     )
 
 
 def _typed(lines: DataFrame) -> DataFrame:
-    origin = ["file_path", "line_no", "batch_date", "raw_line"]
+    """Each line's business columns, or the ``reason`` it is invalid together with its raw text."""
+    origin = ["file_path", "batch_date", "block", "position", "raw_line"]
     time = f"if(transaction_date RLIKE r'{_TIME}', transaction_date, NULL)"
     amount = f"if(amount RLIKE r'{_AMOUNT}', replace(amount, ',', '.'), NULL)"
     reason = """
@@ -123,39 +97,46 @@ def _typed(lines: DataFrame) -> DataFrame:
             WHEN amount IS NOT NULL AND typed_amount IS NULL THEN 'bad_amount'
         END
     """
-    # Splitting in a generator stops a filter on the reason from splitting each line many times.
     return (
-        lines.withColumn("fields", F.expr(f"explode(array({_split('raw_line')}))"))
+        lines.withColumn("fields", F.expr(_fields("raw_line")))
         .selectExpr(
             *origin,
             "array_size(fields) <=> field_count AS is_whole",
-            *(f"get(fields, places[{n}]) AS {column}" for n, column in enumerate(_COLUMNS)),
+            *(f"nullif(get(fields, places[{n}]), '') AS {name}" for n, name in enumerate(_COLUMNS)),
         )
-        .selectExpr(*origin, "is_whole", *(f"{_unquote(name)} AS {name}" for name in _COLUMNS))
         .selectExpr(
             "*",
             f"try_cast({time} AS TIMESTAMP_NTZ) AS typed_time",
             f"try_cast({amount} AS DECIMAL(18,2)) AS typed_amount",
         )
         .withColumn("reason", F.expr(reason))
+        .withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)"))
         .drop("is_whole", "transaction_date", "amount")
         .withColumnsRenamed({"typed_time": "transaction_date", "typed_amount": "amount"})
     )
 
 
-def _split(line: str) -> str:
-    """SQL for a line's fields with their quotes still on; null if a quoted field stays open."""
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``. Positions are consecutive within a block, so the lines need no sorting."""
+    lines_so_far = "sum(line_count) OVER (PARTITION BY file_path ORDER BY block)"
+    offsets = (
+        lines.groupBy("file_path", "block")
+        .agg(F.expr("count(*) AS line_count"), F.expr("max(position) AS last_position"))
+        .selectExpr("file_path", "block", f"{lines_so_far} - last_position AS to_line_no")
+    )
+    placed = skew_join(lines, materialize(offsets), ["file_path", "block"])
+    return placed.withColumn("line_no", F.expr("position + to_line_no"))
+
+
+def _fields(line: str) -> str:
+    """SQL for the array of a line's values; null if a quoted field stays open."""
+    inside_quotes = f"""replace(regexp_extract(field, r'^{_QUOTED}', 1), '""', '"')"""
+    after_quotes = f"regexp_extract(field, r'^{_QUOTED}([^;]*)', 2)"
     return rf"""
         CASE
             WHEN NOT contains({line}, '"') THEN split({line}, ';')
-            WHEN {line} || ';' RLIKE r'^(?:{_FIELD};)*+\z'
-                THEN regexp_extract_all({line} || ';', r'({_FIELD});', 1)
+            WHEN {line} || ';' RLIKE r'^(?:{_FIELD};)*+\z' THEN transform(
+                regexp_extract_all({line} || ';', r'({_FIELD});', 1),
+                field -> if(startswith(field, '"'), {inside_quotes} || {after_quotes}, field))
         END
     """
-
-
-def _unquote(field: str) -> str:
-    """SQL for a field's value; null if it is empty."""
-    inside = f"""replace(regexp_extract({field}, r'^{_QUOTED}', 1), '""', '"')"""
-    after = f"regexp_extract({field}, r'^{_QUOTED}([^;]*)', 2)"
-    return f"""nullif(if(startswith({field}, '"'), {inside} || {after}, {field}), '')"""

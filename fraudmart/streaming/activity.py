@@ -66,7 +66,7 @@ def start_decline_alerts(
         bursts = changed.where("is_burst").drop("is_burst")
         update.replace_days(DECLINE_ALERTS, unchanged.unionByName(bursts), days)
 
-    return sink.start("decline_alerts", windows, upsert, output_mode="update")
+    return sink.start("decline_alerts", windows, upsert, stateful=True)
 
 
 def start_sessions(

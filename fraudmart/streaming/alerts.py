@@ -132,7 +132,8 @@ def start_probing_alerts(
     def alert(update: Update, rows: DataFrame) -> None:
         last_day = distinct_days(rows)[-1]
         distinct = first_per_key(rows, [*probing.CARD, *probing.ORDER], ["row_id"])
-        steps = distinct.select(*OPEN_CHAINS.columns).unionByName(update.read(OPEN_CHAINS))
+        unfinished = update.read(OPEN_CHAINS)
+        steps = materialize(distinct.select(*OPEN_CHAINS.columns).unionByName(unfinished))
 
         def raise_alerts() -> None:
             chains = probing.probing_chains(steps, probing.CARD, chain_length, limit_seconds)

@@ -26,7 +26,7 @@ class WarehouseSink:
         name: str,
         stream: DataFrame,
         apply: Callable[[Update, DataFrame], None],
-        output_mode: str = "append",
+        stateful: bool = False,
         after_commit: Callable[[DataFrame], None] | None = None,
     ) -> StreamingQuery:
         """Run ``apply`` on each micro-batch, in one commit together with the batch's number.
@@ -34,12 +34,15 @@ class WarehouseSink:
         Spark repeats a batch if it was stopped before noting it as done, and the number shows that
         it must not be applied twice. ``after_commit`` does run again then. The checkpoint lies in
         the warehouse, so the two cannot be moved or restored apart.
+
+        A ``stateful`` stream hands on the rows that each batch changed. They are stored first,
+        because Spark's state advances only if a batch is computed in full.
         """
         spark = self.warehouse.spark
 
         def handle(batch: DataFrame, batch_no: int) -> None:
             with scratch_scope(spark):
-                rows = materialize(batch, spark)
+                rows = materialize(batch, spark) if stateful else batch
                 update = self.warehouse.begin()
                 applied = update.progress.setdefault("stream_batches", {})
                 if batch_no > applied.get(name, -1) and not rows.isEmpty():
@@ -52,7 +55,7 @@ class WarehouseSink:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(handle)
-            .outputMode(output_mode)
+            .outputMode("update" if stateful else "append")
             .option("checkpointLocation", str(self.warehouse.root / "_streams" / name))
             .trigger(**trigger)
             .start()

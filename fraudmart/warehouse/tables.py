@@ -43,6 +43,9 @@ REPORT = Table(
        report_dt date""",
     day_column="report_dt",
 )
+REPORT_CORRECTIONS = Table(
+    "rep_fraud_corrections", f"{REPORT.schema}, copies_before bigint, copies_after bigint"
+)
 STOP_LIST = Table(
     "rep_card_stop_list",
     """card_num string, as_of date, blocked_from date, passport_expired boolean,
