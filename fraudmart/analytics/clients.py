@@ -59,7 +59,7 @@ def activity_profiles(transactions: DataFrame, master: MasterData, history: Data
 
 
 def blocked_spending(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Per client, the operations made while it was blocked, and the money that still went through."""
+    """Per client, the operations made while blocked, and the money that still went through."""
     return (
         on_blocked_cards(transactions, blocks)
         .groupBy("client_id")
@@ -88,7 +88,8 @@ def expiring_documents(
     )
 
     def watch(kind: str, documents: DataFrame, cards: DataFrame, link: str) -> DataFrame:
-        activity = skew_join(cards, per_card, "card_num").groupBy(link).agg(F.expr("sum(count) n"))
+        used_cards = skew_join(cards, per_card, "card_num")
+        activity = used_cards.groupBy(link).agg(F.expr("sum(count) AS operations"))
         expiring = (
             documents.withColumn("days_left", F.expr(f"datediff(expires_on, DATE '{as_of}')"))
             .where(f"days_left BETWEEN 1 AND {days_ahead}")
@@ -96,8 +97,12 @@ def expiring_documents(
             .distinct()
         )
         return skew_join(expiring, activity, link, "left").selectExpr(
-            *("client_id", f"'{kind}' AS kind", "document", "expires_on", "days_left"),
-            "coalesce(n, 0) AS recent_count",
+            "client_id",
+            f"'{kind}' AS kind",
+            "document",
+            "expires_on",
+            "days_left",
+            "coalesce(operations, 0) AS recent_count",
         )
 
     passports = master.clients.selectExpr(

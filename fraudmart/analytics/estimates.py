@@ -77,7 +77,7 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(feed: DataFrame, share: float = 0.01) -> DataFrame:
-    """The terminals and cards on at least ``share`` of a batch's rows, and none under half of it."""
+    """The terminals and cards on at least ``share`` of a batch's rows; none under half of it."""
     threshold = 0.75 * share
     most = int(1 / threshold) + 1
     tracked = max(_TRACKED_VALUES, 20 * most)
@@ -92,12 +92,14 @@ def heavy_hitters(feed: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy("batch_date")
         .agg(
             F.expr("sum(batch_rows) AS batch_rows"),
-            *(
-                F.expr(f"approx_top_k_estimate(approx_top_k_combine({k}, {tracked}), {most}) AS {k}")
-                for k in kinds
-            ),
+            *(F.expr(f"approx_top_k_combine({kind}, {tracked}) AS {kind}") for kind in kinds),
+        )
+        .unpivot(["batch_date", "batch_rows"], list(kinds), "kind", "sketch")
+        .selectExpr(
+            "batch_date",
+            "kind",
+            f"inline(approx_top_k_estimate(sketch, {most})) AS (key_value, estimated_rows)",
+            "batch_rows",
         )
-        .unpivot(["batch_date", "batch_rows"], list(kinds), "kind", "leaders")
-        .selectExpr("batch_date", "kind", "inline(leaders) (key_value, estimated_rows)", "batch_rows")
         .where(f"key_value IS NOT NULL AND estimated_rows >= {threshold} * batch_rows")
     )

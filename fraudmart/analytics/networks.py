@@ -19,7 +19,9 @@ def shared_identifiers(master: MasterData) -> DataFrame:
     personal = master.clients.selectExpr(
         "client_id", "stack(2, 'passport', passport_num, 'phone', phone) AS (kind, value)"
     )
-    accounts = account_holders(master).selectExpr("client_id", "'account' kind", "account value")
+    accounts = account_holders(master).selectExpr(
+        "client_id", "'account' AS kind", "account AS value"
+    )
     held = (
         personal.unionByName(accounts)
         .where("client_id IS NOT NULL AND value <> ''")
@@ -47,7 +49,7 @@ def blacklisted_clients(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
 def rings(master: MasterData, blacklist: DataFrame) -> DataFrame:
     """The clients tied to others over any number of links, each with its whole ring's figures."""
     ties = shared_identifiers(master).selectExpr("client_id AS node", "first_sharer AS neighbour")
-    members = graph.connected_components(ties).selectExpr("node AS client_id", "component ring_id")
+    members = graph.connected_components(ties).toDF("client_id", "ring_id")
     listed = blacklisted_clients(master.clients, blacklist).withColumn("is_listed", F.lit(True))
     figures = (
         members.join(listed, "client_id", "left")
@@ -77,7 +79,9 @@ def distance_to_blacklist(master: MasterData, blacklist: DataFrame) -> DataFrame
         graph.nearest_sources(direct.unionByName(through_hub), sources)
         .where(f"{_kind('node')} = 'client'")
         .selectExpr(
-            f"{_name('node')} AS client_id", "distance AS hops", f"{_name('source')} nearest_client"
+            f"{_name('node')} AS client_id",
+            "distance AS hops",
+            f"{_name('source')} AS nearest_client",
         )
     )
 

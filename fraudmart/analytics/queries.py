@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudmart.analytics import cards, clients, estimates, networks, report, terminals
 from fraudmart.dataset import Dataset, latest_day, scratch_warehouse
 from fraudmart.operators import bloom
-from fraudmart.rules import documents, probing
+from fraudmart.rules import documents, flags, probing
 from fraudmart.rules.cities import city_hops
-from fraudmart.rules.flags import Flags
 from fraudmart.rules.report import fraud_report
+from fraudmart.scratch import materialize
 from fraudmart.session import in_parallel
 from fraudmart.sources.feeds import Feed
 from fraudmart.warehouse.terminals import listed_terminals
@@ -27,24 +27,28 @@ def fraud_repeat_offenders(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rule_precision(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each rule's precision and recall against the investigators' verdicts."""
     data = Dataset(spark, sf_dir)
-    inputs = data.rule_inputs()
-    flags = Flags(inputs)
+    master = data.master
+    rows, blocks, history = in_parallel(
+        spark,
+        lambda: data.stored_transactions(*probing.COLUMNS, "terminal"),
+        lambda: materialize(data.card_blocks),
+        lambda: materialize(data.terminal_history),
+    )
     rules = {
-        "fraud_bad_passport": lambda: flags.invalid_documents(*documents.PASSPORT_REASONS),
-        "fraud_bad_account": lambda: flags.invalid_documents(*documents.ACCOUNT_REASONS),
-        "fraud_amount_probing": lambda: flags.amount_probing(probing.WHOLE_DAY),
-        "fraud_probing_per_card": lambda: flags.amount_probing(probing.CARD_AND_DAY),
-        "fraud_city_pairs": flags.different_cities,
+        "fraud_bad_passport": lambda: flags.blocked(rows, blocks, documents.PASSPORT_REASONS),
+        "fraud_bad_account": lambda: flags.blocked(rows, blocks, documents.ACCOUNT_REASONS),
+        "fraud_amount_probing": lambda: flags.probed(rows, master, probing.WHOLE_DAY),
+        "fraud_probing_per_card": lambda: flags.probed(rows, master, probing.CARD_AND_DAY),
+        "fraud_city_pairs": lambda: flags.in_different_cities(rows, master, history),
     }
     flagged = dict(zip(rules, in_parallel(spark, *rules.values())))
-    return report.precision_by_rule(flagged, inputs.transactions, data.verdicts)
+    return report.precision_by_rule(flagged, rows, data.verdicts)
 
 
 def blocked_spending_by_client(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The money that still went through for each client after a document became invalid."""
     data = Dataset(spark, sf_dir)
-    blocks = documents.card_blocks(data.master, data.blacklist, data.last_transaction_day)
-    return clients.blocked_spending(data.transactions, blocks)
+    return clients.blocked_spending(data.transactions, data.card_blocks)
 
 
 def expiry_watchlist(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,15 +88,15 @@ def city_hop_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def terminal_risk_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each city's ten terminals with the most operations on invalid documents or after probing."""
     data = Dataset(spark, sf_dir)
-    inputs = data.rule_inputs()
-    flags = Flags(inputs)
-    blocked, probed, latest = in_parallel(
+    rows, blocks, latest = in_parallel(
         spark,
-        lambda: flags.invalid_documents(*documents.BLOCK_REASONS),
-        lambda: flags.amount_probing(probing.CARD_AND_DAY),
+        lambda: data.stored_transactions(*probing.COLUMNS, "terminal"),
+        lambda: materialize(data.card_blocks),
         lambda: listed_terminals(Feed.of(data.terminal_snapshots).latest().rows),
     )
-    return terminals.risk_ranking(inputs.transactions, blocked.unionByName(probed), latest)
+    blocked = flags.blocked(rows, blocks, documents.BLOCK_REASONS)
+    probed = flags.probed(rows, data.master, probing.CARD_AND_DAY)
+    return terminals.risk_ranking(rows, blocked.unionByName(probed), latest)
 
 
 def terminal_decline_runs(spark: SparkSession, sf_dir: str) -> DataFrame:

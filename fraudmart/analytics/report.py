@@ -5,8 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.operators.joins import skew_join
-
 
 def summary(report: DataFrame) -> DataFrame:
     """Hits and distinct passports by day and rule, with subtotals for each and a total."""
@@ -26,7 +24,8 @@ def summary(report: DataFrame) -> DataFrame:
 
 def repeat_offenders(report: DataFrame, min_days: int = 2) -> DataFrame:
     """One case per passport flagged on several days, with its longest streak of days in a row."""
-    # Days in a row share their distance from their own rank. A passport has four rows a day at most.
+    # The windows see at most one row per rule and day of a passport, however many hits it has.
+    # Days in a row all lie the same distance from their rank, which identifies the streak.
     day_no = "dense_rank() OVER (PARTITION BY passport ORDER BY report_dt)"
     streak = "dense_rank() OVER (PARTITION BY passport, streak_id ORDER BY report_dt)"
     return (
@@ -63,8 +62,9 @@ def precision_by_rule(
     ``flagged`` holds each rule's ``transaction_id`` values, which may repeat.
     """
     frauds = transactions.join(verdicts.where("is_fraud"), "transaction_id", "semi")
-    flags = (ids.selectExpr(f"'{rule}' AS rule_name", "transaction_id") for rule, ids in flagged.items())
-    judged = skew_join(reduce(DataFrame.unionByName, flags).distinct(), verdicts, "transaction_id", "left")
+    named = (ids.withColumn("rule_name", F.lit(rule)) for rule, ids in flagged.items())
+    flags = reduce(DataFrame.unionByName, named).distinct()
+    judged = flags.join(verdicts, "transaction_id", "left")
     every_rule = transactions.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(flagged))).alias("rule_name")
     )

@@ -7,6 +7,7 @@ SELECT transaction_id, card_num, transaction_date,
            AS success_amount_24h
 FROM dated
 WHERE card_num IS NOT NULL
-WINDOW last_20m AS (PARTITION BY card_num ORDER BY transaction_date RANGE INTERVAL 20 MINUTES PRECEDING),
-       last_1h AS (PARTITION BY card_num ORDER BY transaction_date RANGE INTERVAL 1 HOUR PRECEDING),
-       last_24h AS (PARTITION BY card_num ORDER BY transaction_date RANGE INTERVAL 1 DAY PRECEDING)
+WINDOW by_time AS (PARTITION BY card_num ORDER BY transaction_date),
+       last_20m AS (by_time RANGE INTERVAL 20 MINUTES PRECEDING),
+       last_1h AS (by_time RANGE INTERVAL 1 HOUR PRECEDING),
+       last_24h AS (by_time RANGE INTERVAL 1 DAY PRECEDING)

@@ -6,7 +6,8 @@ homes AS (
     QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY count(*) DESC, terminal_city) = 1
 ),
 holdings AS (
-    SELECT client_id, count(DISTINCT account) AS account_count, count(DISTINCT card_num) AS card_count
+    SELECT client_id, count(DISTINCT account) AS account_count,
+           count(DISTINCT card_num) AS card_count
     FROM bank_clients LEFT JOIN bank_accounts ON client = client_id
     LEFT JOIN bank_cards USING (account)
     WHERE client_id IS NOT NULL

@@ -4,7 +4,8 @@ recent AS (
 ),
 documents AS (
     SELECT client_id, 'passport' AS kind, passport_num AS document, passport_valid_to AS expires_on,
-           (SELECT count(DISTINCT transaction_id) FROM recent r WHERE r.client_id = c.client_id) AS n
+           (SELECT count(DISTINCT transaction_id) FROM recent r WHERE r.client_id = c.client_id)
+               AS n
     FROM bank_clients c
     UNION
     SELECT client, 'account', account, valid_to,

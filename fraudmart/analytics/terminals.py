@@ -35,7 +35,7 @@ def turnover_rollup(transactions: DataFrame, history: DataFrame) -> DataFrame:
 def risk_ranking(
     transactions: DataFrame, flagged: DataFrame, terminals: DataFrame, per_city: int = 10
 ) -> DataFrame:
-    """Each city's ``terminals`` with the most ``flagged`` transaction ids; the quieter one on ties."""
+    """Each city's terminals with the most ``flagged`` transactions, the quieter first on ties."""
     marks = flagged.distinct().withColumn("is_flagged", F.lit(True))
     counts = (
         transactions.join(marks, "transaction_id", "left")
@@ -46,7 +46,11 @@ def risk_ranking(
     )
     order = [F.desc("flagged_count"), "transaction_count", "terminal_id"]
     return top_per_key(counts, ["terminal_city"], order, per_city, "city_rank").selectExpr(
-        *("terminal_city", "city_rank", "terminal_id", "transaction_count", "flagged_count"),
+        "terminal_city",
+        "city_rank",
+        "terminal_id",
+        "transaction_count",
+        "flagged_count",
         "flagged_count / transaction_count AS flagged_share",
     )
 
@@ -105,9 +109,8 @@ def common_points_of_purchase(
         .join(verdicts.where("is_fraud"), "transaction_id", "left")
         .select("card_num", "terminal", "transaction_date", "is_fraud")
     )
-    cards = materialize(
-        visits.groupBy("card_num").agg(F.expr("min(if(is_fraud, transaction_date, NULL)) fraud_time"))
-    )
+    fraud_time = F.expr("min(transaction_date) FILTER (WHERE is_fraud) AS fraud_time")
+    cards = materialize(visits.groupBy("card_num").agg(fraud_time))
     defrauded_share = cards.selectExpr("try_divide(count(fraud_time), count(*))").scalar()
     is_exposed = f"""
         transaction_date < fraud_time

@@ -41,8 +41,8 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
         strict=options.strict,
     )
     print(f"Loaded and reported: {_listed(outcome.days)}")
-    if stop := outcome.stop:
-        print(f"Stopped before {stop.file.batch_date}: {stop.file.file_path} ({stop.problem})")
+    if outcome.stop:
+        print(outcome.stop)
         return WAITING_FOR_FILE
     return DONE
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fraudmart import schemas
 from fraudmart.functions.clock import is_between
-from fraudmart.paths import SharedPath
+from fraudmart.paths import Location, SharedPath
+from fraudmart.rules import documents
 from fraudmart.rules.cities import sightings_of
 from fraudmart.rules.report import RuleInputs
 from fraudmart.scratch import materialize, scratch_path
@@ -38,7 +39,9 @@ def latest_day(rows: DataFrame, column: str = "batch_date") -> date:
 
 
 class Dataset:
-    def __init__(self, spark: SparkSession, folder: object):
+    """The tables in one folder. Each is opened, or derived, when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
 
@@ -85,7 +88,7 @@ class Dataset:
         return self.all_transactions.where("transaction_date IS NOT NULL")
 
     def stored_transactions(self, *columns: str) -> DataFrame:
-        """Id, time, day and the given columns of ``transactions``, for jobs that read them twice."""
+        """Id, time, day and the given columns of ``transactions``, for repeated reading."""
         kept = self.transactions.selectExpr("transaction_id", "transaction_date", *columns)
         return with_transaction_day(materialize(kept))
 
@@ -98,6 +101,11 @@ class Dataset:
     def blacklist(self) -> DataFrame:
         return merge_blacklist(self.blacklist_feed)
 
+    @cached_property
+    def card_blocks(self) -> DataFrame:
+        """The blocks that begin early enough to affect a transaction."""
+        return documents.card_blocks(self.master, self.blacklist, self.last_transaction_day)
+
     @cached_property
     def terminal_history(self) -> DataFrame:
         return history_of(Feed.of(self.terminal_snapshots))

@@ -41,7 +41,7 @@ def ranked_anomalies(transactions: DataFrame, master: MasterData, history: DataF
         "amount": "coalesce(pow(greatest(log_amount - usual, 0), 2) / (2 * variance), 0)",
         **{trait: f"{trait}_surprise" for trait in _TRAITS},
     }
-    reasons = ", ".join(f"struct({value} AS size, '{why}' AS why)" for why, value in surprises.items())
+    reasons = ", ".join(f"struct({size} AS n, '{why}' AS why)" for why, size in surprises.items())
     scored = skew_join(rows, _client_habits(rows), ["client_id", *_TRAITS]).selectExpr(
         *shown,
         f"round({' + '.join(surprises.values())}, 6) AS anomaly_score",
@@ -62,6 +62,7 @@ def _client_habits(rows: DataFrame) -> DataFrame:
     def summed(value: str, *within: str) -> str:
         return f"sum({value}) OVER (PARTITION BY {', '.join(['client_id', *within])})"
 
+    variance = f"(squares - total * usual + {_PRIOR_OPERATIONS}) / (amounts + {_PRIOR_OPERATIONS})"
     return (
         rows.groupBy("client_id", *_TRAITS)
         .agg(
@@ -77,8 +78,5 @@ def _client_habits(rows: DataFrame) -> DataFrame:
             *(f"{summed(value)} AS {value}" for value in ("amounts", "total", "squares")),
         )
         .withColumn("usual", F.expr("try_divide(total, amounts)"))
-        .withColumn(
-            "variance",
-            F.expr(f"(squares - total * usual + {_PRIOR_OPERATIONS}) / (amounts + {_PRIOR_OPERATIONS})"),
-        )
+        .withColumn("variance", F.expr(variance))
     )

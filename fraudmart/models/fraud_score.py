@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.measures import DECLINED
 from fraudmart.operators.joins import skew_join
 from fraudmart.operators.ordered import with_previous
+from fraudmart.paths import Location
 
 COLUMNS = ("card_num", "amount", "oper_type", "oper_result", "terminal")
 
@@ -36,7 +37,11 @@ def with_features(transactions: DataFrame) -> DataFrame:
     """Each transaction's id, time and day with its ``FEATURES``, which are 0 where unknown."""
     order = ["transaction_date", "transaction_id"]
     rows = transactions.selectExpr(
-        *(*order, "transaction_day", "oper_type", "oper_result", "terminal"),
+        *order,
+        "transaction_day",
+        "oper_type",
+        "oper_result",
+        "terminal",
         f"{_LOG_AMOUNT} AS log_amount",
         "coalesce(card_num, 'no card ' || transaction_id) AS card",
     )
@@ -59,7 +64,7 @@ def with_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame, model_path: object, seed: int = 0) -> None:
+def train(examples: DataFrame, model_path: Location, seed: int = 0) -> None:
     """Fit the forest to rows of features with ``is_fraud``, and save it under a new path.
 
     It is a regression on 0 and 1, whose prediction is the share of frauds among similar examples
@@ -73,7 +78,7 @@ def train(examples: DataFrame, model_path: object, seed: int = 0) -> None:
     forest.fit(_assembled(labelled)).save(str(model_path))
 
 
-def score(features: DataFrame, model_path: object) -> DataFrame:
+def score(features: DataFrame, model_path: Location) -> DataFrame:
     """Each transaction's ``score`` from the saved model, between 0 and 1."""
     forest = RandomForestRegressionModel.load(str(model_path))
     return forest.transform(_assembled(features)).selectExpr(

@@ -19,11 +19,12 @@ def fraud_score_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     transactions = data.stored_transactions(*fraud_score.COLUMNS)
     features = materialize(fraud_score.with_features(transactions))
     examples = materialize(features.where(f"NOT {is_new}").join(data.verdicts, "transaction_id"))
+    new = features.where(is_new)
     if examples.isEmpty():
-        return features.where(is_new).selectExpr("transaction_id", "transaction_date", "0.5D score")
+        return new.selectExpr("transaction_id", "transaction_date", "0.5D AS score")
     model_path = scratch_path(spark, "model")
     fraud_score.train(examples, model_path)
-    return fraud_score.score(features.where(is_new), model_path)
+    return fraud_score.score(new, model_path)
 
 
 def card_behaviour_segments(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ HABITS = {
 }
 
 _MAX_STARTS = 5
+# A smaller spread is floating-point noise on a habit that all cards share, and is not scaled up.
+_CONSTANT = 1e-6
 
 
 def card_habits(transactions: DataFrame, min_operations: int = 5) -> DataFrame:
@@ -31,14 +33,14 @@ def card_habits(transactions: DataFrame, min_operations: int = 5) -> DataFrame:
 
 
 def with_segments(habits: DataFrame, segments: int = 4) -> DataFrame:
-    """Add each card's ``segment``. Every habit weighs the same, having been scaled to variance 1."""
+    """Add each card's ``segment``. Habits are scaled to variance 1, so that they weigh the same."""
     habits = materialize(habits)
     segments = habits.select(*HABITS).distinct().limit(segments).count()
     if segments < 2:
         return habits.withColumn("segment", F.lit(0))
 
     spreads = habits.selectExpr(*(f"stddev_pop({name})" for name in HABITS)).first()
-    scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(HABITS, spreads)]
+    scaled = [F.col(name) / max(spread, _CONSTANT) for name, spread in zip(HABITS, spreads)]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
     # When most cards are alike, a start can miss a segment. The next one then searches longer.
     kmeans = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005)

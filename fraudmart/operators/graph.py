@@ -71,7 +71,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each reachable ``node`` with the ``distance`` to its nearest ``source``, the smallest on ties.
+    """Each reachable ``node`` with the ``distance`` to its nearest, then smallest, ``source``.
 
     ``edges`` are directed (``node``, ``neighbour``, ``cost``) with no negative cost, and
     ``sources`` has one row per ``node``. Only nodes whose answer just improved are expanded, and

@@ -1,5 +1,6 @@
 """Joins on keys that may hold a large share of all rows."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,9 @@ def skew_join(
     """An equi-join whose hot keys adaptive execution is always able to split over many tasks.
 
     Spark splits an oversized partition only if both sides were shuffled for that very join and no
-    later step counts on its partitioning. A side that was just aggregated by the key, or a
-    ``groupBy`` on the key afterwards, silently turns the split off. Also matching on a hash of the
-    key changes no result but gives the join a partitioning of its own, so both conditions hold.
+    later step counts on its partitioning. An aggregation or another join on the same key, just
+    before or after, silently turns the split off. Also matching on a hash of the key, seeded by the
+    join's columns, changes no result but gives the join a partitioning of its own.
 
     No broadcast is forced: Spark picks one only when a side's size is under its threshold.
 
@@ -26,9 +27,10 @@ def skew_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_right_{key}" for key in keys}
+    seed = zlib.crc32(" ".join(left.columns + right.columns).encode())
     conditions = [
         *(f"{key} = {right_key}" for key, right_key in renamed.items()),
-        f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})",
+        f"hash({seed}, {', '.join(renamed)}) = hash({seed}, {', '.join(renamed.values())})",
         f"({where})",
     ]
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)

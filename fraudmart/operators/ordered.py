@@ -56,7 +56,7 @@ def with_previous(
     columns: Sequence[str],
     depth: int = 1,
 ) -> DataFrame:
-    """Add ``previous_1`` to ``previous_<depth>``: the ``columns`` of the rows before, as structs."""
+    """Add ``previous_1`` to ``previous_<depth>``: structs of the earlier rows' ``columns``."""
     sliced, _ = slice_groups(rows, keys, order, overlap=depth)
     window = _over([*keys, SLICE], order)
     previous = [f"lag(_row, {back}) {window} AS previous_{back}" for back in range(1, depth + 1)]

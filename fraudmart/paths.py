@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
+from os import PathLike
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """A file or folder, resolved with the same settings and credentials as Spark's own reads."""
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: "Location"):
         self.spark = spark
         self._location = str(location).rstrip("/")
 
@@ -86,6 +87,10 @@ class SharedPath:
             raise OSError(f"Could not move {self} to {target}")
 
 
+# Wherever a job takes a place, it may be a URI, a local path or one of these.
+Location = str | PathLike | SharedPath
+
+
 class OwnFolder(SharedPath):
     """A folder that this run makes under a random name: the only kind that is ever removed."""
 

@@ -6,6 +6,7 @@ finishes the open days exactly once and leaves the finished ones alone.
 
 from datetime import date
 
+from fraudmart.paths import Location
 from fraudmart.plans.daily_load import DAYS_PER_COMMIT, commit_groups, load_deliveries
 from fraudmart.plans.export import export_if_missing
 from fraudmart.plans.reporting import report_days, reported_days
@@ -32,8 +33,8 @@ def load_and_report(
 def run_daily_cycle(
     warehouse: Warehouse,
     deliveries: Deliveries,
-    reports: object,
-    master_folder: object | None = None,
+    reports: Location,
+    master_folder: Location | None = None,
     strict: bool = False,
     days_per_commit: int = DAYS_PER_COMMIT,
 ) -> list[date]:

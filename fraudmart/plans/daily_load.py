@@ -33,7 +33,7 @@ def loaded_days(state: State) -> list[date]:
 
 
 def commit_groups(days: Sequence[date], days_per_commit: int, strict: bool) -> Iterator[list[date]]:
-    """The days in the groups that are committed together. A strict day can fail, so it goes alone."""
+    """The groups of days that are committed together. A strict day can fail, so it goes alone."""
     size = 1 if strict else days_per_commit
     return (list(days[start : start + size]) for start in range(0, len(days), size))
 

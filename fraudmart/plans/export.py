@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.functions.clock import time_text
-from fraudmart.paths import SharedPath
+from fraudmart.paths import Location, SharedPath
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.store import State
 
@@ -23,11 +23,11 @@ def export_name(day: date) -> str:
     return f"report_{day}.csv"
 
 
-def export_path(spark: SparkSession, reports: object, day: date) -> SharedPath:
+def export_path(spark: SparkSession, reports: Location, day: date) -> SharedPath:
     return SharedPath(spark, reports) / export_name(day)
 
 
-def export_report(state: State, reports: object, day: date) -> SharedPath:
+def export_report(state: State, reports: Location, day: date) -> SharedPath:
     """Export all report rows up to ``day`` into the folder ``reports``, beside older exports.
 
     The export gets its name only when it is complete. One that already has that name gives way and
@@ -47,12 +47,12 @@ def export_report(state: State, reports: object, day: date) -> SharedPath:
     return target
 
 
-def export_if_missing(state: State, reports: object, day: date) -> None:
+def export_if_missing(state: State, reports: Location, day: date) -> None:
     if not export_path(state.spark, reports, day).exists():
         export_report(state, reports, day)
 
 
-def read_export(spark: SparkSession, reports: object, day: date) -> DataFrame:
+def read_export(spark: SparkSession, reports: Location, day: date) -> DataFrame:
     """An export's records as text, with empty fields as null."""
     schema = ", ".join(f"{column} string" for column in tables.REPORT.columns)
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)

@@ -5,30 +5,32 @@ of its files in readable form. The run stops before the first day that falls sho
 run takes up there.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.clock import is_one_of
 from fraudmart.operators.joins import skew_join
+from fraudmart.paths import Location
 from fraudmart.plans.daily_cycle import load_and_report
 from fraudmart.plans.daily_load import DAYS_PER_COMMIT, commit_groups, loaded_days
 from fraudmart.plans.export import export_if_missing
 from fraudmart.scratch import scratch_scope
 from fraudmart.session import in_parallel
-from fraudmart.sources import landing as feeds
+from fraudmart.sources.contents import Contents, read_contents
 from fraudmart.sources.feeds import Deliveries, Feed
-from fraudmart.sources.landing import FeedFile, LandingArea, file_listing
-from fraudmart.sources.transaction_files import read_transactions
-from fraudmart.sources.workbooks import read_blacklist, read_terminals
+from fraudmart.sources.landing import EXTENSIONS, FeedFile, LandingArea, file_listing
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.bootstrap import set_up
 from fraudmart.warehouse.store import State, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # A row's id is its file's number in the table of loaded files, then its place in that file.
 _PLACE_BITS = 40
 
@@ -40,6 +42,9 @@ class Stop:
     file: FeedFile
     problem: str
 
+    def __str__(self) -> str:
+        return f"Stopped before {self.file.batch_date}: {self.file.file_path} ({self.problem})"
+
 
 @dataclass
 class RunOutcome:
@@ -51,11 +56,11 @@ class RunOutcome:
 
 def run_from_files(
     spark: SparkSession,
-    landing: object,
-    warehouse: object,
-    archive: object,
-    reports: object,
-    master_folder: object | None = None,
+    landing: Location,
+    warehouse: Location,
+    archive: Location,
+    reports: Location,
+    master_folder: Location | None = None,
     offices: Collection[str] | None = None,
     strict: bool = False,
     days_per_commit: int = DAYS_PER_COMMIT,
@@ -67,42 +72,56 @@ def run_from_files(
     """
     area, store = LandingArea(spark, landing), Warehouse(spark, warehouse)
     set_up(store, master_folder)
-    landed = area.feed_files()
+    landed = set(area.feed_files())
     if not landed:
         return RunOutcome()
 
-    def publish(files: Collection[FeedFile]) -> None:
-        """Files leave the landing area last, so those still there show what is left to publish."""
-        state, days = store.latest(), {file.batch_date for file in files}
-        in_parallel(spark, *(partial(export_if_missing, state, reports, day) for day in days))
-        area.archive(sorted(files), archive)
-
-    last_loaded = loaded_days(store.latest())[-1:]
-    known = _loaded_files(store.latest(), {*last_loaded, *(file.batch_date for file in landed)})
-    publish(known.intersection(landed))
+    state = store.latest()
+    last_day = max(loaded_days(state), default=None)
+    already_loaded = _loaded_files(state, {file.batch_date for file in landed}) & landed
+    _publish(state, area, already_loaded, archive, reports)
     if offices is None:
-        last_day_files = [file for file in known if file.batch_date in last_loaded]
-        offices = {file.folder for file in [*landed, *last_day_files]}
-    first_day = last_loaded[0] + timedelta(1) if last_loaded else min(f.batch_date for f in landed)
-    complete, stop = _complete_days(set(landed), offices, first_day)
+        last_delivery = _loaded_files(state, [last_day]) if last_day else set()
+        offices = {file.folder for file in landed | last_delivery}
+    first_day = last_day + timedelta(1) if last_day else min(file.batch_date for file in landed)
+    complete, missing = _complete_days(landed, offices, first_day)
 
-    outcome = RunOutcome(stop=stop)
+    outcome = RunOutcome(stop=missing)
     for days in commit_groups(complete, days_per_commit, strict):
         with scratch_scope(spark):
             loaded, unreadable = _load_files(area, store, _expected(offices, days), strict)
-        publish(loaded)
+        _publish(store.latest(), area, loaded, archive, reports)
         outcome.days += sorted({file.batch_date for file in loaded})
         if unreadable:
-            return RunOutcome(outcome.days, unreadable)
+            outcome.stop = unreadable
+            break
+    if outcome.stop:
+        logger.warning("%s", outcome.stop)
     return outcome
 
 
+def _publish(
+    state: State,
+    area: LandingArea,
+    files: Collection[FeedFile],
+    archive: Location,
+    reports: Location,
+) -> None:
+    """Export the days of loaded files, then archive the files.
+
+    Files leave the landing area last, so after a crash those still there show what is left to do.
+    """
+    days = {file.batch_date for file in files}
+    in_parallel(area.spark, *(partial(export_if_missing, state, reports, day) for day in days))
+    area.archive(sorted(files), archive)
+
+
 def _expected(offices: Collection[str], days: Sequence[date]) -> list[FeedFile]:
     return sorted(
         FeedFile.expected(office, feed, day)
         for day in days
         for office in offices
-        for feed in feeds.EXTENSIONS
+        for feed in EXTENSIONS
     )
 
 
@@ -128,45 +147,37 @@ def _load_files(
     area: LandingArea, warehouse: Warehouse, files: list[FeedFile], strict: bool
 ) -> tuple[list[FeedFile], Stop | None]:
     """Read the files, then load and report the days before the first unreadable one."""
-    readers = {
-        feeds.TRANSACTIONS: read_transactions,
-        feeds.TERMINALS: read_terminals,
-        feeds.BLACKLIST: read_blacklist,
-    }
-    transactions, terminals, blacklist = contents = in_parallel(
-        area.spark,
-        *(partial(read, area, [f for f in files if f.feed == feed]) for feed, read in readers.items()),
-    )
-    stop = _first_unreadable([content.unreadable for content in contents])
-    files = [file for file in files if not stop or file.batch_date < stop.file.batch_date]
+    contents, stop = read_contents(area, files), None
+    if unreadable := contents.unreadable.orderBy("batch_date", "file_path").first():
+        stop = Stop(FeedFile.parse(unreadable.file_path), unreadable.problem)
+        files = [file for file in files if file.batch_date < unreadable.batch_date]
     if not files:
         return [], stop
 
     days = sorted({file.batch_date for file in files})
     listing = file_listing(area.spark, files)
-
-    def as_feed(rows: DataFrame, place: str) -> Feed:
-        numbered = skew_join(rows, listing.select("file_path", "file_no"), "file_path")
-        row_id = F.expr(f"shiftleft(file_no, {_PLACE_BITS}) + {place}")
-        return Feed(numbered.withColumn("row_id", row_id), days)
-
-    feed_names = {"passport_num": "passport", "entry_dt": "entry_date"}
-    deliveries = Deliveries(
-        as_feed(transactions.rows, "line_no"),
-        as_feed(terminals.rows, "row_no"),
-        as_feed(blacklist.rows.withColumnsRenamed(feed_names), "row_no"),
-    )
-    rejects = transactions.rejects.where(is_one_of("batch_date", days))
+    rejects = contents.transactions.rejects.where(is_one_of("batch_date", days))
     with warehouse.updating() as update:
         in_parallel(
             area.spark,
-            lambda: load_and_report(update, deliveries, days, strict),
+            lambda: load_and_report(update, _as_deliveries(contents, listing, days), days, strict),
             lambda: update.append(tables.REJECTED_LINES, rejects.hint("rebalance")),
             lambda: update.append(tables.LOADED_FILES, listing.hint("rebalance")),
         )
     return files, stop
 
 
-def _first_unreadable(problems: list[DataFrame]) -> Stop | None:
-    first = reduce(DataFrame.unionByName, problems).orderBy("batch_date", "file_path").first()
-    return Stop(FeedFile.parse(first.file_path), first.problem) if first else None
+def _as_deliveries(contents: Contents, listing: DataFrame, days: list[date]) -> Deliveries:
+    """The listed files' rows as feeds. Every day counts as delivered, even with empty files."""
+
+    def as_feed(rows: DataFrame, place: str) -> Feed:
+        numbered = skew_join(rows, listing.select("file_path", "file_no"), "file_path")
+        row_id = F.expr(f"shiftleft(file_no, {_PLACE_BITS}) + {place}")
+        return Feed(numbered.withColumn("row_id", row_id), days)
+
+    feed_names = {"passport_num": "passport", "entry_dt": "entry_date"}
+    return Deliveries(
+        as_feed(contents.transactions.rows, "line_no"),
+        as_feed(contents.terminals.rows, "row_no"),
+        as_feed(contents.blacklist.rows.withColumnsRenamed(feed_names), "row_no"),
+    )

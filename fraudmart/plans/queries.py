@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudmart.dataset import Dataset, latest_day, scratch_warehouse
 from fraudmart.functions.clock import is_one_of
 from fraudmart.operators.history import OPENED_ON
+from fraudmart.paths import Location
 from fraudmart.plans.daily_cycle import run_daily_cycle
 from fraudmart.plans.daily_load import load_transactions, run_daily_load
 from fraudmart.plans.export import export_if_missing, export_name, read_export
@@ -45,7 +46,7 @@ def daily_load_and_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_run_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A recovery drill: abandon the last day half written, restart, and count what each day stored."""
+    """A recovery drill: abandon the last day half written, restart, and count each day's rows."""
     deliveries = Dataset(spark, sf_dir).deliveries
     warehouse, reports = scratch_warehouse(spark), scratch_path(spark, "reports")
     earlier = deliveries.during([date.min, *deliveries.transactions.before_latest().dates])
@@ -92,7 +93,7 @@ def fraud_report_export_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_export(spark, reports, day).select(name, "*")
 
 
-def _after_cycle(data: Dataset, reports: object) -> Warehouse:
+def _after_cycle(data: Dataset, reports: Location) -> Warehouse:
     warehouse = scratch_warehouse(data.spark)
     run_daily_cycle(warehouse, data.deliveries, reports, master_folder=data.folder)
     return warehouse
@@ -107,7 +108,8 @@ def _stored_per_run_day(state: State) -> DataFrame:
     }
     rows = state.read(tables.LOAD_LOG).selectExpr("batch_date AS run_day", "'load' AS kind")
     for kind, (table, day) in counted.items():
-        rows = rows.unionByName(state.read(table).selectExpr(f"{day} AS run_day", f"'{kind}' AS kind"))
+        stored = state.read(table).selectExpr(f"{day} AS run_day", f"'{kind}' AS kind")
+        rows = rows.unionByName(stored)
     return (
         rows.where(is_one_of("run_day", reported_days(state)))
         .groupBy("run_day")

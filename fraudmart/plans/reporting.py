@@ -69,7 +69,8 @@ def rebuild_report(
 def stale_days(state: State) -> list[date]:
     """The reported days that have received transactions since they were reported."""
     seen = reported_days(state)
-    latest = state.read(tables.TRANSACTIONS, seen).groupBy("transaction_day").agg(F.max("batch_date"))
+    transactions = state.read(tables.TRANSACTIONS, days=seen)
+    latest = transactions.groupBy("transaction_day").agg(F.max("batch_date"))
     return sorted(day for day, delivered in latest.collect() if delivered > seen[day])
 
 

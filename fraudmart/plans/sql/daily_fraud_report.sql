@@ -1 +1,2 @@
-SELECT * FROM {fraud_report_backfill} WHERE report_dt = (SELECT max(batch_date) FROM transaction_feed)
+SELECT * FROM {fraud_report_backfill}
+WHERE report_dt = (SELECT max(batch_date) FROM transaction_feed)

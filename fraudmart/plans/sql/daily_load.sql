@@ -3,7 +3,8 @@ SELECT d AS batch_date,
        (SELECT count(*) FROM stored WHERE batch_date = d) AS transactions_added,
        (SELECT count(*) FROM transaction_feed ANTI JOIN stored USING (row_id) WHERE batch_date = d)
            AS transactions_rejected,
-       (SELECT count(DISTINCT passport) FROM blacklist_feed WHERE batch_date <= d) AS blacklist_size,
+       (SELECT count(DISTINCT passport) FROM blacklist_feed WHERE batch_date <= d)
+           AS blacklist_size,
        (SELECT count(*) FROM changes WHERE batch_date = d AND change_type <> 'deleted')
            AS versions_opened,
        (SELECT count(*) FROM changes WHERE batch_date = d AND change_type <> 'new')

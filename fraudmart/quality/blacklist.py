@@ -66,8 +66,13 @@ def backdated_exposure(
     )
     unnoticed = "transaction_day >= entry_dt AND transaction_day < first_seen_dt"
     return skew_join(transactions, cards, "card_num", where=unnoticed).selectExpr(
-        *("transaction_id", "passport_num", "transaction_date", "amount", "oper_result"),
-        *("entry_dt", "first_seen_dt"),
+        "transaction_id",
+        "passport_num",
+        "transaction_date",
+        "amount",
+        "oper_result",
+        "entry_dt",
+        "first_seen_dt",
     )
 
 

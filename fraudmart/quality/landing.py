@@ -32,7 +32,12 @@ def delivery_grid(files: DataFrame) -> DataFrame:
         grid.join(days, "batch_date")
         .withColumn("first_gap", first_gap)
         .selectExpr(
-            *("folder", "batch_date", "feed", "delivered", "size_bytes", "day_complete"),
+            "folder",
+            "batch_date",
+            "feed",
+            "delivered",
+            "size_bytes",
+            "day_complete",
             "coalesce(batch_date < first_gap, true) AS in_sequence",
         )
     )

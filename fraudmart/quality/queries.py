@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.dataset import Dataset
-from fraudmart.quality import blacklist, landing, master_data, transactions
+from fraudmart.quality import blacklist, landing, master_data, terminals, transactions
 from fraudmart.sources.feeds import Feed
+from fraudmart.warehouse.terminals import rejected_terminals
 
 
 def master_data_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,6 +24,11 @@ def transaction_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return transactions.key_violations(Dataset(spark, sf_dir).transaction_feed)
 
 
+def duplicate_charges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same card, terminal, type and amount charged again within five minutes."""
+    return transactions.repeated_charges(Dataset(spark, sf_dir).transactions)
+
+
 def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each delivery belongs to another day, and how complete each day was after it."""
     return transactions.lateness(Dataset(spark, sf_dir).all_transactions)
@@ -31,7 +37,17 @@ def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unlisted_terminal_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Traffic on terminals that were removed, not yet listed or never listed."""
     data = Dataset(spark, sf_dir)
-    return transactions.at_unlisted_terminals(data.transactions, Feed.of(data.terminal_snapshots))
+    return terminals.at_unlisted_terminals(data.transactions, Feed.of(data.terminal_snapshots))
+
+
+def terminal_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The snapshot rows that the history leaves out because their id is null or repeated."""
+    return rejected_terminals(Dataset(spark, sf_dir).terminal_snapshots)
+
+
+def city_spelling_false_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Transactions that the two-city rule flags only because a city is spelled in two ways."""
+    return terminals.flagged_by_spelling(Dataset(spark, sf_dir).sightings)
 
 
 def blacklist_feed_check(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,4 +70,5 @@ def blacklist_backdated_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
 def landing_delivery_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which of each day's three files every office has delivered, and which days are complete."""
     files = Dataset(spark, sf_dir).landing_files
-    return landing.delivery_grid(files.selectExpr("file_path", "bigint(length(content)) size_bytes"))
+    listing = files.selectExpr("file_path", "bigint(length(content)) AS size_bytes")
+    return landing.delivery_grid(listing)

@@ -7,8 +7,9 @@ landed AS (
     SELECT folder, regexp_replace(name, '_\d.*', '') AS feed, size_bytes,
            try_strptime(regexp_extract(name, '\d+'), '%d%m%Y')::DATE AS batch_date
     FROM named
-    WHERE regexp_full_match(name, 'transactions_\d{8}\.txt|(terminals|passport_blacklist)_\d{8}\.xlsx')
-      AND batch_date IS NOT NULL
+    WHERE regexp_full_match(
+        name, 'transactions_\d{8}\.txt|(terminals|passport_blacklist)_\d{8}\.xlsx'
+    ) AND batch_date IS NOT NULL
 ),
 expected AS (
     SELECT *, unnest(['transactions', 'terminals', 'passport_blacklist']) AS feed

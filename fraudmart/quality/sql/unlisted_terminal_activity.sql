@@ -1,8 +1,9 @@
 WITH unlisted AS (
     SELECT t.*,
            CASE
-               WHEN EXISTS (FROM terminal_snapshots s WHERE terminal_id = terminal AND s.batch_date < day)
-                   THEN 'removed'
+               WHEN EXISTS (
+                   FROM terminal_snapshots s WHERE terminal_id = terminal AND s.batch_date < day
+               ) THEN 'removed'
                WHEN terminal IN (SELECT terminal_id FROM terminal_snapshots) THEN 'not_yet_listed'
                ELSE 'never_listed'
            END AS status

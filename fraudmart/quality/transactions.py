@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart import schemas
-from fraudmart.functions.measures import success_amount, total
-from fraudmart.operators.history import OPENED_ON
+from fraudmart.functions.measures import SUCCEEDED, total
 from fraudmart.operators.joins import skew_join
+from fraudmart.operators.ordered import with_previous
 from fraudmart.scratch import materialize
-from fraudmart.sources.feeds import Feed
-from fraudmart.warehouse.terminals import history_of, with_terminal_version
 from fraudmart.warehouse.transactions import check_keys
 
 
@@ -20,7 +18,8 @@ def key_violations(feed: DataFrame) -> DataFrame:
     kept = checked.where("reason IS NULL AND kept_row_id IS NOT NULL").selectExpr(
         "transaction_id", f"{content} AS kept"
     )
-    return skew_join(checked.where("reason IS NOT NULL"), kept, "transaction_id", "left").selectExpr(
+    rejected = checked.where("reason IS NOT NULL")
+    return skew_join(rejected, kept, "transaction_id", "left").selectExpr(
         "row_id",
         "batch_date",
         "transaction_id",
@@ -49,29 +48,20 @@ def lateness(transactions: DataFrame) -> DataFrame:
     )
 
 
-def at_unlisted_terminals(transactions: DataFrame, snapshots: Feed) -> DataFrame:
-    """Traffic on terminals missing from that day's list, which the two-city rule cannot place."""
-    history = materialize(history_of(snapshots).drop("terminal_address"))
-    first_listed = history.groupBy(F.expr("terminal_id AS terminal")).agg(
-        F.expr(f"min({OPENED_ON}) AS first_listed")
-    )
-    has_list = f"transaction_day >= DATE '{snapshots.dates[0]}'" if snapshots.dates else "false"
-    checkable = transactions.where(f"terminal IS NOT NULL AND {has_list}")
-    status = """
-        CASE
-            WHEN first_listed IS NULL THEN 'never_listed'
-            WHEN first_listed > transaction_day THEN 'not_yet_listed'
-            ELSE 'removed'
-        END AS status
-    """
+def repeated_charges(transactions: DataFrame, within_seconds: int = 300) -> DataFrame:
+    """Successes that soon repeat another under a new id, so that the key check lets them pass."""
+    alike = ["card_num", "terminal", "oper_type", "amount"]
+    order = ["transaction_date", "transaction_id"]
+    charges = transactions.where(f"{SUCCEEDED} AND amount > 0").select(*alike, *order).dropna()
+    longest_pause = f"INTERVAL {within_seconds} SECONDS"
     return (
-        skew_join(with_terminal_version(checkable, history, "anti"), first_listed, "terminal", "left")
-        .groupBy("terminal", F.expr(status))
-        .agg(
-            F.expr("count(*) AS transaction_count"),
-            F.expr("count(DISTINCT card_num) AS card_count"),
-            success_amount(),
-            F.expr("min(transaction_date) AS first_time"),
-            F.expr("max(transaction_date) AS last_time"),
+        with_previous(materialize(charges), alike, order, order)
+        .where(f"transaction_date - previous_1.transaction_date <= {longest_pause}")
+        .selectExpr(
+            "transaction_id",
+            *alike,
+            "transaction_date",
+            "previous_1.transaction_id AS repeats_id",
+            "previous_1.transaction_date AS repeats_time",
         )
     )

@@ -6,7 +6,7 @@ as long as the limit, so a partner can only lie in the same period or the one ne
 matters about a period is summed up in its stays: the first and last time seen in each city.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.clock import period_of_day
@@ -25,7 +25,7 @@ LIMIT_SECONDS = 3600
 _CLIENT_DAY = ["client_id", "transaction_day"]
 _PERIOD = [*_CLIENT_DAY, "period"]
 _STAY = [*_PERIOD, "terminal_city"]
-_PAIRS_PER_BLOCK = 1_000_000
+_ROWS_PER_BLOCK = 1000
 
 
 def sightings_of(transactions: DataFrame, master: MasterData, history: DataFrame) -> DataFrame:
@@ -69,10 +69,12 @@ def with_partners(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> D
     two is in the sighting's own city. So a sighting meets twelve stays at the most.
     """
     timed = _in_periods(sightings, limit_seconds)
-    place = f"row_number() OVER (PARTITION BY {', '.join(_PERIOD)} ORDER BY {{}}, terminal_city)"
+    period = Window.partitionBy(*_PERIOD)
+    nth_to_arrive = F.row_number().over(period.orderBy("arrived", "terminal_city"))
+    nth_last_to_depart = F.row_number().over(period.orderBy(F.desc("departed"), "terminal_city"))
     witnesses = materialize(
         _travellers_stays(timed)
-        .selectExpr("*", f"least({place.format('arrived')}, {place.format('departed DESC')}) AS nth")
+        .withColumn("nth", F.least(nth_to_arrive, nth_last_to_depart))
         .where("nth <= 2")
         .selectExpr(
             *_CLIENT_DAY,
@@ -82,7 +84,11 @@ def with_partners(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> D
             "departed",
         )
     )
-    is_partner = f"terminal_city <> other_city AND {_near_stay(limit_seconds)}"
+    limit = f"INTERVAL {limit_seconds} SECONDS"
+    is_partner = f"""
+        terminal_city <> other_city
+        AND transaction_date BETWEEN arrived - {limit} AND departed + {limit}
+    """
     return (
         skew_join(timed, witnesses, _PERIOD, where=is_partner)
         .groupBy(*sightings.columns)
@@ -90,15 +96,10 @@ def with_partners(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> D
     )
 
 
-def _near_stay(limit_seconds: int) -> str:
-    limit = f"INTERVAL {limit_seconds} SECONDS"
-    return f"transaction_date BETWEEN arrived - {limit} AND departed + {limit}"
-
-
 def different_city_hits(
     sightings: DataFrame, clients: DataFrame, limit_seconds: int = LIMIT_SECONDS
 ) -> DataFrame:
-    """A report row per client, city and time with a partner, so a lone pair gives two equal rows."""
+    """A report row per client, city and time with a partner; a lone pair gives two equal rows."""
     found = with_partners(sightings.drop("transaction_id"), limit_seconds)
     people = one_row_per_client(
         clients.withColumn("fio", full_name()), "passport_num", "fio", "phone"
@@ -113,10 +114,11 @@ def different_city_hits(
 def city_hops(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> DataFrame:
     """The sightings whose very next one that day is in another city, within the limit."""
     order = ["transaction_date", "transaction_id"]
+    limit = f"INTERVAL {limit_seconds} SECONDS"
     return (
         with_previous(materialize(sightings), _CLIENT_DAY, order, [*order, "terminal_city"])
         .where("previous_1.terminal_city <> terminal_city")
-        .where(f"transaction_date - previous_1.transaction_date <= INTERVAL {limit_seconds} SECONDS")
+        .where(f"transaction_date - previous_1.transaction_date <= {limit}")
         .selectExpr(
             "client_id",
             "previous_1.*",
@@ -130,18 +132,24 @@ def city_pairs(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> Data
     """Every pair of partners once, the earlier one first.
 
     A sighting is matched only with the stays in which it is known to have a partner, so the work
-    follows the number of pairs returned and not the square of a client's traffic. A busy stay is
-    split into blocks, so that its pairs are made by many tasks.
+    follows the number of pairs returned and not the square of a client's traffic. The pairs of a
+    busy stay are split into a grid of blocks, so that they are made by many tasks.
     """
     timed = _in_periods(sightings, limit_seconds)
-    nearby = f"OVER (PARTITION BY {', '.join(_CLIENT_DAY)} ORDER BY period RANGE 1 PRECEDING)"
-    blocks = f"least(visits, ceil(visits / {_PAIRS_PER_BLOCK} * sum(visits) {nearby}))"
-    stays = materialize(_travellers_stays(timed).withColumn("blocks", F.expr(blocks)))
-
+    nearby = "sum(visits) OVER (PARTITION BY {} ORDER BY period RANGE 1 PRECEDING)"
+    anywhere = nearby.format("client_id, transaction_day")
+    here = nearby.format("client_id, transaction_day, terminal_city")
+    stays = materialize(
+        _travellers_stays(timed).selectExpr(
+            "*",
+            f"greatest(ceil(({anywhere} - {here}) / {_ROWS_PER_BLOCK}), 1) AS first_blocks",
+            f"ceil(visits / {_ROWS_PER_BLOCK}) AS second_blocks",
+        )
+    )
     ahead = stays.selectExpr(
         *_CLIENT_DAY,
         "explode(array(period - 1, period)) AS period",
-        "struct(period, terminal_city, blocks) AS stay",
+        "struct(period, terminal_city, first_blocks, second_blocks) AS stay",
         "arrived",
         "departed",
     )
@@ -153,20 +161,22 @@ def city_pairs(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> Data
         *_CLIENT_DAY,
         "stay.period",
         "stay.terminal_city",
-        "explode(sequence(0, stay.blocks - 1)) AS block",
+        "pmod(xxhash64(transaction_id), stay.first_blocks) AS first_block",
+        "explode(sequence(0, stay.second_blocks - 1)) AS second_block",
         "transaction_id AS first_id",
         "transaction_date AS first_time",
         "terminal_city AS first_city",
     )
     seconds = skew_join(timed, stays, _STAY).selectExpr(
         *_STAY,
-        "pmod(xxhash64(transaction_id), blocks) AS block",
+        "explode(sequence(0, first_blocks - 1)) AS first_block",
+        "pmod(xxhash64(transaction_id), second_blocks) AS second_block",
         "transaction_id AS second_id",
         "transaction_date AS second_time",
     )
     # The pairs far outnumber their inputs, so the partitions must not be merged by input size.
     partitions = int(sightings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = [*_STAY, "block"]
+    block = [*_STAY, "first_block", "second_block"]
     return (
         firsts.repartition(partitions, *block)
         .join(seconds.repartition(partitions, *block), block)

@@ -1,6 +1,9 @@
-"""Which transactions each rule flags, for analyses that count transactions and not report rows."""
+"""Which transactions each rule flags, for analyses that count transactions and not report rows.
 
-from functools import cached_property
+Each function gives a ``transaction_id`` column, in which an id may repeat.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,38 +11,26 @@ from pyspark.sql import functions as F
 from fraudmart.operators.joins import skew_join
 from fraudmart.rules import cities, documents, probing
 from fraudmart.rules.owners import card_holders
-from fraudmart.rules.report import RuleInputs
-from fraudmart.scratch import materialize
-
-
-class Flags:
-    """Each method gives a ``transaction_id`` column, in which an id may repeat."""
-
-    def __init__(self, inputs: RuleInputs):
-        self._inputs = inputs
-
-    def invalid_documents(self, *reasons: str) -> DataFrame:
-        """Operations blocked for any of the given ``documents.BLOCK_REASONS``."""
-        blocks = self._first_blocks.selectExpr(
-            "card_num", f"array_min(array({', '.join(reasons)})) AS blocked_from"
-        )
-        return documents.on_blocked_cards(self._inputs.transactions, blocks).select("transaction_id")
-
-    def different_cities(self) -> DataFrame:
-        """Both members of every two-city pair, found without listing the pairs."""
-        inputs = self._inputs
-        sightings = cities.sightings_of(inputs.transactions, inputs.master, inputs.terminal_history)
-        return cities.with_partners(sightings).select("transaction_id")
-
-    def amount_probing(self, within: tuple[str, ...]) -> DataFrame:
-        """The ends of probing chains, on cards that have an owner."""
-        chains = probing.probing_chains(self._inputs.transactions, within)
-        owned = card_holders(self._inputs.master).select("card_num").distinct()
-        return skew_join(chains, owned, "card_num").select("transaction_id")
-
-    @cached_property
-    def _first_blocks(self) -> DataFrame:
-        inputs = self._inputs
-        blocks = documents.card_blocks(inputs.master, inputs.blacklist, inputs.last_day)
-        firsts = (F.expr(f"min({reason}) AS {reason}") for reason in documents.BLOCK_REASONS)
-        return materialize(blocks.groupBy("card_num").agg(*firsts))
+from fraudmart.sources.feeds import MasterData
+
+
+def blocked(transactions: DataFrame, blocks: DataFrame, reasons: Sequence[str]) -> DataFrame:
+    """Operations on a card that ``documents.card_blocks`` blocks for any of the reasons."""
+    first_block = F.expr(f"min(array_min(array({', '.join(reasons)}))) AS blocked_from")
+    cards = blocks.groupBy("card_num").agg(first_block)
+    return documents.on_blocked_cards(transactions, cards).select("transaction_id")
+
+
+def in_different_cities(
+    transactions: DataFrame, master: MasterData, history: DataFrame
+) -> DataFrame:
+    """Both members of every two-city pair, found without listing the pairs."""
+    sightings = cities.sightings_of(transactions, master, history)
+    return cities.with_partners(sightings).select("transaction_id")
+
+
+def probed(transactions: DataFrame, master: MasterData, within: Sequence[str]) -> DataFrame:
+    """The ends of probing chains, on cards that have an owner."""
+    owned = card_holders(master).select("card_num").distinct()
+    chains = probing.probing_chains(transactions, within)
+    return skew_join(chains, owned, "card_num").select("transaction_id")

@@ -15,8 +15,18 @@ def transactions_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     located = with_terminal_version(data.transactions, data.terminal_history)
     return skew_join(located, card_owners(data.master), "card_num").selectExpr(
-        *("transaction_id", "transaction_date", "amount", "card_num", "oper_result", "terminal"),
-        *("account", "client_id", "passport_num", "fio", "phone", "terminal_city"),
+        "transaction_id",
+        "transaction_date",
+        "amount",
+        "card_num",
+        "oper_result",
+        "terminal",
+        "account",
+        "client_id",
+        "passport_num",
+        "fio",
+        "phone",
+        "terminal_city",
     )
 
 
@@ -57,8 +67,13 @@ def fraud_city_hop(spark: SparkSession, sf_dir: str) -> DataFrame:
     contact = ("first_name", "patronymic", "last_name", "phone")
     people = one_row_per_client(data.master.clients, *contact)
     return skew_join(cities.city_hops(data.sightings), people, "client_id").selectExpr(
-        *("client_id", "transaction_id", *contact),
-        *("transaction_date", "lead_date", "terminal_city", "lead_city"),
+        "client_id",
+        "transaction_id",
+        *contact,
+        "transaction_date",
+        "lead_date",
+        "terminal_city",
+        "lead_city",
     )
 
 
@@ -82,7 +97,8 @@ def fraud_amount_probing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fraud_probing_per_card(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Amount probing within each card, where other traffic neither makes nor breaks a chain."""
     data = Dataset(spark, sf_dir)
-    chains = probing.probing_chains(data.stored_transactions(*probing.COLUMNS), probing.CARD_AND_DAY)
+    transactions = data.stored_transactions(*probing.COLUMNS)
+    chains = probing.probing_chains(transactions, probing.CARD_AND_DAY)
     return probing.probing_hits(chains, card_owners(data.master), "transaction_id", "card_num")
 
 

@@ -8,7 +8,8 @@ found AS (
     GROUP BY client_id, day, a.terminal_city, a.transaction_date
 ),
 people AS (
-    SELECT client_id, passport_num, first_name || ' ' || patronymic || ' ' || last_name AS fio, phone
+    SELECT client_id, passport_num,
+           first_name || ' ' || patronymic || ' ' || last_name AS fio, phone
     FROM bank_clients
     QUALIFY row_number() OVER (
         PARTITION BY client_id ORDER BY passport_num NULLS FIRST, fio NULLS FIRST, phone NULLS FIRST

@@ -25,9 +25,13 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
 def _run_folder(spark: SparkSession) -> OwnFolder:
-    folder = OwnFolder(SharedPath(spark, _checkpoint_root(spark)).qualified(), "fraudmart")
+    return _run_folder_in(spark, _checkpoint_root(spark))
+
+
+@cache
+def _run_folder_in(spark: SparkSession, root: str) -> OwnFolder:
+    folder = OwnFolder(SharedPath(spark, root).qualified(), "fraudmart")
     folder.remove_at_exit()
     return folder
 

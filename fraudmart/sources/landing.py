@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.paths import SharedPath
+from fraudmart.paths import Location, SharedPath
 from fraudmart.sources import file_writer
 
 TRANSACTIONS = "transactions"
@@ -85,7 +85,7 @@ def file_listing(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
 class LandingArea:
     """Finds, locates and archives feed files. Only executors ever read their content."""
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self.root = SharedPath(spark, location).qualified()
 
@@ -104,7 +104,7 @@ class LandingArea:
         location = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
         return location.substr(len(f"{self.root}/") + 1, 2**31 - 1).alias("file_path")
 
-    def archive(self, files: Sequence[FeedFile], archive: object) -> None:
+    def archive(self, files: Sequence[FeedFile], archive: Location) -> None:
         """Move loaded files to the same place under ``archive``, with the suffix ``.backup``.
 
         Repeating this is harmless. A file sent again after it was archived stays where it is.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.dataset import Dataset, scratch_warehouse
 from fraudmart.sources import landing
+from fraudmart.sources.contents import read_contents
 from fraudmart.sources.transaction_files import read_transactions
 from fraudmart.sources.workbooks import read_blacklist, read_terminals
 from fraudmart.warehouse import tables
@@ -35,7 +36,9 @@ def read_terminal_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staged rows of the terminal workbooks. Unreadable ones are reported and give none."""
     area, warehouse = Dataset(spark, sf_dir).landing_area(), scratch_warehouse(spark)
     books = read_terminals(area, area.feed_files(landing.TERMINALS))
-    warehouse.replace({tables.TERMINAL_SHEETS: books.rows, tables.UNREADABLE_FILES: books.unreadable})
+    warehouse.replace(
+        {tables.TERMINAL_SHEETS: books.rows, tables.UNREADABLE_FILES: books.unreadable}
+    )
     return warehouse.read(tables.TERMINAL_SHEETS)
 
 
@@ -47,3 +50,9 @@ def read_blacklist_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
         {tables.BLACKLIST_SHEETS: books.rows, tables.UNREADABLE_FILES: books.unreadable}
     )
     return warehouse.read(tables.BLACKLIST_SHEETS)
+
+
+def landing_unreadable_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every delivered file that would stop the daily run, and why, so all can be resent at once."""
+    area = Dataset(spark, sf_dir).landing_area()
+    return read_contents(area, area.feed_files()).unreadable

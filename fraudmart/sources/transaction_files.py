@@ -27,7 +27,7 @@ _AMOUNT = r"^-?\d{1,16}([.,]\d{1,2})?\z"
 
 @dataclass(frozen=True)
 class TransactionFiles:
-    """Every non-empty line of the readable files, and the ``unreadable`` files with their problem."""
+    """The readable files' non-empty lines, and the ``unreadable`` files with their problem."""
 
     lines: DataFrame
     unreadable: DataFrame

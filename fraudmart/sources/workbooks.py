@@ -15,6 +15,7 @@ from fraudmart.sources.landing import FeedFile, LandingArea, file_listing
 # Excel counts days from this date; the range covers the years 1 to 9999.
 _SERIAL_EPOCH = "DATE '1899-12-30'"
 _SERIAL_RANGE = "-693593 AND 2958465"
+_ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ def read_blacklist(landing: LandingArea, files: Sequence[FeedFile]) -> Workbooks
     entry_dt = f"""
         CASE
             WHEN numeric[1] AND {serial} BETWEEN {_SERIAL_RANGE} THEN {_SERIAL_EPOCH} + {serial}
-            WHEN texts[1] RLIKE r'^(?!0000)\\d{{4}}-\\d\\d-\\d\\d\\z' THEN try_cast(texts[1] AS DATE)
+            WHEN texts[1] RLIKE r'{_ISO_DATE}' THEN try_cast(texts[1] AS DATE)
         END AS entry_dt
     """
     return _read(landing, files, ["passport", "date"], ["texts[0] AS passport_num", entry_dt])

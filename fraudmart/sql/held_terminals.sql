@@ -13,4 +13,5 @@ held AS (
               OR l.v.terminal_address <> h.v.terminal_address, l.v, h.v)
     FROM held h JOIN listed l ON l.terminal_id = h.terminal_id AND l.step = h.step + 1
 )
-SELECT step, batch_date, next_date, terminal_id, unnest(v) FROM held JOIN {snapshot_days} USING (step)
+SELECT step, batch_date, next_date, terminal_id, unnest(v)
+FROM held JOIN {snapshot_days} USING (step)

@@ -99,7 +99,7 @@ def card_sessions(state: State, min_rows: int = 3) -> DataFrame:
 
 
 def _session_pieces(rows: DataFrame, gap_seconds: int) -> DataFrame:
-    """A card's rows within a period as long as the gap share a session, so they can be summed first.
+    """A card's rows summed per period as long as the gap, within which no session can end.
 
     That leaves even the busiest card a fixed number of pieces a day.
     """

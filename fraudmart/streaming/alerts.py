@@ -111,7 +111,8 @@ def start_city_alerts(
         def remember() -> None:
             recent = last_visits.where(near_end_of(days[-1], "event_dt", limit_seconds))
             latest_first = [F.desc("event_dt"), "terminal_city"]
-            update.replace(RECENT_VISITS, top_per_key(recent, ["client_id"], latest_first, 2, "nth"))
+            last_two = top_per_key(recent, ["client_id"], latest_first, 2, "nth")
+            update.replace(RECENT_VISITS, last_two)
 
         in_parallel(update.spark, raise_alerts, remember)
 

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fraudmart.paths import SharedPath
+from fraudmart.paths import Location, SharedPath
 
 
 class Inbox:
@@ -16,7 +16,7 @@ class Inbox:
     folders atomically.
     """
 
-    def __init__(self, spark: SparkSession, location: object, schema: StructType | str):
+    def __init__(self, spark: SparkSession, location: Location, schema: StructType | str):
         self._spark = spark
         self._root = SharedPath(spark, location)
         self._schema = schema

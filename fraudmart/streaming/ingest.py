@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart import schemas
 from fraudmart.functions.measures import total
+from fraudmart.paths import Location
 from fraudmart.session import in_parallel
 from fraudmart.sources import landing
 from fraudmart.sources.landing import FeedFile, LandingArea
@@ -27,7 +28,7 @@ _FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def start_ingest(
-    area: LandingArea, archive: object, sink: WarehouseSink, files_per_batch: int = 10_000
+    area: LandingArea, archive: Location, sink: WarehouseSink, files_per_batch: int = 10_000
 ) -> StreamingQuery:
     """Watch the landing area, store and quarantine each new file's lines, then archive the file.
 
@@ -37,6 +38,7 @@ def start_ingest(
     """
     spark = area.spark
     archive_name = posixpath.basename(str(archive).rstrip("/"))
+    archived_as = F.concat(F.lit(f"{archive_name}/"), "file_path", F.lit(landing.ARCHIVE_SUFFIX))
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SOURCE_SCHEMA)
@@ -56,14 +58,13 @@ def start_ingest(
         if not files:
             return
         content = read_transactions(area, files)
-        archive_path = F.concat(F.lit(f"{archive_name}/"), "file_path", F.lit(landing.ARCHIVE_SUFFIX))
         readable = landing.file_listing(spark, files).join(content.unreadable, "file_path", "anti")
         in_parallel(
             spark,
             lambda: update.append(INGESTED_LINES, content.rows),
             lambda: update.append(tables.REJECTED_LINES, content.rejects.hint("rebalance")),
             lambda: update.append(tables.UNREADABLE_FILES, content.unreadable),
-            lambda: update.append(INGESTED_FILES, readable.withColumn("archive_path", archive_path)),
+            lambda: update.append(INGESTED_FILES, readable.withColumn("archive_path", archived_as)),
         )
 
     def archive_stored(paths: DataFrame) -> None:
@@ -74,7 +75,7 @@ def start_ingest(
 
 
 def _feed_files(paths: DataFrame) -> list[FeedFile]:
-    """The feed files among one micro-batch's paths, of which there are ``files_per_batch`` at most."""
+    """The feed files among one micro-batch's paths, so ``files_per_batch`` of them at most."""
     return sorted(filter(None, (FeedFile.parse(path) for (path,) in paths.collect())))
 
 
@@ -86,7 +87,9 @@ def ingest_log(state: State) -> DataFrame:
         .agg(F.expr("count(*) AS loaded_rows"), total().alias("total_amount"))
     )
     rejected = (
-        state.read(tables.REJECTED_LINES).groupBy("file_path").agg(F.expr("count(*) rejected_rows"))
+        state.read(tables.REJECTED_LINES)
+        .groupBy("file_path")
+        .agg(F.expr("count(*) AS rejected_rows"))
     )
     return (
         state.read(INGESTED_FILES)

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from fraudmart.paths import SharedPath
+from fraudmart.paths import Location, SharedPath
 from fraudmart.session import in_parallel
 from fraudmart.sources.feeds import MasterData
 from fraudmart.warehouse import tables
@@ -15,7 +15,7 @@ MASTER_TABLES = (tables.CARDS, tables.ACCOUNTS, tables.CLIENTS)
 LOADED_TABLES = (tables.TRANSACTIONS, tables.BLACKLIST, tables.TERMINAL_HISTORY, tables.REPORT)
 
 
-def set_up(warehouse: Warehouse, master_folder: object | None) -> None:
+def set_up(warehouse: Warehouse, master_folder: Location | None) -> None:
     """Create the tables that are absent. A table that exists is never reloaded or emptied.
 
     Master data comes, unchanged, from ``<table name>.parquet`` in ``master_folder``, which is

@@ -37,6 +37,6 @@ def current_clients(rows: DataFrame) -> DataFrame:
 
 
 def upsert_clients(update: Update, clients: DataFrame) -> None:
-    """Insert new clients and overwrite changed ones. Merging the same rows again changes nothing."""
+    """Insert new clients and overwrite changed ones. Repeating a merge changes nothing."""
     stored = update.read(tables.CLIENT_DIMENSION)
     update.replace(tables.CLIENT_DIMENSION, current_clients(stored.unionByName(clients)))

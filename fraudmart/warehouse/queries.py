@@ -12,7 +12,7 @@ from fraudmart.warehouse import tables
 from fraudmart.warehouse.blacklist import upsert_blacklist
 from fraudmart.warehouse.bootstrap import LOADED_TABLES, MASTER_TABLES, register_views, set_up
 from fraudmart.warehouse.clients import upsert_clients
-from fraudmart.warehouse.terminals import TERMINALS, history_of, merge_terminals
+from fraudmart.warehouse.terminals import TERMINALS, current_terminals, history_of, merge_terminals
 from fraudmart.warehouse.transactions import append_transactions
 
 
@@ -53,10 +53,11 @@ def blacklist_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def client_dimension_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored client dimension: each client's latest row."""
-    warehouse = scratch_warehouse(spark)
-    with warehouse.updating() as update:
-        upsert_clients(update, Dataset(spark, sf_dir).master.clients)
+    """The stored client dimension after the never-updated rows and then the updated ones."""
+    clients, warehouse = Dataset(spark, sf_dir).master.clients, scratch_warehouse(spark)
+    for batch in (clients.where("update_dt IS NULL"), clients.where("update_dt IS NOT NULL")):
+        with warehouse.updating() as update:
+            upsert_clients(update, batch)
     return warehouse.read(tables.CLIENT_DIMENSION)
 
 
@@ -96,6 +97,11 @@ def terminal_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def terminals_current(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The terminals in force after the latest snapshot, as the view ``v_terminals`` shows them."""
+    return current_terminals(Dataset(spark, sf_dir).terminal_history)
+
+
 def terminals_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The terminals in force at noon on the latest snapshot's day, and a week before that."""
     data = Dataset(spark, sf_dir)

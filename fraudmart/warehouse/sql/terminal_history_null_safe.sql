@@ -6,7 +6,8 @@ WITH marked AS (
     FROM {listed_terminals} JOIN {snapshot_days} USING (step, batch_date)
 ),
 held AS (
-    SELECT *, max(if(opens, batch_date, NULL)) OVER (PARTITION BY terminal_id ORDER BY step) AS since
+    SELECT *,
+           max(if(opens, batch_date, NULL)) OVER (PARTITION BY terminal_id ORDER BY step) AS since
     FROM marked
 )
 SELECT * FROM {versions_of_held}

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fraudmart.paths import SharedPath
+from fraudmart.paths import Location, SharedPath
 from fraudmart.session import in_parallel
 from fraudmart.warehouse.tables import Table
 
@@ -24,7 +24,7 @@ from fraudmart.warehouse.tables import Table
 class Warehouse:
     """The tables kept under one location."""
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self.root = SharedPath(spark, location).qualified()
 
@@ -83,11 +83,12 @@ class State:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, for a retention policy to clear while no job runs."""
-        return [
-            str(self.root / name / write)
-            for name, folders in sorted(self.folders.items())
-            for write in sorted(set((self.root / name).names()) - {f.split("/")[0] for f in folders})
-        ]
+        unused = []
+        for name in self.root.names():
+            used = {folder.partition("/")[0] for folder in self.folders.get(name, [])}
+            writes = (write for write in (self.root / name).names() if write.startswith("write="))
+            unused += [str(self.root / name / write) for write in writes if write not in used]
+        return unused
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(table.schema)

@@ -30,7 +30,7 @@ def rejected_terminals(snapshots: DataFrame) -> DataFrame:
     """The other rows, with the ``reason``."""
     others = snapshots.join(listed_terminals(snapshots), [*DELIVERY_ORDER], "anti")
     reason = F.expr("if(terminal_id IS NULL, 'null_id', 'repeat_in_batch')")
-    return others.withColumn("reason", reason)
+    return others.select(*snapshots.columns, reason.alias("reason"))
 
 
 def history_of(
@@ -70,8 +70,9 @@ def current_terminals(history: DataFrame) -> DataFrame:
 
 def with_terminal_version(rows: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
     """Add the type and city that each row's ``terminal`` had on its ``transaction_day``."""
+    bounds = ("effective_from", "effective_to")
     versions = history.selectExpr(
-        "terminal_id AS terminal", "terminal_type", "terminal_city", "effective_from", "effective_to"
+        "terminal_id AS terminal", "terminal_type", "terminal_city", *bounds
     )
     in_force = "CAST(transaction_day AS TIMESTAMP_NTZ) BETWEEN effective_from AND effective_to"
-    return skew_join(rows, versions, "terminal", how, in_force).drop("effective_from", "effective_to")
+    return skew_join(rows, versions, "terminal", how, in_force).drop(*bounds)

@@ -47,7 +47,9 @@ def check_keys(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     contested = materialize(
         claims.where("transaction_id IS NOT NULL")
         .groupBy("transaction_id")
-        .agg(F.expr("min(struct(is_new, batch_date, row_id)) AS kept"), F.expr("count(*) AS claims"))
+        .agg(
+            F.expr("min(struct(is_new, batch_date, row_id)) AS kept"), F.expr("count(*) AS claims")
+        )
         .where("claims > 1")
         .drop("claims")
     )

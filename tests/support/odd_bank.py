@@ -58,7 +58,7 @@ def write_odd_bank(folder: Path, seed: int = 1) -> Path:
     clients += [(CLIENTS[1], *[None] * 4, "0099 000099"), (CLIENTS[2], *[None] * 4, "0098 000098")]
     accounts += [(ACCOUNTS[0], None, CLIENTS[1])]
     cards += [(CARDS[0], ACCOUNTS[0])]
-    blacklist += [(day(4), number, day(2)) for number in ("0099 000099", "0098-000098", "0098000098")]
+    blacklist += [(day(4), text, day(2)) for text in ("0099 000099", "0098-000098", "0098000098")]
     transactions = _transactions(rng, pick)
     verdicts = [(n, pick(transactions, 0)[1], None, pick([True, False, False])) for n in range(150)]
 

@@ -13,6 +13,7 @@ from fraudmart.warehouse.errors import MissingFeed, OutOfOrderDelivery, Repeated
 from tests.support.tables import at, bag, day, frame, one_client, operation, write_tables
 
 ON_TIME, LATE, EARLY, BEFORE_ALL = at("10:00"), at("11:00"), at("12:00", 2), at("13:00", 0)
+SAME_ID_ON_BOTH_DAYS = [operation(n, at("10:00", n), transaction_id="a") for n in (1, 2)]
 
 
 def two_days(spark, folder, **changes):
@@ -64,10 +65,7 @@ def test_late_rows_reach_the_report_only_by_restating_or_rebuilding(spark, wareh
     ("refusal", "changes"),
     [
         (MissingFeed, {"blacklist_feed": [(1, day(1), "P8")]}),
-        (
-            RepeatedTransactionId,
-            {"transaction_feed": [operation(n, at("10:00", n), transaction_id="a") for n in (1, 2)]},
-        ),
+        (RepeatedTransactionId, {"transaction_feed": SAME_ID_ON_BOTH_DAYS}),
     ],
 )
 def test_a_strict_load_fails_the_bad_day_whole(spark, warehouse, tmp_path, refusal, changes):
@@ -85,7 +83,7 @@ def test_a_skipped_day_cannot_be_loaded_afterwards(spark, warehouse, tmp_path):
         run_daily_load(warehouse, deliveries)
 
 
-def test_an_export_has_the_agreed_dialect_and_replaces_only_its_own_date(spark, warehouse, tmp_path):
+def test_an_export_keeps_the_dialect_and_replaces_only_its_own_date(spark, warehouse, tmp_path):
     def store(*rows):
         warehouse.replace({tables.REPORT: frame(spark, tables.REPORT.schema, rows)})
 

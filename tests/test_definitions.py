@@ -33,7 +33,8 @@ def results(request, spark):
         result = QUERIES[name](spark, str(folder))
         return result.columns, bag(result)
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    items = [item for item in request.session.items if item.parent is request.node]
+    selected = [item.callspec.params for item in items]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

@@ -13,7 +13,7 @@ from fraudmart.sources.transaction_files import read_transactions
 from fraudmart.sources.workbooks import read_blacklist, read_terminals
 from tests.support import files
 from tests.support.files import HEADER, TERMINAL_COLUMNS, lay_out, package, sheet_row, workbook
-from tests.support.tables import at, bag, day, frame
+from tests.support.tables import at, bag, day, frame, write_tables
 
 
 def read(spark, reader, folder, name, **contents):
@@ -56,7 +56,8 @@ def test_only_exact_names_with_real_dates_are_feed_files(spark):
     assert [path for path in good + bad if FeedFile.parse(path)] == good
     named = named_feed_files(frame(spark, "file_path string", zip(good + bad)))
     assert bag(named) == bag(
-        (file.file_path, file.folder, file.feed, file.batch_date) for file in map(FeedFile.parse, good)
+        (file.file_path, file.folder, file.feed, file.batch_date)
+        for file in map(FeedFile.parse, good)
     )
 
 
@@ -113,7 +114,9 @@ def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_pat
     offices = {"офис [1] + 50%": content, "_second": content}
     rows = read(session, read_transactions, tmp_path, "transactions_08032024.txt", **offices).rows
     assert bag(rows.select("file_path", "line_no", "transaction_id")) == bag(
-        (f"{office}/transactions_08032024.txt", n, str(n)) for office in offices for n in range(2, 2000)
+        (f"{office}/transactions_08032024.txt", n, str(n))
+        for office in offices
+        for n in range(2, 2000)
     )
 
 
@@ -162,7 +165,24 @@ def test_entry_dates_are_serial_numbers_or_iso_text(spark, tmp_path):
     assert [row.entry_dt for row in result.rows.orderBy("row_no").collect()] == [*dates.values()]
 
 
+def test_unreadable_files_of_all_feeds_are_listed_together(spark, tmp_path):
+    landed = {
+        "transactions_08032024.txt": b"",
+        "a/transactions_08032024.txt": HEADER.encode(),
+        "a/terminals_09032024.xlsx": b"not a zip",
+        "a/notes.txt": b"stray",
+    }
+    write_tables(tmp_path, landing_files=landed.items())
+    assert bag(queries.landing_unreadable_files(spark, str(tmp_path))) == bag(
+        [
+            ("transactions_08032024.txt", "transactions", day(1), "empty"),
+            ("a/terminals_09032024.xlsx", "terminals", day(2), "not_a_workbook"),
+        ]
+    )
+
+
 def test_unpacking_never_writes_outside_the_landing_area(spark, tmp_path):
+    escaping = frame(spark, schemas.LANDING_FILES, [("../x", b"")])
     with pytest.raises(PythonException, match="outside"):
-        LandingArea(spark, tmp_path / "in").unpack(frame(spark, schemas.LANDING_FILES, [("../x", b"")]))
+        LandingArea(spark, tmp_path / "in").unpack(escaping)
     assert not (tmp_path / "x").exists()

@@ -27,7 +27,7 @@ def delivery(office, number, terminals=(["A", "POS", "City", "Street"],)):
     }
 
 
-def test_the_report_from_files_equals_that_of_the_same_rows_as_feeds(spark, sample_tables, tmp_path):
+def test_files_give_the_same_report_as_their_rows_given_as_feeds(spark, sample_tables, tmp_path):
     def as_feed(rows):
         complete_days = sorted(row for row in rows if row[2] < date(2024, 3, 11))
         return [(number, *row[2:]) for number, row in enumerate(complete_days)]
@@ -50,7 +50,7 @@ def test_a_run_stops_at_a_bad_file_and_later_runs_take_up_there(
     landing, archive, reports = (tmp_path / name for name in ("landing", "archive", "reports"))
     first_day = delivery("north", 1) | delivery("south", 1)
     second_day = delivery("north", 2, terminals=()) | delivery("south", 2, terminals=())
-    places = {"landing": landing, "warehouse": warehouse.root, "archive": archive, "reports": reports}
+    places = dict(landing=landing, warehouse=warehouse.root, archive=archive, reports=reports)
 
     def run():
         code = cli.main(["run", *(f"--{name}={place}" for name, place in places.items())])

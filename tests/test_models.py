@@ -9,18 +9,7 @@ import pytest
 
 from fraudmart.definitions import expand
 from fraudmart.models import queries, segments
-from tests.support.tables import (
-    SCHEMAS,
-    arrow_table,
-    at,
-    bag,
-    day,
-    frame,
-    one_client,
-    operation,
-    run_sql,
-    write_tables,
-)
+from tests.support.tables import at, bag, day, frame, one_client, operation, run_sql, write_tables
 
 
 def area_under_curve(scores: dict, tables) -> float:
@@ -43,7 +32,7 @@ def test_fraud_scores_predict_later_verdicts_without_using_them(spark, sample_ta
 
     cases = pq.read_table(sample_tables / "case_verdicts.parquet").to_pylist()
     earlier = [case for case in cases if case["transaction_id"] not in scores]
-    pq.write_table(arrow_table(SCHEMAS["case_verdicts"], earlier), tmp_path / "case_verdicts.parquet")
+    write_tables(tmp_path, case_verdicts=earlier)
     shutil.copy(sample_tables / "transaction_feed.parquet", tmp_path)
     assert fraud_scores(spark, tmp_path) == scores
 
@@ -67,7 +56,8 @@ def test_segments_are_tight_and_settled(spark, sample_tables):
     points, own = np.array([card[1:4] for card in cards]), np.array([card[4] for card in cards])
     points /= points.std(axis=0)
     assert set(own) == {0, 1, 2, 3}
-    squares = np.array([((points - points[own == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(4)])
+    centres = [points[own == segment].mean(axis=0) for segment in range(4)]
+    squares = np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
     assert (squares.argmin(axis=0) == own).mean() >= 0.97
     assert squares[own, np.arange(len(own))].sum() <= 0.65 * points.var(axis=0).sum() * len(own)
 
@@ -84,7 +74,8 @@ def test_anomalies_point_to_fraud_without_any_labels(spark, sample_tables):
     ranked = ranked.sort_values("anomaly_rank")
     assert list(ranked.anomaly_rank) == list(range(1, len(ranked) + 1))
     assert ranked.anomaly_score.is_monotonic_decreasing
-    assert area_under_curve(dict(zip(ranked.transaction_id, ranked.anomaly_score)), sample_tables) > 0.75
+    scores = dict(zip(ranked.transaction_id, ranked.anomaly_score))
+    assert area_under_curve(scores, sample_tables) > 0.75
 
 
 def test_each_anomaly_names_what_is_unusual(spark, tmp_path):

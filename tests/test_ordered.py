@@ -98,7 +98,8 @@ def test_trailing_sums_include_both_ends_and_all_ties(rows):
 def test_middle_values_are_exact(rows):
     values = {group[0][0]: [row[3] for row in group] for group in GROUPS}
     assert bag(middle_values(rows, ["key"], "value")) == bag(
-        (key, statistics.median_low(own), statistics.median_high(own)) for key, own in values.items()
+        (key, statistics.median_low(own), statistics.median_high(own))
+        for key, own in values.items()
     )
 
 

@@ -18,7 +18,7 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
-def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, plan_of, how):
+def test_a_hot_key_is_split_whatever_else_uses_the_same_key(spark, plan_of, how):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
@@ -27,9 +27,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, plan_of,
     lookup = session.range(1000).selectExpr("id % 500 AS key").groupBy("key").count()
 
     plain = facts.join(lookup, "key", how).groupBy("key").sum()
-    split = skew_join(facts, lookup, "key", how).groupBy("key").sum()
+    joined = skew_join(facts, lookup, "key", how)
+    split = joined.groupBy("key").sum()
+    joined_again = skew_join(joined, session.range(999).toDF("key"), "key").groupBy().sum()
     assert "skew=true" not in plan_of(plain)
     assert "skew=true" in plan_of(split)
+    assert "skew=true" in plan_of(joined_again)
     assert sorted(split.collect()) == sorted(plain.collect())
 
 

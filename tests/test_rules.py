@@ -63,7 +63,7 @@ def test_city_hops(sightings):
 
 def test_pairs_are_the_same_when_stays_are_split_into_blocks(sightings, monkeypatch):
     whole = bag(cities.city_pairs(sightings))
-    monkeypatch.setattr(cities, "_PAIRS_PER_BLOCK", 1)
+    monkeypatch.setattr(cities, "_ROWS_PER_BLOCK", 1)
     assert bag(cities.city_pairs(sightings)) == whole
     assert whole.total() == 8
 

@@ -19,7 +19,7 @@ from tests.support.tables import at, bag, day, frame, one_client, operation, wri
 
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path):
-    """Publish one delivery, run a job until it has taken it in, and return the warehouse's state."""
+    """Publish a delivery, let a job take it in, and return the warehouse's state."""
     inbox = Inbox(spark, tmp_path / "inbox", schemas.TRANSACTION_FEED)
 
     def deliver(start, *rows):
