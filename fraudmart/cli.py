@@ -5,6 +5,9 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from fraudmart.catalog import named_queries
+from fraudmart.dataset import Dataset
+from fraudmart.plans.daily_cycle import run_daily_cycle
 from fraudmart.plans.daily_load import loaded_days
 from fraudmart.plans.export import export_report
 from fraudmart.plans.file_run import run_from_files
@@ -15,25 +18,30 @@ from fraudmart.warehouse.store import Warehouse
 
 DONE, REFUSED, WAITING_FOR_FILE = 0, 1, 3
 
+_LOCATIONS = {
+    "landing": "folder that the offices deliver to",
+    "tables": "folder of raw Parquet tables",
+    "warehouse": "location of the warehouse",
+    "archive": "folder for loaded files",
+    "reports": "folder for the CSV exports",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
-    warehouse = Warehouse(build_session(), options.warehouse)
     try:
-        if options.command is not _run and not warehouse.latest().number:
-            raise FileNotFoundError(f"There is no warehouse at {warehouse.root}")
-        return options.command(warehouse, options) or DONE
+        return options.command(options) or DONE
     except (LoadRefused, FileNotFoundError) as refusal:
         print(refusal, file=sys.stderr)
         return REFUSED
 
 
-def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
+def _run(options: argparse.Namespace) -> int:
     """Load, report, export and archive every complete day in the landing area."""
     outcome = run_from_files(
-        warehouse.spark,
+        build_session(),
         options.landing,
-        warehouse.root,
+        options.warehouse,
         options.archive,
         options.reports,
         master_folder=options.master_data,
@@ -47,25 +55,40 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return DONE
 
 
-def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _cycle(options: argparse.Namespace) -> None:
+    """Load, report and export the new days of feeds that are already Parquet tables."""
+    spark = build_session()
+    days = run_daily_cycle(
+        Warehouse(spark, options.warehouse),
+        Dataset(spark, options.tables).deliveries,
+        options.reports,
+        master_folder=options.tables,
+        strict=options.strict,
+    )
+    print(f"Loaded and reported: {_listed(days)}")
+
+
+def _rebuild(options: argparse.Namespace) -> None:
     """Report a range of days afresh, late deliveries included."""
-    print(f"Rebuilt: {_listed(rebuild_report(warehouse, options.first_day, options.last_day))}")
+    days = rebuild_report(_existing(options.warehouse), options.first_day, options.last_day)
+    print(f"Rebuilt: {_listed(days)}")
 
 
-def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _restate(options: argparse.Namespace) -> None:
     """Report again the days that have received late transactions."""
-    corrections = restate_report(warehouse)
+    corrections = restate_report(_existing(options.warehouse))
     print(f"Corrections: {corrections.count()}")
 
 
-def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _export(options: argparse.Namespace) -> None:
     """Export the report up to a day as CSV."""
-    print(f"Exported: {export_report(warehouse.latest(), options.reports, options.day)}")
+    state = _existing(options.warehouse).latest()
+    print(f"Exported: {export_report(state, options.reports, options.day)}")
 
 
-def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _status(options: argparse.Namespace) -> None:
     """Show which days are loaded, reported and in need of restating."""
-    state = warehouse.latest()
+    state = _existing(options.warehouse).latest()
     print(f"Loaded: {_listed(loaded_days(state))}")
     print(f"Reported: {_listed(sorted(reported_days(state)))}")
     print(f"Stale: {_listed(stale_days(state))}")
@@ -73,6 +96,22 @@ def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
         print("Unused folders:", *state.unused_folders(), sep="\n")
 
 
+def _query(options: argparse.Namespace) -> None:
+    """Run a named query over a folder of raw tables."""
+    result = named_queries()[options.name](build_session(), options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _existing(location: str) -> Warehouse:
+    warehouse = Warehouse(build_session(), location)
+    if not warehouse.latest().number:
+        raise FileNotFoundError(f"There is no warehouse at {warehouse.root}")
+    return warehouse
+
+
 def _listed(days: Sequence[date]) -> str:
     if len(days) > 7:
         return f"{len(days)} days from {days[0]} to {days[-1]}"
@@ -84,30 +123,34 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-    def add(name: str, command: Callable) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *locations: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.add_argument("--warehouse", required=True, help="location of the warehouse")
         options.set_defaults(command=command)
+        for location in locations:
+            options.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return options
 
-    run = add("run", _run)
-    run.add_argument("--landing", required=True, help="folder that the offices deliver to")
-    run.add_argument("--archive", required=True, help="folder for loaded files")
-    run.add_argument("--reports", required=True, help="folder for the CSV exports")
+    run = add("run", _run, "landing", "warehouse", "archive", "reports")
     run.add_argument("--master-data", help="folder of cards, accounts and clients, for a first run")
     run.add_argument("--offices", nargs="+", help="the folders that must deliver, if not all")
     run.add_argument("--strict", action="store_true", help="refuse a day that repeats an id")
 
-    rebuild = add("rebuild", _rebuild)
+    cycle = add("cycle", _cycle, "tables", "warehouse", "reports")
+    cycle.add_argument("--strict", action="store_true", help="refuse repeated ids or missing feeds")
+
+    rebuild = add("rebuild", _rebuild, "warehouse")
     rebuild.add_argument("--first-day", default=date.min, **day)
     rebuild.add_argument("--last-day", default=date.max, **day)
 
-    add("restate", _restate)
+    add("restate", _restate, "warehouse")
 
-    export = add("export", _export)
-    export.add_argument("--reports", required=True, help="folder for the CSV exports")
+    export = add("export", _export, "warehouse", "reports")
     export.add_argument("--day", required=True, **day)
 
-    status = add("status", _status)
+    status = add("status", _status, "warehouse")
     status.add_argument("--unused", action="store_true", help="list folders that no table uses")
+
+    query = add("query", _query, "tables")
+    query.add_argument("name", choices=list(named_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("--output", help="new folder for the whole result; else a preview is shown")
     return parser

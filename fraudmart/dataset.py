@@ -74,8 +74,7 @@ class Dataset:
 
     @cached_property
     def deliveries(self) -> Deliveries:
-        feeds = (self.transaction_feed, self.terminal_snapshots, self.blacklist_feed)
-        return Deliveries(*map(Feed.of, feeds))
+        return Deliveries.of(self.transaction_feed, self.terminal_snapshots, self.blacklist_feed)
 
     @cached_property
     def all_transactions(self) -> DataFrame:

@@ -2,12 +2,21 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from os import PathLike
 
 from pyspark.sql import SparkSession
 
+_CONCURRENT_CALLS = 16
+
+
+def concurrently(call: Callable, items: Iterable) -> list:
+    """Make a file-system call for each item. They mostly wait on the network, so they overlap."""
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+        return list(pool.map(call, items))
+
 
 class SharedPath:
     """A file or folder, resolved with the same settings and credentials as Spark's own reads."""
@@ -51,14 +60,21 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def walk(self) -> Iterator[str]:
+    def walk(self) -> list[str]:
         """The relative path of every file below this folder."""
-        for entry in self._fs.listStatus(self._path):
-            name = entry.getPath().getName()
-            if entry.isDirectory():
-                yield from (f"{name}/{path}" for path in (self / name).walk())
-            else:
-                yield name
+
+        def entries(folder: str) -> list[str]:
+            return [
+                folder + entry.getPath().getName() + ("/" if entry.isDirectory() else "")
+                for entry in self._fs.listStatus((self / folder)._path)
+            ]
+
+        files, folders = [], [""]
+        while folders:
+            found = [path for listing in concurrently(entries, folders) for path in listing]
+            folders = [path for path in found if path.endswith("/")]
+            files += [path for path in found if not path.endswith("/")]
+        return files
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

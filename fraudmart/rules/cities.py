@@ -36,28 +36,28 @@ def sightings_of(transactions: DataFrame, master: MasterData, history: DataFrame
     )
 
 
+def _on_travel_days(sightings: DataFrame) -> DataFrame:
+    """The stored sightings of the few clients who were in more than one city that day."""
+    stored = materialize(sightings)
+    travel_days = (
+        stored.groupBy(*_CLIENT_DAY)
+        .agg(F.expr("min(terminal_city) <> max(terminal_city) AS travels"))
+        .where("travels")
+    )
+    return materialize(skew_join(stored, travel_days, _CLIENT_DAY, "semi"))
+
+
 def _in_periods(sightings: DataFrame, limit_seconds: int) -> DataFrame:
-    in_cities = materialize(sightings.where("terminal_city IS NOT NULL"))
+    in_cities = _on_travel_days(sightings.where("terminal_city IS NOT NULL"))
     return in_cities.withColumn("period", period_of_day("transaction_date", limit_seconds))
 
 
-def _travellers_stays(sightings: DataFrame) -> DataFrame:
-    """The stays of the few clients who were in more than one city that day.
-
-    A client's day has at most one row per period and city here, however busy it was.
-    """
-    whole_day = "OVER (PARTITION BY client_id, transaction_day)"
-    travels = f"min(terminal_city) {whole_day} <> max(terminal_city) {whole_day}"
-    return (
-        sightings.groupBy(*_STAY)
-        .agg(
-            F.expr("min(transaction_date) AS arrived"),
-            F.expr("max(transaction_date) AS departed"),
-            F.expr("count(*) AS visits"),
-        )
-        .withColumn("travels", F.expr(travels))
-        .where("travels")
-        .drop("travels")
+def _stays(sightings: DataFrame) -> DataFrame:
+    """At most one row per period and city of a client's day, however busy that was."""
+    return sightings.groupBy(*_STAY).agg(
+        F.expr("min(transaction_date) AS arrived"),
+        F.expr("max(transaction_date) AS departed"),
+        F.expr("count(*) AS visits"),
     )
 
 
@@ -72,8 +72,8 @@ def with_partners(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> D
     period = Window.partitionBy(*_PERIOD)
     nth_to_arrive = F.row_number().over(period.orderBy("arrived", "terminal_city"))
     nth_last_to_depart = F.row_number().over(period.orderBy(F.desc("departed"), "terminal_city"))
-    witnesses = materialize(
-        _travellers_stays(timed)
+    witnesses = (
+        _stays(timed)
         .withColumn("nth", F.least(nth_to_arrive, nth_last_to_depart))
         .where("nth <= 2")
         .selectExpr(
@@ -116,7 +116,7 @@ def city_hops(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> DataF
     order = ["transaction_date", "transaction_id"]
     limit = f"INTERVAL {limit_seconds} SECONDS"
     return (
-        with_previous(materialize(sightings), _CLIENT_DAY, order, [*order, "terminal_city"])
+        with_previous(_on_travel_days(sightings), _CLIENT_DAY, order, [*order, "terminal_city"])
         .where("previous_1.terminal_city <> terminal_city")
         .where(f"transaction_date - previous_1.transaction_date <= {limit}")
         .selectExpr(
@@ -140,7 +140,7 @@ def city_pairs(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> Data
     anywhere = nearby.format("client_id, transaction_day")
     here = nearby.format("client_id, transaction_day, terminal_city")
     stays = materialize(
-        _travellers_stays(timed).selectExpr(
+        _stays(timed).selectExpr(
             "*",
             f"greatest(ceil(({anywhere} - {here}) / {_ROWS_PER_BLOCK}), 1) AS first_blocks",
             f"ceil(visits / {_ROWS_PER_BLOCK}) AS second_blocks",

@@ -7,19 +7,21 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One day's cycle has more compiled stages than the default cache holds, and they recur daily.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch the session. Without ``master``, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("fraudmart").config(
-        map={
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.ui.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("fraudmart").config(map=_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -3,10 +3,12 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from fraudmart.functions.clock import is_between
+from fraudmart.session import in_parallel
 
 # The order in which a feed's rows were delivered.
 DELIVERY_ORDER = ("batch_date", "row_id")
@@ -51,6 +53,11 @@ class Deliveries:
     terminals: Feed
     blacklist: Feed
 
+    @classmethod
+    def of(cls, *feeds: DataFrame) -> "Deliveries":
+        """From the rows of the transactions, terminals and blacklist feeds, in that order."""
+        return cls(*in_parallel(feeds[0].sparkSession, *(partial(Feed.of, rows) for rows in feeds)))
+
     @property
     def dates(self) -> list[date]:
         return sorted({*self.transactions.dates, *self.terminals.dates, *self.blacklist.dates})

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.paths import Location, SharedPath
+from fraudmart.paths import Location, SharedPath, concurrently
 from fraudmart.sources import file_writer
 
 TRANSACTIONS = "transactions"
@@ -109,12 +109,15 @@ class LandingArea:
 
         Repeating this is harmless. A file sent again after it was archived stays where it is.
         """
-        for file in files:
+
+        def move(file: FeedFile) -> None:
             source = self.root / file.file_path
             target = SharedPath(self.spark, archive) / f"{file.file_path}{ARCHIVE_SUFFIX}"
             if source.exists() and not target.exists():
                 source.move_to(target)
 
+        concurrently(move, files)
+
     def unpack(self, files: DataFrame) -> None:
         """Lay out a table of files (``file_path``, ``content``) here, from the executors."""
         cloudpickle.register_pickle_by_value(file_writer)

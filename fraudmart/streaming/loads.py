@@ -45,7 +45,7 @@ def start_daily_report(
     """
 
     def run_days(update: Update, rows: DataFrame) -> None:
-        deliveries = Deliveries(*map(Feed.of, (rows, read_terminals(), read_blacklist())))
+        deliveries = Deliveries.of(rows, read_terminals(), read_blacklist())
         if days := open_run_days(update, deliveries):
             load_and_report(update, deliveries, days)
 

@@ -12,7 +12,7 @@ from fraudmart.session import in_parallel
 from fraudmart.sources.feeds import DELIVERY_ORDER
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.errors import RepeatedTransactionId
-from fraudmart.warehouse.store import Update
+from fraudmart.warehouse.store import State, Update
 
 
 class Appended(NamedTuple):
@@ -71,17 +71,8 @@ def append_transactions(update: Update, batch: DataFrame, strict: bool = False)
     Rows that were offered before are passed over, so a replay changes neither table. With
     ``strict``, a repeated id raises before anything is written.
     """
-    first_batch, lowest_id, highest_id = batch.selectExpr(
-        "min(batch_date)", "min(transaction_id)", "max(transaction_id)"
-    ).first()
-    # Ids tend to rise, so Parquet's statistics let this range skip most of a long history.
-    rivals = update.read(tables.TRANSACTIONS).where(
-        F.col("transaction_id").between(lowest_id, highest_id)
-    )
-    checked = check_keys(batch, rivals)
-    quarantined = update.read(tables.REJECTED_TRANSACTIONS).where(
-        F.col("batch_date") >= first_batch
-    )
+    stored, quarantined = _offered_before(update, batch)
+    checked = check_keys(batch, stored)
     rejected = checked.where("reason <> 'replayed'").join(quarantined, [*DELIVERY_ORDER], "anti")
     if strict and (repeat := rejected.where("reason <> 'null_id'").first()):
         raise RepeatedTransactionId(
@@ -94,3 +85,22 @@ def append_transactions(update: Update, batch: DataFrame, strict: bool = False)
         lambda: update.append(tables.REJECTED_TRANSACTIONS, rejected.hint("rebalance")),
     )
     return Appended(*written)
+
+
+def _offered_before(state: State, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parts of the fact and of its quarantine that could hold rows of the batch.
+
+    Ids tend to rise, so Parquet's statistics let the batch's range skip most of a long history.
+    """
+    stored = state.read(tables.TRANSACTIONS)
+    quarantined = state.read(tables.REJECTED_TRANSACTIONS)
+    is_first_load = not state.has(tables.REJECTED_TRANSACTIONS)
+    if is_first_load:
+        return stored, quarantined
+    first_batch, lowest_id, highest_id = batch.selectExpr(
+        "min(batch_date)", "min(transaction_id)", "max(transaction_id)"
+    ).first()
+    return (
+        stored.where(F.col("transaction_id").between(lowest_id, highest_id)),
+        quarantined.where(F.col("batch_date") >= first_batch),
+    )

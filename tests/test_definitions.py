@@ -1,24 +1,14 @@
 """Every query with an exact result gives what its plain SQL statement gives."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-from inspect import getmembers, isfunction
 
 import pytest
 
+from fraudmart.catalog import named_queries
 from fraudmart.definitions import sql_definition
 from tests.support.tables import bag, run_sql
 
-MODULES = [
-    import_module(f"fraudmart.{package}.queries")
-    for package in ("plans", "streaming", "analytics", "rules", "warehouse", "quality")
-]
-QUERIES = {
-    name: query
-    for module in MODULES
-    for name, query in getmembers(module, isfunction)
-    if query.__module__ == module.__name__ and sql_definition(query)
-}
+QUERIES = {name: query for name, query in named_queries().items() if sql_definition(query)}
 CASES = [(name, "odd_tables") for name in QUERIES] + [
     (name, "sample_tables")
     for name in ("daily_load_and_report", "fraud_report_backfill", "identity_rings")
