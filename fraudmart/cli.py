@@ -49,6 +49,8 @@ def _run(options: argparse.Namespace) -> int:
         strict=options.strict,
     )
     print(f"Loaded and reported: {_listed(outcome.days)}")
+    for file in outcome.too_late:
+        print(f"Left in place, because its day is already loaded: {file.file_path}")
     if outcome.stop:
         print(outcome.stop)
         return WAITING_FOR_FILE

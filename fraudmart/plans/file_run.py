@@ -48,10 +48,14 @@ class Stop:
 
 @dataclass
 class RunOutcome:
-    """The days that a run finished, and what stopped it, unless nothing more had been delivered."""
+    """The days that a run finished, and what stopped it, unless nothing more had been delivered.
+
+    ``too_late`` are files that came, or came again, after their day was loaded. They stay in place.
+    """
 
     days: list[date] = field(default_factory=list)
     stop: Stop | None = None
+    too_late: list[FeedFile] = field(default_factory=list)
 
 
 def run_from_files(
@@ -86,7 +90,8 @@ def run_from_files(
     first_day = last_day + timedelta(1) if last_day else min(file.batch_date for file in landed)
     complete, missing = _complete_days(landed, offices, first_day)
 
-    outcome = RunOutcome(stop=missing)
+    past = (file for file in landed if file.batch_date < first_day)
+    outcome = RunOutcome(stop=missing, too_late=sorted(filter(area.holds, past)))
     for days in commit_groups(complete, days_per_commit, strict):
         with scratch_scope(spark):
             loaded, unreadable = _load_files(area, store, _expected(offices, days), strict)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.clock import period_of_day
 from fraudmart.functions.people import full_name
 from fraudmart.operators.joins import skew_join
-from fraudmart.operators.ordered import Running, with_previous, with_running
-from fraudmart.operators.ranking import top_per_key
+from fraudmart.operators.ordered import with_previous
 from fraudmart.rules import hits
 from fraudmart.rules.owners import card_holders, one_row_per_client
 from fraudmart.scratch import materialize
@@ -22,17 +21,16 @@ from fraudmart.warehouse.terminals import with_terminal_version
 
 LIMIT_SECONDS = 3600
 
-_CLIENT_DAY = ["client_id", "transaction_day"]
-_PERIOD = [*_CLIENT_DAY, "period"]
-_STAY = [*_PERIOD, "terminal_city"]
-_ROWS_PER_BLOCK = 1000
+CLIENT_DAY = ["client_id", "transaction_day"]
+PERIOD = [*CLIENT_DAY, "period"]
+STAY = [*PERIOD, "terminal_city"]
 
 
 def sightings_of(transactions: DataFrame, master: MasterData, history: DataFrame) -> DataFrame:
     """Each transaction at a listed terminal, once per client of its card. The city may be null."""
     located = with_terminal_version(transactions, history)
     return skew_join(located, card_holders(master), "card_num").select(
-        *_CLIENT_DAY, "transaction_id", "transaction_date", "terminal_city"
+        *CLIENT_DAY, "transaction_id", "transaction_date", "terminal_city"
     )
 
 
@@ -40,21 +38,22 @@ def _on_travel_days(sightings: DataFrame) -> DataFrame:
     """The stored sightings of the few clients who were in more than one city that day."""
     stored = materialize(sightings)
     travel_days = (
-        stored.groupBy(*_CLIENT_DAY)
+        stored.groupBy(*CLIENT_DAY)
         .agg(F.expr("min(terminal_city) <> max(terminal_city) AS travels"))
         .where("travels")
     )
-    return materialize(skew_join(stored, travel_days, _CLIENT_DAY, "semi"))
+    return materialize(skew_join(stored, travel_days, CLIENT_DAY, "semi"))
 
 
-def _in_periods(sightings: DataFrame, limit_seconds: int) -> DataFrame:
+def in_periods(sightings: DataFrame, limit_seconds: int) -> DataFrame:
+    """The sightings that could have a partner, each with the ``period`` of its day."""
     in_cities = _on_travel_days(sightings.where("terminal_city IS NOT NULL"))
     return in_cities.withColumn("period", period_of_day("transaction_date", limit_seconds))
 
 
-def _stays(sightings: DataFrame) -> DataFrame:
+def stays_of(sightings: DataFrame) -> DataFrame:
     """At most one row per period and city of a client's day, however busy that was."""
-    return sightings.groupBy(*_STAY).agg(
+    return sightings.groupBy(*STAY).agg(
         F.expr("min(transaction_date) AS arrived"),
         F.expr("max(transaction_date) AS departed"),
         F.expr("count(*) AS visits"),
@@ -68,16 +67,16 @@ def with_partners(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> D
     earliest and the two latest stays of a period answer for all of it, since at most one of each
     two is in the sighting's own city. So a sighting meets twelve stays at the most.
     """
-    timed = _in_periods(sightings, limit_seconds)
-    period = Window.partitionBy(*_PERIOD)
+    timed = in_periods(sightings, limit_seconds)
+    period = Window.partitionBy(*PERIOD)
     nth_to_arrive = F.row_number().over(period.orderBy("arrived", "terminal_city"))
     nth_last_to_depart = F.row_number().over(period.orderBy(F.desc("departed"), "terminal_city"))
     witnesses = (
-        _stays(timed)
+        stays_of(timed)
         .withColumn("nth", F.least(nth_to_arrive, nth_last_to_depart))
         .where("nth <= 2")
         .selectExpr(
-            *_CLIENT_DAY,
+            *CLIENT_DAY,
             "explode(sequence(period - 1, period + 1)) AS period",
             "terminal_city AS other_city",
             "arrived",
@@ -90,7 +89,7 @@ def with_partners(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> D
         AND transaction_date BETWEEN arrived - {limit} AND departed + {limit}
     """
     return (
-        skew_join(timed, witnesses, _PERIOD, where=is_partner)
+        skew_join(timed, witnesses, PERIOD, where=is_partner)
         .groupBy(*sightings.columns)
         .agg(F.expr("greatest(transaction_date, min(arrived)) AS settled_at"))
     )
@@ -116,7 +115,7 @@ def city_hops(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> DataF
     order = ["transaction_date", "transaction_id"]
     limit = f"INTERVAL {limit_seconds} SECONDS"
     return (
-        with_previous(_on_travel_days(sightings), _CLIENT_DAY, order, [*order, "terminal_city"])
+        with_previous(_on_travel_days(sightings), CLIENT_DAY, order, [*order, "terminal_city"])
         .where("previous_1.terminal_city <> terminal_city")
         .where(f"transaction_date - previous_1.transaction_date <= {limit}")
         .selectExpr(
@@ -126,133 +125,3 @@ def city_hops(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> DataF
             "terminal_city AS lead_city",
         )
     )
-
-
-def city_pairs(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> DataFrame:
-    """Every pair of partners once, the earlier one first.
-
-    A sighting is matched only with the stays in which it is known to have a partner, so the work
-    follows the number of pairs returned and not the square of a client's traffic. The pairs of a
-    busy stay are split into a grid of blocks, so that they are made by many tasks.
-    """
-    timed = _in_periods(sightings, limit_seconds)
-    nearby = "sum(visits) OVER (PARTITION BY {} ORDER BY period RANGE 1 PRECEDING)"
-    anywhere = nearby.format("client_id, transaction_day")
-    here = nearby.format("client_id, transaction_day, terminal_city")
-    stays = materialize(
-        _stays(timed).selectExpr(
-            "*",
-            f"greatest(ceil(({anywhere} - {here}) / {_ROWS_PER_BLOCK}), 1) AS first_blocks",
-            f"ceil(visits / {_ROWS_PER_BLOCK}) AS second_blocks",
-        )
-    )
-    ahead = stays.selectExpr(
-        *_CLIENT_DAY,
-        "explode(array(period - 1, period)) AS period",
-        "struct(period, terminal_city, first_blocks, second_blocks) AS stay",
-        "arrived",
-        "departed",
-    )
-    leads_to_stay = f"""
-        terminal_city <> stay.terminal_city
-        AND transaction_date BETWEEN arrived - INTERVAL {limit_seconds} SECONDS AND departed
-    """
-    firsts = skew_join(timed, ahead, _PERIOD, where=leads_to_stay).selectExpr(
-        *_CLIENT_DAY,
-        "stay.period",
-        "stay.terminal_city",
-        "pmod(xxhash64(transaction_id), stay.first_blocks) AS first_block",
-        "explode(sequence(0, stay.second_blocks - 1)) AS second_block",
-        "transaction_id AS first_id",
-        "transaction_date AS first_time",
-        "terminal_city AS first_city",
-    )
-    seconds = skew_join(timed, stays, _STAY).selectExpr(
-        *_STAY,
-        "explode(sequence(0, first_blocks - 1)) AS first_block",
-        "pmod(xxhash64(transaction_id), second_blocks) AS second_block",
-        "transaction_id AS second_id",
-        "transaction_date AS second_time",
-    )
-    # The pairs far outnumber their inputs, so the partitions must not be merged by input size.
-    partitions = int(sightings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = [*_STAY, "first_block", "second_block"]
-    return (
-        firsts.repartition(partitions, *block)
-        .join(seconds.repartition(partitions, *block), block)
-        .where("first_time < second_time OR first_time = second_time AND first_id < second_id")
-        .where(f"second_time <= first_time + INTERVAL {limit_seconds} SECONDS")
-        .selectExpr(
-            "client_id",
-            "first_id",
-            "second_id",
-            "first_time",
-            "second_time",
-            "first_city",
-            "terminal_city AS second_city",
-        )
-    )
-
-
-def across_midnight(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> DataFrame:
-    """The sightings with partners on the day before, which a report by day cannot see."""
-    limit = f"INTERVAL {limit_seconds} SECONDS"
-    is_early = f"CAST(transaction_date - {limit} AS DATE) < transaction_day"
-    is_late = f"CAST(transaction_date + {limit} AS DATE) > transaction_day"
-    night = materialize(sightings.where(f"terminal_city IS NOT NULL AND ({is_early} OR {is_late})"))
-    evening = night.where(is_late).withColumn("transaction_day", F.expr("transaction_day + 1"))
-
-    departures = evening.groupBy(*_CLIENT_DAY, F.expr("terminal_city AS other_city")).agg(
-        F.expr("max(transaction_date) AS departed")
-    )
-    last_two = top_per_key(departures, _CLIENT_DAY, [F.desc("departed"), "other_city"], 2, "nth")
-    is_partner = f"terminal_city <> other_city AND transaction_date <= departed + {limit}"
-    morning = (
-        skew_join(night.where(is_early), last_two, _CLIENT_DAY, where=is_partner)
-        .groupBy(*night.columns)
-        .agg(F.expr("max(departed) AS last_partner_time"))
-    )
-
-    # Partners are the evening's sightings within reach, less those in the same city. Both numbers
-    # are counts running back from midnight, read off where each morning sighting's reach ends.
-    reaches = morning.selectExpr("*", f"transaction_date - {limit} AS moment", "0 AS weight")
-    marks = evening.selectExpr("*", "transaction_date AS moment", "1 AS weight")
-    counted = with_running(
-        reaches.unionByName(marks, allowMissingColumns=True).selectExpr(
-            "*", "stack(2, 1, '', -1, terminal_city) AS (sign, scope)"
-        ),
-        [*_CLIENT_DAY, "sign", "scope"],
-        ["moment", "weight", "transaction_id"],
-        in_reach=Running("sum", "weight", backwards=True),
-    )
-    return (
-        counted.where("weight = 0")
-        .groupBy("client_id", "transaction_id", "transaction_date", "terminal_city")
-        .agg(
-            F.expr("sum(sign * in_reach) AS partner_count"),
-            F.expr("max(last_partner_time) AS last_partner_time"),
-        )
-    )
-
-
-def arrivals_from_elsewhere(visits: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> DataFrame:
-    """The visits made at most the limit after one in another city, whatever the day.
-
-    ``visits`` are distinct (``client_id``, ``terminal_city``, ``event_dt``). ``previous_time`` is
-    the latest such other visit; two cities at one time count for each other.
-    """
-    keys, order = ["client_id"], ["event_dt", "terminal_city"]
-    tied = F.expr("count(*) OVER (PARTITION BY client_id, event_dt) > 1")
-    marked = materialize(visits.withColumn("tied", tied))
-    moves = with_previous(marked, keys, order, order).selectExpr(
-        *visits.columns,
-        """CASE
-               WHEN tied THEN event_dt
-               WHEN previous_1.terminal_city <> terminal_city THEN previous_1.event_dt
-           END AS elsewhere_at""",
-    )
-    return (
-        with_running(materialize(moves), keys, order, previous_time=Running("max", "elsewhere_at"))
-        .where(f"event_dt <= previous_time + INTERVAL {limit_seconds} SECONDS")
-        .drop("elsewhere_at")
-    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.dataset import Dataset, latest_day, scratch_warehouse
 from fraudmart.operators.joins import skew_join
-from fraudmart.rules import cities, documents, hits, probing
+from fraudmart.rules import cities, documents, hits, overnight, pairs, probing
 from fraudmart.rules.owners import card_owners, one_row_per_client
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.terminals import with_terminal_version
@@ -79,12 +79,12 @@ def fraud_city_hop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fraud_city_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The evidence behind the two-city rule: each pair of transactions that meets it."""
-    return cities.city_pairs(Dataset(spark, sf_dir).sightings)
+    return pairs.city_pairs(Dataset(spark, sf_dir).sightings)
 
 
 def fraud_cities_across_midnight(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two-city cases that the daily report misses because midnight divides them."""
-    return cities.across_midnight(Dataset(spark, sf_dir).sightings)
+    return overnight.across_midnight(Dataset(spark, sf_dir).sightings)
 
 
 def fraud_amount_probing(spark: SparkSession, sf_dir: str) -> DataFrame:

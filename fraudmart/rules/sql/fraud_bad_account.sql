@@ -1,5 +1,5 @@
--- chr(774) is the combining breve that makes the letter before it a short i.
+-- The label's short i is written as two code points, U+0438 U+0306.
 SELECT transaction_date AS event_dt, passport_num AS passport, fio, phone,
-       'Совершение операции при недеи' || chr(774) || 'ствующем договоре' AS event_type,
+       'Совершение операции при недействующем договоре' AS event_type,
        day AS report_dt
 FROM {bad_account_hits}

@@ -1,4 +1,4 @@
--- chr(774) is the combining breve that makes the letter before it a short i.
+-- The label's short i is written as two code points, U+0438 U+0306.
 WITH seen AS {sightings},
 found AS (
     SELECT client_id, day, greatest(a.transaction_date, min(b.transaction_date)) AS event_dt
@@ -16,6 +16,6 @@ people AS (
     ) = 1
 )
 SELECT event_dt, passport_num AS passport, fio, phone,
-       'Совершение операции' || chr(774) || ' в разных городах в течение одного часа' AS event_type,
+       'Совершение операций в разных городах в течение одного часа' AS event_type,
        day AS report_dt
 FROM found JOIN people USING (client_id)

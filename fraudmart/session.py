@@ -1,7 +1,8 @@
 """Creating a Spark session, and running independent jobs in it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,10 @@ _SETTINGS = {
     # One day's cycle has more compiled stages than the default cache holds, and they recur daily.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A whole delivery passes through a stateful stream's state, which need not fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
@@ -25,6 +30,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a SQL setting for the length of the block, and then put the session's own back."""
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable) -> list:
     """Run jobs that do not depend on each other at once, and return their results in order.
 

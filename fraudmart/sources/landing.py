@@ -96,6 +96,9 @@ class LandingArea:
         found = (FeedFile.parse(path) for path in self.root.walk())
         return sorted(file for file in found if file and feed in (None, file.feed))
 
+    def holds(self, file: FeedFile) -> bool:
+        return (self.root / file.file_path).exists()
+
     def locations(self, files: Sequence[FeedFile]) -> list[str]:
         return [(self.root / file.file_path).pattern for file in files]
 

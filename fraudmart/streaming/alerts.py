@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.operators.joins import skew_join
 from fraudmart.operators.ranking import first_per_key, top_per_key
-from fraudmart.rules import cities, documents, probing
+from fraudmart.rules import cities, documents, overnight, probing
 from fraudmart.scratch import materialize
 from fraudmart.session import in_parallel
 from fraudmart.sources.feeds import MasterData, distinct_days
@@ -105,7 +105,7 @@ def start_city_alerts(
         def raise_alerts() -> None:
             travellers = last_visits.groupBy("client_id").count().where("count > 1")
             travels = skew_join(visits, travellers, "client_id", "semi").distinct()
-            arrivals = cities.arrivals_from_elsewhere(travels, limit_seconds)
+            arrivals = overnight.arrivals_from_elsewhere(travels, limit_seconds)
             update.append(CITY_ALERTS, arrivals.where(f"event_dt >= DATE '{days[0]}'"))
 
         def remember() -> None:

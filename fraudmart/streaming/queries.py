@@ -19,17 +19,19 @@ from fraudmart.streaming.inbox import Inbox
 from fraudmart.streaming.sink import WarehouseSink
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.bootstrap import set_up
-from fraudmart.warehouse.store import State, Warehouse
+from fraudmart.warehouse.store import State
+
+_ROWS_PER_STATE_PARTITION = 5_000_000
 
 
 def replay(
     rows: DataFrame,
     start: Callable[[DataFrame, WarehouseSink], StreamingQuery],
-    warehouse: Warehouse | None = None,
+    sink: WarehouseSink | None = None,
 ) -> State:
     """Stream a feed's older deliveries through a job, stop it, and start it again for the rest."""
     spark, feed = rows.sparkSession, Feed.of(rows)
-    sink = WarehouseSink(warehouse or scratch_warehouse(spark))
+    sink = sink or WarehouseSink(scratch_warehouse(spark))
     inbox = Inbox(spark, scratch_path(spark, "inbox"), rows.schema)
     half = len(feed.dates) // 2
     for days in filter(None, (feed.dates[:half], feed.dates[half:])):
@@ -89,7 +91,7 @@ def stream_daily_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         read_terminals=lambda: data.terminal_snapshots,
         read_blacklist=lambda: data.blacklist_feed,
     )
-    return replay(data.transaction_feed, start, warehouse).read(tables.REPORT)
+    return replay(data.transaction_feed, start, WarehouseSink(warehouse)).read(tables.REPORT)
 
 
 def stream_blocked_card_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,7 +121,11 @@ def stream_amount_probing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_terminal_declines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts on terminals with a burst of declines in a sliding window."""
-    state = replay(Dataset(spark, sf_dir).transaction_feed, activity.start_decline_alerts)
+    feed = Dataset(spark, sf_dir).transaction_feed
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, feed.count() // _ROWS_PER_STATE_PARTITION)
+    sink = WarehouseSink(scratch_warehouse(spark), state_partitions=partitions)
+    state = replay(feed, activity.start_decline_alerts, sink)
     return state.read(activity.DECLINE_ALERTS).drop("window_day")
 
 

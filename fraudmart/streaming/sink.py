@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.scratch import materialize, scratch_scope
+from fraudmart.session import overriding
 from fraudmart.warehouse.store import Update, Warehouse
 
 
@@ -16,10 +17,14 @@ class WarehouseSink:
 
     With ``every``, such as ``"1 minute"``, the job runs until it is stopped. Without, it takes what
     has arrived and ends. Either way the next start carries on from there.
+
+    ``state_partitions`` spreads the state that Spark keeps for a stateful job. It is fixed at the
+    job's first start, by default to the session's number of shuffle partitions.
     """
 
     warehouse: Warehouse
     every: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self,
@@ -53,10 +58,14 @@ class WarehouseSink:
                     after_commit(rows)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.foreachBatch(handle)
             .outputMode("update" if stateful else "append")
             .option("checkpointLocation", str(self.warehouse.root / "_streams" / name))
             .trigger(**trigger)
-            .start()
         )
+        if not (stateful and self.state_partitions):
+            return writer.start()
+        # Spark takes the number from the session as the job starts, and has no option for it.
+        with overriding(stream.sparkSession, "spark.sql.shuffle.partitions", self.state_partitions):
+            return writer.start()

@@ -69,6 +69,10 @@ class State:
     def has(self, table: Table) -> bool:
         return table.name in self.folders
 
+    def is_blank(self, table: Table) -> bool:
+        """Whether the table has no files at all."""
+        return not self.folders.get(table.name)
+
     def days(self, table: Table) -> list[date]:
         """The days for which a partitioned table has rows, without reading it."""
         return sorted({_day_of(folder) for folder in self.folders.get(table.name, [])} - {None})

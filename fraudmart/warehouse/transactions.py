@@ -94,8 +94,7 @@ def _offered_before(state: State, batch: DataFrame) -> tuple[DataFrame, DataFram
     """
     stored = state.read(tables.TRANSACTIONS)
     quarantined = state.read(tables.REJECTED_TRANSACTIONS)
-    is_first_load = not state.has(tables.REJECTED_TRANSACTIONS)
-    if is_first_load:
+    if state.is_blank(tables.TRANSACTIONS):
         return stored, quarantined
     first_batch, lowest_id, highest_id = batch.selectExpr(
         "min(batch_date)", "min(transaction_id)", "max(transaction_id)"

@@ -108,4 +108,6 @@ def _transactions(rng: random.Random, pick) -> list[tuple]:
                 + (pick(["PAYMENT", "WITHDRAW", "DEPOSIT"]), result, terminal)
             )
             moment += pause
-    return rows + rng.sample(rows, 40)
+    resent = rng.sample(rows, 40)
+    under_new_ids = [(row[0], f"again {n}", *row[2:]) for n, row in enumerate(resent[:15])]
+    return rows + resent + under_new_ids

@@ -5,11 +5,12 @@ import pytest
 from fraudmart.cli import main
 from fraudmart.dataset import Dataset
 from fraudmart.plans.daily_cycle import run_daily_cycle
-from fraudmart.plans.daily_load import loaded_days, run_daily_load
+from fraudmart.plans.daily_load import load_transactions, loaded_days, run_daily_load
 from fraudmart.plans.export import export_report, read_export
-from fraudmart.plans.reporting import restate_report, stale_days
+from fraudmart.plans.reporting import restate_report, stale_days, store_report
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.errors import MissingFeed, OutOfOrderDelivery, RepeatedTransactionId
+from fraudmart.warehouse.store import Warehouse
 from tests.support.tables import at, bag, day, frame, one_client, operation, write_tables
 
 ON_TIME, LATE, EARLY, BEFORE_ALL = at("10:00"), at("11:00"), at("12:00", 2), at("13:00", 0)
@@ -46,7 +47,8 @@ def test_late_rows_reach_the_report_only_by_restating_or_rebuilding(spark, wareh
     )
 
     commits = warehouse.latest().number
-    assert run_daily_cycle(warehouse, deliveries, reports) == []
+    places = [f"--warehouse={warehouse.root}", f"--reports={reports}"]
+    assert main(["cycle", f"--tables={tmp_path}", *places]) == 0
     run_daily_load(warehouse, deliveries)
     assert warehouse.latest().number == commits
 
@@ -59,6 +61,30 @@ def test_late_rows_reach_the_report_only_by_restating_or_rebuilding(spark, wareh
 
     assert main(["rebuild", f"--warehouse={warehouse.root}", f"--last-day={day(1)}"]) == 0
     assert reported(warehouse) == [BEFORE_ALL, ON_TIME, LATE, EARLY]
+    assert read_export(spark, reports, day(2)).count() == 2
+    assert main(["export", f"--day={day(2)}", *places]) == 0
+    assert read_export(spark, reports, day(2)).count() == 4
+
+
+def test_an_interrupted_load_ends_up_like_one_that_never_stopped(spark, warehouse, tmp_path):
+    deliveries, unbroken = two_days(spark, tmp_path), Warehouse(spark, tmp_path / "unbroken")
+    run_daily_load(unbroken, deliveries)
+
+    run_daily_load(warehouse, deliveries.during([day(1)]))
+    load_transactions(warehouse.begin(), deliveries.transactions.latest())
+    assert warehouse.read(tables.TRANSACTIONS).count() == 2
+    run_daily_load(warehouse, deliveries)
+    for table in (tables.TRANSACTIONS, tables.BLACKLIST, tables.TERMINAL_HISTORY, tables.LOAD_LOG):
+        assert bag(warehouse.read(table)) == bag(unbroken.read(table))
+
+
+def test_reporting_a_range_replaces_just_its_days_even_by_nothing(spark, warehouse, tmp_path):
+    two_days(spark, tmp_path)
+    earlier = [{"event_dt": at("09:00", n), "report_dt": day(n)} for n in (1, 2, 3, 4)]
+    warehouse.replace({tables.REPORT: frame(spark, tables.REPORT.schema, earlier)})
+    with warehouse.updating() as update:
+        store_report(update, Dataset(spark, tmp_path).rule_inputs(day(2), day(3)), day(2), day(3))
+    assert reported(warehouse) == [at("09:00", 1), EARLY, at("09:00", 4)]
 
 
 @pytest.mark.parametrize(

@@ -87,6 +87,11 @@ def test_a_run_stops_at_a_bad_file_and_later_runs_take_up_there(
     assert warehouse.read(tables.REJECTED_LINES).count() == 4
     assert current_terminals(warehouse.read(tables.TERMINAL_HISTORY)).isEmpty()
 
+    late = {f"{office}/transactions_08032024.txt": b"late" for office in ("north", "west")}
+    lay_out(landing, late)
+    message = run()[1]
+    assert all(f"already loaded: {path}" in message for path in late)
+
     assert cli.main(["status", f"--warehouse={warehouse.root}"]) == cli.DONE
     assert "Reported: 2024-03-08, 2024-03-09\nStale: none" in capsys.readouterr().out
 
@@ -94,3 +99,10 @@ def test_a_run_stops_at_a_bad_file_and_later_runs_take_up_there(
 def test_a_wrong_location_is_refused_in_plain_words(spark, tmp_path, capsys):
     assert cli.main(["restate", f"--warehouse={tmp_path}"]) == cli.REFUSED
     assert "There is no warehouse" in capsys.readouterr().err
+
+
+def test_a_named_query_runs_from_the_command_line(spark, tmp_path):
+    write_tables(tmp_path, terminal_snapshots=[(1, day(1), "A")])
+    command = ["query", "terminals_current", f"--tables={tmp_path}", f"--output={tmp_path / 'out'}"]
+    assert cli.main(command) == cli.DONE
+    assert pq.read_table(tmp_path / "out")["terminal_id"].to_pylist() == ["A"]

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from fraudmart import schemas
-from fraudmart.rules import cities, hits, probing
+from fraudmart.rules import cities, hits, pairs, probing
 from fraudmart.rules.queries import fraud_bad_account, fraud_bad_passport
 from fraudmart.warehouse.transactions import with_transaction_day
 from tests.support.tables import at, bag, day, frame, one_client, operation, write_tables
@@ -62,9 +62,9 @@ def test_city_hops(sightings):
 
 
 def test_pairs_are_the_same_when_stays_are_split_into_blocks(sightings, monkeypatch):
-    whole = bag(cities.city_pairs(sightings))
-    monkeypatch.setattr(cities, "_ROWS_PER_BLOCK", 1)
-    assert bag(cities.city_pairs(sightings)) == whole
+    whole = bag(pairs.city_pairs(sightings))
+    monkeypatch.setattr(pairs, "_ROWS_PER_BLOCK", 1)
+    assert bag(pairs.city_pairs(sightings)) == whole
     assert whole.total() == 8
 
 
