@@ -17,9 +17,9 @@ def fraud_score_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     is_new = f"transaction_day >= DATE '{latest_day(data.transaction_feed) - timedelta(3)}'"
     transactions = data.stored_transactions(*fraud_score.COLUMNS)
-    features = materialize(fraud_score.with_features(transactions))
-    examples = materialize(features.where(f"NOT {is_new}").join(data.verdicts, "transaction_id"))
-    new = features.where(is_new)
+    features = fraud_score.with_features(transactions).join(data.verdicts, "transaction_id", "left")
+    needed = materialize(features.where(f"{is_new} OR is_fraud IS NOT NULL"))
+    examples, new = needed.where(f"NOT {is_new}"), needed.where(is_new).drop("is_fraud")
     if examples.isEmpty():
         return new.selectExpr("transaction_id", "transaction_date", "0.5D AS score")
     model_path = scratch_path(spark, "model")

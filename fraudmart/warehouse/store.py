@@ -79,11 +79,9 @@ class State:
 
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """The table, empty if it was never written, or only some days of a partitioned one."""
-        folders = self.folders.get(table.name, [])
-        if days is not None:
-            wanted = set(days)
-            folders = [folder for folder in folders if _day_of(folder) in wanted]
-        return self._scan(table, folders)
+        if days is None:
+            return self._scan(table, self.folders.get(table.name, []))
+        return self._scan(table, self._partitions(table, days))
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, for a retention policy to clear while no job runs."""
@@ -94,6 +92,12 @@ class State:
             unused += [str(self.root / name / write) for write in writes if write not in used]
         return unused
 
+    def _partitions(self, table: Table, days: Iterable[date]) -> list[str]:
+        if not table.day_column:
+            raise ValueError(f"{table.name} is not partitioned by day")
+        wanted = set(days)
+        return [folder for folder in self.folders.get(table.name, []) if _day_of(folder) in wanted]
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(table.schema)
         if not folders:
@@ -120,8 +124,8 @@ class Update(State):
 
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> DataFrame:
         """Make the rows the content of those days, also of the days for which there are none."""
-        replaced = set(days)
-        others = [f for f in self.folders.get(table.name, []) if _day_of(f) not in replaced]
+        replaced = set(self._partitions(table, days))
+        others = [folder for folder in self.folders.get(table.name, []) if folder not in replaced]
         return self._write(table, rows, keep=others)
 
     def commit(self) -> None:

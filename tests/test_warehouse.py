@@ -44,6 +44,11 @@ def test_replacing_days_can_empty_one_and_leaves_the_others(spark, warehouse):
     assert len(warehouse.read(NOTES, [day(3)]).inputFiles()) == 1
 
 
+def test_days_cannot_be_picked_from_a_table_that_is_not_kept_by_day(warehouse):
+    with pytest.raises(ValueError, match="not partitioned"):
+        warehouse.read(tables.BLACKLIST, [day(1)])
+
+
 def test_the_slower_of_two_writers_is_refused(warehouse):
     first, second = warehouse.begin(), warehouse.begin()
     first.commit()
