@@ -99,7 +99,8 @@ def different_city_hits(
     sightings: DataFrame, clients: DataFrame, limit_seconds: int = LIMIT_SECONDS
 ) -> DataFrame:
     """A report row per client, city and time with a partner; a lone pair gives two equal rows."""
-    found = with_partners(sightings.drop("transaction_id"), limit_seconds)
+    # Equal rows are merged first: a crowd of them takes too few bytes for Spark to see it as skew.
+    found = with_partners(sightings.drop("transaction_id").distinct(), limit_seconds)
     people = one_row_per_client(
         clients.withColumn("fio", full_name()), "passport_num", "fio", "phone"
     )
