@@ -104,6 +104,7 @@ class Page:
         self.body = Element("body", None, 0)
         self._blocks: list[tuple[str, int, Element]] = []
         self._suspects: list[Element] = []
+        self._empty_containers: list[Element] = []
         self._open = [self.body]
         self._open_tags = Counter()
         self._pieces: list[str] = []
@@ -132,22 +133,28 @@ class Page:
         return best and self._widened(best[1][0])
 
     def main_text(self, votes: Mapping[str, int]) -> str:
-        """The blocks of the container whose paths have most ``votes``, or else of the best one."""
-        chosen = self.best_container()
-        if not chosen:
+        """The blocks of the container whose paths have most ``votes``, or else of the best one.
+
+        If the voted container is on the page but empty, the page has no article.
+        """
+
+        def votes_for(paths: tuple[str, str]) -> int:
+            return sum(votes.get(path, 0) for path in paths)
+
+        best = self.best_container()
+        if not best:
             return ""
-        own = self._alike[chosen.paths()]
-        candidates = ((paths, alike) for paths, alike in self._alike.items() if alike[0].parent)
-        _, elements = max(
-            [(chosen.paths(), own), *candidates],
-            key=lambda each: (
-                sum(votes.get(path, 0) for path in each[0]),
-                each[1] is own,
-                sum(element.prose for element in each[1]),
-            ),
+        own = best.paths()
+        others = (paths for paths, alike in self._alike.items() if alike[0].parent)
+        chosen = max(
+            [own, *others],
+            key=lambda paths: (votes_for(paths), paths == own, self._alike[paths][0].prose),
         )
-        places = sorted(n for element in elements for n in range(element.start, element.end))
-        return "\n".join(self._blocks[n][0] for n in places if self._is_content[n])
+        if votes and not (votes_for(chosen) or best.is_article):
+            if any(votes_for(element.paths()) for element in self._empty_containers):
+                return ""
+        places = (n for element in self._alike[chosen] for n in range(element.start, element.end))
+        return "\n".join(self._blocks[n][0] for n in sorted(places) if self._is_content[n])
 
     @cached_property
     def _is_content(self) -> list[bool]:
@@ -295,6 +302,8 @@ class Page:
         )
         if element.is_furniture or is_menu:
             self._suspects.append(element)
+        elif element.start == element.end and element.is_container:
+            self._empty_containers.append(element)
         if parent := element.parent:
             parent.holds_blocks |= element.tag in _BLOCKS
             if not is_menu and (element.may_be_wrapper or not element.is_furniture):

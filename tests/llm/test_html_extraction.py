@@ -74,9 +74,10 @@ def test_a_host_outvotes_a_page_whose_unmarked_comments_are_longer(spark):
     rows = [(n, f"https://user@Blog.test:80/{n}", page(n, "Nice")) for n in range(6)]
     rows += [(6, "http://blog.test/6", page(6, OTHER)), (7, "http://alone.test", page(7, OTHER))]
     rows += [(8, "http://blog.test/other-layout", f"<section>{BODY}</section>")]
+    rows += [(9, "http://blog.test/no-article", page(9, "Nice").replace(BODY, ""))]
     pages = frame(spark, PAGES, rows)
     texts = dict(extract_main_text(pages).select("page_id", "text").collect())
-    assert texts == {n: f"{ONE}\n{TWO}" for n in range(9)} | {7: OTHER}
+    assert texts == {n: f"{ONE}\n{TWO}" for n in range(9)} | {7: OTHER, 9: ""}
     assert dict(winning_paths(pages).collect()) == {"blog.test": {"~body/div.k": 6}}
 
 
