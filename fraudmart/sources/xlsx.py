@@ -7,6 +7,8 @@ import io
 import posixpath
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import islice
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -25,8 +27,8 @@ _ARROW_SCHEMA = pa.schema(
     }
 )
 
-# What the standard library raises on an archive or XML part that is cut off or garbled.
-_DAMAGE = (
+# What the standard library raises on an archive or XML part that is missing, cut off or garbled.
+_PACKAGE_ERRORS = (
     BadZipFile,
     ElementTree.ParseError,
     EOFError,
@@ -36,44 +38,62 @@ _DAMAGE = (
     zlib.error,
 )
 _EMPTY_CELL = (None, False)
+_ROWS_PER_BATCH = 10_000
 
 
-class _MissingColumn(Exception):
-    pass
+class _Unreadable(Exception):
+    """The file is at fault. Any other error is the decoder's own and fails the task."""
+
+    def __init__(self, problem: str = "not_a_workbook"):
+        self.problem = problem
+
+
+@contextmanager
+def _blaming_the_file(*errors: type[Exception]) -> Iterator[None]:
+    try:
+        yield
+    except errors as error:
+        raise _Unreadable from error
 
 
 def sheet_decoder(columns: Sequence[str]) -> Callable:
     """A ``mapInArrow`` function from files to the cells that they hold in the named columns.
 
     Row 1 stands for the file and carries its ``problem``, if any. A file with a problem gives no
-    other row, so one sheet is held at a time; the format limits it to about a million rows.
+    other row, so one sheet is held at a time, in Arrow form; it has a million rows at most.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                rows = [{"file_path": file_path, **row} for row in _sheet(content.as_py(), columns)]
-                yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
+                yield from _sheet(file_path, content.as_py(), columns)
 
     return decode
 
 
-def _sheet(content: bytes, columns: Sequence[str]) -> list[dict]:
+def _sheet(file_path: str, content: bytes, columns: Sequence[str]) -> list[pa.RecordBatch]:
+    def batch_of(rows) -> pa.RecordBatch:
+        located = [{"file_path": file_path, **row} for row in rows]
+        return pa.RecordBatch.from_pylist(located, _ARROW_SCHEMA)
+
+    records, batches = _records(content, columns), [batch_of([{"row_no": 1}])]
     try:
-        return [{"row_no": 1}, *_records(content, columns)]
-    except _MissingColumn:
-        return [{"row_no": 1, "problem": "missing_column"}]
-    except _DAMAGE:
-        return [{"row_no": 1, "problem": "not_a_workbook"}]
+        while batch := batch_of(islice(records, _ROWS_PER_BATCH)):
+            batches.append(batch)
+    except _Unreadable as fault:
+        return [batch_of([{"row_no": 1, "problem": fault.problem}])]
+    return batches
 
 
 def _records(content: bytes, columns: Sequence[str]) -> Iterator[dict]:
-    with ZipFile(io.BytesIO(content)) as package:
+    with _blaming_the_file(*_PACKAGE_ERRORS):
+        package = ZipFile(io.BytesIO(content))
+    with package:
         rows = _first_sheet_rows(package)
         row_no, header = next(rows, (None, {}))
         places = {name: place for place, (name, _) in sorted(header.items(), reverse=True)}
         if row_no != 1 or not places.keys() >= set(columns):
-            raise _MissingColumn
+            raise _Unreadable("missing_column")
         for row_no, cells in rows:
             texts, numeric = zip(*(cells.get(places[name], _EMPTY_CELL) for name in columns))
             if any(texts):
@@ -82,17 +102,18 @@ def _records(content: bytes, columns: Sequence[str]) -> Iterator[dict]:
 
 def _first_sheet_rows(package: ZipFile) -> Iterator[tuple[int, dict]]:
     """Each row's number, and its cells by column number. Either number may be left implicit."""
-    workbook = _links(package, "")["officeDocument"]
+    workbook = _required(_links(package, "").get("officeDocument"))
     links = _links(package, workbook)
-    sheet = ElementTree.fromstring(package.read(workbook)).findall("{*}sheets/{*}sheet")[0]
-    sheet_link = [value for name, value in sheet.items() if name.endswith("}id")][0]
+    sheet = _required(next(_elements(package, workbook, "sheet"), None))
+    sheet_link = next((value for name, value in sheet.items() if name.endswith("}id")), None)
     shared = []
     if "sharedStrings" in links:
         shared = [_string(item) for item in _elements(package, links["sharedStrings"], "si")]
 
     row_no = 0
-    for row in _elements(package, links[sheet_link], "row"):
-        row_no = int(row.get("r", row_no + 1))
+    for row in _elements(package, _required(links.get(sheet_link)), "row"):
+        with _blaming_the_file(ValueError):
+            row_no = int(row.get("r", row_no + 1))
         cells, column = {}, 0
         for cell in row.iterfind("{*}c"):
             column = _column_number(cell.get("r", "")) or column + 1
@@ -104,14 +125,21 @@ def _links(package: ZipFile, part: str) -> dict[str, str]:
     """The parts that a part links to, both by the link's id and by its kind."""
     folder, name = posixpath.split(part)
     links = {}
-    for link in ElementTree.fromstring(package.read(posixpath.join(folder, f"_rels/{name}.rels"))):
-        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        links[link.attrib["Id"]] = links[link.attrib["Type"].rpartition("/")[2]] = target
+    for link in _elements(package, posixpath.join(folder, f"_rels/{name}.rels"), "Relationship"):
+        link_id, kind, target = (_required(link.get(key)) for key in ("Id", "Type", "Target"))
+        target = posixpath.normpath(posixpath.join(folder, target)).lstrip("/")
+        links[link_id] = links[kind.rpartition("/")[2]] = target
     return links
 
 
+def _required(part):
+    if part is None:
+        raise _Unreadable
+    return part
+
+
 def _elements(package: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    with package.open(part) as stream:
+    with _blaming_the_file(*_PACKAGE_ERRORS), package.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
             if element.tag.rpartition("}")[2] == tag:
                 yield element
@@ -130,7 +158,8 @@ def _cell_value(cell: ElementTree.Element, shared: list[str]) -> tuple[str | Non
     if kind == "inlineStr":
         text = "".join(_string(item) for item in cell.iterfind("{*}is"))
     elif kind == "s" and text:
-        text = shared[int(text)]
+        with _blaming_the_file(ValueError, IndexError):
+            text = shared[int(text)]
     return text or None, kind == "n"
 
 
