@@ -42,10 +42,11 @@ def with_segments(habits: DataFrame, segments: int = 4) -> DataFrame:
     spreads = habits.selectExpr(*(f"stddev_pop({name})" for name in HABITS)).first()
     scaled = [F.col(name) / max(spread, _CONSTANT) for name, spread in zip(HABITS, spreads)]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    # When most cards are alike, a start can miss a segment. The next one then searches longer.
-    kmeans = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005)
+    # Equal cards are one weighted point, so that a crowd of them cannot take several seeds.
+    distinct_points = materialize(points.groupBy("features").count())
+    kmeans = KMeans(k=segments, predictionCol="segment", weightCol="count", maxIter=100, tol=0.005)
     for start in range(1, _MAX_STARTS + 1):
-        model = kmeans.setSeed(start).setInitSteps(2**start).fit(points)
+        model = kmeans.setSeed(start).setInitSteps(2**start).fit(distinct_points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"Each of {_MAX_STARTS} starts left one of the {segments} segments empty")
