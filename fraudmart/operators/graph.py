@@ -11,6 +11,7 @@ from fraudmart.operators.joins import skew_join
 from fraudmart.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 5
+_DOUBLINGS_PER_CHECKPOINT = 2
 _SPREADS_PER_CHECKPOINT = 10
 _LINKS_PER_SALT = 50_000
 
@@ -75,23 +76,68 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``edges`` are directed (``node``, ``neighbour``, ``cost``) with no negative cost, and
     ``sources`` has one row per ``node``. Only nodes whose answer just improved are expanded, and
-    the search goes on until none does.
+    the search goes on until none does. If it does not end soon, it is given shortcuts along all
+    unbranched chains, so that its steps follow the junctions on a path and not the path's length.
     """
-    # A free edge from each node to itself keeps it in the wave between checkpoints.
-    staying = edges.selectExpr("neighbour AS node", "neighbour", "0 AS cost").distinct()
-    edges = materialize(edges.unionByName(staying))
+    edges = materialize(edges)
     best = materialize(
-        sources.selectExpr("node", "0 AS distance", "node AS source", "true AS improved")
+        sources.selectExpr("node", "0L AS distance", "node AS source", "true AS improved")
     )
+    best = _search_on(best, best, edges)
+    if not best.where("improved").isEmpty():
+        edges = edges.unionByName(_chain_shortcuts(edges, best.select("node")))
     while not (wave := best.where("improved")).isEmpty():
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            wave = _shortest(
-                skew_join(edges, wave, "node").selectExpr(
-                    "neighbour AS node", "distance + cost AS distance", "source", "improved"
-                )
+        best = _search_on(best, wave, edges)
+    return best.selectExpr("node", "CAST(distance AS INT) AS distance", "source")
+
+
+def _search_on(best: DataFrame, wave: DataFrame, edges: DataFrame) -> DataFrame:
+    """The answers after a few more steps. Those of the last step are marked as ``improved``."""
+    routes = best.withColumn("improved", F.lit(False))
+    for steps_left in reversed(range(_STEPS_PER_CHECKPOINT)):
+        wave = _shortest(
+            skew_join(edges, wave, "node").selectExpr(
+                "neighbour AS node", "distance + cost AS distance", "source", "improved"
+            )
+        )
+        routes = routes.unionByName(wave.withColumn("improved", F.lit(not steps_left)))
+    return materialize(_shortest(routes))
+
+
+def _chain_shortcuts(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """An edge from each end of an unbranched, unreached chain to every node along it.
+
+    Each edge starts as a path of its own, which is doubled backwards until it begins at an end. So
+    there are never more shortcuts than edges, and a chain of n links takes log n joins.
+    """
+    links = edges.groupBy("node", "neighbour").agg(F.expr("CAST(min(cost) AS BIGINT) AS cost"))
+    passages = (
+        links.groupBy("neighbour")
+        .agg(F.min("node"), F.max("node"), F.count("*"))
+        .toDF("node", "one", "other", "ways_in")
+        .where("ways_in = 2")
+        .join(reached, "node", "anti")
+    )
+    paths = materialize(
+        skew_join(links, passages, "node", "left").selectExpr(
+            "struct(node, neighbour) AS last_link",
+            "node",
+            "cost",
+            "if(neighbour IN (one, other),"
+            " struct(if(neighbour = one, other, one) AS node, node AS neighbour), NULL) AS link_before",
+        )
+    )
+    # A path that is longer than all open ones together runs round a ring that nothing leads into.
+    length, longest = 1, paths.where("link_before IS NOT NULL").count()
+    while length <= longest and not paths.where("link_before IS NOT NULL").isEmpty():
+        for _ in range(_DOUBLINGS_PER_CHECKPOINT):
+            before = paths.selectExpr("last_link AS link_before", "struct(*) AS before")
+            doubled = skew_join(paths, before, "link_before").selectExpr(
+                "last_link", "before.node", "cost + before.cost AS cost", "before.link_before"
             )
-        best = materialize(_shortest(best.withColumn("improved", F.lit(False)).unionByName(wave)))
-    return best.drop("improved")
+            paths, length = paths.where("link_before IS NULL").unionByName(doubled), 2 * length
+        paths = materialize(paths)
+    return paths.where("node <> last_link.node").select("node", "last_link.neighbour", "cost")
 
 
 def _shortest(routes: DataFrame) -> DataFrame:

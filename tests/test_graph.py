@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -53,6 +54,17 @@ def test_nearest_source_is_the_smallest_of_the_closest(spark, edges):
     assert bag(found) == bag((node, *min(options)) for node, options in routes.items())
 
 
+def test_a_long_chain_takes_far_fewer_joins_than_hops(spark, monkeypatch):
+    monkeypatch.setattr(graph, "skew_join", Mock(wraps=graph.skew_join))
+    unreachable_ring = [*range(2000, 2007), 2000]
+    links = frame(spark, "node int, neighbour int", [*pairwise(range(1000)), *pairwise(unreachable_ring)])
+    found = graph.nearest_sources(
+        graph.both_ways(links).selectExpr("*", "1 AS cost"), frame(spark, "node int", [(0,)])
+    )
+    assert bag(found) == bag((node, node, 0) for node in range(1000))
+    assert graph.skew_join.call_count < 30
+
+
 def test_scores_spread_the_same_when_hubs_are_salted(spark, edges, monkeypatch):
     monkeypatch.setattr(graph, "_LINKS_PER_SALT", 7)
     seeds = [CHAIN[0], 100]
