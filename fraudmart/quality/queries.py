@@ -26,7 +26,9 @@ def transaction_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def duplicate_charges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same card, terminal, type and amount charged again within five minutes."""
-    return transactions.repeated_charges(Dataset(spark, sf_dir).transactions)
+    data = Dataset(spark, sf_dir)
+    charges = transactions.repeated_charges(data.transactions)
+    return transactions.with_context(charges, data.master, data.terminal_history)
 
 
 def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,8 +7,11 @@ from fraudmart import schemas
 from fraudmart.functions.measures import SUCCEEDED, total
 from fraudmart.operators.joins import skew_join
 from fraudmart.operators.ordered import with_previous
+from fraudmart.rules.owners import card_holders
 from fraudmart.scratch import materialize
-from fraudmart.warehouse.transactions import check_keys
+from fraudmart.sources.feeds import MasterData
+from fraudmart.warehouse.terminals import with_terminal_version
+from fraudmart.warehouse.transactions import check_keys, with_transaction_day
 
 
 def key_violations(feed: DataFrame) -> DataFrame:
@@ -65,3 +68,12 @@ def repeated_charges(transactions: DataFrame, within_seconds: int = 300) -> Data
             "previous_1.transaction_date AS repeats_time",
         )
     )
+
+
+def with_context(charges: DataFrame, master: MasterData, history: DataFrame) -> DataFrame:
+    """Add ``terminal_type`` and ``has_owner``, which tell transit fares and placeholders apart."""
+    owned = card_holders(master).selectExpr("card_num", "true AS has_owner").distinct()
+    located = with_terminal_version(with_transaction_day(charges), history, "left")
+    return skew_join(located, owned, "card_num", "left").selectExpr(
+        *charges.columns, "terminal_type", "has_owner IS TRUE AS has_owner"
+    )
