@@ -1,5 +1,7 @@
 """The analyses over a folder of raw tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.analytics import cards, clients, estimates, networks, report, terminals
@@ -55,7 +57,8 @@ def expiry_watchlist(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passports and contracts that expire within 30 days of the latest delivery."""
     data = Dataset(spark, sf_dir)
     as_of = latest_day(data.transaction_feed)
-    return clients.expiring_documents(data.transactions, data.master, as_of)
+    last_week = data.transactions_between(as_of - timedelta(6), as_of)
+    return clients.expiring_documents(last_week, data.master, as_of, recent_days=7)
 
 
 def client_activity_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,15 +8,18 @@ from datetime import date
 from fraudmart.catalog import named_queries
 from fraudmart.dataset import Dataset
 from fraudmart.plans.daily_cycle import run_daily_cycle
-from fraudmart.plans.daily_load import loaded_days
-from fraudmart.plans.export import export_report
-from fraudmart.plans.file_run import run_from_files
+from fraudmart.plans.daily_load import loaded_days, withdrawn_days
+from fraudmart.plans.export import export_report, refresh_exports
+from fraudmart.plans.file_run import restore_from_archive, run_from_files
+from fraudmart.plans.reconciliation import EXCEPTIONS, reconcile
 from fraudmart.plans.reporting import rebuild_report, reported_days, restate_report, stale_days
+from fraudmart.plans.rollback import withdraw_deliveries
 from fraudmart.session import build_session
+from fraudmart.warehouse.compaction import TARGET_FILE_BYTES, compact
 from fraudmart.warehouse.errors import LoadRefused
 from fraudmart.warehouse.store import Warehouse
 
-DONE, REFUSED, WAITING_FOR_FILE = 0, 1, 3
+DONE, REFUSED, WAITING_FOR_FILE, MISMATCH = 0, 1, 3, 4
 
 _LOCATIONS = {
     "landing": "folder that the offices deliver to",
@@ -24,6 +27,7 @@ _LOCATIONS = {
     "warehouse": "location of the warehouse",
     "archive": "folder for loaded files",
     "reports": "folder for the CSV exports",
+    "findings": "location for the table of exceptions",
 }
 
 
@@ -88,12 +92,44 @@ def _export(options: argparse.Namespace) -> None:
     print(f"Exported: {export_report(state, options.reports, options.day)}")
 
 
+def _restore(options: argparse.Namespace) -> None:
+    """Copy the archived files back to the landing area, so that a run can rebuild a warehouse."""
+    restore_from_archive(build_session(), options.archive, options.landing)
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take one day's deliveries out of the warehouse, as if they had never come."""
+    warehouse = _existing(options.warehouse)
+    deliveries = Dataset(warehouse.spark, options.tables).deliveries
+    is_changed = withdraw_deliveries(warehouse, deliveries, options.day)
+    refresh_exports(warehouse.latest(), options.reports)
+    print(f"Withdrawn: {options.day if is_changed else 'nothing'}")
+
+
+def _reconcile(options: argparse.Namespace) -> int:
+    """Check every delivered row against the warehouse, and store those that are lost or differ."""
+    warehouse = _existing(options.warehouse)
+    findings = Warehouse(warehouse.spark, options.findings)
+    deliveries = Dataset(warehouse.spark, options.tables).deliveries
+    summary = reconcile(warehouse.latest(), deliveries, findings)
+    for feed, status, rows in sorted(summary.groupBy("feed", "status").sum("row_count").collect()):
+        print(f"{feed}: {rows} {status}")
+    return DONE if findings.read(EXCEPTIONS).isEmpty() else MISMATCH
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge each table's small files, and list the folders that are no longer needed."""
+    unused = compact(_existing(options.warehouse), options.file_megabytes << 20)
+    print("Unused folders:", *unused, sep="\n")
+
+
 def _status(options: argparse.Namespace) -> None:
     """Show which days are loaded, reported and in need of restating."""
     state = _existing(options.warehouse).latest()
     print(f"Loaded: {_listed(loaded_days(state))}")
     print(f"Reported: {_listed(sorted(reported_days(state)))}")
     print(f"Stale: {_listed(stale_days(state))}")
+    print(f"Withdrawn: {_listed(withdrawn_days(state))}")
     if options.unused:
         print("Unused folders:", *state.unused_folders(), sep="\n")
 
@@ -149,6 +185,16 @@ def _parser() -> argparse.ArgumentParser:
     export = add("export", _export, "warehouse", "reports")
     export.add_argument("--day", required=True, **day)
 
+    add("restore", _restore, "archive", "landing")
+
+    withdraw = add("withdraw", _withdraw, "tables", "warehouse", "reports")
+    withdraw.add_argument("--day", required=True, **day)
+
+    add("reconcile", _reconcile, "tables", "warehouse", "findings")
+
+    compaction = add("compact", _compact, "warehouse")
+    compaction.add_argument("--file-megabytes", type=int, default=TARGET_FILE_BYTES >> 20)
+
     status = add("status", _status, "warehouse")
     status.add_argument("--unused", action="store_true", help="list folders that no table uses")
 

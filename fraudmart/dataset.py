@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart import schemas
-from fraudmart.functions.clock import is_between
 from fraudmart.paths import Location, SharedPath
 from fraudmart.rules import documents
 from fraudmart.rules.cities import sightings_of
@@ -23,7 +22,11 @@ from fraudmart.sources.landing import LandingArea
 from fraudmart.warehouse.blacklist import merge_blacklist
 from fraudmart.warehouse.store import Warehouse
 from fraudmart.warehouse.terminals import history_of
-from fraudmart.warehouse.transactions import first_deliveries, with_transaction_day
+from fraudmart.warehouse.transactions import (
+    first_deliveries,
+    first_deliveries_between,
+    with_transaction_day,
+)
 
 # Stands in for the latest day of a feed without rows, for which every day gives the same result.
 _ANY_DAY = date(1970, 1, 1)
@@ -86,6 +89,12 @@ class Dataset:
         """Each transaction id's first row, if it is dated."""
         return self.all_transactions.where("transaction_date IS NOT NULL")
 
+    def transactions_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The ``transactions`` of a range of days, at a cost that follows the range."""
+        if (first_day, last_day) == (date.min, date.max):
+            return self.transactions
+        return first_deliveries_between(self.transaction_feed, first_day, last_day)
+
     def stored_transactions(self, *columns: str) -> DataFrame:
         """Id, time, day and the given columns of ``transactions``, for repeated reading."""
         kept = self.transactions.selectExpr("transaction_id", "transaction_date", *columns)
@@ -125,14 +134,21 @@ class Dataset:
 
     def rule_inputs(self, first_day: date = date.min, last_day: date = date.max) -> RuleInputs:
         """The rules' inputs for a range of days, by default all."""
-        in_range = self.transactions.where(is_between("transaction_day", first_day, last_day))
+        in_range = self.transactions_between(first_day, last_day)
         transactions, history, latest = in_parallel(
             self.spark,
             lambda: materialize(in_range.drop("batch_date", "row_id", "oper_type")),
             lambda: materialize(self.terminal_history),
             lambda: min(last_day, self.last_transaction_day),
         )
-        return RuleInputs(transactions, self.master, self.blacklist, history, latest)
+        return RuleInputs(
+            transactions,
+            self.master,
+            self.blacklist,
+            history,
+            latest,
+            covers=lambda day: first_day <= day <= last_day,
+        )
 
     def landing_area(self) -> LandingArea:
         """A scratch folder with ``landing_files`` laid out in it as the files that they are."""

@@ -29,14 +29,10 @@ def period_of_day(time: str, seconds: int) -> Column:
     return F.expr(f"CAST({time} - {midnight} AS BIGINT) DIV {seconds}")
 
 
-def to_instant(time: str) -> Column:
-    """The wall-clock time taken as UTC, because watermarks accept only zoned timestamps."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
-def from_instant(instant: str) -> Column:
-    """The inverse of ``to_instant``."""
-    return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND")
+def period_start(time: str, seconds: int) -> Column:
+    """The start of the period of ``seconds``, counted from midnight, that the time lies in."""
+    midnight = F.expr(f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ)")
+    return midnight + period_of_day(time, seconds) * F.expr(f"INTERVAL {seconds} SECONDS")
 
 
 def time_text(time: str) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.clock import date_array, time_text
 
-OPEN_END = "TIMESTAMP_NTZ '2999-12-31 23:59:59'"
+OPEN_DAY = date(2999, 12, 31)
+OPEN_END = f"TIMESTAMP_NTZ '{OPEN_DAY} 23:59:59'"
 IS_OPEN = f"effective_to = {OPEN_END}"
 OPENED_ON = "CAST(effective_from AS DATE)"
 CLOSED_ON = f"if({IS_OPEN}, NULL, CAST(effective_to AS DATE) + 1)"
@@ -110,6 +111,17 @@ def _fold_into_versions(dimension: Dimension, sightings: DataFrame) -> DataFrame
     )
 
 
+def rewound(history: DataFrame, day: date) -> DataFrame:
+    """The history as it stood before the snapshot of ``day`` and all later ones."""
+    stays_closed = f"{CLOSED_ON} < DATE '{day}'"
+    return history.where(f"{OPENED_ON} < DATE '{day}'").withColumns(
+        {
+            "deleted_flg": F.expr(f"if({stays_closed}, deleted_flg, 0)"),
+            "effective_to": F.expr(f"if({stays_closed}, effective_to, {OPEN_END})"),
+        }
+    )
+
+
 def change_log(dimension: Dimension, history: DataFrame) -> DataFrame:
     """One row per ``batch_date`` and member that was new, changed or deleted on it.
 

@@ -6,6 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_KEYS_PER_WORD = 2
+_BITS_PER_KEY = 5
+_MAX_FILTER_WORDS = 1 << 22
+
 
 def skew_join(
     left: DataFrame,
@@ -35,3 +39,19 @@ def skew_join(
     ]
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*renamed.values())
+
+
+def possibly_among(rows: DataFrame, others: DataFrame, key: str, other_count: int) -> DataFrame:
+    """The rows whose key is among the ``others``, and a few more, found without shuffling the rows.
+
+    The other keys, ``other_count`` at most, are folded into a Bloom filter, which is broadcast. It
+    lets about one unrelated row in a thousand through. Its size has a fixed limit, so beyond eight
+    million keys it lets more through, but it never holds a related row back.
+    """
+    words = min(other_count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word_no = F.expr(f"pmod(xxhash64({key}), {words})")
+    # A shift uses the lowest six bits of its distance.
+    bits = " | ".join(f"shiftleft(1L, hash({key}) >> {6 * n})" for n in range(_BITS_PER_KEY))
+    bloom = others.groupBy(word_no.alias("_word_no")).agg(F.expr(f"bit_or({bits}) AS _word"))
+    passes = (word_no == F.col("_word_no")) & F.expr(f"(({bits}) & ~_word) = 0")
+    return rows.join(F.broadcast(bloom), passes, "semi")

@@ -51,6 +51,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_empty(self) -> bool:
+        return not self._fs.listStatusIterator(self._path).hasNext()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -60,21 +63,16 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def walk(self) -> list[str]:
-        """The relative path of every file below this folder."""
-
-        def entries(folder: str) -> list[str]:
-            return [
-                folder + entry.getPath().getName() + ("/" if entry.isDirectory() else "")
-                for entry in self._fs.listStatus((self / folder)._path)
-            ]
-
-        files, folders = [], [""]
-        while folders:
-            found = [path for listing in concurrently(entries, folders) for path in listing]
-            folders = [path for path in found if path.endswith("/")]
-            files += [path for path in found if not path.endswith("/")]
-        return files
+    def data_file_sizes(self) -> list[int]:
+        """The size of every Parquet file below this folder."""
+        sizes = []
+        for entry in self._fs.listStatus(self._path):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                sizes += (self / name).data_file_sizes()
+            elif name.endswith(".parquet"):
+                sizes.append(entry.getLen())
+        return sizes
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -117,5 +115,11 @@ class OwnFolder(SharedPath):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
+    def remove_parts(self, is_unwanted: Callable[[SharedPath], bool]) -> None:
+        """Remove this folder, or else those of the entries in it that are unwanted."""
+        entries = [self] if is_unwanted(self) else [self / name for name in self.names()]
+        for entry in filter(is_unwanted, entries):
+            self._fs.delete(entry._path, True)
+
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

@@ -7,27 +7,55 @@ finishes the open days exactly once and leaves the finished ones alone.
 from datetime import date
 
 from fraudmart.paths import Location
-from fraudmart.plans.daily_load import DAYS_PER_COMMIT, commit_groups, load_deliveries
-from fraudmart.plans.export import export_if_missing
+from fraudmart.plans.daily_load import (
+    DAYS_PER_COMMIT,
+    Audit,
+    commit_days,
+    load_deliveries,
+    pending,
+    withdrawn_days,
+)
+from fraudmart.plans.export import refresh_exports
 from fraudmart.plans.reporting import report_days, reported_days
 from fraudmart.scratch import scratch_scope
 from fraudmart.sources.feeds import Deliveries
-from fraudmart.warehouse.bootstrap import set_up
+from fraudmart.warehouse.bootstrap import provide_terminal_view, set_up
 from fraudmart.warehouse.store import State, Update, Warehouse
 
 
 def open_run_days(state: State, deliveries: Deliveries) -> list[date]:
     """The days for which transactions were delivered and no report has been made."""
-    finished = reported_days(state)
-    return [day for day in deliveries.transactions.dates if day not in finished]
+    closed = {*reported_days(state), *withdrawn_days(state)}
+    return [day for day in deliveries.transactions.dates if day not in closed]
 
 
 def load_and_report(
-    update: Update, deliveries: Deliveries, run_days: list[date], strict: bool = False
+    update: Update,
+    deliveries: Deliveries,
+    run_days: list[date],
+    strict: bool = False,
+    audit: Audit | None = None,
 ) -> None:
-    """Load all three feeds up to the last run day, then report each run day as it stood then."""
-    load_deliveries(update, deliveries.during([date.min, max(run_days)]), strict)
-    report_days(update, run_days, include_late=False)
+    """Load all three feeds up to the last run day, then report each run day as it stood then.
+
+    Finished days that were reported without a blacklist or snapshot which has come since are
+    reported again, so the report ends up as if it had been on time.
+    """
+    finished = reported_days(update)
+    last_day = max([*finished, *run_days], default=date.min)
+    new = load_deliveries(update, deliveries.during([date.min, last_day]), strict, audit)
+    changed_from = min(new.terminals.dates + new.blacklist.dates, default=date.max)
+    if days := sorted({*run_days, *(day for day in finished if day >= changed_from)}):
+        report_days(update, days, include_late=False)
+
+
+def load_stragglers(warehouse: Warehouse, deliveries: Deliveries) -> None:
+    """Take in the deliveries that have come after their days were finished, if there are any."""
+    state = warehouse.latest()
+    last_day = max(reported_days(state), default=date.min)
+    if any(day <= last_day for day in pending(state, deliveries).dates):
+        with scratch_scope(warehouse.spark), warehouse.updating() as update:
+            load_and_report(update, deliveries, run_days=[])
 
 
 def run_daily_cycle(
@@ -37,14 +65,22 @@ def run_daily_cycle(
     master_folder: Location | None = None,
     strict: bool = False,
     days_per_commit: int = DAYS_PER_COMMIT,
+    audit: Audit | None = None,
 ) -> list[date]:
-    """Finish every open run day, export the report as of the latest, and return those days."""
+    """Finish and export every open run day, and return those days.
+
+    If a day fails, or the ``audit`` refuses it, the days before it are still finished and exported.
+    """
+
+    def run(update: Update, days: list[date]) -> None:
+        load_and_report(update, deliveries, days, strict, audit)
+
     set_up(warehouse, master_folder)
+    provide_terminal_view(warehouse.latest())
     run_days = open_run_days(warehouse.latest(), deliveries)
-    for days in commit_groups(run_days, days_per_commit, strict):
-        with scratch_scope(warehouse.spark), warehouse.updating() as update:
-            load_and_report(update, deliveries, days, strict)
-    state = warehouse.latest()
-    if finished := reported_days(state):
-        export_if_missing(state, reports, max(finished))
+    try:
+        commit_days(warehouse, run_days, run, days_per_commit)
+        load_stragglers(warehouse, deliveries)
+    finally:
+        refresh_exports(warehouse.latest(), reports)
     return run_days

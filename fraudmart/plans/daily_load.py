@@ -1,11 +1,14 @@
 """Loading the three daily feeds: transactions by append, blacklist by upsert, terminals by history.
 
 Pending days are loaded together rather than one after another. Each merge gives the same result
-either way, so catching up on a month costs one pass over the stored tables instead of thirty.
+either way, so catching up on a month costs one pass over the stored tables instead of thirty. How
+the days are grouped shows in no table, and a bad day never holds back the days before it.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import date
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,28 +17,83 @@ from fraudmart.functions.clock import date_array
 from fraudmart.operators.history import CLOSED_ON, OPENED_ON
 from fraudmart.scratch import scratch_scope
 from fraudmart.session import in_parallel
-from fraudmart.sources.feeds import Deliveries, Feed
+from fraudmart.sources.feeds import Deliveries
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.blacklist import upsert_blacklist
 from fraudmart.warehouse.errors import MissingFeed, OutOfOrderDelivery
 from fraudmart.warehouse.store import State, Update, Warehouse
-from fraudmart.warehouse.terminals import merge_terminals
-from fraudmart.warehouse.transactions import Appended, append_transactions
+from fraudmart.warehouse.terminals import history_since, merge_terminals
+from fraudmart.warehouse.transactions import Appended, append_transactions, delivered_since
 
-# The most days that one commit covers, and so the most work that a failure can cost.
+logger = logging.getLogger(__name__)
+
+# The most days that one commit covers, and so the most work that a killed run has to repeat.
 DAYS_PER_COMMIT = 31
+STAGING = {
+    "transactions": tables.STAGED_TRANSACTIONS,
+    "terminals": tables.STAGED_TERMINALS,
+    "blacklist": tables.STAGED_BLACKLIST,
+}
+
+# Sees some days' transactions once they are written, before anything else is, and may raise.
+Audit = Callable[[list[date], Appended], None]
 
 _LOADED_DAYS = "loaded_days"
+_WITHDRAWN_DAYS = "withdrawn_days"
+
+
+def loaded_days(state: State, feed: str | None = None) -> list[date]:
+    """The dates of one feed's loaded deliveries, or of any feed's."""
+    noted = state.progress.get(_LOADED_DAYS, {})
+    days = {day for name, days in noted.items() if feed in (None, name) for day in days}
+    return sorted(map(date.fromisoformat, days))
+
+
+def withdrawn_days(state: State) -> list[date]:
+    """The dates whose deliveries were taken back and are not to be loaded again."""
+    return sorted(map(date.fromisoformat, state.progress.get(_WITHDRAWN_DAYS, [])))
+
+
+def note_withdrawal(update: Update, day: date) -> None:
+    noted = update.progress.get(_LOADED_DAYS, {})
+    noted.update({feed: sorted(set(days) - {str(day)}) for feed, days in noted.items()})
+    update.progress.setdefault(_WITHDRAWN_DAYS, []).append(str(day))
+
+
+def pending(state: State, deliveries: Deliveries) -> Deliveries:
+    """Each feed's deliveries that are neither loaded nor withdrawn."""
+    withdrawn = withdrawn_days(state)
+    feeds = deliveries.feeds.items()
+    return Deliveries(*(feed.without(loaded_days(state, name) + withdrawn) for name, feed in feeds))
+
 
+def commit_days(
+    warehouse: Warehouse,
+    days: Sequence[date],
+    work: Callable[[Update, list[date]], None],
+    days_per_commit: int = DAYS_PER_COMMIT,
+) -> None:
+    """Do the work for the days in order, committing as many together as succeed together.
 
-def loaded_days(state: State) -> list[date]:
-    return [date.fromisoformat(day) for day in state.progress.get(_LOADED_DAYS, [])]
+    A group that fails is tried again in parts, so the error that is raised belongs to a single day
+    and all earlier days are finished. The newest day is the likeliest culprit and is split off first.
+    """
 
+    def attempt(group: list[date], split_at: int) -> None:
+        try:
+            with scratch_scope(warehouse.spark):
+                work(update := warehouse.begin(), group)
+        except Exception as error:
+            if len(group) == 1:
+                raise
+            logger.info("Trying %s to %s in parts after: %s", group[0], group[-1], error)
+        else:
+            return update.commit()
+        for part in (group[:split_at], group[split_at:]):
+            attempt(part, len(part) // 2)
 
-def commit_groups(days: Sequence[date], days_per_commit: int, strict: bool) -> Iterator[list[date]]:
-    """The groups of days that are committed together. A strict day can fail, so it goes alone."""
-    size = 1 if strict else days_per_commit
-    return (list(days[start : start + size]) for start in range(0, len(days), size))
+    for start in range(0, len(days), days_per_commit):
+        attempt(list(days[start : start + days_per_commit]), -1)
 
 
 def run_daily_load(
@@ -44,64 +102,76 @@ def run_daily_load(
     strict: bool = False,
     days_per_commit: int = DAYS_PER_COMMIT,
 ) -> None:
-    """Load every delivered date that is not loaded yet, oldest first.
+    """Load every delivery that is not loaded yet, oldest first.
 
     With ``strict``, a repeated transaction id or a missing feed fails its day and ends the run.
     """
-    pending = _pending_days(warehouse.latest(), deliveries)
-    for days in commit_groups(pending, days_per_commit, strict):
-        with scratch_scope(warehouse.spark), warehouse.updating() as update:
-            load_deliveries(update, deliveries.during(days), strict)
-
-
-def load_deliveries(update: Update, deliveries: Deliveries, strict: bool = False) -> None:
-    """Stage, merge and log the dates that are not loaded yet, as part of one update."""
-    days = _pending_days(update, deliveries)
-    if not days:
-        return
-    for day in days:
-        if strict and (missing := deliveries.missing_on(day)):
-            raise MissingFeed(f"Not delivered for {day}: {', '.join(missing)}")
-    new = deliveries.during(days)
-    appended, _, _ = in_parallel(
-        update.spark,
-        lambda: load_transactions(update, new.transactions, strict),
-        lambda: load_blacklist(update, new.blacklist),
-        lambda: load_terminals(update, new.terminals),
-    )
-    update.append(tables.LOAD_LOG, _load_log(update, appended, days))
-    update.progress.setdefault(_LOADED_DAYS, []).extend(str(day) for day in days)
 
+    def load(update: Update, days: list[date]) -> None:
+        load_deliveries(update, deliveries.during(days), strict)
 
-def load_transactions(update: Update, feed: Feed, strict: bool = False) -> Appended:
-    staged = update.replace(tables.STAGED_TRANSACTIONS, feed.rows)
-    return append_transactions(update, staged, strict)
+    commit_days(warehouse, pending(warehouse.latest(), deliveries).dates, load, days_per_commit)
 
 
-def load_blacklist(update: Update, feed: Feed) -> None:
-    staged = update.replace(tables.STAGED_BLACKLIST, feed.rows)
-    if feed.dates:
-        upsert_blacklist(update, staged)
+def load_deliveries(
+    update: Update, deliveries: Deliveries, strict: bool = False, audit: Audit | None = None
+) -> Deliveries:
+    """Stage, merge and log what is not loaded yet, as part of one update, and return that.
 
-
-def load_terminals(update: Update, feed: Feed) -> None:
-    merge_terminals(update, Feed(update.replace(tables.STAGED_TERMINALS, feed.rows), feed.dates))
-
-
-def _pending_days(state: State, deliveries: Deliveries) -> list[date]:
-    loaded = loaded_days(state)
-    pending = sorted(set(deliveries.dates) - set(loaded))
-    if pending and loaded and pending[0] < loaded[-1]:
-        raise OutOfOrderDelivery(f"{pending[0]} cannot be loaded after {loaded[-1]}")
-    return pending
+    Each feed keeps its own progress, so one may lag behind the others. Within the transactions and
+    the terminals, a delivery that is older than a loaded one is refused.
+    """
+    new = pending(update, deliveries)
+    if not new.dates:
+        return new
+    _check_order(update, new, strict)
+
+    def load_transactions() -> None:
+        appended = append_transactions(update, new.transactions.rows, strict)
+        if audit:
+            audit(new.transactions.dates, appended)
+
+    jobs = [partial(merge_terminals, update, new.terminals)]
+    if new.blacklist.dates:
+        jobs.append(partial(upsert_blacklist, update, new.blacklist.rows))
+    if new.transactions.dates and audit:
+        load_transactions()
+    elif new.transactions.dates:
+        jobs.append(load_transactions)
+    for name, feed in new.feeds.items():
+        days = sorted(loaded_days(update, name) + feed.dates)
+        update.progress.setdefault(_LOADED_DAYS, {})[name] = list(map(str, days))
+        if feed.dates and feed.dates[-1] == days[-1]:
+            jobs.append(partial(update.replace, STAGING[name], feed.latest().rows))
+    in_parallel(update.spark, *jobs)
+    log_days_since(update, new.dates[0])
+    return new
+
+
+def log_days_since(update: Update, first_day: date) -> None:
+    """Write the load log's rows from that day on afresh."""
+    log = update.read(tables.LOAD_LOG).where(f"batch_date < DATE '{first_day}'")
+    if days := [day for day in loaded_days(update) if day >= first_day]:
+        log = log.unionByName(_load_log(update, days))
+    update.replace(tables.LOAD_LOG, log.coalesce(1))
+
+
+def _check_order(state: State, new: Deliveries, strict: bool) -> None:
+    loaded = loaded_days(state, "transactions")
+    if loaded and new.transactions.dates and new.transactions.dates[0] < loaded[-1]:
+        raise OutOfOrderDelivery(f"{new.transactions.dates[0]} cannot be loaded after {loaded[-1]}")
+    for day in new.dates if strict else []:
+        if missing := [name for name in new.missing_on(day) if day not in loaded_days(state, name)]:
+            raise MissingFeed(f"Not delivered for {day}: {', '.join(missing)}")
 
 
-def _load_log(state: State, appended: Appended, days: list[date]) -> DataFrame:
-    """What each of the days changed and left behind, counted from the rows that were written."""
-    history = state.read(tables.TERMINAL_HISTORY)
+def _load_log(state: State, days: list[date]) -> DataFrame:
+    """What each of the days changed and left behind, counted from the stored rows."""
+    history = history_since(state, days[0] - timedelta(1))
+    rejected = state.read(tables.REJECTED_TRANSACTIONS).where(f"batch_date >= DATE '{days[0]}'")
     happenings = {
-        "added": (appended.accepted, "batch_date"),
-        "rejected": (appended.rejected, "batch_date"),
+        "added": (delivered_since(state, days[0]), "batch_date"),
+        "rejected": (rejected, "batch_date"),
         "listed": (state.read(tables.BLACKLIST), "first_seen_dt"),
         "opened": (history, OPENED_ON),
         "closed": (history, CLOSED_ON),

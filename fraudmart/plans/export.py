@@ -1,22 +1,25 @@
 """The cumulative report as dated CSV. An export is a folder of files, each with the header."""
 
+import hashlib
+import re
 import uuid
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fraudmart.functions.clock import time_text
-from fraudmart.paths import Location, SharedPath
+from fraudmart.functions.clock import date_array, time_text
+from fraudmart.paths import Location, OwnFolder, SharedPath, concurrently
+from fraudmart.plans.reporting import reported_days
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.store import State
 
-# RFC 4180, with text kept as it is. Spark's defaults would trim it and escape with backslashes.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# Beside its data, an export notes which stored folders it was made from. Readers skip this file.
+_ORIGIN = "_origin"
+_EXPORT_NAME = re.compile(r"report_([0-9]{4}-[0-9]{2}-[0-9]{2})[.]csv")
+# Spark's row ids count from 0 in these low bits within each task.
+_ROW_IN_TASK = (1 << 33) - 1
 
 
 def export_name(day: date) -> str:
@@ -28,32 +31,98 @@ def export_path(spark: SparkSession, reports: Location, day: date) -> SharedPath
 
 
 def export_report(state: State, reports: Location, day: date) -> SharedPath:
-    """Export all report rows up to ``day`` into the folder ``reports``, beside older exports.
+    """Export all report rows up to ``day`` into the folder ``reports``, beside older exports."""
+    export_days(state, reports, [day])
+    return export_path(state.spark, reports, day)
 
-    The export gets its name only when it is complete. One that already has that name gives way and
+
+def refresh_exports(state: State, reports: Location) -> None:
+    """Make sure that every run day has an export, and replace those whose rows have changed.
+
+    Exports that have been cleared from the old end of the folder are not made again.
+    """
+    names = map(_EXPORT_NAME.fullmatch, SharedPath(state.spark, reports).names())
+    oldest = min((name[1] for name in names if name), default="")
+    days = sorted(day for day in reported_days(state) if str(day) >= oldest)
+
+    def is_current(day: date) -> bool:
+        note = export_path(state.spark, reports, day) / _ORIGIN
+        return note.exists() and note.read_text() == _origin(state, day)
+
+    outdated = [day for day, current in zip(days, concurrently(is_current, days)) if not current]
+    if outdated:
+        export_days(state, reports, outdated)
+
+
+def export_days(state: State, reports: Location, days: Sequence[date]) -> None:
+    """Write the exports of several days from one scan of the report.
+
+    An export gets its name only when it is complete. One that already has that name gives way and
     is kept in ``_replaced``, since its readers may have acted on it.
     """
-    days = [reported for reported in state.days(tables.REPORT) if reported <= day]
-    rows = state.read(tables.REPORT, days).withColumn("event_dt", time_text("event_dt"))
     folder = SharedPath(state.spark, reports)
-    unique_name = f"{export_name(day)}.{uuid.uuid4().hex}"
-    draft = folder / f"_{unique_name}"
-    rows.write.options(**_DIALECT, lineSep="\r\n", emptyValue="").csv(str(draft))
+    drafts = OwnFolder(folder, "_drafts")
+    lines = _lines(state.scan(tables.REPORT, _folders_up_to(state, max(days))), days)
+    writer = lines.write.mode("append").partitionBy("day").option("maxRecordsPerFile", 0)
+    writer.text(str(drafts), lineSep="\r\n")
+    for day in sorted(days):
+        draft, target = drafts / f"day={day}", folder / export_name(day)
+        (draft / _ORIGIN).create_text(_origin(state, day))
+        if target.exists():
+            target.move_to(folder / "_replaced" / f"{export_name(day)}.{uuid.uuid4().hex}")
+        draft.move_to(target)
+    drafts.remove()
+
+
+def read_exports(spark: SparkSession, reports: Location, days: Sequence[date]) -> DataFrame:
+    """The records of some exports as text, with empty fields as null, after their ``export_name``."""
+    schema = ", ".join(f"{column} string" for column in tables.REPORT.columns)
+    # Told of CRLF, the reader would rewrite it inside fields too. So the last field keeps the CR.
+    reader = spark.read.schema(schema).options(header=True, escape='"', multiLine=True, lineSep="\n")
+    return reader.csv([export_path(spark, reports, day).pattern for day in days]).selectExpr(
+        "element_at(split(_metadata.file_path, '/'), -2) AS export_name",
+        "* EXCEPT (report_dt)",
+        r"trim(TRAILING '\r' FROM report_dt) AS report_dt",
+    )
 
-    target = export_path(state.spark, reports, day)
-    if target.exists():
-        target.move_to(folder / "_replaced" / unique_name)
-    draft.move_to(target)
-    return target
 
+def read_export(spark: SparkSession, reports: Location, day: date) -> DataFrame:
+    """One export's records as text, with empty fields as null."""
+    return read_exports(spark, reports, [day]).drop("export_name")
 
-def export_if_missing(state: State, reports: Location, day: date) -> None:
-    if not export_path(state.spark, reports, day).exists():
-        export_report(state, reports, day)
 
+def _folders_up_to(state: State, day: date) -> list[str]:
+    return state.partitions(tables.REPORT, (d for d in state.days(tables.REPORT) if d <= day))
 
-def read_export(spark: SparkSession, reports: Location, day: date) -> DataFrame:
-    """An export's records as text, with empty fields as null."""
-    schema = ", ".join(f"{column} string" for column in tables.REPORT.columns)
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(export_path(spark, reports, day).pattern)
+
+def _origin(state: State, day: date) -> str:
+    return hashlib.sha256(" ".join(sorted(_folders_up_to(state, day))).encode()).hexdigest()
+
+
+def _lines(report: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each export ``day``'s lines, with a header at the start of every task's share of them.
+
+    Spark's own CSV writer is not used because it rewrites line breaks inside fields.
+    """
+    texts = report.withColumn("event_dt", time_text("event_dt"))
+    record = F.concat_ws(",", *map(_field, tables.REPORT.columns))
+    # This row belongs to no day. It makes sure that even an empty report has a task for headers.
+    blank = report.sparkSession.sql("SELECT CAST(NULL AS DATE), CAST(NULL AS STRING)")
+    return (
+        texts.select("report_dt", record.alias("record"))
+        .union(blank)
+        .hint("rebalance")
+        .withColumn("is_first", F.expr(f"(monotonically_increasing_id() & {_ROW_IN_TASK}) = 0"))
+        .withColumn("is_record", F.expr("explode(if(is_first, array(false, true), array(true)))"))
+        .withColumn("day", F.explode(date_array(days)))
+        .where("report_dt <= day OR NOT is_record")
+        .sortWithinPartitions("day", "is_record")
+        .selectExpr("day", f"if(is_record, record, '{','.join(tables.REPORT.columns)}') AS line")
+    )
+
+
+def _field(column: str) -> Column:
+    """The value as RFC 4180 has it."""
+    text = F.coalesce(F.col(column).cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)

@@ -6,11 +6,11 @@ run takes up there.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +18,24 @@ from fraudmart.functions.clock import is_one_of
 from fraudmart.operators.joins import skew_join
 from fraudmart.paths import Location
 from fraudmart.plans.daily_cycle import load_and_report
-from fraudmart.plans.daily_load import DAYS_PER_COMMIT, commit_groups, loaded_days
-from fraudmart.plans.export import export_if_missing
-from fraudmart.scratch import scratch_scope
+from fraudmart.plans.daily_load import DAYS_PER_COMMIT, commit_days, loaded_days, withdrawn_days
+from fraudmart.plans.export import refresh_exports
+from fraudmart.scratch import materialize, scratch_scope
 from fraudmart.session import in_parallel
 from fraudmart.sources.contents import Contents, read_contents
 from fraudmart.sources.feeds import Deliveries, Feed
-from fraudmart.sources.landing import EXTENSIONS, FeedFile, LandingArea, file_listing
+from fraudmart.sources.landing import (
+    EXTENSIONS,
+    FILE_VERSION,
+    FeedFile,
+    LandingArea,
+    file_listing,
+    listed_files,
+    named_feed_files,
+)
 from fraudmart.warehouse import tables
-from fraudmart.warehouse.bootstrap import set_up
-from fraudmart.warehouse.store import State, Warehouse
+from fraudmart.warehouse.bootstrap import provide_terminal_view, set_up
+from fraudmart.warehouse.store import State, Update, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -75,101 +83,106 @@ def run_from_files(
     or delivered the last loaded day, so name them once when an office has closed.
     """
     area, store = LandingArea(spark, landing), Warehouse(spark, warehouse)
-    set_up(store, master_folder)
-    landed = set(area.feed_files())
-    if not landed:
-        return RunOutcome()
-
-    state = store.latest()
-    last_day = max(loaded_days(state), default=None)
-    already_loaded = _loaded_files(state, {file.batch_date for file in landed}) & landed
-    _publish(state, area, already_loaded, archive, reports)
-    if offices is None:
-        last_delivery = _loaded_files(state, [last_day]) if last_day else set()
-        offices = {file.folder for file in landed | last_delivery}
-    first_day = last_day + timedelta(1) if last_day else min(file.batch_date for file in landed)
-    complete, missing = _complete_days(landed, offices, first_day)
-
-    past = (file for file in landed if file.batch_date < first_day)
-    outcome = RunOutcome(stop=missing, too_late=sorted(filter(area.holds, past)))
-    for days in commit_groups(complete, days_per_commit, strict):
-        with scratch_scope(spark):
-            loaded, unreadable = _load_files(area, store, _expected(offices, days), strict)
-        _publish(store.latest(), area, loaded, archive, reports)
-        outcome.days += sorted({file.batch_date for file in loaded})
-        if unreadable:
-            outcome.stop = unreadable
-            break
+    with scratch_scope(spark):
+        landed, _ = in_parallel(
+            spark, lambda: materialize(area.listing()), lambda: set_up(store, master_folder)
+        )
+        state = store.latest()
+        provide_terminal_view(state)
+        outcome = _survey(state, landed, offices)
+        try:
+            for start in range(0, len(outcome.days), days_per_commit):
+                days = outcome.days[start : start + days_per_commit]
+                with scratch_scope(spark):
+                    stop = _load_days(area, store, _of_offices(landed, offices), days, strict)
+                if stop:
+                    outcome.days = [day for day in outcome.days if day < stop.file.batch_date]
+                    outcome.stop = stop
+                    break
+        finally:
+            _publish(store.latest(), area, landed, archive, reports)
     if outcome.stop:
         logger.warning("%s", outcome.stop)
     return outcome
 
 
+def restore_from_archive(spark: SparkSession, archive: Location, landing: Location) -> None:
+    """Copy every archived feed file back to where it landed. The backups stay.
+
+    A run into an empty warehouse then rebuilds its tables, report and exports.
+    """
+    LandingArea(spark, landing).unpack(named_feed_files(LandingArea(spark, archive).backups()))
+
+
 def _publish(
-    state: State,
-    area: LandingArea,
-    files: Collection[FeedFile],
-    archive: Location,
-    reports: Location,
+    state: State, area: LandingArea, landed: DataFrame, archive: Location, reports: Location
 ) -> None:
-    """Export the days of loaded files, then archive the files.
+    """Export the run days, then archive the landed files that have been loaded.
 
     Files leave the landing area last, so after a crash those still there show what is left to do.
     """
-    days = {file.batch_date for file in files}
-    in_parallel(area.spark, *(partial(export_if_missing, state, reports, day) for day in days))
-    area.archive(sorted(files), archive)
+    refresh_exports(state, reports)
+    loaded = landed.join(state.read(tables.LOADED_FILES), FILE_VERSION, "semi")
+    area.archive(listed_files(loaded), archive)
 
 
-def _expected(offices: Collection[str], days: Sequence[date]) -> list[FeedFile]:
-    return sorted(
-        FeedFile.expected(office, feed, day)
-        for day in days
-        for office in offices
-        for feed in EXTENSIONS
-    )
-
+def _of_offices(landed: DataFrame, offices: Collection[str] | None) -> DataFrame:
+    return landed if offices is None else landed.where(F.col("folder").isin(*offices))
 
-def _complete_days(
-    landed: set[FeedFile], offices: Collection[str], first_day: date
-) -> tuple[list[date], Stop | None]:
-    """The unbroken run of days from ``first_day`` with all their files, and what ends it."""
-    days = []
-    for offset in range((max(file.batch_date for file in landed) - first_day).days + 1):
-        day = first_day + timedelta(offset)
-        if missing := [file for file in _expected(offices, [day]) if file not in landed]:
-            return days, Stop(missing[0], "missing")
-        days.append(day)
-    return days, None
 
-
-def _loaded_files(state: State, days: Collection[date]) -> set[FeedFile]:
-    paths = state.read(tables.LOADED_FILES).where(is_one_of("batch_date", days)).select("file_path")
-    return {FeedFile.parse(path) for (path,) in paths.collect()}
+def _survey(state: State, landed: DataFrame, offices: Collection[str] | None) -> RunOutcome:
+    """What the run comes to if all files are readable, judged by each day's number of files."""
+    outcome, loaded = RunOutcome(), state.read(tables.LOADED_FILES)
+    last_day = max(loaded_days(state) + withdrawn_days(state), default=None)
+    if offices is None:
+        last_delivery = loaded.where(F.col("batch_date") == last_day)
+        senders = landed.select("folder").union(last_delivery.select("folder")).distinct()
+    else:
+        folders = pa.array(set(offices), pa.string())
+        senders = state.spark.createDataFrame(pa.table({"folder": folders}))
+    per_day = _of_offices(landed, offices).groupBy("batch_date").count()
+    counts, sender_count = in_parallel(state.spark, lambda: dict(per_day.collect()), senders.count)
+    if last_day:
+        past = landed.where(F.col("batch_date") <= last_day)
+        outcome.too_late = listed_files(past.join(loaded, FILE_VERSION, "anti"))
+
+    day = last_day + timedelta(1) if last_day else min(counts, default=date.max)
+    while counts.get(day) == sender_count * len(EXTENSIONS):
+        outcome.days.append(day)
+        day += timedelta(1)
+    if day <= max(counts, default=date.min):
+        expected = senders.withColumn("feed", F.explode(F.lit(list(EXTENSIONS))))
+        missing = expected.join(landed.where(F.col("batch_date") == day), ["folder", "feed"], "anti")
+        folder, feed = missing.orderBy("folder", "feed").first()
+        outcome.stop = Stop(FeedFile.expected(folder, feed, day), "missing")
+    return outcome
 
 
-def _load_files(
-    area: LandingArea, warehouse: Warehouse, files: list[FeedFile], strict: bool
-) -> tuple[list[FeedFile], Stop | None]:
-    """Read the files, then load and report the days before the first unreadable one."""
-    contents, stop = read_contents(area, files), None
+def _load_days(
+    area: LandingArea, warehouse: Warehouse, landed: DataFrame, days: list[date], strict: bool
+) -> Stop | None:
+    """Read the days' files, then load and report the days before the first unreadable one."""
+    files = listed_files(landed.where(is_one_of("batch_date", days)))
+    contents, listing, stop = read_contents(area, files), file_listing(area.spark, files), None
     if unreadable := contents.unreadable.orderBy("batch_date", "file_path").first():
         stop = Stop(FeedFile.parse(unreadable.file_path), unreadable.problem)
-        files = [file for file in files if file.batch_date < unreadable.batch_date]
-    if not files:
-        return [], stop
-
-    days = sorted({file.batch_date for file in files})
-    listing = file_listing(area.spark, files)
-    rejects = contents.transactions.rejects.where(is_one_of("batch_date", days))
-    with warehouse.updating() as update:
+        days = [day for day in days if day < unreadable.batch_date]
+    deliveries = _as_deliveries(contents, listing, days)
+    numbered = landed.join(listing.select("file_path", "file_no"), "file_path")
+
+    def load(update: Update, days: list[date]) -> None:
+        def of_days(rows: DataFrame) -> DataFrame:
+            return rows.where(is_one_of("batch_date", days)).hint("rebalance")
+
         in_parallel(
             area.spark,
-            lambda: load_and_report(update, _as_deliveries(contents, listing, days), days, strict),
-            lambda: update.append(tables.REJECTED_LINES, rejects.hint("rebalance")),
-            lambda: update.append(tables.LOADED_FILES, listing.hint("rebalance")),
+            lambda: load_and_report(update, deliveries, days, strict),
+            lambda: update.append(tables.REJECTED_LINES, of_days(contents.transactions.rejects)),
+            lambda: update.append(tables.LOADED_FILES, of_days(numbered)),
         )
-    return files, stop
+
+    commit_days(warehouse, days, load)
+    return stop
 
 
 def _as_deliveries(contents: Contents, listing: DataFrame, days: list[date]) -> Deliveries:

@@ -1,22 +1,34 @@
 """The end-to-end jobs, run over a folder of raw tables into a scratch warehouse."""
 
-from datetime import date
+from contextlib import suppress
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.dataset import Dataset, latest_day, scratch_warehouse
-from fraudmart.functions.clock import is_one_of
+from fraudmart.functions.clock import date_array
+from fraudmart.functions.measures import total
 from fraudmart.operators.history import OPENED_ON
 from fraudmart.paths import Location
 from fraudmart.plans.daily_cycle import run_daily_cycle
-from fraudmart.plans.daily_load import load_transactions, run_daily_load
-from fraudmart.plans.export import export_if_missing, export_name, read_export
-from fraudmart.plans.file_run import run_from_files
+from fraudmart.plans.daily_load import run_daily_load
+from fraudmart.plans.export import export_name, read_exports
+from fraudmart.plans.file_run import restore_from_archive, run_from_files
 from fraudmart.plans.reporting import reported_days, restate_report, store_report
+from fraudmart.plans.rollback import changed_keys, withdraw_deliveries
 from fraudmart.scratch import scratch_path
+from fraudmart.sources.landing import LandingArea, named_feed_files
 from fraudmart.warehouse import tables
+from fraudmart.warehouse.bootstrap import provide_terminal_view, set_up
+from fraudmart.warehouse.compaction import compact, count_files
 from fraudmart.warehouse.store import State, Warehouse
+from fraudmart.warehouse.transactions import Appended
+
+
+class _DrillStop(Exception):
+    """The planned failure of a recovery drill."""
 
 
 def warehouse_run_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,6 +45,26 @@ def warehouse_run_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(tables.REPORT)
 
 
+def warehouse_rebuild_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A disaster drill: rebuild a warehouse from the archive alone, and count each day's content."""
+    landing, archive = Dataset(spark, sf_dir).landing_area(), scratch_path(spark, "archive")
+    archive.make_folder()
+
+    def run_into_new_warehouse() -> State:
+        warehouse, reports = scratch_warehouse(spark), scratch_path(spark, "reports")
+        run_from_files(spark, landing.root, warehouse.root, archive, reports, master_folder=sf_dir)
+        return warehouse.latest()
+
+    run_into_new_warehouse()
+    restore_from_archive(spark, archive, landing.root)
+    state = run_into_new_warehouse()
+    return _stored_per_run_day(
+        state,
+        archived_files=(named_feed_files(LandingArea(spark, archive).backups()), "batch_date"),
+        files_left=(landing.listing(), "batch_date"),
+    )
+
+
 def daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all three feeds into an empty warehouse, and return what each date changed."""
     warehouse = scratch_warehouse(spark)
@@ -46,36 +78,75 @@ def daily_load_and_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_run_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A recovery drill: abandon the last day half written, restart, and count each day's rows."""
+    """A recovery drill: stop the cycle within its last day, restart, and count each day's rows."""
     deliveries = Dataset(spark, sf_dir).deliveries
     warehouse, reports = scratch_warehouse(spark), scratch_path(spark, "reports")
-    earlier = deliveries.during([date.min, *deliveries.transactions.before_latest().dates])
-    run_daily_cycle(warehouse, earlier, reports, master_folder=sf_dir)
 
-    never_committed = warehouse.begin()
-    load_transactions(never_committed, deliveries.transactions.latest())
+    def stop_on_last_day(days: list[date], _: Appended) -> None:
+        if deliveries.transactions.dates[-1] in days:
+            raise _DrillStop
 
+    with suppress(_DrillStop):
+        run_daily_cycle(warehouse, deliveries, reports, sf_dir, audit=stop_on_last_day)
     restarted = Warehouse(spark, warehouse.root)
     run_daily_cycle(restarted, deliveries, reports)
-    return _stored_per_run_day(restarted.latest())
+    return _stored_per_run_day(restarted.latest()).drop("total_amount")
+
+
+def daily_publication(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the cycle's readers get over two starts: each day's export, and the terminals view."""
+    deliveries = Dataset(spark, sf_dir).deliveries
+    warehouse, reports = scratch_warehouse(spark), scratch_path(spark, "reports")
+    set_up(warehouse, sf_dir)
+    reader = spark.newSession()
+    provide_terminal_view(Warehouse(reader, warehouse.root).latest())
+
+    days, view_rows = deliveries.transactions.dates, {}
+    for last_day in days[-2:]:
+        run_daily_cycle(warehouse, deliveries.during([date.min, last_day]), reports)
+        view_rows[last_day] = reader.table("v_terminals").count()
+
+    counts = {
+        "export_rows": "count(*)",
+        "day_rows": "count_if(contains(export_name, report_dt))",
+        "passport_count": "count(DISTINCT passport)",
+    }
+    exported = (
+        read_exports(spark, reports, days)
+        .groupBy("export_name")
+        .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+    )
+    calendar = spark.createDataFrame(
+        [(day, export_name(day), view_rows.get(day)) for day in days],
+        "run_day date, export_name string, view_rows bigint",
+    )
+    published = calendar.join(exported, "export_name", "left").fillna(0, list(counts))
+    return published.select("run_day", "export_name", *counts, "view_rows")
 
 
 def daily_fraud_report(
-    spark: SparkSession, sf_dir: str, report_day: date | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    report_day: date | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """One day's rows of the stored report, by default those of the latest delivery's day."""
+    """Add one day to a warehouse's report and return its rows, by default the latest delivery's."""
     day = report_day or latest_day(Dataset(spark, sf_dir).transaction_feed)
-    return fraud_report_backfill(spark, sf_dir, day, day)
+    report = fraud_report_backfill(spark, sf_dir, day, day, warehouse)
+    return report.where(F.col("report_dt") == day)
 
 
 def fraud_report_backfill(
-    spark: SparkSession, sf_dir: str, first_day: date = date.min, last_day: date = date.max
+    spark: SparkSession,
+    sf_dir: str,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """The stored report of a range of days, by default all, late deliveries included."""
-    inputs = Dataset(spark, sf_dir).rule_inputs(first_day, last_day)
-    warehouse = scratch_warehouse(spark)
+    """The stored report after redoing a range of days, by default all, late deliveries included."""
+    warehouse = warehouse or scratch_warehouse(spark)
     with warehouse.updating() as update:
-        store_report(update, inputs, first_day, last_day)
+        store_report(update, Dataset(spark, sf_dir).rule_inputs(first_day, last_day))
     return warehouse.read(tables.REPORT)
 
 
@@ -87,10 +158,48 @@ def fraud_report_restate(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fraud_report_export_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily cycle's latest CSV export, read back as text."""
     data, reports = Dataset(spark, sf_dir), scratch_path(spark, "reports")
-    day = latest_day(data.transaction_feed)
-    export_if_missing(_after_cycle(data, reports).latest(), reports, day)
-    name = F.lit(export_name(day)).alias("export_name")
-    return read_export(spark, reports, day).select(name, "*")
+    _after_cycle(data, reports)
+    return read_exports(spark, reports, data.deliveries.transactions.dates[-1:])
+
+
+def delivery_rollback(spark: SparkSession, sf_dir: str, day: date | None = None) -> DataFrame:
+    """The keys that change when a day is withdrawn, by default the third before the latest."""
+    data = Dataset(spark, sf_dir)
+    warehouse = _after_cycle(data, scratch_path(spark, "reports"))
+    before = warehouse.latest()
+    day = day or latest_day(data.transaction_feed) - timedelta(3)
+    withdraw_deliveries(warehouse, data.deliveries, day)
+    return changed_keys(before, warehouse.latest())
+
+
+def warehouse_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each table's rows per day and its files, after daily loads, a compaction and one more load."""
+    deliveries, warehouse = Dataset(spark, sf_dir).deliveries, scratch_warehouse(spark)
+    measured = {
+        tables.TRANSACTIONS: ("transaction_day", "amount"),
+        tables.BLACKLIST: ("first_seen_dt", "0"),
+        tables.TERMINAL_HISTORY: (OPENED_ON, "0"),
+    }
+    run_daily_load(warehouse, deliveries.without(deliveries.dates[-1:]), days_per_commit=1)
+    files_before = {table: count_files(warehouse, table) for table in measured}
+    compact(warehouse)
+    files_after = {table: count_files(warehouse, table) for table in measured}
+    run_daily_load(warehouse, deliveries)
+
+    summaries = (
+        warehouse.read(table)
+        .groupBy(F.lit(table.name).alias("table_name"), F.expr(day).alias("row_day"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(table.columns[0]).alias("min_key"),
+            F.max(table.columns[0]).alias("max_key"),
+            total(amount).alias("total_amount"),
+            F.lit(files_before[table]).cast("long").alias("files_before"),
+            F.lit(files_after[table]).cast("long").alias("files_after"),
+        )
+        for table, (day, amount) in measured.items()
+    )
+    return reduce(DataFrame.unionByName, summaries)
 
 
 def _after_cycle(data: Dataset, reports: Location) -> Warehouse:
@@ -99,19 +208,17 @@ def _after_cycle(data: Dataset, reports: Location) -> Warehouse:
     return warehouse
 
 
-def _stored_per_run_day(state: State) -> DataFrame:
-    counted = {
-        "new_transactions": (tables.TRANSACTIONS, "batch_date"),
-        "new_passports": (tables.BLACKLIST, "first_seen_dt"),
-        "new_versions": (tables.TERMINAL_HISTORY, OPENED_ON),
-        "report_rows": (tables.REPORT, "report_dt"),
+def _stored_per_run_day(state: State, **counted: tuple[DataFrame, str]) -> DataFrame:
+    """For each run day, how many rows belong to it in the given tables and in the warehouse's."""
+    counted |= {
+        "new_transactions": (state.read(tables.TRANSACTIONS), "batch_date"),
+        "new_passports": (state.read(tables.BLACKLIST), "first_seen_dt"),
+        "new_versions": (state.read(tables.TERMINAL_HISTORY), OPENED_ON),
+        "report_rows": (state.read(tables.REPORT), "report_dt"),
     }
-    rows = state.read(tables.LOAD_LOG).selectExpr("batch_date AS run_day", "'load' AS kind")
-    for kind, (table, day) in counted.items():
-        stored = state.read(table).selectExpr(f"{day} AS run_day", f"'{kind}' AS kind")
-        rows = rows.unionByName(stored)
-    return (
-        rows.where(is_one_of("run_day", reported_days(state)))
-        .groupBy("run_day")
-        .agg(*(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in counted))
-    )
+    days = state.spark.range(1).select(F.explode(date_array(reported_days(state))).alias("run_day"))
+    for name, (rows, day) in counted.items():
+        amount = [total().alias("total_amount")] if "amount" in rows.columns else []
+        figures = rows.groupBy(F.expr(day).alias("run_day")).agg(F.count("*").alias(name), *amount)
+        days = days.join(figures, "run_day", "left")
+    return days.fillna(0)

@@ -6,12 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.clock import is_one_of
 from fraudmart.plans.daily_load import loaded_days
 from fraudmart.rules.report import RuleInputs, fraud_report
 from fraudmart.scratch import scratch_scope
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.bootstrap import stored_master_data
 from fraudmart.warehouse.store import State, Update, Warehouse
+from fraudmart.warehouse.terminals import history_since
+from fraudmart.warehouse.transactions import latest_deliveries
 
 _REPORTED_DAYS = "reported_days"
 
@@ -22,35 +25,46 @@ def reported_days(state: State) -> dict[date, date]:
     return {date.fromisoformat(day): date.fromisoformat(seen) for day, seen in noted.items()}
 
 
-def store_report(
-    update: Update, inputs: RuleInputs, first_day: date = date.min, last_day: date = date.max
-) -> None:
-    """Replace a range of the report's days by the hits in inputs that cover just that range."""
-    stored = [day for day in update.days(tables.REPORT) if first_day <= day <= last_day]
-    update.replace_days(tables.REPORT, fraud_report(inputs), stored)
+def store_report(update: Update, inputs: RuleInputs) -> None:
+    """Replace the days that the inputs cover by their hits, even by none. Other days stay."""
+    replaced = filter(inputs.covers, update.days(tables.REPORT))
+    update.replace_days(tables.REPORT, fraud_report(inputs), replaced)
 
 
 def report_days(update: Update, days: Sequence[date], include_late: bool) -> None:
     """Report the days from the warehouse's own tables, replacing any rows that they have.
 
-    Only those days' partitions of the fact are read. Without ``include_late``, each day is
-    reported as it looked on that day, whatever has been loaded since.
+    Only those days' partitions of the fact are read. Without ``include_late``, a day sees the
+    transactions delivered by that day, or by when it was last restated, whatever has come since.
     """
     transactions = update.read(tables.TRANSACTIONS, days)
-    if not include_late:
-        transactions = transactions.where("batch_date <= transaction_day")
+    loaded, seen_before = loaded_days(update, "transactions"), reported_days(update)
+    if include_late:
+        seen = {day: loaded[-1] for day in days if day in loaded}
+    else:
+        seen = {day: seen_before.get(day, day) for day in days}
+        is_seen = F.expr("batch_date <= transaction_day")
+        for batch in {batch for day, batch in seen.items() if batch > day}:
+            restated = is_one_of("transaction_day", (day for day in days if seen[day] == batch))
+            is_seen |= restated & (F.col("batch_date") <= batch)
+        transactions = transactions.where(is_seen)
     inputs = RuleInputs(
         transactions,
         stored_master_data(update),
         update.read(tables.BLACKLIST),
-        update.read(tables.TERMINAL_HISTORY).where(f"effective_to >= DATE '{min(days)}'"),
+        history_since(update, min(days)),
         last_day=max(days),
+        covers=lambda day: day in days,
     )
-    update.replace_days(tables.REPORT, fraud_report(inputs), days)
-    loaded = loaded_days(update)
-    update.progress.setdefault(_REPORTED_DAYS, {}).update(
-        {str(day): str(loaded[-1] if include_late else day) for day in days if day in loaded}
-    )
+    store_report(update, inputs)
+    noted = update.progress.setdefault(_REPORTED_DAYS, {})
+    noted.update({str(day): str(batch) for day, batch in seen.items()})
+
+
+def unreport_day(update: Update, day: date) -> None:
+    """Take a day out of the report, so that it is no run day any more."""
+    update.replace_days(tables.REPORT, update.read(tables.REPORT, []), [day])
+    update.progress.get(_REPORTED_DAYS, {}).pop(str(day), None)
 
 
 def rebuild_report(
@@ -68,10 +82,8 @@ def rebuild_report(
 
 def stale_days(state: State) -> list[date]:
     """The reported days that have received transactions since they were reported."""
-    seen = reported_days(state)
-    transactions = state.read(tables.TRANSACTIONS, days=seen)
-    latest = transactions.groupBy("transaction_day").agg(F.max("batch_date"))
-    return sorted(day for day, delivered in latest.collect() if delivered > seen[day])
+    latest = latest_deliveries(state)
+    return sorted(day for day, seen in reported_days(state).items() if latest.get(day, seen) > seen)
 
 
 def restate_report(warehouse: Warehouse) -> DataFrame:

@@ -24,12 +24,18 @@ LIMIT_SECONDS = 3600
 CLIENT_DAY = ["client_id", "transaction_day"]
 PERIOD = [*CLIENT_DAY, "period"]
 STAY = [*PERIOD, "terminal_city"]
+_MOMENT = [*CLIENT_DAY, "transaction_date", "terminal_city"]
 
 
 def sightings_of(transactions: DataFrame, master: MasterData, history: DataFrame) -> DataFrame:
     """Each transaction at a listed terminal, once per client of its card. The city may be null."""
+    return sightings_by(transactions, card_holders(master), history)
+
+
+def sightings_by(transactions: DataFrame, holders: DataFrame, history: DataFrame) -> DataFrame:
+    """The same, given the distinct pairs of ``card_num`` and ``client_id``."""
     located = with_terminal_version(transactions, history)
-    return skew_join(located, card_holders(master), "card_num").select(
+    return skew_join(located, holders, "card_num").select(
         *CLIENT_DAY, "transaction_id", "transaction_date", "terminal_city"
     )
 
@@ -61,7 +67,7 @@ def stays_of(sightings: DataFrame) -> DataFrame:
 
 
 def with_partners(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> DataFrame:
-    """The distinct sightings that have a partner: one in another city that day, within the limit.
+    """The sightings that have a partner: one in another city that day, within the limit.
 
     ``settled_at`` is the later of the sighting's own time and its earliest partner's. The two
     earliest and the two latest stays of a period answer for all of it, since at most one of each
@@ -88,19 +94,23 @@ def with_partners(sightings: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> D
         terminal_city <> other_city
         AND transaction_date BETWEEN arrived - {limit} AND departed + {limit}
     """
-    return (
-        skew_join(timed, witnesses, PERIOD, where=is_partner)
-        .groupBy(*sightings.columns)
+    # A crowd at one instant is merged first: it takes too few bytes for Spark to see it as skew.
+    moments = timed.select(*_MOMENT, "period").distinct()
+    found = (
+        skew_join(moments, witnesses, PERIOD, where=is_partner)
+        .groupBy(*_MOMENT)
         .agg(F.expr("greatest(transaction_date, min(arrived)) AS settled_at"))
     )
+    if set(sightings.columns) != set(_MOMENT):
+        found = skew_join(timed, found, _MOMENT)
+    return found.select(*sightings.columns, "settled_at")
 
 
 def different_city_hits(
     sightings: DataFrame, clients: DataFrame, limit_seconds: int = LIMIT_SECONDS
 ) -> DataFrame:
     """A report row per client, city and time with a partner; a lone pair gives two equal rows."""
-    # Equal rows are merged first: a crowd of them takes too few bytes for Spark to see it as skew.
-    found = with_partners(sightings.drop("transaction_id").distinct(), limit_seconds)
+    found = with_partners(sightings.select(*_MOMENT), limit_seconds)
     people = one_row_per_client(
         clients.withColumn("fio", full_name()), "passport_num", "fio", "phone"
     )

@@ -1,5 +1,6 @@
 """The four rules together."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,13 +15,17 @@ from fraudmart.sources.feeds import MasterData
 
 @dataclass(frozen=True)
 class RuleInputs:
-    """What the rules look at. ``transactions`` is read several times, so it should be stored."""
+    """What the rules look at. ``transactions`` is read several times, so it should be stored.
+
+    It holds all transactions of the days that ``covers`` is true for, and none after ``last_day``.
+    """
 
     transactions: DataFrame
     master: MasterData
     blacklist: DataFrame
     terminal_history: DataFrame
     last_day: date = date.max
+    covers: Callable[[date], bool] = lambda day: True
 
 
 def fraud_report(inputs: RuleInputs) -> DataFrame:
@@ -31,15 +36,16 @@ def fraud_report(inputs: RuleInputs) -> DataFrame:
     """
     transactions, master = inputs.transactions, inputs.master
 
-    def different_cities() -> DataFrame:
-        sightings = cities.sightings_of(transactions, master, inputs.terminal_history)
-        return cities.different_city_hits(sightings, master.clients)
+    def owners_and_city_hits() -> tuple[DataFrame, DataFrame]:
+        owners = materialize(documents.with_listing(card_owners(master), inputs.blacklist))
+        holders = owners.select("card_num", "client_id").distinct()
+        sightings = cities.sightings_by(transactions, holders, inputs.terminal_history)
+        return owners, cities.different_city_hits(sightings, master.clients)
 
-    owners, chains, city_hits = in_parallel(
+    (owners, city_hits), chains = in_parallel(
         transactions.sparkSession,
-        lambda: materialize(documents.with_listing(card_owners(master), inputs.blacklist)),
+        owners_and_city_hits,
         lambda: materialize(probing.probing_chains(transactions)),
-        different_cities,
     )
     return (
         documents.invalid_document_hits(transactions, owners, last_day=inputs.last_day)

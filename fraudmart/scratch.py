@@ -53,14 +53,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts lineage, and because the table is Parquet, later steps read only the columns they
-    need and Spark knows its true size when it chooses between a broadcast and a shuffle. It is
-    read in the session ``spark``, by default the one that the rows belong to.
+    need and Spark knows its true size when it chooses between a broadcast and a shuffle.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(str(path))
     return spark.read.schema(rows.schema).parquet(path.pattern)

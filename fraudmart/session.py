@@ -14,10 +14,6 @@ _SETTINGS = {
     # One day's cycle has more compiled stages than the default cache holds, and they recur daily.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # A whole delivery passes through a stateful stream's state, which need not fit in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.ui.enabled": "false",
 }
 

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fraudmart.functions.clock import is_between
+from fraudmart.functions.clock import is_one_of
 from fraudmart.session import in_parallel
 
 # The order in which a feed's rows were delivered.
@@ -34,9 +34,15 @@ class Feed:
     def during(self, days: Iterable[date]) -> "Feed":
         """The deliveries from the earliest to the latest of the days."""
         days = list(days)
-        dates = [day for day in self.dates if days and min(days) <= day <= max(days)]
-        span = is_between("batch_date", dates[0], dates[-1]) if dates else "false"
-        return Feed(self.rows.where(span), dates)
+        return self.on(day for day in self.dates if days and min(days) <= day <= max(days))
+
+    def on(self, days: Iterable[date]) -> "Feed":
+        """The deliveries of exactly these days."""
+        dates = sorted(set(days).intersection(self.dates))
+        return Feed(self.rows.where(is_one_of("batch_date", dates)), dates)
+
+    def without(self, days: Iterable[date]) -> "Feed":
+        return self.on(set(self.dates).difference(days))
 
     def latest(self) -> "Feed":
         return self.during(self.dates[-1:])
@@ -62,14 +68,19 @@ class Deliveries:
     def dates(self) -> list[date]:
         return sorted({*self.transactions.dates, *self.terminals.dates, *self.blacklist.dates})
 
+    @property
+    def feeds(self) -> dict[str, Feed]:
+        return vars(self)
+
     def during(self, days: list[date]) -> "Deliveries":
-        return Deliveries(
-            self.transactions.during(days), self.terminals.during(days), self.blacklist.during(days)
-        )
+        return Deliveries(*(feed.during(days) for feed in self.feeds.values()))
+
+    def without(self, days: list[date]) -> "Deliveries":
+        return Deliveries(*(feed.without(days) for feed in self.feeds.values()))
 
     def missing_on(self, day: date) -> list[str]:
         """The names of the feeds that were not delivered for the day."""
-        return [name for name, feed in vars(self).items() if day not in feed.dates]
+        return [name for name, feed in self.feeds.items() if day not in feed.dates]
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,13 @@
 """The landing area: one folder per sending office, holding that office's dated feed files."""
 
 import re
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,7 +24,10 @@ BLACKLIST = "passport_blacklist"
 # A feed file is named <feed>_DDMMYYYY.<extension>.
 EXTENSIONS = {TRANSACTIONS: "txt", TERMINALS: "xlsx", BLACKLIST: "xlsx"}
 ARCHIVE_SUFFIX = ".backup"
+# What tells a file from another that is sent later under the same name.
+FILE_VERSION = ["file_path", "size_bytes", "modified_at"]
 
+_SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*)?"
 _DATED_NAME = "([a-z_]+)_([0-9]{2})([0-9]{2})(?!0000)([0-9]{4})[.]([a-z]+)"
 
 
@@ -69,7 +76,7 @@ def named_feed_files(files: DataFrame) -> DataFrame:
 
 
 def file_listing(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
-    """The files as rows, with ``file_no`` counting up in the order of their paths."""
+    """The files as rows, with ``file_no`` counting up each day's files in path order."""
     schema = pa.schema(
         {
             "file_path": pa.string(),
@@ -78,24 +85,56 @@ def file_listing(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
             "file_no": pa.int64(),
         }
     )
-    rows = [{**vars(file), "file_no": number} for number, file in enumerate(sorted(files))]
+    numbers = defaultdict(count)
+    rows = [{**vars(file), "file_no": next(numbers[file.batch_date])} for file in sorted(files)]
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
+def listed_files(listing: DataFrame) -> list[FeedFile]:
+    """The feed files of a listing that has been narrowed to those to be read or moved next."""
+    paths = listing.select("file_path").toArrow()["file_path"].to_pylist()
+    return sorted(map(FeedFile.parse, paths))
+
+
 class LandingArea:
     """Finds, locates and archives feed files. Only executors ever read their content."""
 
     def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self.root = SharedPath(spark, location).qualified()
+        self._prefix = re.sub(_SCHEME_AND_HOST, "", f"{self.root}/")
+
+    @property
+    def everything(self) -> str:
+        """The pattern for a recursive scan. It names each office, since Spark skips a ``_name``."""
+        return f"{self.root.pattern}/*"
+
+    def listing(self) -> DataFrame:
+        """Every feed file's ``FILE_VERSION``, ``folder``, ``feed`` and ``batch_date``.
+
+        Spark lists the offices' folders, on the executors if there are many, and opens no file.
+        """
+        scan = self._scan()
+        # A scan has no row for a file without bytes, which must still count as delivered.
+        names = pa.table({"location": pa.array(scan.inputFiles(), pa.string())})
+        files = self.spark.createDataFrame(names).select(self._relative("location"))
+        return named_feed_files(files.join(self.versions_in(scan), "file_path", "left")).withColumns(
+            {
+                "size_bytes": F.expr("coalesce(size_bytes, 0)"),
+                "modified_at": F.expr("coalesce(modified_at, timestamp_seconds(0))"),
+            }
+        )
 
     def feed_files(self, feed: str | None = None) -> list[FeedFile]:
         """The files of one feed, or of all three, in the order of their paths."""
-        if not self.root.exists():
-            raise FileNotFoundError(f"There is no landing area at {self.root}")
-        found = (FeedFile.parse(path) for path in self.root.walk())
+        paths = (unquote(urlsplit(location).path) for location in self._scan().inputFiles())
+        found = (FeedFile.parse(path[len(self._prefix) :]) for path in paths)
         return sorted(file for file in found if file and feed in (None, file.feed))
 
+    def versions_in(self, scan: DataFrame) -> DataFrame:
+        """The ``FILE_VERSION`` of each file in a ``binaryFile`` scan or stream of this area."""
+        return scan.select(self.scanned_file_path(), "length", "modificationTime").toDF(*FILE_VERSION)
+
     def holds(self, file: FeedFile) -> bool:
         return (self.root / file.file_path).exists()
 
@@ -104,23 +143,31 @@ class LandingArea:
 
     def scanned_file_path(self) -> Column:
         """In a scan of this area, the ``file_path`` that the row came from."""
-        location = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-        return location.substr(len(f"{self.root}/") + 1, 2**31 - 1).alias("file_path")
+        return self._relative("_metadata.file_path")
 
     def archive(self, files: Sequence[FeedFile], archive: Location) -> None:
         """Move loaded files to the same place under ``archive``, with the suffix ``.backup``.
 
-        Repeating this is harmless. A file sent again after it was archived stays where it is.
+        Repeating this is harmless. An older backup of that name is kept beside it, under a longer one.
         """
 
         def move(file: FeedFile) -> None:
             source = self.root / file.file_path
             target = SharedPath(self.spark, archive) / f"{file.file_path}{ARCHIVE_SUFFIX}"
-            if source.exists() and not target.exists():
+            if source.exists():
+                if target.exists():
+                    target.move_to(SharedPath(self.spark, f"{target}.{uuid.uuid4().hex}"))
                 source.move_to(target)
 
         concurrently(move, files)
 
+    def backups(self) -> DataFrame:
+        """Taking this as an archive: the original ``file_path`` and the ``content`` of each backup."""
+        files = self._scan().select(self.scanned_file_path(), "content")
+        return files.where(F.col("file_path").endswith(ARCHIVE_SUFFIX)).selectExpr(
+            f"left(file_path, length(file_path) - {len(ARCHIVE_SUFFIX)}) AS file_path", "content"
+        )
+
     def unpack(self, files: DataFrame) -> None:
         """Lay out a table of files (``file_path``, ``content``) here, from the executors."""
         cloudpickle.register_pickle_by_value(file_writer)
@@ -128,3 +175,13 @@ class LandingArea:
         write = file_writer.writer_into(str(self.root))
         written = files.select("file_path", "content").mapInArrow(write, "file_path string")
         written.write.format("noop").mode("append").save()
+
+    def _scan(self) -> DataFrame:
+        if not self.root.exists():
+            raise FileNotFoundError(f"There is no folder of feed files at {self.root}")
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(self.root.pattern if self.root.is_empty() else self.everything)
+
+    def _relative(self, uri: str) -> Column:
+        path = f"url_decode(replace(regexp_replace({uri}, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
+        return F.expr(f"substr({path}, {len(self._prefix) + 1}) AS file_path")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudmart.functions.clock import from_instant, period_of_day, to_instant
+from fraudmart.functions.clock import period_of_day, period_start
 from fraudmart.functions.measures import DECLINED, reject_count, success_amount, total
+from fraudmart.schemas import column_names
 from fraudmart.scratch import materialize
 from fraudmart.session import in_parallel
 from fraudmart.sources.feeds import distinct_days
@@ -15,12 +16,14 @@ from fraudmart.streaming.sink import WarehouseSink
 from fraudmart.warehouse.store import State, Update
 from fraudmart.warehouse.tables import Table
 
+_STEP_SECONDS = 600
+_DECLINES = "row_count bigint, reject_count bigint, reject_amount decimal(28,2)"
 DECLINE_ALERTS = Table(
     "alert_terminal_declines",
-    """terminal string, window_start timestamp_ntz, row_count bigint, reject_count bigint,
-       reject_amount decimal(28,2), window_day date""",
+    f"terminal string, window_start timestamp_ntz, {_DECLINES}, window_day date",
     day_column="window_day",
 )
+LAST_STEPS = Table("state_terminal_steps", f"terminal string, step timestamp_ntz, {_DECLINES}")
 _SESSION = """
     card_num string, started_at timestamp_ntz, ended_at timestamp_ntz, row_count bigint,
     reject_count bigint, success_amount decimal(28,2)
@@ -34,39 +37,43 @@ def start_decline_alerts(
 ) -> StreamingQuery:
     """Alert on terminals with a burst of declines in 20 minutes, looked at every 10.
 
-    A window is stored as soon as it qualifies. One that spans midnight stays in Spark's state until
-    the watermark passes it, and its alert is corrected or withdrawn by the next delivery.
+    Rows are summed per 10-minute step, and a window is two steps. The only state is each terminal's
+    sums for the step before midnight. A window is stored as soon as it qualifies, and the alert on
+    one that spans midnight is corrected or withdrawn by the next delivery.
     """
-    windows = (
-        on_time(transactions)
-        .where("terminal IS NOT NULL")
-        .withColumn("event_time", to_instant("transaction_date"))
-        .drop("row_id", "batch_date", "transaction_date")
-        .withWatermark("event_time", "0 seconds")
-        .dropDuplicates()
-        .groupBy("terminal", F.window("event_time", "20 minutes", "10 minutes"))
-        .agg(
-            F.expr("count(*) AS row_count"),
-            reject_count(),
-            total(where=DECLINED).alias("reject_amount"),
+
+    def upsert(update: Update, rows: DataFrame) -> None:
+        steps = materialize(
+            rows.distinct()
+            .groupBy("terminal", period_start("transaction_date", _STEP_SECONDS).alias("step"))
+            .agg(
+                F.expr("count(*) AS row_count"),
+                reject_count(),
+                total(where=DECLINED).alias("reject_amount"),
+            )
         )
-        .withColumn("window_start", from_instant("window.start"))
-        .selectExpr(
-            "* EXCEPT (window)",
-            "CAST(window_start AS DATE) AS window_day",
-            f"reject_count >= row_count * {min_share} AS is_burst",
+        both_windows = f"explode(array(step, step - INTERVAL {_STEP_SECONDS} SECONDS))"
+        changed = materialize(
+            steps.withColumn("window_start", F.expr(both_windows))
+            .unionByName(update.read(LAST_STEPS).withColumn("window_start", F.col("step")))
+            .groupBy("terminal", "window_start")
+            .agg(*(F.sum(name).alias(name) for name in column_names(_DECLINES)))
+            .where(f"reject_count >= {min_declines}")
+            .withColumn("window_day", F.expr("CAST(window_start AS DATE)"))
         )
-        .where(f"reject_count >= {min_declines}")
-    )
-
-    def upsert(update: Update, changed: DataFrame) -> None:
         days = distinct_days(changed, "window_day")
         stored = update.read(DECLINE_ALERTS, days)
         unchanged = stored.join(changed, ["terminal", "window_start"], "anti")
-        bursts = changed.where("is_burst").drop("is_burst")
-        update.replace_days(DECLINE_ALERTS, unchanged.unionByName(bursts), days)
+        bursts = changed.where(f"reject_count >= row_count * {min_share}")
+        is_last = near_end_of(distinct_days(rows)[-1], "step", _STEP_SECONDS)
+        in_parallel(
+            update.spark,
+            lambda: update.replace_days(DECLINE_ALERTS, unchanged.unionByName(bursts), days),
+            lambda: update.replace(LAST_STEPS, steps.where(is_last)),
+        )
 
-    return sink.start("decline_alerts", windows, upsert, stateful=True)
+    operations = on_time(transactions).where("terminal IS NOT NULL").drop("row_id")
+    return sink.start("decline_alerts", operations, upsert)
 
 
 def start_sessions(

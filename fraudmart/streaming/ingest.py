@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudmart import schemas
 from fraudmart.functions.measures import total
 from fraudmart.paths import Location
+from fraudmart.scratch import materialize
 from fraudmart.session import in_parallel
 from fraudmart.sources import landing
-from fraudmart.sources.landing import FeedFile, LandingArea
+from fraudmart.sources.landing import FILE_VERSION, LandingArea, listed_files
 from fraudmart.sources.transaction_files import read_transactions
 from fraudmart.streaming.sink import WarehouseSink
 from fraudmart.warehouse import tables
@@ -20,9 +21,11 @@ from fraudmart.warehouse.store import State, Update
 INGESTED_LINES = tables.Table(
     "raw_transactions", f"file_path string, line_no bigint, batch_date date, {schemas.TRANSACTION}"
 )
+_VERSION = "file_path string, size_bytes bigint, modified_at timestamp"
 INGESTED_FILES = tables.Table(
-    "meta_ingested_files", "file_path string, batch_date date, archive_path string"
+    "meta_ingested_files", f"{_VERSION}, batch_date date, archive_path string"
 )
+REFUSED_FILES = tables.Table("meta_refused_files", _VERSION)
 
 _FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -33,50 +36,61 @@ def start_ingest(
     """Watch the landing area, store and quarantine each new file's lines, then archive the file.
 
     Only the files' names pass through the stream; the batch reader shares out their content. A
-    file is archived after its rows are committed, so a stop in between loses nothing. Unreadable
-    files are reported and stay in place.
+    file is archived after its rows are committed, so a stop in between loses nothing. An unreadable
+    file is reported once and stays in place until it is sent again.
+
+    Spark's file source tells of a path only once and overlooks old files, so the warehouse's own
+    record decides what is loaded: every trigger also takes the landed files that it lacks. The job
+    is therefore never idle, and ``processAllAvailable`` would wait for ever.
     """
-    spark = area.spark
+    spark, warehouse = area.spark, sink.warehouse
     archive_name = posixpath.basename(str(archive).rstrip("/"))
     archived_as = F.concat(F.lit(f"{archive_name}/"), "file_path", F.lit(landing.ARCHIVE_SUFFIX))
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SOURCE_SCHEMA)
-        .options(
-            recursiveFileLookup=True,
-            pathGlobFilter=f"{landing.TRANSACTIONS}_*.{landing.EXTENSIONS[landing.TRANSACTIONS]}",
-            maxFilesPerTrigger=files_per_batch,
-            # By default Spark overlooks files a week older than the newest, such as copied ones.
-            maxFileAge="36500d",
-        )
-        .load(area.root.pattern)
-        .select(area.scanned_file_path())
-    )
 
-    def store(update: Update, paths: DataFrame) -> None:
-        files = _feed_files(paths.join(update.read(INGESTED_FILES), "file_path", "anti"))
+    def store(update: Update, landed: DataFrame) -> bool:
+        pending = materialize(
+            landed.where(F.col("feed") == landing.TRANSACTIONS)
+            .join(update.read(INGESTED_FILES), "file_path", "anti")
+            .join(update.read(REFUSED_FILES), FILE_VERSION, "anti")
+            .orderBy("batch_date", "file_path")
+            .limit(files_per_batch)
+        )
+        files = listed_files(pending)
         if not files:
-            return
+            return False
         content = read_transactions(area, files)
-        readable = landing.file_listing(spark, files).join(content.unreadable, "file_path", "anti")
+        readable, refused = (pending.join(content.unreadable, "file_path", how) for how in ("anti", "semi"))
         in_parallel(
             spark,
             lambda: update.append(INGESTED_LINES, content.rows),
             lambda: update.append(tables.REJECTED_LINES, content.rejects.hint("rebalance")),
             lambda: update.append(tables.UNREADABLE_FILES, content.unreadable),
+            lambda: update.append(REFUSED_FILES, refused),
             lambda: update.append(INGESTED_FILES, readable.withColumn("archive_path", archived_as)),
         )
+        return True
 
-    def archive_stored(paths: DataFrame) -> None:
-        stored = paths.join(sink.warehouse.read(INGESTED_FILES), "file_path", "semi")
-        area.archive(_feed_files(stored), archive)
+    def store_the_rest_and_archive(_: DataFrame) -> None:
+        landed = materialize(area.listing())
+        while store(update := warehouse.begin(), landed):
+            update.commit()
+        stored = landed.join(warehouse.read(INGESTED_FILES), FILE_VERSION, "semi")
+        area.archive(listed_files(stored), archive)
 
-    return sink.start("ingest", arrivals, store, after_commit=archive_stored)
+    return sink.start("ingest", _arrivals(area), store, after_commit=store_the_rest_and_archive)
 
 
-def _feed_files(paths: DataFrame) -> list[FeedFile]:
-    """The feed files among one micro-batch's paths, so ``files_per_batch`` of them at most."""
-    return sorted(filter(None, (FeedFile.parse(path) for (path,) in paths.collect())))
+def _arrivals(area: LandingArea) -> DataFrame:
+    """The feed files as they land. A clock without rows makes a micro-batch of every trigger."""
+    files = (
+        area.spark.readStream.format("binaryFile")
+        .schema(_FILE_SOURCE_SCHEMA)
+        .options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        .load(area.everything)
+    )
+    clock = area.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    ticking = area.versions_in(files).unionByName(clock.select(), allowMissingColumns=True)
+    return landing.named_feed_files(ticking)
 
 
 def ingest_log(state: State) -> DataFrame:

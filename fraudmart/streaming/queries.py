@@ -1,6 +1,7 @@
 """The streaming jobs replayed over a folder of raw tables, each with a stop and a restart."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,11 @@ from fraudmart.warehouse import tables
 from fraudmart.warehouse.bootstrap import set_up
 from fraudmart.warehouse.store import State
 
-_ROWS_PER_STATE_PARTITION = 5_000_000
+
+def arrivals(days: list[date]) -> list[list[date]]:
+    """The deliveries that arrive together in a replay: the older half, then the rest."""
+    half = len(days) // 2
+    return [group for group in (days[:half], days[half:]) if group]
 
 
 def replay(
@@ -33,8 +38,7 @@ def replay(
     spark, feed = rows.sparkSession, Feed.of(rows)
     sink = sink or WarehouseSink(scratch_warehouse(spark))
     inbox = Inbox(spark, scratch_path(spark, "inbox"), rows.schema)
-    half = len(feed.dates) // 2
-    for days in filter(None, (feed.dates[:half], feed.dates[half:])):
+    for days in arrivals(feed.dates):
         inbox.publish(feed.during(days).rows)
         start(inbox.stream(), sink).awaitTermination()
     return sink.warehouse.latest()
@@ -121,11 +125,7 @@ def stream_amount_probing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_terminal_declines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts on terminals with a burst of declines in a sliding window."""
-    feed = Dataset(spark, sf_dir).transaction_feed
-    cores = spark.sparkContext.defaultParallelism
-    partitions = max(cores, feed.count() // _ROWS_PER_STATE_PARTITION)
-    sink = WarehouseSink(scratch_warehouse(spark), state_partitions=partitions)
-    state = replay(feed, activity.start_decline_alerts, sink)
+    state = replay(Dataset(spark, sf_dir).transaction_feed, activity.start_decline_alerts)
     return state.read(activity.DECLINE_ALERTS).drop("window_day")
 
 

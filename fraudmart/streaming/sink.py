@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudmart.scratch import materialize, scratch_scope
-from fraudmart.session import overriding
+from fraudmart.scratch import scratch_scope
 from fraudmart.warehouse.store import Update, Warehouse
 
 
@@ -17,21 +16,16 @@ class WarehouseSink:
 
     With ``every``, such as ``"1 minute"``, the job runs until it is stopped. Without, it takes what
     has arrived and ends. Either way the next start carries on from there.
-
-    ``state_partitions`` spreads the state that Spark keeps for a stateful job. It is fixed at the
-    job's first start, by default to the session's number of shuffle partitions.
     """
 
     warehouse: Warehouse
     every: str | None = None
-    state_partitions: int | None = None
 
     def start(
         self,
         name: str,
         stream: DataFrame,
         apply: Callable[[Update, DataFrame], None],
-        stateful: bool = False,
         after_commit: Callable[[DataFrame], None] | None = None,
     ) -> StreamingQuery:
         """Run ``apply`` on each micro-batch, in one commit together with the batch's number.
@@ -39,15 +33,11 @@ class WarehouseSink:
         Spark repeats a batch if it was stopped before noting it as done, and the number shows that
         it must not be applied twice. ``after_commit`` does run again then. The checkpoint lies in
         the warehouse, so the two cannot be moved or restored apart.
-
-        A ``stateful`` stream hands on the rows that each batch changed. They are stored first,
-        because Spark's state advances only if a batch is computed in full.
         """
         spark = self.warehouse.spark
 
-        def handle(batch: DataFrame, batch_no: int) -> None:
+        def handle(rows: DataFrame, batch_no: int) -> None:
             with scratch_scope(spark):
-                rows = materialize(batch, spark) if stateful else batch
                 update = self.warehouse.begin()
                 applied = update.progress.setdefault("stream_batches", {})
                 if batch_no > applied.get(name, -1) and not rows.isEmpty():
@@ -58,14 +48,9 @@ class WarehouseSink:
                     after_commit(rows)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = (
+        return (
             stream.writeStream.foreachBatch(handle)
-            .outputMode("update" if stateful else "append")
             .option("checkpointLocation", str(self.warehouse.root / "_streams" / name))
             .trigger(**trigger)
+            .start()
         )
-        if not (stateful and self.state_partitions):
-            return writer.start()
-        # Spark takes the number from the session as the job starts, and has no option for it.
-        with overriding(stream.sparkSession, "spark.sql.shuffle.partitions", self.state_partitions):
-            return writer.start()

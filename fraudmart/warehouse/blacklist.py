@@ -8,6 +8,7 @@ the bank learned of it, so that reporting a past day again gives the same result
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.operators.joins import skew_join
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.store import Update
 
@@ -36,3 +37,13 @@ def merge_blacklist(feed: DataFrame, stored: DataFrame | None = None) -> DataFra
 
 def upsert_blacklist(update: Update, feed: DataFrame) -> None:
     update.replace(tables.BLACKLIST, merge_blacklist(feed, update.read(tables.BLACKLIST)))
+
+
+def withdraw_entries(update: Update, withdrawn: DataFrame, others: DataFrame) -> None:
+    """Undo some feed rows, by deriving their passports anew from the ``others`` that were merged."""
+    passports = withdrawn.select("passport").distinct()
+    unaffected = update.read(tables.BLACKLIST).join(
+        passports.toDF("passport_num"), "passport_num", "anti"
+    )
+    rederived = merge_blacklist(skew_join(others, passports, "passport", "semi"))
+    update.replace(tables.BLACKLIST, unaffected.unionByName(rederived))

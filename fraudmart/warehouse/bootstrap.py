@@ -2,14 +2,15 @@
 
 from functools import partial
 
+from fraudmart import schemas
+from fraudmart.operators.history import OPEN_DAY
 from fraudmart.paths import Location, SharedPath
 from fraudmart.session import in_parallel
 from fraudmart.sources.feeds import MasterData
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.errors import MissingMasterData
-from fraudmart.warehouse.store import State, Warehouse
+from fraudmart.warehouse.store import COMMITS, State, Warehouse
 from fraudmart.warehouse.tables import Table
-from fraudmart.warehouse.terminals import current_terminals
 
 MASTER_TABLES = (tables.CARDS, tables.ACCOUNTS, tables.CLIENTS)
 LOADED_TABLES = (tables.TRANSACTIONS, tables.BLACKLIST, tables.TERMINAL_HISTORY, tables.REPORT)
@@ -52,7 +53,32 @@ def stored_master_data(state: State) -> MasterData:
 
 
 def register_views(state: State) -> None:
-    """Offer the main tables under their names, and the current terminals as ``v_terminals``."""
+    """Offer the main tables under their names, as of this state, and the live ``v_terminals``."""
     for table in MASTER_TABLES + LOADED_TABLES:
         state.read(table).createOrReplaceTempView(table.name)
-    current_terminals(state.read(tables.TERMINAL_HISTORY)).createOrReplaceTempView("v_terminals")
+    provide_terminal_view(state)
+
+
+def provide_terminal_view(state: State, name: str = "v_terminals") -> None:
+    """Offer a view of the current terminals that follows every load, whichever process runs it.
+
+    Spark resolves a SQL view anew for each query, so this one looks up the last commit each time.
+    """
+    history = tables.TERMINAL_HISTORY
+    home, open_versions = state.root / history.name, f"{history.day_column}={OPEN_DAY}"
+    # A file without rows gives the view its columns while the history has none.
+    state.scan(history, []).write.parquet(str(home / "write=blank" / open_versions), "ignore")
+    state.spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {name} AS
+        SELECT {", ".join(schemas.column_names(schemas.TERMINAL))}
+        FROM parquet.{_quoted(home.pattern)}
+        WHERE {history.day_column} = DATE '{OPEN_DAY}' AND contains((
+            SELECT max_by(get_json_object(value, '$.folders.{history.name}'), _metadata.file_name)
+            FROM text.{_quoted((state.root / COMMITS).pattern + "/*.json")}
+            WHERE _metadata.file_name >= '{state.number:010}'
+        ), 'write=' || write || '/{open_versions}')
+    """)
+
+
+def _quoted(path: str) -> str:
+    return "`" + path.replace("`", "``") + "`"

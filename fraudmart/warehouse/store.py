@@ -3,11 +3,11 @@
 Parquet cannot be changed in place, and a day's load touches several tables. So every write goes to
 a new folder, and one small numbered file in ``_commits`` lists the folders that make up each table.
 Until that file exists no reader sees any of the writes, and a job that dies has nothing to undo.
-Nothing stored is ever deleted or overwritten. A warehouse has one writer at a time.
+Nothing stored is overwritten. A warehouse has one writer at a time.
 """
 
 import json
-import uuid
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
@@ -16,10 +16,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fraudmart.paths import Location, SharedPath
+from fraudmart.paths import Location, OwnFolder, SharedPath
 from fraudmart.session import in_parallel
 from fraudmart.warehouse.tables import Table
 
+COMMITS = "_commits"
+_WRITE = re.compile(r"write=[0-9]+-[0-9a-f]+")
+
 
 class Warehouse:
     """The tables kept under one location."""
@@ -27,13 +30,22 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self.root = SharedPath(spark, location).qualified()
+        self._known_commit = 0
+        self._own_writes: list[OwnFolder] = []
 
     def latest(self) -> "State":
         """The warehouse as of its last commit. Later commits do not change what this reads."""
-        commits = [name for name in (self.root / "_commits").names() if name.endswith(".json")]
-        if not commits:
+        # Commits are numbered without gaps, so a few probes find the last without a listing.
+        number, step = self._known_commit, 1
+        while step:
+            if commit_file(self.root, number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._known_commit = number
+        if not number:
             return State(self.root, number=0, folders={}, progress={})
-        return State(self.root, **json.loads((self.root / "_commits" / commits[-1]).read_text()))
+        return State(self.root, **json.loads(commit_file(self.root, number).read_text()))
 
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         return self.latest().read(table, days)
@@ -41,7 +53,7 @@ class Warehouse:
     def begin(self) -> "Update":
         """Start changes that stay invisible until they are committed."""
         state = self.latest()
-        return Update(self.root, state.number + 1, state.folders, state.progress)
+        return Update(self.root, state.number + 1, state.folders, state.progress, self._own_writes)
 
     @contextmanager
     def updating(self) -> Iterator["Update"]:
@@ -55,6 +67,16 @@ class Warehouse:
         with self.updating() as update:
             in_parallel(self.spark, *(partial(update.replace, *item) for item in contents.items()))
 
+    def free_own_writes(self) -> None:
+        """Remove the folders that were written through this object and that no table uses any more.
+
+        Older states stop being readable, so call it while no job runs. What other runs wrote is
+        never removed; ``State.unused_folders`` lists that.
+        """
+        unused = set(self.latest().unused_folders())
+        for folder in self._own_writes:
+            folder.remove_parts(lambda part: str(part) in unused)
+
 
 class State:
     """A consistent view of all tables, and the jobs' ``progress`` that was committed with them."""
@@ -75,30 +97,39 @@ class State:
 
     def days(self, table: Table) -> list[date]:
         """The days for which a partitioned table has rows, without reading it."""
-        return sorted({_day_of(folder) for folder in self.folders.get(table.name, [])} - {None})
+        return sorted({day_of(folder) for folder in self.folders.get(table.name, [])} - {None})
 
-    def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
-        """The table, empty if it was never written, or only some days of a partitioned one."""
+    def read(self, table: Table, days: Iterable[date | None] | None = None) -> DataFrame:
+        """The table, empty if it was never written, or only some days of a partitioned one.
+
+        Among the days, None stands for the undated rows.
+        """
         if days is None:
-            return self._scan(table, self.folders.get(table.name, []))
-        return self._scan(table, self._partitions(table, days))
+            return self.scan(table, self.folders.get(table.name, []))
+        return self.scan(table, self.partitions(table, days))
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, for a retention policy to clear while no job runs."""
         unused = []
-        for name in self.root.names():
-            used = {folder.partition("/")[0] for folder in self.folders.get(name, [])}
-            writes = (write for write in (self.root / name).names() if write.startswith("write="))
-            unused += [str(self.root / name / write) for write in writes if write not in used]
+        for name in sorted(set(self.root.names()) - {COMMITS}):
+            home, used = self.root / name, set(self.folders.get(name, []))
+            partly_used = {folder.partition("/")[0] for folder in used}
+            for write in sorted(set(filter(_WRITE.fullmatch, home.names())) - used):
+                parts = [write]
+                if write in partly_used:
+                    parts = [f"{write}/{day}" for day in (home / write).names() if "=" in day]
+                unused += [str(home / part) for part in parts if part not in used]
         return unused
 
-    def _partitions(self, table: Table, days: Iterable[date]) -> list[str]:
+    def partitions(self, table: Table, days: Iterable[date | None]) -> list[str]:
+        """The folders that hold those days."""
         if not table.day_column:
             raise ValueError(f"{table.name} is not partitioned by day")
         wanted = set(days)
-        return [folder for folder in self.folders.get(table.name, []) if _day_of(folder) in wanted]
+        return [folder for folder in self.folders.get(table.name, []) if day_of(folder) in wanted]
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def scan(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         reader = self.spark.read.schema(table.schema)
         if not folders:
             return reader.parquet().limit(0)
@@ -110,6 +141,12 @@ class State:
 class Update(State):
     """Changes on their way in. It reads its own writes; threads may write different tables."""
 
+    def __init__(
+        self, root: SharedPath, number: int, folders: dict, progress: dict, made: list[OwnFolder]
+    ):
+        super().__init__(root, number, folders, progress)
+        self._made = made
+
     def create(self, table: Table) -> None:
         """Add the table with no rows, unless it exists."""
         self.folders.setdefault(table.name, [])
@@ -124,33 +161,43 @@ class Update(State):
 
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> DataFrame:
         """Make the rows the content of those days, also of the days for which there are none."""
-        replaced = set(self._partitions(table, days))
+        return self.replace_folders(table, rows, self.partitions(table, days))
+
+    def replace_folders(self, table: Table, rows: DataFrame, folders: Iterable[str]) -> DataFrame:
+        """Put the rows in the place of some of the table's folders."""
+        replaced = set(folders)
         others = [folder for folder in self.folders.get(table.name, []) if folder not in replaced]
         return self._write(table, rows, keep=others)
 
     def commit(self) -> None:
         """Publish the changes. Raises ``FileExistsError`` if another writer got there first."""
         content = {"number": self.number, "folders": self.folders, "progress": self.progress}
-        commit = self.root / "_commits" / f"{self.number:010}.json"
-        commit.create_text(json.dumps(content, indent=1, sort_keys=True))
+        commit_file(self.root, self.number).create_text(json.dumps(content, sort_keys=True))
 
     def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> DataFrame:
-        name = f"write={self.number}_{uuid.uuid4().hex}"
-        target = self.root / table.name / name
+        target = OwnFolder(self.root / table.name, f"write={self.number}")
+        self._made.append(target)
+        name = str(target).rpartition("/")[2]
         rows = rows.selectExpr(*table.columns).to(StructType.fromDDL(table.schema))
+        if table.day_expression:
+            rows = rows.selectExpr("*", f"{table.day_expression} AS {table.day_column}")
         if table.day_column:
             # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
             by_day = rows.hint("rebalance", table.day_column)
-            by_day.write.partitionBy(table.day_column).parquet(str(target))
+            by_day.write.parquet(str(target), "append", partitionBy=table.day_column)
             written = [f"{name}/{day}" for day in target.names() if "=" in day]
         else:
-            rows.write.parquet(str(target))
+            rows.write.parquet(str(target), "append")
             written = [name]
         self.folders[table.name] = keep + written
-        return self._scan(table, written)
+        return self.scan(table, written)
+
+
+def commit_file(root: SharedPath, number: int) -> SharedPath:
+    return root / COMMITS / f"{number:010}.json"
 
 
-def _day_of(folder: str) -> date | None:
+def day_of(folder: str) -> date | None:
     """The day that a partition folder holds; None for the undated rows' and for other folders."""
     try:
         return date.fromisoformat(folder.rpartition("=")[2])

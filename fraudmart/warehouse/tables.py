@@ -7,11 +7,15 @@ from fraudmart import schemas
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``day_column`` is the date column that it is partitioned by, if any."""
+    """A stored table. ``day_column`` is the date column that it is partitioned by, if any.
+
+    With ``day_expression``, that column is computed for the layout alone and readers do not see it.
+    """
 
     name: str
     schema: str
     day_column: str | None = None
+    day_expression: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -36,6 +40,8 @@ TERMINAL_HISTORY = Table(
     "dwh_dim_terminals_hist",
     f"""{schemas.TERMINAL}, deleted_flg int, effective_from timestamp_ntz,
         effective_to timestamp_ntz""",
+    day_column="valid_until",
+    day_expression="CAST(effective_to AS DATE)",
 )
 REPORT = Table(
     "rep_fraud",
@@ -52,7 +58,7 @@ STOP_LIST = Table(
        passport_blacklisted boolean, account_expired boolean""",
 )
 
-# The deliveries of the latest load.
+# The latest loaded delivery of each feed.
 STAGED_TRANSACTIONS = Table("stg_transactions", schemas.TRANSACTION_FEED)
 STAGED_TERMINALS = Table("stg_terminals", schemas.TERMINAL_FEED)
 STAGED_BLACKLIST = Table("stg_passport_blacklist", schemas.BLACKLIST_FEED)
@@ -89,5 +95,9 @@ LOAD_LOG = Table(
        open_terminals bigint""",
 )
 LOADED_FILES = Table(
-    "meta_loaded_files", "file_path string, feed string, batch_date date, file_no bigint"
+    "meta_loaded_files",
+    """file_path string, folder string, feed string, batch_date date, file_no bigint,
+       size_bytes bigint, modified_at timestamp""",
 )
+
+ALL = tuple(value for value in list(globals().values()) if isinstance(value, Table))

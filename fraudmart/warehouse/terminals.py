@@ -1,19 +1,20 @@
 """The terminal dimension: a type-2 history kept from each day's full list of terminals."""
 
 from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart import schemas
-from fraudmart.operators.history import IS_OPEN, Dimension, apply_snapshots
+from fraudmart.operators.history import IS_OPEN, OPEN_DAY, Dimension, apply_snapshots, rewound
 from fraudmart.operators.joins import skew_join
 from fraudmart.operators.ranking import first_per_key
 from fraudmart.session import in_parallel
 from fraudmart.sources.feeds import DELIVERY_ORDER, Feed
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.errors import OutOfOrderDelivery
-from fraudmart.warehouse.store import Update
+from fraudmart.warehouse.store import State, Update
 
 TERMINALS = Dimension("terminal_id", ("terminal_type", "terminal_city", "terminal_address"))
 
@@ -45,6 +46,7 @@ def merge_terminals(update: Update, snapshots: Feed, null_safe: bool = False) ->
     """Apply snapshots to the stored history and quarantine their null and repeated ids.
 
     The last snapshot applied may be offered again and is passed over. An older one is refused.
+    Only the open versions are read and rewritten; closed ones keep their files.
     """
     last = update.progress.get(_LAST_SNAPSHOT, "")
     if snapshots.dates and str(snapshots.dates[0]) < last:
@@ -54,15 +56,35 @@ def merge_terminals(update: Update, snapshots: Feed, null_safe: bool = False) ->
     new = snapshots.during(day for day in snapshots.dates if str(day) > last)
     if not new.dates:
         return
-    history = history_of(new, update.read(tables.TERMINAL_HISTORY), null_safe)
+    history = history_of(new, update.read(tables.TERMINAL_HISTORY, [OPEN_DAY]), null_safe)
     in_parallel(
         update.spark,
-        lambda: update.replace(tables.TERMINAL_HISTORY, history),
+        lambda: update.replace_days(tables.TERMINAL_HISTORY, history, [OPEN_DAY]),
         lambda: update.append(tables.REJECTED_TERMINALS, rejected_terminals(new.rows)),
     )
     update.progress[_LAST_SNAPSHOT] = str(new.dates[-1])
 
 
+def withdraw_snapshot(update: Update, day: date, others: Feed) -> None:
+    """Undo the snapshot of ``day``, given the ``others`` that have been applied."""
+    touched = _partitions_since(update, day - timedelta(1))
+    before = rewound(update.read(tables.TERMINAL_HISTORY, touched), day)
+    history = history_of(others.during([day, date.max]), before)
+    update.replace_days(tables.TERMINAL_HISTORY, history, touched)
+    rejected = update.read(tables.REJECTED_TERMINALS)
+    update.replace(tables.REJECTED_TERMINALS, rejected.where(f"batch_date <> DATE '{day}'"))
+    update.progress[_LAST_SNAPSHOT] = str(max(others.dates, default=""))
+
+
+def history_since(state: State, day: date) -> DataFrame:
+    """The stored versions that were in force on that day or later. No others are read."""
+    return state.read(tables.TERMINAL_HISTORY, _partitions_since(state, day))
+
+
+def _partitions_since(state: State, day: date) -> list[date]:
+    return [until for until in state.days(tables.TERMINAL_HISTORY) if until >= day]
+
+
 def current_terminals(history: DataFrame) -> DataFrame:
     """The terminals as the last snapshot left them."""
     return history.where(IS_OPEN).select(*schemas.column_names(schemas.TERMINAL))

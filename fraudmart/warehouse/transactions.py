@@ -1,11 +1,12 @@
 """The transaction fact: append-only, with each transaction id stored once, from its first row."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.operators.joins import skew_join
+from fraudmart.operators.joins import possibly_among, skew_join
 from fraudmart.operators.ranking import first_per_key
 from fraudmart.scratch import materialize
 from fraudmart.session import in_parallel
@@ -14,6 +15,8 @@ from fraudmart.warehouse import tables
 from fraudmart.warehouse.errors import RepeatedTransactionId
 from fraudmart.warehouse.store import State, Update
 
+_LATEST_DELIVERIES = "latest_deliveries"
+
 
 class Appended(NamedTuple):
     """The rows that one append wrote to the fact and to the quarantine."""
@@ -32,6 +35,19 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return with_transaction_day(first_per_key(identified, ["transaction_id"], DELIVERY_ORDER))
 
 
+def first_deliveries_between(feed: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The part of ``first_deliveries`` that is dated in a range of days.
+
+    Only that range is read in full. Of the other rows, only ids that may rival it are shuffled.
+    """
+    in_range = f"CAST(transaction_date AS DATE) BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
+    dated = feed.where(in_range)
+    others = feed.where(f"({in_range}) IS NOT TRUE").select("transaction_id", *DELIVERY_ORDER)
+    rivals = possibly_among(others, dated, "transaction_id", dated.count())
+    firsts = first_deliveries(dated.unionByName(rivals, allowMissingColumns=True))
+    return firsts.where("transaction_date IS NOT NULL")
+
+
 def check_keys(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Add to each delivered row the ``reason`` it cannot be stored, if any, and the row that is.
 
@@ -44,14 +60,11 @@ def check_keys(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         claims = claims.unionByName(
             stored.selectExpr("transaction_id", "false AS is_new", *DELIVERY_ORDER)
         )
+    repeated = claims.groupBy("transaction_id").count().where("count > 1")
     contested = materialize(
-        claims.where("transaction_id IS NOT NULL")
+        skew_join(claims, repeated, "transaction_id", "semi")
         .groupBy("transaction_id")
-        .agg(
-            F.expr("min(struct(is_new, batch_date, row_id)) AS kept"), F.expr("count(*) AS claims")
-        )
-        .where("claims > 1")
-        .drop("claims")
+        .agg(F.expr("min(struct(is_new, batch_date, row_id)) AS kept"))
     )
     return skew_join(batch, contested, "transaction_id", "left").selectExpr(
         *batch.columns,
@@ -71,8 +84,11 @@ def append_transactions(update: Update, batch: DataFrame, strict: bool = False)
     Rows that were offered before are passed over, so a replay changes neither table. With
     ``strict``, a repeated id raises before anything is written.
     """
-    stored, quarantined = _offered_before(update, batch)
-    checked = check_keys(batch, stored)
+    if update.is_blank(tables.TRANSACTIONS):
+        checked, quarantined = check_keys(batch), update.read(tables.REJECTED_TRANSACTIONS)
+    else:
+        stored, quarantined = offered_before(update, batch)
+        checked = check_keys(batch, materialize(stored))
     rejected = checked.where("reason <> 'replayed'").join(quarantined, [*DELIVERY_ORDER], "anti")
     if strict and (repeat := rejected.where("reason <> 'null_id'").first()):
         raise RepeatedTransactionId(
@@ -81,25 +97,61 @@ def append_transactions(update: Update, batch: DataFrame, strict: bool = False)
     accepted = with_transaction_day(checked.where("reason IS NULL"))
     written = in_parallel(
         update.spark,
-        lambda: update.append(tables.TRANSACTIONS, accepted),
+        lambda: _noting_deliveries(update, update.append(tables.TRANSACTIONS, accepted)),
         lambda: update.append(tables.REJECTED_TRANSACTIONS, rejected.hint("rebalance")),
     )
     return Appended(*written)
 
 
-def _offered_before(state: State, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The parts of the fact and of its quarantine that could hold rows of the batch.
+def withdraw_batch(update: Update, day: date) -> None:
+    """Take the batch of ``day`` out again. Quarantined repeats of its ids are offered afresh."""
+    withdrawn = delivered_since(update, day).where(f"batch_date = DATE '{day}'")
+    touched = [own_day for (own_day,) in withdrawn.select("transaction_day").distinct().collect()]
+    is_other = f"batch_date <> DATE '{day}'"
+    quarantined = update.read(tables.REJECTED_TRANSACTIONS).where(is_other)
+
+    for own_day in touched:
+        update.progress[_LATEST_DELIVERIES].pop(str(own_day), None)
+    remaining = update.read(tables.TRANSACTIONS, touched).where(is_other)
+    _noting_deliveries(update, update.replace_days(tables.TRANSACTIONS, remaining, touched))
+    ids = withdrawn.select("transaction_id")
+    unaffected, freed = (skew_join(quarantined, ids, "transaction_id", how) for how in ("anti", "semi"))
+    update.replace(tables.REJECTED_TRANSACTIONS, unaffected)
+    append_transactions(update, materialize(freed.drop("reason", "kept_row_id")))
+
 
-    Ids tend to rise, so Parquet's statistics let the batch's range skip most of a long history.
+def latest_deliveries(state: State) -> dict[date, date]:
+    """For each day of the fact, the latest batch that added to it, without reading the fact."""
+    noted = state.progress.get(_LATEST_DELIVERIES, {})
+    return {date.fromisoformat(day): date.fromisoformat(batch) for day, batch in noted.items()}
+
+
+def delivered_since(state: State, day: date) -> DataFrame:
+    """The stored rows of the batches from ``day`` on, read from the days that they touched."""
+    touched = [own_day for own_day, batch in latest_deliveries(state).items() if batch >= day]
+    return state.read(tables.TRANSACTIONS, [*touched, None]).where(f"batch_date >= DATE '{day}'")
+
+
+def offered_before(state: State, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the fact and of its quarantine that the batch could repeat, of any age.
+
+    Stored ids are tested against the batch's as they are scanned, so unrelated ones are never
+    shuffled. Where ids rise over time, Parquet's statistics also spare most of the scan.
     """
-    stored = state.read(tables.TRANSACTIONS)
-    quarantined = state.read(tables.REJECTED_TRANSACTIONS)
-    if state.is_blank(tables.TRANSACTIONS):
-        return stored, quarantined
-    first_batch, lowest_id, highest_id = batch.selectExpr(
-        "min(batch_date)", "min(transaction_id)", "max(transaction_id)"
+    first_batch, lowest_id, highest_id, size = batch.selectExpr(
+        "min(batch_date)", "min(transaction_id)", "max(transaction_id)", "count(*)"
     ).first()
+    in_range = F.col("transaction_id").between(lowest_id, highest_id)
+    stored = state.read(tables.TRANSACTIONS).where(in_range)
     return (
-        stored.where(F.col("transaction_id").between(lowest_id, highest_id)),
-        quarantined.where(F.col("batch_date") >= first_batch),
+        possibly_among(stored.select("transaction_id", *DELIVERY_ORDER), batch, "transaction_id", size),
+        state.read(tables.REJECTED_TRANSACTIONS).where(F.col("batch_date") >= first_batch),
     )
+
+
+def _noting_deliveries(update: Update, stored: DataFrame) -> DataFrame:
+    noted = update.progress.setdefault(_LATEST_DELIVERIES, {})
+    latest = stored.groupBy("transaction_day").agg(F.max("batch_date")).dropna()
+    for day, batch in latest.collect():
+        noted[str(day)] = max(str(batch), noted.get(str(day), ""))
+    return stored

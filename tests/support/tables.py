@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fraudmart import schemas
+from fraudmart.warehouse import tables
 
 SCHEMAS = {
     "transaction_feed": schemas.TRANSACTION_FEED,
@@ -104,3 +105,11 @@ def bag(rows) -> Counter:
         tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row)
         for row in rows
     )
+
+
+def stored(warehouse) -> dict:
+    """All that a warehouse holds: the rows of every table, and the jobs' progress."""
+    state = warehouse.latest()
+    assert set(state.folders) <= {table.name for table in tables.ALL}
+    rows = {table.name: bag(state.read(table)) for table in tables.ALL if state.has(table)}
+    return rows | state.progress

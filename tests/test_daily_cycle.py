@@ -1,17 +1,22 @@
 """Running the cycle day by day, again, strictly, and after late deliveries."""
 
+import csv
+import io
+
 import pytest
+from pyspark.errors import PySparkException
 
 from fraudmart.cli import main
 from fraudmart.dataset import Dataset
 from fraudmart.plans.daily_cycle import run_daily_cycle
-from fraudmart.plans.daily_load import load_transactions, loaded_days, run_daily_load
+from fraudmart.plans.daily_load import loaded_days, run_daily_load
 from fraudmart.plans.export import export_report, read_export
-from fraudmart.plans.reporting import restate_report, stale_days, store_report
+from fraudmart.plans.reporting import reported_days, restate_report, stale_days, store_report
+from fraudmart.sources.feeds import Deliveries, Feed
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.errors import MissingFeed, OutOfOrderDelivery, RepeatedTransactionId
 from fraudmart.warehouse.store import Warehouse
-from tests.support.tables import at, bag, day, frame, one_client, operation, write_tables
+from tests.support.tables import at, bag, day, frame, one_client, operation, stored, write_tables
 
 ON_TIME, LATE, EARLY, BEFORE_ALL = at("10:00"), at("11:00"), at("12:00", 2), at("13:00", 0)
 SAME_ID_ON_BOTH_DAYS = [operation(n, at("10:00", n), transaction_id="a") for n in (1, 2)]
@@ -65,17 +70,44 @@ def test_late_rows_reach_the_report_only_by_restating_or_rebuilding(spark, wareh
     assert main(["export", f"--day={day(2)}", *places]) == 0
     assert read_export(spark, reports, day(2)).count() == 4
 
+    assert read_export(spark, reports, day(1)).count() == 1
+    current = read_export(spark, reports, day(2)).inputFiles()
+    run_daily_cycle(warehouse, deliveries, reports)
+    assert read_export(spark, reports, day(1)).count() == 3
+    assert read_export(spark, reports, day(2)).inputFiles() == current
 
-def test_an_interrupted_load_ends_up_like_one_that_never_stopped(spark, warehouse, tmp_path):
-    deliveries, unbroken = two_days(spark, tmp_path), Warehouse(spark, tmp_path / "unbroken")
-    run_daily_load(unbroken, deliveries)
 
-    run_daily_load(warehouse, deliveries.during([day(1)]))
-    load_transactions(warehouse.begin(), deliveries.transactions.latest())
+def test_every_table_is_the_same_in_one_pass_day_by_day_and_after_stops(spark, warehouse, tmp_path):
+    deliveries, reports = two_days(spark, tmp_path), tmp_path / "reports"
+    unbroken, daily = (Warehouse(spark, tmp_path / name) for name in ("unbroken", "daily"))
+    run_daily_cycle(unbroken, deliveries, tmp_path / "one", tmp_path)
+    run_daily_cycle(daily, deliveries, tmp_path / "other", tmp_path, days_per_commit=1)
+    assert (unbroken.latest().number, daily.latest().number) == (2, 3)
+
+    def refuse_second_day(days, appended):
+        if day(2) in days and not appended.accepted.isEmpty():
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        run_daily_cycle(warehouse, deliveries, reports, tmp_path, audit=refuse_second_day)
+    assert list(reported_days(warehouse.latest())) == [day(1)]
     assert warehouse.read(tables.TRANSACTIONS).count() == 2
-    run_daily_load(warehouse, deliveries)
-    for table in (tables.TRANSACTIONS, tables.BLACKLIST, tables.TERMINAL_HISTORY, tables.LOAD_LOG):
-        assert bag(warehouse.read(table)) == bag(unbroken.read(table))
+    assert {path.name for path in reports.iterdir()} == {f"report_{day(1)}.csv"}
+    assert bag(spark.sql("SELECT terminal_id FROM v_terminals")) == bag([("A",)])
+
+    assert run_daily_cycle(Warehouse(spark, warehouse.root), deliveries, reports) == [day(2)]
+    assert stored(warehouse) == stored(unbroken) == stored(daily)
+
+
+def test_a_broken_delivery_costs_only_its_own_day(spark, warehouse, tmp_path):
+    sound = two_days(spark, tmp_path)
+    broken = sound.blacklist.rows.selectExpr(
+        "* EXCEPT (passport)", "if(passport = 'P9', raise_error('bad block'), passport) AS passport"
+    )
+    deliveries = Deliveries(sound.transactions, sound.terminals, Feed(broken, sound.dates))
+    with pytest.raises(PySparkException, match="bad block"):
+        run_daily_load(warehouse, deliveries)
+    assert loaded_days(warehouse.latest()) == [day(1)]
 
 
 def test_reporting_a_range_replaces_just_its_days_even_by_nothing(spark, warehouse, tmp_path):
@@ -83,7 +115,7 @@ def test_reporting_a_range_replaces_just_its_days_even_by_nothing(spark, warehou
     earlier = [{"event_dt": at("09:00", n), "report_dt": day(n)} for n in (1, 2, 3, 4)]
     warehouse.replace({tables.REPORT: frame(spark, tables.REPORT.schema, earlier)})
     with warehouse.updating() as update:
-        store_report(update, Dataset(spark, tmp_path).rule_inputs(day(2), day(3)), day(2), day(3))
+        store_report(update, Dataset(spark, tmp_path).rule_inputs(day(2), day(3)))
     assert reported(warehouse) == [at("09:00", 1), EARLY, at("09:00", 4)]
 
 
@@ -118,10 +150,12 @@ def test_an_export_keeps_the_dialect_and_replaces_only_its_own_date(spark, wareh
         return b"".join(file.read_bytes() for file in files).decode()
 
     header = "event_dt,passport,fio,phone,event_type,report_dt\r\n"
-    store((at("10:00"), "withdrawn", "two\nlines", None, "rule", day(1)))
+    store((at("10:00"), "withdrawn", "two\nlines", "c\r\nd\r", "rule", day(1)))
     for number in (0, 3):
         export_report(warehouse.latest(), tmp_path, day(number))
-    assert read_export(spark, tmp_path, day(3)).first().fio == "two\nlines"
+    record = ["2024-03-08 10:00:00", "withdrawn", "two\nlines", "c\r\nd\r", "rule", "2024-03-08"]
+    assert list(read_export(spark, tmp_path, day(3)).first()) == record
+    assert list(csv.reader(io.StringIO(text_of(3), newline="")))[1:] == [record]
 
     store((at("02:30:00.5", 3), "", ' И"да, мл. ', None, "a\\b", day(3)))
     export_report(warehouse.latest(), tmp_path, day(3))

@@ -5,6 +5,7 @@ import pytest
 from fraudmart.dataset import Dataset
 from fraudmart.operators.joins import skew_join
 from fraudmart.rules.queries import fraud_bad_account
+from tests.support.tables import at, bag, day, operation, write_tables
 
 
 @pytest.fixture
@@ -44,3 +45,15 @@ def test_a_rule_reads_only_what_it_needs(spark, odd_tables, plan_of):
     plan = plan_of(fraud_bad_account(spark, str(odd_tables)))
     assert "LessThanOrEqual(valid_to" in plan
     assert "amount" not in plan and "date_of_birth" not in plan
+
+
+def test_one_day_is_read_by_its_time_range_and_still_loses_to_earlier_rows(spark, tmp_path, plan_of):
+    earlier = [operation(1, at("10:00")), operation(2, None, batch_date=day(1))]
+    that_day = [operation(n, at("10:00", 2), row_id=10 + n) for n in (1, 2, 3)]
+    later = [operation(3, at("10:00", 3))]
+    write_tables(tmp_path, transaction_feed=earlier + that_day + later)
+    transactions = Dataset(spark, tmp_path).transactions_between(day(2), day(2))
+    plan = plan_of(transactions)
+    assert "GreaterThanOrEqual(transaction_date,2024-03-09T00:00" in plan
+    assert "LessThan(transaction_date,2024-03-10T00:00" in plan
+    assert bag(transactions.select("row_id")) == bag([(13,)])

@@ -1,5 +1,6 @@
 """What the streaming jobs carry over a restart, what they forget, and what a crash does."""
 
+import time
 from collections import Counter
 
 import pytest
@@ -7,14 +8,18 @@ from pyspark.errors import StreamingQueryException
 
 from fraudmart import schemas
 from fraudmart.dataset import Dataset
+from fraudmart.plans.daily_cycle import run_daily_cycle
+from fraudmart.plans.export import read_export
 from fraudmart.sources.landing import LandingArea
-from fraudmart.streaming import activity, alerts, ingest
+from fraudmart.streaming import activity, alerts, ingest, loads
 from fraudmart.streaming.inbox import Inbox
 from fraudmart.streaming.queries import stream_ingest_once
 from fraudmart.streaming.sink import WarehouseSink
 from fraudmart.warehouse import tables
+from fraudmart.warehouse.bootstrap import set_up
+from fraudmart.warehouse.store import Warehouse
 from tests.support.files import HEADER, files_in, lay_out, transaction_lines
-from tests.support.tables import at, bag, day, frame, one_client, operation, write_tables
+from tests.support.tables import at, bag, day, frame, one_client, operation, stored, write_tables
 
 
 @pytest.fixture
@@ -90,7 +95,10 @@ def test_an_alert_on_a_window_over_midnight_can_be_withdrawn(deliver):
         return sorted(row.window_start for row in state.read(activity.DECLINE_ALERTS).collect())
 
     declines = [decline(n, at("23:55")) for n in range(3)]
-    assert alerted(deliver(activity.start_decline_alerts, *declines)) == [at("23:40"), at("23:50")]
+    declines += [decline(7, at("23:29")), {**declines[0], "row_id": 8}]
+    state = deliver(activity.start_decline_alerts, *declines)
+    assert alerted(state) == [at("23:40"), at("23:50")]
+    assert bag(state.read(activity.LAST_STEPS)) == bag([("A", at("23:50"), 3, 3, 300)])
     successes = [operation(n, at("00:05", 2)) for n in range(3, 7)]
     assert alerted(deliver(activity.start_decline_alerts, *successes)) == [at("23:40")]
 
@@ -117,7 +125,9 @@ def test_a_running_ingest_archives_what_it_loaded_and_leaves_the_rest(spark, war
     area = LandingArea(spark, lay_out(tmp_path / "landing", left_alone | loaded))
     job = ingest.start_ingest(area, tmp_path / "kept", WarehouseSink(warehouse, every="1 second"))
     try:
-        job.processAllAvailable()
+        deadline = time.monotonic() + 300
+        while job.isActive and not files_in(tmp_path / "kept") and time.monotonic() < deadline:
+            time.sleep(0.2)
     finally:
         job.stop()
     assert files_in(tmp_path / "landing") == set(left_alone)
@@ -128,6 +138,55 @@ def test_a_running_ingest_archives_what_it_loaded_and_leaves_the_rest(spark, war
     assert warehouse.read(tables.UNREADABLE_FILES).first().problem == "missing_column"
 
 
+def test_resent_hidden_and_once_archived_files_are_each_loaded_once(spark, warehouse, tmp_path):
+    # The files and their faults are made up for the test.
+    name, content = "transactions_08032024.txt", f"{HEADER}\n1;;5;X;;;A".encode()
+    landing, archive = tmp_path / "landing", tmp_path / "archive"
+
+    def ingested(files):
+        area = LandingArea(spark, lay_out(landing, files))
+        ingest.start_ingest(area, archive, WarehouseSink(warehouse), 2).awaitTermination()
+        return bag(ingest.ingest_log(warehouse.latest()).select("file_path", "loaded_rows"))
+
+    lay_out(archive, {f"c/{name}.backup": b"older"})
+    first = {f"a/{name}": b"no header", f"_b/{name}": content, f"c/{name}": content}
+    assert ingested(first) == bag([(f"_b/{name}", 1), (f"c/{name}", 1)])
+    assert ingested({f"a/{name}": content}) == ingested({}) == bag((path, 1) for path in first)
+    assert warehouse.read(tables.UNREADABLE_FILES).count() == 1
+    assert not files_in(landing)
+    assert all((archive / f"{path}.backup").read_bytes() == content for path in first)
+    assert [path.read_bytes() for path in archive.glob("c/*.backup.*")] == [b"older"]
+
+
+def test_feeds_that_lag_or_skip_a_day_end_up_as_in_the_batch_cycle(
+    spark, warehouse, deliver, tmp_path
+):
+    rows = [operation(1, at("10:00")), operation(2, at("10:30"), terminal="B")]
+    rows += [operation(3, at("10:00", 2)), operation(4, at("10:30", 2), terminal="B")]
+    cities = [(1, day(1), "A", "POS", "Here"), (2, day(1), "B", "POS", "There")]
+    write_tables(
+        tmp_path,
+        transaction_feed=rows,
+        terminal_snapshots=[*cities, (3, day(2), "A", "POS", "Here")],
+        blacklist_feed=[(1, day(1), "P1")],
+        **one_client(),
+    )
+    data, in_batch = Dataset(spark, tmp_path), Warehouse(spark, tmp_path / "batch")
+    run_daily_cycle(in_batch, data.deliveries, tmp_path / "exports", tmp_path)
+
+    def with_other_feeds_up_to(number):
+        arrived = data.deliveries.during([day(0), day(number)])
+        others = (lambda: arrived.terminals.rows, lambda: arrived.blacklist.rows)
+        return lambda stream, sink: loads.start_daily_report(stream, sink, *others, tmp_path)
+
+    set_up(warehouse, tmp_path)
+    assert deliver(with_other_feeds_up_to(0), *rows[:2]).read(tables.REPORT).isEmpty()
+    assert deliver(with_other_feeds_up_to(1), *rows[2:]).read(tables.REPORT).count() == 8
+    deliver(with_other_feeds_up_to(2))
+    assert stored(warehouse) == stored(in_batch) | {"stream_batches": {"daily_report": 1}}
+    assert read_export(spark, tmp_path, day(2)).count() == 6
+
+
 def test_ingested_files_add_up_to_a_plain_reading(spark, sample_tables):
     valid, rejected = transaction_lines(sample_tables)
     rejects = Counter(row[0] for row in rejected)

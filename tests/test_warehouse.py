@@ -13,8 +13,9 @@ from fraudmart.warehouse.blacklist import upsert_blacklist
 from fraudmart.warehouse.bootstrap import register_views, set_up
 from fraudmart.warehouse.clients import upsert_clients
 from fraudmart.warehouse.errors import MissingMasterData, OutOfOrderDelivery, RepeatedTransactionId
+from fraudmart.warehouse.store import Warehouse
 from fraudmart.warehouse.terminals import merge_terminals
-from fraudmart.warehouse.transactions import append_transactions
+from fraudmart.warehouse.transactions import append_transactions, offered_before
 from tests.support.tables import at, bag, day, frame, one_client, operation, write_tables
 
 NOTES = tables.Table("notes", "note string, day date", day_column="day")
@@ -57,6 +58,12 @@ def test_the_slower_of_two_writers_is_refused(warehouse):
     assert warehouse.latest().number == 1
 
 
+def test_the_last_of_many_commits_is_found_by_a_newcomer(spark, warehouse):
+    for number in range(1, 20):
+        warehouse.begin().commit()
+        assert Warehouse(spark, warehouse.root).latest().number == number
+
+
 def test_a_scratch_scope_frees_only_its_own_tables(spark):
     outer = materialize(spark.range(3))
     with scratch_scope(spark):
@@ -78,6 +85,35 @@ def test_set_up_names_missing_master_data_and_then_keeps_what_it_has(spark, ware
     assert bag(spark.sql("SELECT terminal_id FROM v_terminals")) == bag([("B",)])
 
 
+def test_the_view_follows_loads_and_closed_versions_keep_their_files(spark, warehouse, tmp_path):
+    set_up(warehouse, write_tables(tmp_path))
+    reader = spark.newSession()
+    register_views(Warehouse(reader, warehouse.root).latest())
+    assert reader.table("v_terminals").isEmpty()
+
+    feed = Feed.of(frame(spark, schemas.TERMINAL_FEED, [(n, day(n), f"T{n}") for n in (1, 2, 3)]))
+    commit(warehouse, merge_terminals, feed.before_latest())
+    closed = warehouse.read(tables.TERMINAL_HISTORY, [day(1)]).inputFiles()
+    merge_terminals(update := warehouse.begin(), feed.latest())
+    assert bag(reader.table("v_terminals")) == bag([("T2", None, None, None)])
+    update.commit()
+    assert bag(reader.table("v_terminals")) == bag([("T3", None, None, None)])
+    assert closed and warehouse.read(tables.TERMINAL_HISTORY, [day(1)]).inputFiles() == closed
+
+
+def test_unrelated_stored_ids_are_dropped_before_any_shuffle(spark, warehouse, capsys):
+    def batch(numbers, moment):
+        return frame(spark, schemas.TRANSACTION_FEED, [operation(n, moment) for n in numbers])
+
+    commit(warehouse, append_transactions, batch(range(0, 6000, 2), at("10:00", -400)))
+    stored, _ = offered_before(warehouse.latest(), batch([500, *range(1, 6000, 20)], at("10:00")))
+    passed = {row.transaction_id for row in stored.collect()}
+    assert "T500" in passed and len(passed) < 15
+    stored.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(transaction_id" not in plan
+
+
 def test_repeats_are_quarantined_once_and_never_replace_the_stored_row(spark, warehouse):
     def batch(*rows):
         return frame(spark, schemas.TRANSACTION_FEED, rows)
