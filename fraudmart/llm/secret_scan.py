@@ -25,8 +25,8 @@ _CHUNK_CHARS = 1024
 class Detector:
     """A ``kind`` of secret: a ``value`` pattern, after a ``lead`` pattern that is not secret.
 
-    A match whose value is shorter than ``min_length`` is dropped. Texts that have none of the
-    ``hints``, if there are any, are not searched.
+    A span covers the value alone, and is dropped if that is shorter than ``min_length``. Texts that
+    have none of the ``hints``, if there are any, are not searched.
     """
 
     kind: str
@@ -38,9 +38,8 @@ class Detector:
     def spans_in(self, text: Column, rank: int) -> Column:
         def span(found: Column) -> Column:
             value = F.regexp_replace(found["match"], f"^(?:{self.lead})", "")
-            return record(
-                start=found["start"], rank=rank, end=found["end"], kind=self.kind, value=value
-            )
+            start = found["end"] - F.length(value)
+            return record(start=start, rank=rank, end=found["end"], kind=self.kind, value=value)
 
         pattern = F.lit(f"(?:{self.lead})(?:{self.value})" if self.lead else self.value)
         spans = F.filter(
@@ -97,14 +96,13 @@ class SecretPolicy:
 def candidates_in(text: Column | str, detectors: tuple[Detector, ...] = DETECTORS) -> Column:
     """Each detector's leftmost non-overlapping matches, by start and then in the detectors' order.
 
-    ``start``, ``value_start`` and ``end`` count code points from 0, with the end excluded.
+    ``start`` and ``end`` count code points from 0, with the end excluded.
     """
 
     def without_value(span: Column) -> Column:
         return record(
             kind=span["kind"],
             start=span["start"],
-            value_start=span["end"] - F.length(span["value"]),
             end=span["end"],
             value_hash=F.sha2(span["value"], 256),
             is_placeholder=span["value"].rlike(_PLACEHOLDER),
@@ -153,7 +151,7 @@ def with_secrets(
     )
     verdict = F.when(is_example, EXAMPLE).when(F.col("is_placeholder"), PLACEHOLDER).otherwise(LIVE)
     finding = F.struct(
-        *("place", "kind", "start", "value_start", "end", "value_hash"),
+        *("place", "kind", "start", "end", "value_hash"),
         *("n_repositories", "n_owners", verdict.alias("verdict")),
     )
     key = unused_name(documents, "digest")
@@ -180,7 +178,7 @@ def redact_secrets(
     secrets = unused_name(documents, "secrets")
     unwanted = F.transform(
         F.filter(secrets, lambda secret: secret["verdict"].isin(*verdicts)),
-        lambda secret: record(start=secret["value_start"], end=secret["end"]),
+        lambda secret: record(start=secret["start"], end=secret["end"]),
     )
     masked = bind(F.sort_array(unwanted), lambda spans: _masked(F.col("text"), spans, mask))
     text = F.when(F.size(unwanted) > 0, masked).otherwise(F.col("text"))

@@ -17,10 +17,14 @@ HEX = "0123456789abcdef" * 2
 
 
 def base_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    name = "(?ai)(password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = sorted(
-        (found.start(), rank, f"{kind}:{found.start()}:{found.end()}")
+        (found.start(group), rank, f"{kind}:{found.start(group)}:{found.end(group)}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -43,7 +47,7 @@ def test_the_report_against_plain_regular_expressions(spark, tmp_path):
 
 def test_further_kinds(spark):
     texts = {
-        "-----BEGIN RSA PRIVATE KEY-----\nTWFkZSB1cA==\n-----END RSA PRIVATE KEY-----": "private_key",
+        "-----BEGIN PRIVATE KEY-----\nTWFkZSB1cA==\n-----END PRIVATE KEY-----": "private_key",
         "use ghp_" + "MadeUp" * 6: "vendor",
         "eyJ" + ".".join(["MadeUp_123"] * 3): "jwt",
         "Authorization: Bearer " + "MadeUp" * 4: "bearer",
