@@ -26,7 +26,9 @@ _RAW_TEXT_ENDS = {
 }
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | {"p"}
 _CONTAINERS = set("article main section div td center form nav header footer aside".split())
+_DIVISIONS = {"div", "table", "tr", "td"}
 _BLOCKS = _CONTAINERS | _HEADINGS | set(
     "p ul ol li dl dt dd table tr th caption blockquote pre figure figcaption address details"
     " summary fieldset hgroup menu dialog br hr".split()
@@ -56,6 +58,14 @@ _FURNITURE_NAMES = _COMMENT_NAMES | set(
     " notice popup modal newsletter subscribe signup login share sharing social related"
     " recommended trending".split()
 )
+_ARTICLE_NAMES = set("article entry post story".split())
+# A container that opens with one of these says what it is, whatever its class.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|kommentare|commentaires|comentarios"
+    r"|leave a (?:reply|comment)|related (?:articles|posts|stories)"
+    r"|advertisement|sponsored|anzeige|publicité|publicidad)[\W\d]*",
+    re.IGNORECASE,
+)
 # Browsers also stop nesting somewhere. Deeper elements' text goes to the deepest open one.
 _MAX_DEPTH = 256
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.75
@@ -69,20 +79,28 @@ class Element:
     parent: "Element | None"
     start: int
     end: int = 0
+    place: int = 0
+    divisions: int = 0
     names: tuple[str, ...] = ()
     is_article: bool = False
     is_furniture: bool = False
     may_be_wrapper: bool = False
     holds_title: bool = False
-    holds_blocks: bool = False
+    has_paragraphs: bool = False
     prose: int = 0
     linked: int = 0
     links: int = 0
 
     @property
     def is_container(self) -> bool:
-        """A bare ``div`` of text is a paragraph, not a container."""
-        return self.tag in _CONTAINERS and (self.tag != "div" or self.holds_blocks or any(self.names))
+        """An unnamed ``div`` around a single block is a paragraph, not a container."""
+        is_bare = self.tag == "div" and not self.names and self.end - self.start == 1
+        return self.tag in _CONTAINERS and not is_bare
+
+    @property
+    def step(self) -> tuple[str, ...]:
+        """The tag and its names. Unnamed divisions are told apart by their place in the parent."""
+        return self.tag, *(self.names or [str(self.place)] * (self.place > 0))
 
     def ancestry(self) -> Iterator["Element"]:
         element = self
@@ -90,9 +108,16 @@ class Element:
             yield element
             element = element.parent
 
+    def weight(self) -> int:
+        """Prose counts for more inside an article or ``main``, and next to the title."""
+        around = list(self.ancestry())
+        in_article = any(element.is_article for element in around)
+        in_main = any(element.tag == "main" for element in around)
+        return 1 + 4 * in_article + in_main + 2 * (self.holds_title and len(around) > 1)
+
     def paths(self) -> tuple[str, str]:
         """The tag-class path, and its general form: first names only, and any digits alike."""
-        steps = [(element.tag, *element.names) for element in self.ancestry()][::-1]
+        steps = [element.step for element in self.ancestry()][::-1]
         general = re.sub(r"\d+", "0", "/".join(".".join(step[:2]) for step in steps))
         return "/".join(map(".".join, steps)), f"~{general}"
 
@@ -129,8 +154,12 @@ class Page:
 
     def best_container(self) -> Element | None:
         """Where the page by itself suggests that its article is; None if it has no prose."""
-        best = max(self._scored, key=lambda scored: scored[0], default=None)
-        return best and self._widened(best[1][0])
+
+        def score(alike: list[Element]) -> int:
+            return alike[0].weight() * sum(self._own_prose[element] for element in alike)
+
+        best = max(self._alike.values(), key=score, default=None)
+        return best and self._widened(best[0])
 
     def main_text(self, votes: Mapping[str, int]) -> str:
         """The blocks of the container whose paths have most ``votes``, or else of the best one.
@@ -144,12 +173,14 @@ class Page:
         best = self.best_container()
         if not best:
             return ""
-        own = best.paths()
+
+        def standing(paths: tuple[str, str]) -> tuple[int, int]:
+            """The general path decides. Among its containers, the page's own prose has a say."""
+            prose = sum(element.weight() * element.prose for element in self._alike[paths])
+            return votes.get(paths[1], 0), votes_for(paths) * prose
+
         others = (paths for paths, alike in self._alike.items() if alike[0].parent)
-        chosen = max(
-            [own, *others],
-            key=lambda paths: (votes_for(paths), paths == own, self._alike[paths][0].prose),
-        )
+        chosen = max([best.paths(), *others], key=standing)
         if votes and not (votes_for(chosen) or best.is_article):
             if any(votes_for(element.paths()) for element in self._empty_containers):
                 return ""
@@ -190,32 +221,16 @@ class Page:
                     break
                 seen.add(element)
                 groups[element.paths()].append(element)
-        # Unnamed containers share a path by accident, so the fullest stands for them.
-        return {
-            paths: alike
-            if alike[0].names or alike[0].tag in ("section", "article")
-            else [max(alike, key=lambda element: element.prose)]
-            for paths, alike in groups.items()
-        }
-
-    @property
-    def _scored(self) -> Iterator[tuple[int, list[Element]]]:
-        """Prose counts for more inside an article or ``main``, and next to the title."""
-        for alike in self._alike.values():
-            first = alike[0]
-            weight = 1 + 4 * any(e.is_article for e in first.ancestry())
-            weight += any(e.tag == "main" for e in first.ancestry())
-            weight += 2 * bool(first.parent and first.holds_title)
-            yield weight * sum(self._own_prose[element] for element in alike), alike
+        return groups
 
     def _widened(self, container: Element) -> Element:
-        """The article around the container, or the parents that add paragraphs of their own."""
+        """The article around the container, or the parents that add headings or paragraphs."""
         articles = [element for element in container.ancestry() if element.is_article]
         if articles:
             return articles[-1]
         for parent in container.ancestry():
             if parent is not container and parent.is_container:
-                if container.holds_title or not self._own_prose[parent]:
+                if container.holds_title or not parent.has_paragraphs:
                     break
                 container = parent
         return container
@@ -248,6 +263,8 @@ class Page:
             return
 
         element = Element(tag, self._open_block(), len(self._blocks))
+        if tag in _DIVISIONS:
+            element.place = element.parent.divisions = element.parent.divisions + 1
         element.is_article, element.holds_title = tag == "article", tag in ("h1", "main", "article")
         heads_article = tag == "header" and self._open_tags["article"]
         element.is_furniture = tag in _FURNITURE_TAGS and not heads_article
@@ -267,11 +284,14 @@ class Page:
             element.is_furniture, element.may_be_wrapper = True, False
         # Headings are named after their words, and highlighted code has its own "comment" class.
         in_code = self._open_tags["pre"] or self._open_tags["code"]
-        if not (element.is_furniture or in_code or element.tag in _HEADINGS or element.tag == "main"):
-            naming = " ".join(name for name in element.names if not _DESCRIBING.match(name))
-            parts = {part.lower() for part in _NAME_PART.findall(naming)}
-            element.is_furniture = not parts.isdisjoint(_FURNITURE_NAMES)
-            element.may_be_wrapper = parts.isdisjoint(_COMMENT_NAMES)
+        if element.is_furniture or in_code or element.tag in _HEADINGS or element.tag == "main":
+            return
+        naming = " ".join(name for name in element.names if not _DESCRIBING.match(name))
+        parts = {part.lower() for part in _NAME_PART.findall(naming)}
+        if parts & _ARTICLE_NAMES:
+            parts.discard("header")
+        element.is_furniture = bool(parts & _FURNITURE_NAMES)
+        element.may_be_wrapper = not parts & _COMMENT_NAMES
 
     def _open_block(self) -> Element:
         element = self._open[-1]
@@ -295,6 +315,11 @@ class Page:
         self._open_tags[element.tag] -= 1
         self._muted -= element.is_furniture and element.tag not in _BLOCKS
         element.end = len(self._blocks)
+        if element.start < element.end and element.is_container and not element.holds_title:
+            opening, _, holder = self._blocks[element.start]
+            is_own = holder is element or (holder.tag in _HEADINGS and holder.parent is element)
+            if is_own and _FURNITURE_HEADING.fullmatch(opening):
+                element.is_furniture, element.may_be_wrapper = True, False
         is_menu = (
             element.links >= _MENU_LINKS
             and element.linked > _MENU_LINK_SHARE * (element.linked + element.prose)
@@ -305,10 +330,10 @@ class Page:
         elif element.start == element.end and element.is_container:
             self._empty_containers.append(element)
         if parent := element.parent:
-            parent.holds_blocks |= element.tag in _BLOCKS
             if not is_menu and (element.may_be_wrapper or not element.is_furniture):
                 parent.prose += element.prose
                 parent.holds_title |= element.holds_title
             if not (is_menu or element.is_furniture):
+                parent.has_paragraphs |= element.tag in _PARAGRAPHS and element.prose > 0
                 parent.linked += element.linked
                 parent.links += element.links + (element.tag == "a")

@@ -23,14 +23,17 @@ MENU = "<ul>" + "<li><a href='/'>Section</a>" * 5 + "</ul>"
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{BODY}</article><footer>c</footer>",
+        f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{BODY}</article><footer>c",
         f"<div class=post>{BODY}</div><div id=comments><p>{OTHER}</p></div>",
-        f"<article>{BODY}<section class='userComments'><article>{OTHER}</article></section></article>",
+        f"<article>{BODY}<section class='userComments'><article>{OTHER}</article></section>",
+        f"<div class=k>{BODY}<div class=q><h3>2 Comments</h3><p>{OTHER}</p></div></div>",
         f"<article><p>{ONE}</p><div class='ad-slot'>Buy</div><aside>x</aside><p>{TWO}</article>",
         f"<article>{BODY}<form><p>Sign up</p><input></form>{MENU}<p hidden>x</p></article>",
-        f"<article><section><p>{ONE}</p></section><div><div>{TWO}</div></div></article><p>Legal</p>",
-        f"<div><p>Welcome</p></div><div>{BODY}</div><div><p>Imprint</p></div>",
+        f"<article><section><p>{ONE}</p></section><div><div>{TWO}</div></div></article><p>Legal",
+        f"<div id=all><div><p>Welcome</p></div><div>{BODY}</div><div><p>Imprint</p></div></div>",
+        f"<div class=k><div><p>{ONE}</p></div><div><p>{TWO}</p></div></div><p>Imprint</p>",
         f"<div class=k><div class=para>{ONE}</div><div class=para>{TWO}</div></div><div>Bye</div>",
+        f"<div>{BODY}</div><div>" + f"<div><p>Reader</p><p>{TWO}</p></div>" * 9,
         f"<table><tr><td>{MENU}<td>{ONE}<br><br>{TWO}<tr><td>Imprint</table>",
         f"<form id=all><div class='content-sidebar-wrap'><main>{BODY}</main></div></form>",
         f"<div class='page has-sidebar'><div class=a>{BODY}</div><div class=sidebar>{OTHER}</div>",
@@ -42,7 +45,7 @@ def test_layouts(page):
 
 
 def test_references_white_space_inline_markup_and_short_blocks():
-    page = "<article><h1> A &amp;amp; B </h1><p>x<i>y</i>\n\t<a>z</a> &#x1F600; 1 < 2</p><ul><li>a<li>a"
+    page = "<h1> A &amp;amp; B </h1><p>x<i>y</i>\n\t<a>z</a> &#x1F600; 1 < 2</p><ul><li>a<li>a"
     assert Page(page).main_text({}) == "A &amp; B\nxy z 😀 1 < 2\na\na"
 
 
@@ -51,6 +54,13 @@ def test_an_articles_own_header_keeps_its_title():
     assert Page(page).main_text({}) == f"Title\n{ONE}\n{TWO}"
 
 
+def test_unnamed_containers_are_voted_for_by_their_place():
+    votes = dict.fromkeys(Page(f"<div>Site</div><div>{BODY}</div>").best_container().paths(), 9)
+    much_talk = f"<div>Site</div><div>{BODY}</div><div>{BODY}<p>{TWO}</p></div>"
+    moved_down = f"<div>Site</div><div><p>Sale</p><p>today</p></div><div>{BODY}</div>"
+    assert Page(much_talk).main_text(votes) == Page(moved_down).main_text(votes) == f"{ONE}\n{TWO}"
+
+
 def test_hostile_markup_is_read_whole():
     assert Page("<div>" * 50_000 + "deep").main_text({}) == "deep"
     assert Page("<p>a" + "<b x='" * 50_000).main_text({}) == "a"
