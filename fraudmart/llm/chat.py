@@ -18,9 +18,9 @@ _ORDER = ["is_unnumbered", "turn", "role", "text"]
 class ChatTemplate:
     """The control strings of a chat format.
 
-    A conversation is ``begin`` and then, for each message, ``role_start``, the role, ``text_start``,
-    its turns with ``turn_break`` between them, and ``end``. ``reserved`` are further strings that a
-    tokenizer would take for control tokens.
+    A conversation is ``begin`` and then, for each message, ``role_start``, the role,
+    ``text_start``, its turns with ``turn_break`` between them, and ``end``. ``reserved`` are
+    further strings that a tokenizer would take for control tokens.
 
     A control string inside a role or text gets a backslash after its first character, and one that
     already has backslashes there gets one more. All other text is left as it is.
@@ -37,7 +37,7 @@ class ChatTemplate:
         if any(len(control) < 2 or "\\" in control for control in self.controls):
             raise ValueError("A control string needs two characters and must have no backslash")
         if {c[0] for c in self.controls} & set("".join(c[1:] for c in self.controls)):
-            raise ValueError("Control strings must not overlap: a first character recurs inside one")
+            raise ValueError("Control strings could overlap: a first character recurs in one")
 
     @property
     def controls(self) -> tuple[str, ...]:

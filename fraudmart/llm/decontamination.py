@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.llm.batches import MEGABYTE, apply_to_texts
-from fraudmart.llm.edit_matching import MATCH_FIELDS, ItemIndex
+from fraudmart.llm.edit_matching import MATCHES, ItemIndex
 from fraudmart.llm.expressions import unused_name
 from fraudmart.scratch import materialize
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A document leaks an item if a passage differs from it in at most ``error_percent`` of its words.
+    """A passage leaks an item if it differs in at most ``error_percent`` of the item's words.
 
     Case, punctuation and spacing do not count. An item of fewer than ``min_words`` words would turn
     up by chance, so it matches only a document that consists of nothing else.
@@ -42,9 +42,9 @@ def with_leaks(
     first is given. Null and wordless texts leak nothing, and such items are in no text. A repeated
     item counts once. Repeated documents and other columns stay; one named ``column`` is replaced.
     """
-    rows = documents.withColumn(column, F.array().cast(f"array<struct<{MATCH_FIELDS}>>"))
+    rows = documents.withColumn(column, F.array().cast(MATCHES))
     for block, index in enumerate(_indexes(benchmark, rule)):
-        found = apply_to_texts(index.matches, "text", f"array<struct<{MATCH_FIELDS}>>", 8 * MEGABYTE)
+        found = apply_to_texts(index.matches, "text", MATCHES, 8 * MEGABYTE)
         rows = materialize(rows) if block else rows
         rows = rows.withColumn(column, F.sort_array(F.concat(column, found)))
     return rows
@@ -65,6 +65,7 @@ def _indexes(benchmark: DataFrame, rule: LeakRule) -> Iterator[ItemIndex]:
     size = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // rule.block_bytes)
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct().toArrow()
+        is_own = F.pmod(F.xxhash64("item_id", "text"), blocks) == block
+        own = items.where(is_own).distinct().toArrow()
         ids, texts = own["item_id"].to_pylist(), own["text"].combine_chunks()
         yield ItemIndex(ids, texts, rule.error_percent, rule.min_words)

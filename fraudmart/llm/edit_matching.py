@@ -13,12 +13,9 @@ import pyarrow.compute as pc
 
 from fraudmart.llm.batches import Words, ranges, run_hashes
 
-MATCH_FIELDS = "item_id:bigint,distance:int,item_words:int,end_word:int"
-_MATCHES = pa.list_(
-    pa.struct(
-        {"item_id": pa.int64(), "distance": pa.int32(), "item_words": pa.int32(), "end_word": pa.int32()}
-    )
-)
+MATCHES = "array<struct<item_id:bigint,distance:int,item_words:int,end_word:int>>"
+_COUNTS = dict.fromkeys(["distance", "item_words", "end_word"], pa.int32())
+_ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), **_COUNTS}))
 # Scripts written without spaces, in which each character counts as a word.
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 # Pieces are looked up by their first words, which keeps the number of key lengths small.
@@ -69,7 +66,8 @@ class ItemIndex:
         piece_counts = (self._budgets + 1) * (self._lengths > 0)
         items = np.repeat(np.arange(len(ids)), piece_counts)
         numbers = ranges(np.zeros_like(piece_counts), piece_counts)
-        starts, stops = (n * self._lengths[items] // piece_counts[items] for n in (numbers, numbers + 1))
+        starts = numbers * self._lengths[items] // piece_counts[items]
+        stops = (numbers + 1) * self._lengths[items] // piece_counts[items]
         key_words = np.minimum(stops - starts, _MAX_KEY_WORDS)
         self._pieces = {}
         for size in np.unique(key_words).tolist():
@@ -96,11 +94,11 @@ class ItemIndex:
                 [(self._ids[item], *found) for item, found in closest.get(text, {}).items()]
                 for text in range(len(texts))
             ],
-            _MATCHES,
+            _ARROW_MATCHES,
         )
 
     def _windows(self, words: Words, hashes: np.ndarray) -> Iterator[list[int]]:
-        """Item, text, start and stop of the stretches around piece hits, overlapping ones joined."""
+        """Item, text, start and stop of the stretches around piece hits, joined if they touch."""
         items, hits, aligned = self._piece_hits(hashes)
         texts = np.searchsorted(words.offsets, hits, "right") - 1
         lengths, budgets = self._lengths[items], self._budgets[items]

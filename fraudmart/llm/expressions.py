@@ -35,10 +35,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = add) -
 
     def widen(partial: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
-        return F.transform(
-            partial,
-            lambda value, n: F.when(n >= reach, combine(partial[n - reach], value)).otherwise(value),
-        )
+
+        def reach_back(value: Column, place: Column) -> Column:
+            return F.when(place >= reach, combine(partial[place - reach], value)).otherwise(value)
+
+        return F.transform(partial, reach_back)
 
     def scan(values: Column) -> Column:
         last_step = F.log2(F.greatest(F.size(values), F.lit(1))).cast("int")

@@ -94,7 +94,8 @@ class BottomK:
 
 def to_fingerprint(sketch: Column | str) -> Column:
     """The sketch as text: 15 hexadecimal digits for each hash."""
-    return F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0")), "")
+    digits = F.transform(sketch, lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0"))
+    return F.array_join(digits, "")
 
 
 def from_fingerprint(fingerprint: Column | str) -> Column:

@@ -58,7 +58,7 @@ def _detections(words: Column, rules: Sequence[Rule]) -> Column:
         ],
         f"array<struct<{_RULE}>>",
     )
-    keywords = _constant(sorted({word for rule in rules for word in rule.keywords}), "array<string>")
+    keywords = sorted({word for rule in rules for word in rule.keywords})
 
     def gated(present: Column) -> Column:
         return F.filter(
@@ -85,7 +85,8 @@ def _detections(words: Column, rules: Sequence[Rule]) -> Column:
         found = bind(line, lambda line: F.transform(candidates, lambda rule: matches(rule, line)))
         return F.when(F.size(candidates) > 0, F.sort_array(F.flatten(found))).otherwise(F.array())
 
-    return bind(bind(F.array_intersect(words, keywords), gated), search)
+    present = F.array_intersect(words, _constant(keywords, "array<string>"))
+    return bind(bind(present, gated), search)
 
 
 def _resolved(detections: Column) -> Column:
@@ -110,7 +111,7 @@ def _resolved(detections: Column) -> Column:
 
 
 def _with_weaker_suppressed(outermost: Column) -> Column:
-    """No two of these start at one word, so overlapping ones are at most the longest's length apart."""
+    """No two start at one word, so those that overlap are within the longest one's length."""
 
     def judge(found: Column, place: Column, longest: Column) -> Column:
         near = F.slice(outermost, F.greatest(place - longest, F.lit(0)) + 1, 2 * longest + 1)

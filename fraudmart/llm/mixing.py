@@ -63,7 +63,7 @@ class Recipe:
 
 
 def with_shares(documents: DataFrame, recipe: Recipe, column: str = "share") -> DataFrame:
-    """Add a struct of the row's ``size``, its ``source_size`` and ``target``, and the words ``taken``.
+    """Add a struct of ``size``, ``source_size``, the source's ``target`` and the words ``taken``.
 
     A source's taken words add up to its rounded target exactly. A null source is a source like any
     other, and a null or blank text has size 0. Repeated rows each count, and if the budget ends at
@@ -102,9 +102,8 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     words = (taken - F.col("epoch") * size).cast("int")
     shortened = F.array_join(F.slice(F.split("text", _AFTER_A_WORD), 1, words), "")
-    return copies.withColumn("text", F.when(words < size, shortened).otherwise(F.col("text"))).drop(
-        share
-    )
+    text = F.when(words < size, shortened).otherwise(F.col("text"))
+    return copies.withColumn("text", text).drop(share)
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

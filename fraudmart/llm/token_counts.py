@@ -63,7 +63,9 @@ class PieceCounter:
             raise ValueError(f"A vocabulary may have {MAX_VOCABULARY_BYTES} bytes at most")
         children, ends_piece = _trie_of(pieces)
         self._edges = {
-            node << 8 | byte: child for node, own in enumerate(children) for byte, child in own.items()
+            node << 8 | byte: child
+            for node, own in enumerate(children)
+            for byte, child in own.items()
         }
         self._fails, self._pops = [_DEAD] * len(children), [0] * len(children)
 
@@ -128,4 +130,5 @@ def count_tokens(text: Column | str, counter: PieceCounter, lower_case: bool = F
     This works row by row, so repeated rows, empty tables and other columns need no care.
     """
     fields = "n_words bigint, n_tokens bigint, n_unknown bigint"
-    return apply_to_texts(counter.counts, F.lower(text) if lower_case else text, fields, 8 * MEGABYTE)
+    cased = F.lower(text) if lower_case else text
+    return apply_to_texts(counter.counts, cased, fields, 8 * MEGABYTE)

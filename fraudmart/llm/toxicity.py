@@ -74,6 +74,8 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     return apply_to_texts(model.scores, text, "double", 16 * MEGABYTE)
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below the threshold, unchanged and with any repeats."""
     return documents.where(toxicity_score("text", model) < threshold)

@@ -13,7 +13,8 @@ BOTTOM_K = BottomK()
 def compare(spark, pairs):
     rows = frame(spark, "n int, a string, b string", [(n, *pair) for n, pair in enumerate(pairs)])
     a, b = F.col("a"), F.col("b")
-    measures = [BOTTOM_K.resemblance(a, b), BOTTOM_K.containment(a, b), BOTTOM_K.distinct_shingles(a)]
+    overlaps = [BOTTOM_K.resemblance(a, b), BOTTOM_K.containment(a, b)]
+    measures = [*overlaps, BOTTOM_K.distinct_shingles(a)]
     sketched = rows.withColumns({"a": BOTTOM_K.sketch(a), "b": BOTTOM_K.sketch(b)})
     return [tuple(row) for row in sketched.orderBy("n").select(*measures).collect()]
 
@@ -41,7 +42,8 @@ def test_null_empty_short_and_repetitive_texts(spark):
 def test_the_size_of_the_parts_does_not_matter_and_the_text_form_comes_back(spark):
     sketches = [BottomK(shingles_per_part=size).sketch("text") for size in (1, 7, 100_000)]
     every_way = F.array(*sketches, from_fingerprint(to_fingerprint(sketches[-1])))
-    for first, *others in values_of(spark, [prose(n, n) for n in (0, 4, 5, 11, 12, 900)], every_way):
+    texts = [prose(n, n) for n in (0, 4, 5, 11, 12, 900)]
+    for first, *others in values_of(spark, texts, every_way):
         assert others == [first] * 3
 
 

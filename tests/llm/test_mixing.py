@@ -21,7 +21,8 @@ ROWS = [
 
 def test_excess_is_reshared_and_each_stream_is_cut_at_its_exact_budget(spark):
     documents = frame(spark, DOCUMENTS, ROWS)
-    stream = with_shares(documents, RECIPE).orderBy(F.xxhash64(F.lit(0), "doc_id", "text")).collect()
+    key = F.xxhash64(F.lit(RECIPE.seed), "doc_id", "text")
+    stream = with_shares(documents, RECIPE).orderBy(key).collect()
     for source, target in {"B": 200, "a": 800, None: 1000, "c": 4000}.items():
         shares = [row.share for row in stream if row.source == source]
         taken, left = [0] * len(shares), target

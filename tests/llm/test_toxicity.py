@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from fraudmart.llm.queries import toxicity_scores
 from fraudmart.llm.string_kernel import Landmarks, SubsequenceKernel
-from fraudmart.llm.toxicity import THRESHOLD, TrainingLimits, drop_toxic, fit_toxicity, toxicity_score
+from fraudmart.llm.toxicity import (
+    THRESHOLD,
+    TrainingLimits,
+    drop_toxic,
+    fit_toxicity,
+    toxicity_score,
+)
 from tests.llm.support import DOCUMENTS, documents_of, prose, values_of
 from tests.support.tables import bag, frame
 
