@@ -118,13 +118,13 @@ def _chain_shortcuts(edges: DataFrame, reached: DataFrame) -> DataFrame:
         .where("ways_in = 2")
         .join(reached, "node", "anti")
     )
+    from_other_side = "struct(if(neighbour = one, other, one) AS node, node AS neighbour)"
     paths = materialize(
         skew_join(links, passages, "node", "left").selectExpr(
             "struct(node, neighbour) AS last_link",
             "node",
             "cost",
-            "if(neighbour IN (one, other),"
-            " struct(if(neighbour = one, other, one) AS node, node AS neighbour), NULL) AS link_before",
+            f"if(neighbour IN (one, other), {from_other_side}, NULL) AS link_before",
         )
     )
     # A path that is longer than all open ones together runs round a ring that nothing leads into.

@@ -76,7 +76,7 @@ def commit_days(
     """Do the work for the days in order, committing as many together as succeed together.
 
     A group that fails is tried again in parts, so the error that is raised belongs to a single day
-    and all earlier days are finished. The newest day is the likeliest culprit and is split off first.
+    and all earlier days are finished. The newest day, the likeliest culprit, is split off first.
     """
 
     def attempt(group: list[date], split_at: int) -> None:

@@ -75,11 +75,12 @@ def export_days(state: State, reports: Location, days: Sequence[date]) -> None:
 
 
 def read_exports(spark: SparkSession, reports: Location, days: Sequence[date]) -> DataFrame:
-    """The records of some exports as text, with empty fields as null, after their ``export_name``."""
+    """Some exports' records as text, with empty fields as null, after their ``export_name``."""
     schema = ", ".join(f"{column} string" for column in tables.REPORT.columns)
     # Told of CRLF, the reader would rewrite it inside fields too. So the last field keeps the CR.
-    reader = spark.read.schema(schema).options(header=True, escape='"', multiLine=True, lineSep="\n")
-    return reader.csv([export_path(spark, reports, day).pattern for day in days]).selectExpr(
+    reader = spark.read.options(header=True, escape='"', multiLine=True, lineSep="\n")
+    paths = [export_path(spark, reports, day).pattern for day in days]
+    return reader.csv(paths, schema).selectExpr(
         "element_at(split(_metadata.file_path, '/'), -2) AS export_name",
         "* EXCEPT (report_dt)",
         r"trim(TRAILING '\r' FROM report_dt) AS report_dt",

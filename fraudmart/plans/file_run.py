@@ -152,7 +152,8 @@ def _survey(state: State, landed: DataFrame, offices: Collection[str] | None) ->
         day += timedelta(1)
     if day <= max(counts, default=date.min):
         expected = senders.withColumn("feed", F.explode(F.lit(list(EXTENSIONS))))
-        missing = expected.join(landed.where(F.col("batch_date") == day), ["folder", "feed"], "anti")
+        delivered = landed.where(F.col("batch_date") == day)
+        missing = expected.join(delivered, ["folder", "feed"], "anti")
         folder, feed = missing.orderBy("folder", "feed").first()
         outcome.stop = Stop(FeedFile.expected(folder, feed, day), "missing")
     return outcome

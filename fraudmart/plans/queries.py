@@ -46,7 +46,7 @@ def warehouse_run_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def warehouse_rebuild_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A disaster drill: rebuild a warehouse from the archive alone, and count each day's content."""
+    """A disaster drill: rebuild a warehouse from the archive alone, and count each day's rows."""
     landing, archive = Dataset(spark, sf_dir).landing_area(), scratch_path(spark, "archive")
     archive.make_folder()
 
@@ -173,7 +173,7 @@ def delivery_rollback(spark: SparkSession, sf_dir: str, day: date | None = None)
 
 
 def warehouse_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each table's rows per day and its files, after daily loads, a compaction and one more load."""
+    """Each table's files and daily rows, after daily loads, a compaction and one more load."""
     deliveries, warehouse = Dataset(spark, sf_dir).deliveries, scratch_warehouse(spark)
     measured = {
         tables.TRANSACTIONS: ("transaction_day", "amount"),

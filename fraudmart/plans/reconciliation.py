@@ -26,7 +26,7 @@ def reconcile(state: State, deliveries: Deliveries, findings: Warehouse) -> Data
     blacklist = state.read(tables.BLACKLIST).selectExpr(
         "passport_num AS passport", "entry_dt AS entry_date"
     )
-    in_force = "CAST(batch_date AS TIMESTAMP_NTZ) BETWEEN stored.effective_from AND stored.effective_to"
+    in_force = "batch_date BETWEEN stored.effective_from AND stored.effective_to"
     transactions = _judged(
         "transaction_feed",
         deliveries.transactions.rows,

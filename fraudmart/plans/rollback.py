@@ -49,7 +49,8 @@ def withdraw_deliveries(warehouse: Warehouse, deliveries: Deliveries, day: date)
     with scratch_scope(warehouse.spark), warehouse.updating() as update:
         note_withdrawal(update, day)
         loaded = [name for name in deliveries.feeds if day in loaded_days(state, name)]
-        in_parallel(update.spark, *(partial(_undo, update, deliveries, name, day) for name in loaded))
+        repairs = [partial(_undo, update, deliveries, name, day) for name in loaded]
+        in_parallel(update.spark, *repairs)
         log_days_since(update, day)
         unreport_day(update, day)
         if later := [run_day for run_day in reported_days(update) if run_day > day]:
@@ -90,7 +91,7 @@ def _changed_keys(before: State, after: State, table: Table, key: str) -> DataFr
     return (
         rows.groupBy(*(column for column in table.columns if column not in _BOOKKEEPING))
         .agg(F.expr("sum(was) AS was"), F.expr("sum(now) AS now"))
-        .groupBy(F.lit(table.name).alias("table_name"), F.col(key).cast("string").alias("key_value"))
+        .groupBy(F.lit(table.name).alias("table_name"), F.expr(f"string({key}) AS key_value"))
         .agg(
             F.expr("sum(was) AS rows_before"),
             F.expr("sum(now) AS rows_after"),

@@ -118,7 +118,8 @@ class LandingArea:
         # A scan has no row for a file without bytes, which must still count as delivered.
         names = pa.table({"location": pa.array(scan.inputFiles(), pa.string())})
         files = self.spark.createDataFrame(names).select(self._relative("location"))
-        return named_feed_files(files.join(self.versions_in(scan), "file_path", "left")).withColumns(
+        versions = files.join(self.versions_in(scan), "file_path", "left")
+        return named_feed_files(versions).withColumns(
             {
                 "size_bytes": F.expr("coalesce(size_bytes, 0)"),
                 "modified_at": F.expr("coalesce(modified_at, timestamp_seconds(0))"),
@@ -133,7 +134,8 @@ class LandingArea:
 
     def versions_in(self, scan: DataFrame) -> DataFrame:
         """The ``FILE_VERSION`` of each file in a ``binaryFile`` scan or stream of this area."""
-        return scan.select(self.scanned_file_path(), "length", "modificationTime").toDF(*FILE_VERSION)
+        versions = scan.select(self.scanned_file_path(), "length", "modificationTime")
+        return versions.toDF(*FILE_VERSION)
 
     def holds(self, file: FeedFile) -> bool:
         return (self.root / file.file_path).exists()
@@ -148,7 +150,7 @@ class LandingArea:
     def archive(self, files: Sequence[FeedFile], archive: Location) -> None:
         """Move loaded files to the same place under ``archive``, with the suffix ``.backup``.
 
-        Repeating this is harmless. An older backup of that name is kept beside it, under a longer one.
+        Repeating this is harmless. An older backup of that name is kept under a longer one.
         """
 
         def move(file: FeedFile) -> None:
@@ -162,7 +164,7 @@ class LandingArea:
         concurrently(move, files)
 
     def backups(self) -> DataFrame:
-        """Taking this as an archive: the original ``file_path`` and the ``content`` of each backup."""
+        """Taking this as an archive: each backup's original ``file_path`` and its ``content``."""
         files = self._scan().select(self.scanned_file_path(), "content")
         return files.where(F.col("file_path").endswith(ARCHIVE_SUFFIX)).selectExpr(
             f"left(file_path, length(file_path) - {len(ARCHIVE_SUFFIX)}) AS file_path", "content"

@@ -59,7 +59,8 @@ def start_ingest(
         if not files:
             return False
         content = read_transactions(area, files)
-        readable, refused = (pending.join(content.unreadable, "file_path", how) for how in ("anti", "semi"))
+        readable = pending.join(content.unreadable, "file_path", "anti")
+        refused = pending.join(content.unreadable, "file_path", "semi")
         in_parallel(
             spark,
             lambda: update.append(INGESTED_LINES, content.rows),

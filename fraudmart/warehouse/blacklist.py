@@ -40,7 +40,7 @@ def upsert_blacklist(update: Update, feed: DataFrame) -> None:
 
 
 def withdraw_entries(update: Update, withdrawn: DataFrame, others: DataFrame) -> None:
-    """Undo some feed rows, by deriving their passports anew from the ``others`` that were merged."""
+    """Undo some feed rows, by deriving their passports anew from the merged ``others``."""
     passports = withdrawn.select("passport").distinct()
     unaffected = update.read(tables.BLACKLIST).join(
         passports.toDF("passport_num"), "passport_num", "anti"

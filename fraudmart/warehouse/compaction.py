@@ -11,6 +11,7 @@ from fraudmart.warehouse.store import State, Update, Warehouse, day_of
 from fraudmart.warehouse.tables import Table
 
 TARGET_FILE_BYTES = 256 << 20
+_BYTES_PER_TASK = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def compact(
@@ -27,7 +28,7 @@ def compact(
     update = warehouse.begin()
     before = dict(update.folders)
     jobs = [partial(_merge_files, update, table, target_bytes) for table in chosen]
-    with overriding(warehouse.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", target_bytes):
+    with overriding(warehouse.spark, _BYTES_PER_TASK, target_bytes):
         in_parallel(warehouse.spark, *jobs)
     if update.folders != before:
         update.commit()

@@ -115,8 +115,8 @@ def withdraw_batch(update: Update, day: date) -> None:
     remaining = update.read(tables.TRANSACTIONS, touched).where(is_other)
     _noting_deliveries(update, update.replace_days(tables.TRANSACTIONS, remaining, touched))
     ids = withdrawn.select("transaction_id")
-    unaffected, freed = (skew_join(quarantined, ids, "transaction_id", how) for how in ("anti", "semi"))
-    update.replace(tables.REJECTED_TRANSACTIONS, unaffected)
+    freed = skew_join(quarantined, ids, "transaction_id", "semi")
+    update.replace(tables.REJECTED_TRANSACTIONS, skew_join(quarantined, ids, ids.columns, "anti"))
     append_transactions(update, materialize(freed.drop("reason", "kept_row_id")))
 
 
@@ -142,9 +142,9 @@ def offered_before(state: State, batch: DataFrame) -> tuple[DataFrame, DataFrame
         "min(batch_date)", "min(transaction_id)", "max(transaction_id)", "count(*)"
     ).first()
     in_range = F.col("transaction_id").between(lowest_id, highest_id)
-    stored = state.read(tables.TRANSACTIONS).where(in_range)
+    stored = state.read(tables.TRANSACTIONS).select("transaction_id", *DELIVERY_ORDER)
     return (
-        possibly_among(stored.select("transaction_id", *DELIVERY_ORDER), batch, "transaction_id", size),
+        possibly_among(stored.where(in_range), batch, "transaction_id", size),
         state.read(tables.REJECTED_TRANSACTIONS).where(F.col("batch_date") >= first_batch),
     )
 

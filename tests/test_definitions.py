@@ -6,6 +6,7 @@ import pytest
 
 from fraudmart.catalog import named_queries
 from fraudmart.definitions import sql_definition
+from fraudmart.streaming import queries as streams
 from tests.support.tables import bag, run_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if sql_definition(query)}
@@ -40,3 +41,16 @@ def test_query_matches_its_statement(name, tables, results, request):
     columns, rows = run_sql(request.getfixturevalue(tables), sql_definition(QUERIES[name]))
     assert rows, "the tables do not exercise this query"
     assert results[name, tables].result() == (columns, bag(rows))
+
+
+def test_streams_give_the_same_with_one_micro_batch_and_restart_per_day(
+    spark, odd_tables, monkeypatch
+):
+    def is_wrong(name):
+        _, rows = run_sql(odd_tables, sql_definition(QUERIES[name]))
+        return bag(QUERIES[name](spark, str(odd_tables))) != bag(rows)
+
+    monkeypatch.setattr(streams, "arrivals", lambda days: [[day] for day in days])
+    names = [name for name in QUERIES if name.startswith("stream_")]
+    with ThreadPoolExecutor(4) as pool:
+        assert dict(zip(names, pool.map(is_wrong, names))) == dict.fromkeys(names, False)

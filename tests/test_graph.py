@@ -57,7 +57,8 @@ def test_nearest_source_is_the_smallest_of_the_closest(spark, edges):
 def test_a_long_chain_takes_far_fewer_joins_than_hops(spark, monkeypatch):
     monkeypatch.setattr(graph, "skew_join", Mock(wraps=graph.skew_join))
     unreachable_ring = [*range(2000, 2007), 2000]
-    links = frame(spark, "node int, neighbour int", [*pairwise(range(1000)), *pairwise(unreachable_ring)])
+    pairs = [*pairwise(range(1000)), *pairwise(unreachable_ring)]
+    links = frame(spark, "node int, neighbour int", pairs)
     found = graph.nearest_sources(
         graph.both_ways(links).selectExpr("*", "1 AS cost"), frame(spark, "node int", [(0,)])
     )

@@ -47,7 +47,7 @@ def test_a_rule_reads_only_what_it_needs(spark, odd_tables, plan_of):
     assert "amount" not in plan and "date_of_birth" not in plan
 
 
-def test_one_day_is_read_by_its_time_range_and_still_loses_to_earlier_rows(spark, tmp_path, plan_of):
+def test_one_day_is_read_by_its_time_range_yet_loses_to_earlier_rows(spark, tmp_path, plan_of):
     earlier = [operation(1, at("10:00")), operation(2, None, batch_date=day(1))]
     that_day = [operation(n, at("10:00", 2), row_id=10 + n) for n in (1, 2, 3)]
     later = [operation(3, at("10:00", 3))]

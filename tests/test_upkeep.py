@@ -60,7 +60,7 @@ def test_a_withdrawn_day_is_as_if_never_delivered_and_shows_in_a_reconciliation(
     }
 
 
-def test_compaction_keeps_all_rows_and_frees_only_what_this_run_wrote(spark, warehouse, monkeypatch):
+def test_compaction_keeps_all_rows_and_frees_only_this_runs_writes(spark, warehouse, monkeypatch):
     def add(store, number):
         rows = frame(spark, NOTES.schema, [(str(number), d) for d in (None, day(0), day(number))])
         with store.updating() as update:

@@ -88,7 +88,7 @@ example(
         (day(1), None, None, 1, 100, None),
     ],
     transaction_feed=[
-        *(operation(n, moment, batch_date=day(1)) for n, moment in enumerate([ten(1), ten(2), None])),
+        *(operation(n, time, batch_date=day(1)) for n, time in enumerate([ten(1), ten(2), None])),
         operation(3, ten(1), batch_date=day(2)) | NO_AMOUNT,
         operation(4, ten(2), transaction_id="T000"),
     ],
@@ -123,7 +123,8 @@ example(
         ("T005", "0", "A", "PAY", 100, ten(1), "T004", ten(1), "POS", False),
     ],
     transaction_feed=[
-        *(operation(n, at(t), oper_type="PAY") for n, t in enumerate(["10:00", "10:05", "10:10:01"])),
+        *(operation(n, at(f"10:0{5 * n}"), oper_type="PAY") for n in (0, 1)),
+        operation(2, at("10:10:01"), oper_type="PAY"),
         decline(3, at("10:10:02"), oper_type="PAY"),
         *(operation(n, ten(1), card_num="0", oper_type="PAY") for n in (4, 5)),
     ],
@@ -168,7 +169,8 @@ example(
     "landing_delivery_check",
     [
         ("", day(1), "transactions", True, 0, False, False),
-        *(("", day(1), feed, False, None, False, False) for feed in ("terminals", "passport_blacklist")),
+        ("", day(1), "terminals", False, None, False, False),
+        ("", day(1), "passport_blacklist", False, None, False, False),
         ("", day(2), "transactions", True, 1, True, False),
         ("", day(2), "terminals", True, 2, True, False),
         ("", day(2), "passport_blacklist", True, 3, True, False),
@@ -300,7 +302,7 @@ example(
     transaction_feed=[
         operation(1, at("00:10")),
         decline(2, at("23:50")),
-        *(operation(n, at("00:10", 2), card_num=card) for n, card in enumerate(["X", "X", None], 3)),
+        *(operation(n, at("00:10", 2), card_num=c) for n, c in enumerate(["X", "X", None], 3)),
     ],
 )
 example(
