@@ -14,7 +14,7 @@ from fraudmart.llm.mixing import mix_sources
 from fraudmart.llm.near_duplicates import drop_near_duplicates
 from fraudmart.llm.secret_scan import redact_secrets
 from fraudmart.llm.toxicity import drop_toxic
-from fraudmart.scratch import materialize
+from fraudmart.scratch import scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +52,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The folder's documents after all stages. Each stage's result is stored in the shared folder."""
+    """The folder's documents after all stages.
+
+    Each stage's result is stored in the shared checkpoint folder, and its working tables are freed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(str(result))
+        docs = spark.read.parquet(result.pattern)
     return docs
 
 
