@@ -166,10 +166,6 @@ class Page:
 
         If the voted container is on the page but empty, the page has no article.
         """
-
-        def votes_for(paths: tuple[str, str]) -> int:
-            return sum(votes.get(path, 0) for path in paths)
-
         best = self.best_container()
         if not best:
             return ""
@@ -177,13 +173,14 @@ class Page:
         def standing(paths: tuple[str, str]) -> tuple[int, int]:
             """The general path decides. Among its containers, the page's own prose has a say."""
             prose = sum(element.weight() * element.prose for element in self._alike[paths])
-            return votes.get(paths[1], 0), votes_for(paths) * prose
+            exact, general = (votes.get(path, 0) for path in paths)
+            return general, (exact + general) * prose
 
         others = (paths for paths, alike in self._alike.items() if alike[0].parent)
         chosen = max([best.paths(), *others], key=standing)
-        if votes and not (votes_for(chosen) or best.is_article):
-            if any(votes_for(element.paths()) for element in self._empty_containers):
-                return ""
+        emptied = (votes.get(element.paths()[1], 0) for element in self._empty_containers)
+        if not best.is_article and max(emptied, default=0) > standing(chosen)[0]:
+            return ""
         places = (n for element in self._alike[chosen] for n in range(element.start, element.end))
         return "\n".join(self._blocks[n][0] for n in sorted(places) if self._is_content[n])
 

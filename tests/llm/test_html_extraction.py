@@ -88,7 +88,9 @@ def test_a_host_outvotes_a_page_whose_unmarked_comments_are_longer(spark):
     pages = frame(spark, PAGES, rows)
     texts = dict(extract_main_text(pages).select("page_id", "text").collect())
     assert texts == {n: f"{ONE}\n{TWO}" for n in range(9)} | {7: OTHER, 9: ""}
-    assert dict(winning_paths(pages).collect()) == {"blog.test": {"~body/div.k": 6}}
+    assert dict(winning_paths(pages).collect()) == {
+        "blog.test": {"~body/div.k": 6, "~body/div.q": 2, "body/div.q": 2}
+    }
 
 
 def test_nulls_repeats_empty_tables_and_clashing_columns(spark):
