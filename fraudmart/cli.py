@@ -15,6 +15,8 @@ from fraudmart.plans.reconciliation import EXCEPTIONS, reconcile
 from fraudmart.plans.reporting import rebuild_report, reported_days, restate_report, stale_days
 from fraudmart.plans.rollback import withdraw_deliveries
 from fraudmart.session import build_session
+from fraudmart.streaming import activity, alerts, ingest
+from fraudmart.warehouse import tables
 from fraudmart.warehouse.compaction import TARGET_FILE_BYTES, compact
 from fraudmart.warehouse.errors import LoadRefused
 from fraudmart.warehouse.store import Warehouse
@@ -119,7 +121,8 @@ def _reconcile(options: argparse.Namespace) -> int:
 
 def _compact(options: argparse.Namespace) -> None:
     """Merge each table's small files, and list the folders that are no longer needed."""
-    unused = compact(_existing(options.warehouse), options.file_megabytes << 20)
+    chosen = tables.ALL + tables.declared_in(vars(activity) | vars(alerts) | vars(ingest))
+    unused = compact(_existing(options.warehouse), options.file_megabytes << 20, chosen)
     print("Unused folders:", *unused, sep="\n")
 
 

@@ -17,12 +17,12 @@ from fraudmart.functions.clock import date_array
 from fraudmart.operators.history import CLOSED_ON, OPENED_ON
 from fraudmart.scratch import scratch_scope
 from fraudmart.session import in_parallel
-from fraudmart.sources.feeds import Deliveries
+from fraudmart.sources.feeds import Deliveries, Feed
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.blacklist import upsert_blacklist
 from fraudmart.warehouse.errors import MissingFeed, OutOfOrderDelivery
 from fraudmart.warehouse.store import State, Update, Warehouse
-from fraudmart.warehouse.terminals import history_since, merge_terminals
+from fraudmart.warehouse.terminals import history_since, merge_terminals, replay_snapshots
 from fraudmart.warehouse.transactions import Appended, append_transactions, delivered_since
 
 logger = logging.getLogger(__name__)
@@ -118,8 +118,8 @@ def load_deliveries(
 ) -> Deliveries:
     """Stage, merge and log what is not loaded yet, as part of one update, and return that.
 
-    Each feed keeps its own progress, so one may lag behind the others. Within the transactions and
-    the terminals, a delivery that is older than a loaded one is refused.
+    Each feed keeps its own progress, so one may lag behind the others. Transactions older than
+    loaded ones are refused, and so is such a snapshot unless all later ones are given with it.
     """
     new = pending(update, deliveries)
     if not new.dates:
@@ -131,7 +131,7 @@ def load_deliveries(
         if audit:
             audit(new.transactions.dates, appended)
 
-    jobs = [partial(merge_terminals, update, new.terminals)]
+    jobs = [_terminals_job(update, deliveries.terminals, new.terminals)]
     if new.blacklist.dates:
         jobs.append(partial(upsert_blacklist, update, new.blacklist.rows))
     if new.transactions.dates and audit:
@@ -156,6 +156,14 @@ def log_days_since(update: Update, first_day: date) -> None:
     update.replace(tables.LOAD_LOG, log.coalesce(1))
 
 
+def _terminals_job(update: Update, delivered: Feed, new: Feed) -> Callable[[], None]:
+    applied, since = loaded_days(update, "terminals"), min(new.dates, default=date.max)
+    overtaking = {day for day in applied if day > since}
+    if overtaking and overtaking.issubset(delivered.dates):
+        return partial(replay_snapshots, update, delivered.on(applied + new.dates), since)
+    return partial(merge_terminals, update, new)
+
+
 def _check_order(state: State, new: Deliveries, strict: bool) -> None:
     loaded = loaded_days(state, "transactions")
     if loaded and new.transactions.dates and new.transactions.dates[0] < loaded[-1]:

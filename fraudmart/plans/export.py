@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.clock import date_array, time_text
 from fraudmart.paths import Location, OwnFolder, SharedPath, concurrently
+from fraudmart.plans.daily_load import withdrawn_days
 from fraudmart.plans.reporting import reported_days
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.store import State
@@ -39,9 +40,13 @@ def export_report(state: State, reports: Location, day: date) -> SharedPath:
 def refresh_exports(state: State, reports: Location) -> None:
     """Make sure that every run day has an export, and replace those whose rows have changed.
 
-    Exports that have been cleared from the old end of the folder are not made again.
+    Exports that have been cleared from the old end of the folder are not made again. That of a
+    withdrawn day goes to ``_replaced``.
     """
-    names = map(_EXPORT_NAME.fullmatch, SharedPath(state.spark, reports).names())
+    folder = SharedPath(state.spark, reports)
+    for day in withdrawn_days(state):
+        _set_aside(folder, day)
+    names = map(_EXPORT_NAME.fullmatch, folder.names())
     oldest = min((name[1] for name in names if name), default="")
     days = sorted(day for day in reported_days(state) if str(day) >= oldest)
 
@@ -66,11 +71,10 @@ def export_days(state: State, reports: Location, days: Sequence[date]) -> None:
     writer = lines.write.mode("append").partitionBy("day").option("maxRecordsPerFile", 0)
     writer.text(str(drafts), lineSep="\r\n")
     for day in sorted(days):
-        draft, target = drafts / f"day={day}", folder / export_name(day)
+        draft = drafts / f"day={day}"
         (draft / _ORIGIN).create_text(_origin(state, day))
-        if target.exists():
-            target.move_to(folder / "_replaced" / f"{export_name(day)}.{uuid.uuid4().hex}")
-        draft.move_to(target)
+        _set_aside(folder, day)
+        draft.move_to(folder / export_name(day))
     drafts.remove()
 
 
@@ -92,6 +96,12 @@ def read_export(spark: SparkSession, reports: Location, day: date) -> DataFrame:
     return read_exports(spark, reports, [day]).drop("export_name")
 
 
+def _set_aside(folder: SharedPath, day: date) -> None:
+    export = folder / export_name(day)
+    if export.exists():
+        export.move_to(folder / "_replaced" / f"{export_name(day)}.{uuid.uuid4().hex}")
+
+
 def _folders_up_to(state: State, day: date) -> list[str]:
     return state.partitions(tables.REPORT, (d for d in state.days(tables.REPORT) if d <= day))
 

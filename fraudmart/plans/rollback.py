@@ -22,7 +22,7 @@ from fraudmart.warehouse.blacklist import withdraw_entries
 from fraudmart.warehouse.errors import MissingFeed
 from fraudmart.warehouse.store import State, Update, Warehouse
 from fraudmart.warehouse.tables import Table
-from fraudmart.warehouse.terminals import withdraw_snapshot
+from fraudmart.warehouse.terminals import replay_snapshots
 from fraudmart.warehouse.transactions import withdraw_batch
 
 _KEYS = {
@@ -72,7 +72,7 @@ def _undo(update: Update, deliveries: Deliveries, name: str, day: date) -> None:
     elif lacking := sorted({day, *remaining} - set(feed.dates)):
         raise MissingFeed(f"The {name} of {lacking[0]} must be at hand to withdraw {day}")
     elif name == "terminals":
-        withdraw_snapshot(update, day, others)
+        replay_snapshots(update, others, since=day)
     else:
         withdraw_entries(update, feed.on([day]).rows, others.rows)
     if day > max(remaining, default=date.min):

@@ -76,6 +76,7 @@ class Warehouse:
         unused = set(self.latest().unused_folders())
         for folder in self._own_writes:
             folder.remove_parts(lambda part: str(part) in unused)
+        self._own_writes[:] = filter(OwnFolder.exists, self._own_writes)
 
 
 class State:

@@ -22,6 +22,11 @@ class Table:
         return schemas.column_names(self.schema)
 
 
+def declared_in(namespace: dict) -> tuple[Table, ...]:
+    """The tables among a module's names."""
+    return tuple(value for value in namespace.values() if isinstance(value, Table))
+
+
 CARDS = Table("bank_cards", schemas.CARDS)
 ACCOUNTS = Table("bank_accounts", schemas.ACCOUNTS)
 CLIENTS = Table("bank_clients", schemas.CLIENTS)
@@ -100,4 +105,4 @@ LOADED_FILES = Table(
        size_bytes bigint, modified_at timestamp""",
 )
 
-ALL = tuple(value for value in list(globals().values()) if isinstance(value, Table))
+ALL = declared_in(globals())

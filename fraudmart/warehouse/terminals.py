@@ -65,15 +65,16 @@ def merge_terminals(update: Update, snapshots: Feed, null_safe: bool = False) ->
     update.progress[_LAST_SNAPSHOT] = str(new.dates[-1])
 
 
-def withdraw_snapshot(update: Update, day: date, others: Feed) -> None:
-    """Undo the snapshot of ``day``, given the ``others`` that have been applied."""
-    touched = _partitions_since(update, day - timedelta(1))
-    before = rewound(update.read(tables.TERMINAL_HISTORY, touched), day)
-    history = history_of(others.during([day, date.max]), before)
-    update.replace_days(tables.TERMINAL_HISTORY, history, touched)
-    rejected = update.read(tables.REJECTED_TERMINALS)
-    update.replace(tables.REJECTED_TERMINALS, rejected.where(f"batch_date <> DATE '{day}'"))
-    update.progress[_LAST_SNAPSHOT] = str(max(others.dates, default=""))
+def replay_snapshots(update: Update, snapshots: Feed, since: date) -> None:
+    """Undo the snapshots from a date on and apply these instead, with one more or one less."""
+    replayed = snapshots.during([since, date.max])
+    touched = _partitions_since(update, since - timedelta(1))
+    before = rewound(update.read(tables.TERMINAL_HISTORY, touched), since)
+    update.replace_days(tables.TERMINAL_HISTORY, history_of(replayed, before), touched)
+    earlier = update.read(tables.REJECTED_TERMINALS).where(f"batch_date < DATE '{since}'")
+    rejected = rejected_terminals(replayed.rows).select(earlier.columns)
+    update.replace(tables.REJECTED_TERMINALS, earlier.union(rejected))
+    update.progress[_LAST_SNAPSHOT] = str(max(snapshots.dates, default=""))
 
 
 def history_since(state: State, day: date) -> DataFrame:

@@ -141,6 +141,17 @@ def test_a_skipped_day_cannot_be_loaded_afterwards(spark, warehouse, tmp_path):
         run_daily_load(warehouse, deliveries)
 
 
+def test_an_overtaken_snapshot_and_blacklist_are_fitted_in(spark, warehouse, tmp_path):
+    deliveries, in_order = two_days(spark, tmp_path), Warehouse(spark, tmp_path / "in order")
+    run_daily_cycle(in_order, deliveries, tmp_path / "exports", tmp_path)
+    second_day = deliveries.without([day(1)])
+    at_first = Deliveries(deliveries.transactions, second_day.terminals, second_day.blacklist)
+    for arrived in (at_first, deliveries):
+        run_daily_cycle(warehouse, arrived, tmp_path / "reports", tmp_path)
+    assert main(["compact", f"--warehouse={warehouse.root}"]) == 0
+    assert stored(warehouse) == stored(in_order)
+
+
 def test_an_export_keeps_the_dialect_and_replaces_only_its_own_date(spark, warehouse, tmp_path):
     def store(*rows):
         warehouse.replace({tables.REPORT: frame(spark, tables.REPORT.schema, rows)})

@@ -48,6 +48,7 @@ def test_a_withdrawn_day_is_as_if_never_delivered_and_shows_in_a_reconciliation(
         [("T002", 1, 1), ("T003", 1, 0), ("P1", 1, 1), ("P9", 1, 0), ("A", 3, 1)]
         + [(str(day(2)), 2, 0), (str(day(3)), 0, 2)]
     )
+    assert {path.stem for path in reports.glob("*.csv")} == {f"report_{day(n)}" for n in (1, 3)}
 
     assert not any(withdraw_deliveries(warehouse, deliveries, day(n)) for n in (2, 9))
     assert run_daily_cycle(warehouse, deliveries, reports) == []
