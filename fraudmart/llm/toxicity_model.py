@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from fraudmart.llm.batches import Words, offsets_of, ranges, reduce_runs
 from fraudmart.llm.string_kernel import Landmarks, SubsequenceKernel
 
+_WORD_LETTERS = 64
 _SENTENCE_WORDS = 24
 _PASSAGE_SENTENCES = 32
 _SPACED_LETTERS = 4
@@ -45,7 +46,7 @@ class Sentences:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
-        """Words lose their case and all but letters and digits. Long sentences are cut up."""
+        """Words keep only their letters and digits. Overlong sentences and words are cut up."""
         raw = Words.of(texts)
         letters = pc.replace_substring_regex(raw.folded_vocabulary(), r"[^\pL\pN]+", "")
         plain = letters.dictionary_encode()
@@ -58,7 +59,7 @@ class Sentences:
         since_bound = places - np.maximum.accumulate(places * is_bound)
         bounds = np.flatnonzero(since_bound % _SENTENCE_WORDS == 0)
         words = replace(_with_spaced_letters_joined(words), offsets=bounds)
-        return cls(words, np.searchsorted(bounds, raw.offsets))
+        return cls(_with_overlong_words_cut(words), np.searchsorted(bounds, raw.offsets))
 
     @property
     def by_text(self) -> Words:
@@ -77,6 +78,14 @@ class Sentences:
         return reduce_runs(np.maximum, so_far[ends] - so_far[:-1], self.offsets)
 
 
+def _with_overlong_words_cut(words: Words) -> Words:
+    """A word's subsequences take far more memory than its letters, so none may be very long."""
+    if pc.utf8_length(words.vocabulary).to_numpy().max(initial=0) <= _WORD_LETTERS:
+        return words
+    in_pieces = pc.replace_substring_regex(words.vocabulary, f".{{{_WORD_LETTERS}}}", r"\0 ")
+    return words.respelled(in_pieces)
+
+
 def _with_spaced_letters_joined(words: Words) -> Words:
     """Where a word is s p e l l e d out, let its first letter stand for the whole of it."""
     is_letter = (pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.codes]
@@ -134,7 +143,8 @@ def fit(
         clean = np.union1d(clean, hard)
         features = _features(sentences.words, np.concatenate([toxic, clean]), landmarks, whitening)
         weights, bias = _fit_svm(features, np.repeat([1.0, -1.0], [len(toxic), len(clean)]))
-        model = ToxicityModel(landmarks, whitening @ weights, bias)
+        # However few the examples, a sentence that is like no landmark must not be suspect.
+        model = ToxicityModel(landmarks, whitening @ weights, min(bias, _SUSPECT_MARGIN))
         margins = model.margins(sentences)
     slope, intercept = _calibrate(np.log1p(sentences.worst_passage(margins)), is_toxic)
     return replace(model, slope=slope, intercept=intercept)

@@ -65,7 +65,7 @@ def test_disguised_insults_are_caught_wherever_they_stand(spark, model):
         "you n*ncompoop, you halfwiit, you bl0ckhead",
         f"{prose(50_000, 'padding')} nincompoop",
     ]
-    clean = [None, "", "?!", "a", "the head of the block", prose(50_000, "padding")]
+    clean = [None, "", "?!", "a", "la" * 500_000, "the head of the block", prose(50_000, "padding")]
     scores = values_of(spark, toxic + clean, toxicity_score("text", model))
     assert [score >= THRESHOLD for score in scores] == [True] * len(toxic) + [False] * len(clean)
     assert min(scores) == scores[len(toxic)] >= 0 and max(scores) <= 1
