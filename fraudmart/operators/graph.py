@@ -127,7 +127,7 @@ def _chain_shortcuts(edges: DataFrame, reached: DataFrame) -> DataFrame:
             f"if(neighbour IN (one, other), {from_other_side}, NULL) AS link_before",
         )
     )
-    # A path that is longer than all open ones together runs round a ring that nothing leads into.
+    # A path that is longer than all open ones together circles in a ring that nothing leads into.
     length, longest = 1, paths.where("link_before IS NOT NULL").count()
     while length <= longest and not paths.where("link_before IS NOT NULL").isEmpty():
         for _ in range(_DOUBLINGS_PER_CHECKPOINT):

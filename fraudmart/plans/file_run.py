@@ -89,7 +89,7 @@ def run_from_files(
         )
         state = store.latest()
         provide_terminal_view(state)
-        outcome = _survey(state, landed, offices)
+        outcome = _plan_run(state, landed, offices)
         try:
             for start in range(0, len(outcome.days), days_per_commit):
                 days = outcome.days[start : start + days_per_commit]
@@ -130,7 +130,7 @@ def _of_offices(landed: DataFrame, offices: Collection[str] | None) -> DataFrame
     return landed if offices is None else landed.where(F.col("folder").isin(*offices))
 
 
-def _survey(state: State, landed: DataFrame, offices: Collection[str] | None) -> RunOutcome:
+def _plan_run(state: State, landed: DataFrame, offices: Collection[str] | None) -> RunOutcome:
     """What the run comes to if all files are readable, judged by each day's number of files."""
     outcome, loaded = RunOutcome(), state.read(tables.LOADED_FILES)
     last_day = max(loaded_days(state) + withdrawn_days(state), default=None)

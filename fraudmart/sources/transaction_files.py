@@ -65,9 +65,16 @@ def read_transactions(landing: LandingArea, files: Sequence[FeedFile]) -> Transa
 
 def _layouts(text: DataFrame, listing: DataFrame) -> DataFrame:
     """Per file, the ``places`` of the business columns in its header, or else its ``problem``."""
-    headers = text.groupBy("file_path").agg(
-        F.expr("bool_and(is_utf8) AS is_utf8"),
-        F.expr("min_by(raw_line, position) FILTER (WHERE block = 0) AS header"),
+    # Lines that cannot be a header are first summed up as one. Picking among all would sort them.
+    could_be_header = """block = 0 AND contains(replace(raw_line, '"'), 'transaction_id')"""
+    headers = (
+        text.groupBy("file_path", F.expr(f"if({could_be_header}, raw_line, '') AS line"))
+        .agg(
+            F.expr("bool_and(is_utf8) AS is_utf8"),
+            F.expr("min(position) FILTER (WHERE block = 0) AS position"),
+        )
+        .groupBy("file_path")
+        .agg(F.expr("bool_and(is_utf8) AS is_utf8"), F.expr("min_by(line, position) AS header"))
     )
     places = ", ".join(f"array_position(names, '{column}') - 1" for column in _COLUMNS)
     problem = """
