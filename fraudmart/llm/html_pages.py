@@ -1,207 +1,55 @@
-"""One HTML page as blocks of text in nested containers, and how much prose each container holds."""
+"""Choosing the container that holds a page's article, with or without its host's votes."""
 
-import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 from functools import cached_property
-from html import unescape
 
-_TAG = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*>?"""
-    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
-    re.DOTALL,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-# No character has such a number, and Python refuses to parse the longest of them.
-_OVERLONG_NUMBER = re.compile(r"&#[0-9]{32,};?")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Classes such as "has-sidebar" or "tag-social" describe an element without saying what it is.
-_DESCRIBING = re.compile(r"(?:has|no|with|without|is|tag|category|topic)[-_]|.*[-_]with[-_]")
-
-_RAW_TEXT_ENDS = {
-    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
-    for tag in "script style title textarea noscript iframe noembed noframes".split()
-}
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | {"p"}
-_CONTAINERS = set("article main section div td center form nav header footer aside".split())
-_DIVISIONS = {"div", "table", "tr", "td"}
-_BLOCKS = _CONTAINERS | _HEADINGS | set(
-    "p ul ol li dl dt dd table tr th caption blockquote pre figure figcaption address details"
-    " summary fieldset hgroup menu dialog br hr".split()
-)
-# The open elements that a start tag closes, since their end tags are optional.
-_CLOSES = {
-    "li": {"p", "li"},
-    "dt": {"p", "dt", "dd"},
-    "dd": {"p", "dt", "dd"},
-    "td": {"p", "td", "th"},
-    "th": {"p", "td", "th"},
-    "tr": {"p", "td", "th", "tr"},
-}
-_FURNITURE_TAGS = set(
-    "nav header footer aside menu dialog form button select label template svg canvas video audio"
-    " object".split()
-)
-_FURNITURE_ROLES = set(
-    "navigation banner contentinfo complementary search form menu menubar dialog alertdialog"
-    " alert".split()
-)
-_COMMENT_NAMES = set("comment comments commentlist reply replies respond responses disqus".split())
-_FURNITURE_NAMES = _COMMENT_NAMES | set(
-    "nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs pagination pager"
-    " header masthead footer copyright sidebar aside widget ad ads adv advert adverts advertisement"
-    " advertising adsense adsbygoogle sponsor sponsored promo banner cookie cookies consent gdpr"
-    " notice popup modal newsletter subscribe signup login share sharing social related"
-    " recommended trending".split()
-)
-_ARTICLE_NAMES = set("article entry post story".split())
-# A container that opens with one of these says what it is, whatever its class.
-_FURNITURE_HEADING = re.compile(
-    r"(?:\d+ |reader )?(?:comments?|replies|kommentare|commentaires|comentarios"
-    r"|leave a (?:reply|comment)|related (?:articles|posts|stories)"
-    r"|advertisement|sponsored|anzeige|publicité|publicidad)[\W\d]*",
-    re.IGNORECASE,
-)
-# Browsers also stop nesting somewhere. Deeper elements' text goes to the deepest open one.
-_MAX_DEPTH = 256
-_MENU_LINKS, _MENU_LINK_SHARE = 3, 0.75
-
-
-@dataclass(eq=False, slots=True)
-class Element:
-    """An element, the range of the page's blocks that it holds, and totals over them."""
-
-    tag: str
-    parent: "Element | None"
-    start: int
-    end: int = 0
-    place: int = 0
-    divisions: int = 0
-    names: tuple[str, ...] = ()
-    is_article: bool = False
-    is_furniture: bool = False
-    may_be_wrapper: bool = False
-    holds_title: bool = False
-    has_paragraphs: bool = False
-    prose: int = 0
-    linked: int = 0
-    links: int = 0
-
-    @property
-    def is_container(self) -> bool:
-        """An unnamed ``div`` around a single block is a paragraph, not a container."""
-        is_bare = self.tag == "div" and not self.names and self.end - self.start == 1
-        return self.tag in _CONTAINERS and not is_bare
-
-    @property
-    def step(self) -> tuple[str, ...]:
-        """The tag and its names. Unnamed divisions are told apart by their place in the parent."""
-        return self.tag, *(self.names or [str(self.place)] * (self.place > 0))
-
-    def ancestry(self) -> Iterator["Element"]:
-        element = self
-        while element:
-            yield element
-            element = element.parent
-
-    def weight(self) -> int:
-        """Prose counts for more inside an article or ``main``, and next to the title."""
-        around = list(self.ancestry())
-        in_article = any(element.is_article for element in around)
-        in_main = any(element.tag == "main" for element in around)
-        return 1 + 4 * in_article + in_main + 2 * (self.holds_title and len(around) > 1)
-
-    def paths(self) -> tuple[str, str]:
-        """The tag-class path, and its general form: first names only, and any digits alike."""
-        steps = [element.step for element in self.ancestry()][::-1]
-        general = re.sub(r"\d+", "0", "/".join(".".join(step[:2]) for step in steps))
-        return "/".join(map(".".join, steps)), f"~{general}"
+from fraudmart.llm.html_tree import Element, Tree
 
 
 class Page:
-    """A parsed page. Broken markup is closed as a browser would, roughly, and in linear time."""
+    """A page's containers, scored by their prose. Those that share a path count together."""
 
     def __init__(self, html: str):
-        self.body = Element("body", None, 0)
-        self._blocks: list[tuple[str, int, Element]] = []
-        self._suspects: list[Element] = []
-        self._empty_containers: list[Element] = []
-        self._open = [self.body]
-        self._open_tags = Counter()
-        self._pieces: list[str] = []
-        self._linked = self._muted = 0
-
-        place = 0
-        while found := _TAG.search(html, place):
-            self._add_text(html[place : found.start()])
-            place = found.end()
-            is_end, tag, attributes = found.groups("")
-            tag = tag.lower()
-            if is_end:
-                self._end_tag(tag)
-            elif tag in _RAW_TEXT_ENDS and not attributes.endswith("/"):
-                place = _RAW_TEXT_ENDS[tag].search(html, place).end()
-            elif tag not in ("", "html", "head", "body"):
-                self._start_tag(tag, attributes)
-        self._add_text(html[place:])
-        self._end_block()
-        while self._open:
-            self._close()
+        self._tree = Tree(html)
 
     def best_container(self) -> Element | None:
         """Where the page by itself suggests that its article is; None if it has no prose."""
 
         def score(alike: list[Element]) -> int:
-            return alike[0].weight() * sum(self._own_prose[element] for element in alike)
+            return _weight(alike[0]) * sum(self._own_prose[element] for element in alike)
 
         best = max(self._alike.values(), key=score, default=None)
-        return best and self._widened(best[0])
+        return best and _widened(best[0])
 
     def main_text(self, votes: Mapping[str, int]) -> str:
         """The blocks of the container whose paths have most ``votes``, or else of the best one.
 
         If the voted container is on the page but empty, the page has no article.
         """
-        best = self.best_container()
+        tree, best = self._tree, self.best_container()
         if not best:
             return ""
 
         def standing(paths: tuple[str, str]) -> tuple[int, int]:
             """The general path decides. Among its containers, the page's own prose has a say."""
-            prose = sum(element.weight() * element.prose for element in self._alike[paths])
+            prose = sum(_weight(element) * element.prose for element in self._alike[paths])
             exact, general = (votes.get(path, 0) for path in paths)
             return general, (exact + general) * prose
 
         others = (paths for paths, alike in self._alike.items() if alike[0].parent)
         chosen = max([best.paths(), *others], key=standing)
-        emptied = (votes.get(element.paths()[1], 0) for element in self._empty_containers)
+        emptied = (votes.get(element.paths()[1], 0) for element in tree.empty_containers)
         if not best.is_article and max(emptied, default=0) > standing(chosen)[0]:
             return ""
         places = (n for element in self._alike[chosen] for n in range(element.start, element.end))
-        return "\n".join(self._blocks[n][0] for n in sorted(places) if self._is_content[n])
-
-    @cached_property
-    def _is_content(self) -> list[bool]:
-        """For each block, whether it lies outside all furniture.
-
-        A form, or an element named like furniture, is spared if it wraps the title and most prose.
-        """
-        is_content = [True] * len(self._blocks)
-        for element in self._suspects:
-            wraps = element.holds_title and element.prose > max(self.body.prose * 0.6, 80)
-            if not (element.may_be_wrapper and wraps):
-                is_content[element.start : element.end] = [False] * (element.end - element.start)
-        return is_content
+        return "\n".join(tree.blocks[n].text for n in sorted(places) if tree.is_content[n])
 
     @cached_property
     def _own_prose(self) -> Counter:
         """The unlinked characters of content that lie in each container and in no deeper one."""
         totals = Counter()
-        for (_, prose, element), is_content in zip(self._blocks, self._is_content):
+        for (_, prose, element), is_content in zip(self._tree.blocks, self._tree.is_content):
             if is_content:
                 while element.parent and not element.is_container:
                     element = element.parent
@@ -220,117 +68,23 @@ class Page:
                 groups[element.paths()].append(element)
         return groups
 
-    def _widened(self, container: Element) -> Element:
-        """The article around the container, or the parents that add headings or paragraphs."""
-        articles = [element for element in container.ancestry() if element.is_article]
-        if articles:
-            return articles[-1]
-        for parent in container.ancestry():
-            if parent is not container and parent.is_container:
-                if container.holds_title or not parent.has_paragraphs:
-                    break
-                container = parent
-        return container
-
-    def _add_text(self, text: str) -> None:
-        if text and not self._muted:
-            self._pieces.append(unescape(_OVERLONG_NUMBER.sub("\ufffd", text)))
-            if self._open_tags["a"]:
-                self._linked += len(self._pieces[-1].strip())
-
-    def _end_block(self) -> None:
-        if self._pieces:
-            text = " ".join("".join(self._pieces).split())
-            if text:
-                element, linked = self._open[-1], min(self._linked, len(text))
-                element.prose += len(text) - linked
-                element.linked += linked
-                self._blocks.append((text, len(text) - linked, element))
-            self._pieces, self._linked = [], 0
-
-    def _start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS:
-            self._end_block()
-            while tag != "br" and (block := self._open_block().tag) in _CLOSES.get(tag, {"p"}):
-                self._end_tag(block)
-        elif tag == "a":
-            self._end_tag("a")
-        closes_itself = attributes.endswith("/") and tag != "a" and tag not in _BLOCKS
-        if tag in _VOID or closes_itself or len(self._open) >= _MAX_DEPTH:
-            return
-
-        element = Element(tag, self._open_block(), len(self._blocks))
-        if tag in _DIVISIONS:
-            element.place = element.parent.divisions = element.parent.divisions + 1
-        element.is_article, element.holds_title = tag == "article", tag in ("h1", "main", "article")
-        heads_article = tag == "header" and self._open_tags["article"]
-        element.is_furniture = tag in _FURNITURE_TAGS and not heads_article
-        element.may_be_wrapper = tag == "form"
-        if attributes and tag != "a":
-            self._read_attributes(element, attributes)
-        self._muted += element.is_furniture and tag not in _BLOCKS
-        self._open.append(element)
-        self._open_tags[tag] += 1
-
-    def _read_attributes(self, element: Element, attributes: str) -> None:
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        element.names = (*values.get("class", "").split(), *values.get("id", "").split())
-        element.is_article |= values.get("itemprop") == "articleBody"
-        is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
-        if is_hidden or values.get("role") in _FURNITURE_ROLES:
-            element.is_furniture, element.may_be_wrapper = True, False
-        # Headings are named after their words, and highlighted code has its own "comment" class.
-        in_code = self._open_tags["pre"] or self._open_tags["code"]
-        if element.is_furniture or in_code or element.tag in _HEADINGS or element.tag == "main":
-            return
-        naming = " ".join(name for name in element.names if not _DESCRIBING.match(name))
-        parts = {part.lower() for part in _NAME_PART.findall(naming)}
-        if parts & _ARTICLE_NAMES:
-            parts.discard("header")
-        element.is_furniture = bool(parts & _FURNITURE_NAMES)
-        element.may_be_wrapper = not parts & _COMMENT_NAMES
-
-    def _open_block(self) -> Element:
-        element = self._open[-1]
-        return element if element.tag in _BLOCKS else element.parent or element
-
-    def _end_tag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_block()
-        if not self._open_tags[tag]:
-            return
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                while len(self._open) > depth:
-                    self._close()
-                return
-            if tag not in _BLOCKS and self._open[depth].tag in _CONTAINERS:
-                return
 
-    def _close(self) -> None:
-        element = self._open.pop()
-        self._open_tags[element.tag] -= 1
-        self._muted -= element.is_furniture and element.tag not in _BLOCKS
-        element.end = len(self._blocks)
-        if element.start < element.end and element.is_container and not element.holds_title:
-            opening, _, holder = self._blocks[element.start]
-            is_own = holder is element or (holder.tag in _HEADINGS and holder.parent is element)
-            if is_own and _FURNITURE_HEADING.fullmatch(opening):
-                element.is_furniture, element.may_be_wrapper = True, False
-        is_menu = (
-            element.links >= _MENU_LINKS
-            and element.linked > _MENU_LINK_SHARE * (element.linked + element.prose)
-            and not (element.holds_title or element.tag in ("p", "body"))
-        )
-        if element.is_furniture or is_menu:
-            self._suspects.append(element)
-        elif element.start == element.end and element.is_container:
-            self._empty_containers.append(element)
-        if parent := element.parent:
-            if not is_menu and (element.may_be_wrapper or not element.is_furniture):
-                parent.prose += element.prose
-                parent.holds_title |= element.holds_title
-            if not (is_menu or element.is_furniture):
-                parent.has_paragraphs |= element.tag in _PARAGRAPHS and element.prose > 0
-                parent.linked += element.linked
-                parent.links += element.links + (element.tag == "a")
+def _weight(container: Element) -> int:
+    """Prose counts for more inside an article or ``main``, and next to the title."""
+    around = list(container.ancestry())
+    in_article = any(element.is_article for element in around)
+    in_main = any(element.tag == "main" for element in around)
+    return 1 + 4 * in_article + in_main + 2 * (container.holds_title and len(around) > 1)
+
+
+def _widened(container: Element) -> Element:
+    """The article around the container, or the parents that add headings or paragraphs."""
+    articles = [element for element in container.ancestry() if element.is_article]
+    if articles:
+        return max(reversed(articles), key=lambda element: element.tag == "article")
+    for parent in container.ancestry():
+        if parent is not container and parent.is_container:
+            if container.holds_title or not parent.has_paragraphs:
+                break
+            container = parent
+    return container

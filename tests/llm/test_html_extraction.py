@@ -28,7 +28,8 @@ MENU = "<ul>" + "<li><a href='/'>Section</a>" * 5 + "</ul>"
         f"<article>{BODY}<section class='userComments'><article>{OTHER}</article></section>",
         f"<div class=k>{BODY}<div class=q><h3>2 Comments</h3><p>{OTHER}</p></div></div>",
         f"<article><p>{ONE}</p><div class='ad-slot'>Buy</div><aside>x</aside><p>{TWO}</article>",
-        f"<article>{BODY}<form><p>Sign up</p><input></form>{MENU}<p hidden>x</p></article>",
+        f"<div class=k>{BODY}<form><p>Sign up</p><input></form>{MENU}<p hidden>x</p></div>",
+        f"<div class=story><div class=lead>{ONE}</div><div class=rest><p>{TWO}</div></div><p>Legal",
         f"<article><section><p>{ONE}</p></section><div><div>{TWO}</div></div></article><p>Legal",
         f"<div id=all><div><p>Welcome</p></div><div>{BODY}</div><div><p>Imprint</p></div></div>",
         f"<div class=k><div><p>{ONE}</p></div><div><p>{TWO}</p></div></div><p>Imprint</p>",
@@ -49,9 +50,9 @@ def test_references_white_space_inline_markup_and_short_blocks():
     assert Page(page).main_text({}) == "A &amp; B\nxy z 😀 1 < 2\na\na"
 
 
-def test_an_articles_own_header_keeps_its_title():
-    page = f"<article><header><h1>Title</h1></header>{BODY}</article>"
-    assert Page(page).main_text({}) == f"Title\n{ONE}\n{TWO}"
+def test_an_article_keeps_its_own_header_and_lists_of_links():
+    page = f"<article><header><h1>Title</h1></header>{BODY}{MENU}</article>"
+    assert Page(page).main_text({}) == f"Title\n{ONE}\n{TWO}" + "\nSection" * 5
 
 
 def test_unnamed_containers_are_voted_for_by_their_place():
