@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudmart.llm.expressions import record, unused_name, words_of
+from fraudmart.llm.expressions import or_empty, unused_name, words_of
 from fraudmart.operators.joins import skew_join
 from fraudmart.operators.ordered import Running, with_running
 from fraudmart.scratch import materialize
@@ -62,48 +62,38 @@ class Recipe:
     seed: int = 0
 
 
-def with_shares(documents: DataFrame, recipe: Recipe, column: str = "share") -> DataFrame:
-    """Add a struct of ``size``, ``source_size``, the source's ``target`` and the words ``taken``.
+def document_shares(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each row's ``doc_id``, ``size``, ``source_size``, source's ``target`` and words ``taken``.
 
     A source's taken words add up to its rounded target exactly. A null source is a source like any
     other, and a null or blank text has size 0. Repeated rows each count, and if the budget ends at
     them they share what is left of it equally, rounded down. The result depends on neither the
-    partitioning nor the order of the rows. A column that already has the given name is replaced.
+    partitioning nor the order of the rows. Other columns are ignored.
     """
-    group = unused_name(documents, "source_group")
-    cuts = _cuts(documents, recipe).toDF(group, column)
-    rows = skew_join(documents.drop(column).withColumn(group, _source_group()), cuts, group)
-
-    cut, key, size = F.col(column), _key(recipe), _size()
-    last_epoch = (
-        F.when(key < cut["key"], size)
-        .when(key == cut["key"], F.floor(cut["words_left"] / cut["copies"]))
-        .otherwise(0)
-    )
-    share = record(
-        size=size,
-        source_size=cut["source_size"],
-        target=cut["target"],
-        taken=cut["epochs"] * size + F.least(last_epoch, size),
-    )
-    return rows.withColumn(column, share).drop(group)
+    sizes = materialize(documents.select("doc_id", *_measures(recipe)))
+    rows = skew_join(sizes, _cuts(sizes, recipe), "group")
+    taken = _taken(F.struct("key", "size"), F.col("cut"))
+    return rows.select("doc_id", "size", "cut.source_size", "cut.target", taken.alias("taken"))
 
 
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix itself: each document once for every ``epoch``, from 0, that takes it.
+    """The mix of ``document_shares``: each document once for every ``epoch`` that takes it.
 
-    The document at which a source's budget ends is cut short after its last taken word. Documents
-    without words are left out. Other columns stay, except that an ``epoch`` is replaced.
+    Epochs count from 0. The document at which a source's budget ends is cut short after its last
+    taken word. Documents without words are left out. Other columns stay, but for an ``epoch``.
     """
-    share = unused_name(documents, "share")
-    size, taken = F.col(share)["size"], F.col(share)["taken"]
-    epochs = F.when(taken > 0, F.sequence(F.lit(0), F.floor((taken - 1) / size).cast("int")))
-    copies = with_shares(documents, recipe, share).withColumn("epoch", F.explode(epochs))
+    group, own, cut = (unused_name(documents, name) for name in ("group", "own", "cut"))
+    cuts = _cuts(materialize(documents.select(*_measures(recipe))), recipe).toDF(group, cut)
+    measured = documents.withColumn(own, F.struct(*_measures(recipe)))
+    rows = skew_join(measured.withColumn(group, F.col(own)["group"]), cuts, group)
 
+    size, taken = F.col(own)["size"], _taken(F.col(own), F.col(cut))
+    epochs = F.when(taken > 0, F.sequence(F.lit(0), F.floor((taken - 1) / size).cast("int")))
     words = (taken - F.col("epoch") * size).cast("int")
     shortened = F.array_join(F.slice(F.split("text", _AFTER_A_WORD), 1, words), "")
     text = F.when(words < size, shortened).otherwise(F.col("text"))
-    return copies.withColumn("text", text).drop(share)
+    copies = rows.withColumn("epoch", F.explode(epochs))
+    return copies.withColumn("text", text).drop(group, own, cut)
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -124,31 +114,34 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         level = raised
 
 
-def _source_group() -> Column:
-    """The source in a form that joins with itself even when it is null."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+def _measures(recipe: Recipe) -> list[Column]:
+    """All that the plan needs of a row. ``group`` is the source in a form that is never null."""
+    return [
+        F.col("source"),
+        or_empty(F.concat(F.lit("="), F.col("source").cast("string"))).alias("group"),
+        F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("key"),
+        F.size(words_of("text")).cast("long").alias("size"),
+    ]
 
 
-def _key(recipe: Recipe) -> Column:
-    return F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
-
-
-def _size() -> Column:
-    return F.size(words_of("text")).cast("long")
+def _taken(row: Column, cut: Column) -> Column:
+    in_last_epoch = (
+        F.when(row["key"] < cut["key"], row["size"])
+        .when(row["key"] == cut["key"], F.floor(cut["words_left"] / cut["copies"]))
+        .otherwise(0)
+    )
+    return cut["epochs"] * row["size"] + F.least(in_last_epoch, row["size"])
 
 
-def _cuts(documents: DataFrame, recipe: Recipe) -> DataFrame:
+def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's whole ``epochs``, and the ``key`` at which its last, partial one ends."""
-    sizes = materialize(
-        documents.select("source", _key(recipe).alias("key"), _size().alias("size"))
-    ).withColumn("group", _source_group())
     sources = materialize(
         sizes.groupBy("group", "source").agg(
             F.sum("size").alias("source_size"), F.count("*").alias("documents")
         )
     )
     # Keys are uniform, so equal ranges of keys hold equal numbers of a source's documents.
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_range = sizes.count() // (_RANGES_PER_PARTITION * partitions) + 1
     budgets = source_targets(sources, recipe).selectExpr(
         "group",

@@ -11,7 +11,7 @@ from fraudmart.llm.decontamination import with_leaks
 from fraudmart.llm.html_extraction import extract_main_text
 from fraudmart.llm.license_rules import RULES
 from fraudmart.llm.licenses import scan_licenses
-from fraudmart.llm.mixing import with_shares
+from fraudmart.llm.mixing import document_shares
 from fraudmart.llm.near_duplicates import near_duplicate_groups
 from fraudmart.llm.secret_scan import EXAMPLE, LIVE, with_secrets
 from fraudmart.llm.token_counts import PieceCounter, count_tokens, read_pieces
@@ -29,8 +29,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, repeats counted."""
-    documents = read_table(spark, sf_dir, "documents")
-    return with_shares(documents, corpus.TRAINING_MIX).select("doc_id", "share.*")
+    return document_shares(read_table(spark, sf_dir, "documents"), corpus.TRAINING_MIX)
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fraudmart.llm.mixing import Recipe, mix_sources, named_weights, repeating_weights, with_shares
+from fraudmart.llm.mixing import (
+    Recipe,
+    document_shares,
+    mix_sources,
+    named_weights,
+    repeating_weights,
+)
 from fraudmart.session import overriding
 from tests.llm.support import DOCUMENTS, prose, words_in
 from tests.support.tables import bag, frame
@@ -22,9 +28,9 @@ ROWS = [
 def test_excess_is_reshared_and_each_stream_is_cut_at_its_exact_budget(spark):
     documents = frame(spark, DOCUMENTS, ROWS)
     key = F.xxhash64(F.lit(RECIPE.seed), "doc_id", "text")
-    stream = with_shares(documents, RECIPE).orderBy(key).collect()
+    stream = document_shares(documents, RECIPE).join(documents, "doc_id").orderBy(key).collect()
     for source, target in {"B": 200, "a": 800, None: 1000, "c": 4000}.items():
-        shares = [row.share for row in stream if row.source == source]
+        shares = [row for row in stream if row.source == source]
         taken, left = [0] * len(shares), target
         for n, share in 2 * list(enumerate(shares)):
             taken[n] += min(share.size, left)
@@ -50,17 +56,17 @@ def test_the_mix_holds_the_targets_whatever_the_partitioning(spark):
 def test_nulls_repeats_a_long_text_and_clashing_columns(spark):
     rows = [(1, None, "blank"), (2, " \t", "blank"), (None, "w " * 100_000, "long")]
     documents = frame(spark, DOCUMENTS, rows + [(3, "w " * 25_000, "twins")] * 4).withColumns(
-        {name: F.lit("own") for name in ("share", "source_group", "size", "key", "epoch")}
+        {name: F.lit("own") for name in ("cut", "group", "size", "key", "epoch")}
     )
     mix = mix_sources(documents, Recipe(repeating_weights([1]), volume=0.5)).collect()
     assert bag((row.doc_id, len(words_in(row.text)), row.epoch) for row in mix) == bag(
         [(None, 50_000, 0), *[(3, 12_500, 0)] * 4]
     )
-    assert {(row.share, row.source_group, row.size, row.key) for row in mix} == {("own",) * 4}
+    assert {(row.cut, row.group, row.size, row.key) for row in mix} == {("own",) * 4}
 
 
 def test_a_volume_beyond_all_limits_and_an_empty_table(spark):
     recipe = Recipe(repeating_weights([5, 1]), volume=9)
-    shares = with_shares(frame(spark, DOCUMENTS, ROWS[:45]), recipe).select("share.*").collect()
+    shares = document_shares(frame(spark, DOCUMENTS, ROWS[:45]), recipe).collect()
     assert all(share.taken == 2 * share.size for share in shares)
     assert mix_sources(frame(spark, DOCUMENTS, []), RECIPE).isEmpty()
