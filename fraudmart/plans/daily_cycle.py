@@ -5,6 +5,7 @@ finishes the open days exactly once and leaves the finished ones alone.
 """
 
 from datetime import date
+from functools import partial
 
 from fraudmart.paths import Location
 from fraudmart.plans.daily_load import (
@@ -12,12 +13,14 @@ from fraudmart.plans.daily_load import (
     Audit,
     commit_days,
     load_deliveries,
+    log_days_since,
     pending,
     withdrawn_days,
 )
 from fraudmart.plans.export import refresh_exports
 from fraudmart.plans.reporting import report_days, reported_days
 from fraudmart.scratch import scratch_scope
+from fraudmart.session import in_parallel
 from fraudmart.sources.feeds import Deliveries
 from fraudmart.warehouse.bootstrap import provide_terminal_view, set_up
 from fraudmart.warehouse.store import State, Update, Warehouse
@@ -45,8 +48,10 @@ def load_and_report(
     last_day = max([*finished, *run_days], default=date.min)
     new = load_deliveries(update, deliveries.during([date.min, last_day]), strict, audit)
     changed_from = min(new.terminals.dates + new.blacklist.dates, default=date.max)
+    jobs = [partial(log_days_since, update, new.dates[0])] if new.dates else []
     if days := sorted({*run_days, *(day for day in finished if day >= changed_from)}):
-        report_days(update, days, include_late=False)
+        jobs.append(partial(report_days, update, days, include_late=False))
+    in_parallel(update.spark, *jobs)
 
 
 def load_stragglers(warehouse: Warehouse, deliveries: Deliveries) -> None:

@@ -109,6 +109,7 @@ def run_daily_load(
 
     def load(update: Update, days: list[date]) -> None:
         load_deliveries(update, deliveries.during(days), strict)
+        log_days_since(update, days[0])
 
     commit_days(warehouse, pending(warehouse.latest(), deliveries).dates, load, days_per_commit)
 
@@ -116,7 +117,7 @@ def run_daily_load(
 def load_deliveries(
     update: Update, deliveries: Deliveries, strict: bool = False, audit: Audit | None = None
 ) -> Deliveries:
-    """Stage, merge and log what is not loaded yet, as part of one update, and return that.
+    """Stage and merge what is not loaded yet, as part of one update, and return that.
 
     Each feed keeps its own progress, so one may lag behind the others. Transactions older than
     loaded ones are refused, and so is such a snapshot unless all later ones are given with it.
@@ -144,7 +145,6 @@ def load_deliveries(
         if feed.dates and feed.dates[-1] == days[-1]:
             jobs.append(partial(update.replace, STAGING[name], feed.latest().rows))
     in_parallel(update.spark, *jobs)
-    log_days_since(update, new.dates[0])
     return new
 
 

@@ -70,9 +70,9 @@ def export_days(state: State, reports: Location, days: Sequence[date]) -> None:
     lines = _lines(state.scan(tables.REPORT, _folders_up_to(state, max(days))), days)
     writer = lines.write.mode("append").partitionBy("day").option("maxRecordsPerFile", 0)
     writer.text(str(drafts), lineSep="\r\n")
-    for day in sorted(days):
-        draft = drafts / f"day={day}"
-        (draft / _ORIGIN).create_text(_origin(state, day))
+    written = {day: drafts / f"day={day}" for day in sorted(days)}
+    concurrently(lambda day: (written[day] / _ORIGIN).create_text(_origin(state, day)), days)
+    for day, draft in written.items():
         _set_aside(folder, day)
         draft.move_to(folder / export_name(day))
     drafts.remove()

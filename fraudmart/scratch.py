@@ -61,5 +61,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(str(path))
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(path))
     return spark.read.schema(rows.schema).parquet(path.pattern)
