@@ -1,8 +1,7 @@
 """Choosing the container that holds a page's article, with or without its host's votes."""
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping
-from functools import cached_property
+from collections.abc import Iterable, Mapping
 
 from fraudmart.llm.html_tree import Element, Tree
 
@@ -12,6 +11,8 @@ class Page:
 
     def __init__(self, html: str):
         self._tree = Tree(html)
+        self._own_prose = _own_prose(self._tree)
+        self._alike = _by_paths(self._own_prose)
 
     def best_container(self) -> Element | None:
         """Where the page by itself suggests that its article is; None if it has no prose."""
@@ -45,28 +46,28 @@ class Page:
         places = (n for element in self._alike[chosen] for n in range(element.start, element.end))
         return "\n".join(tree.blocks[n].text for n in sorted(places) if tree.is_content[n])
 
-    @cached_property
-    def _own_prose(self) -> Counter:
-        """The unlinked characters of content that lie in each container and in no deeper one."""
-        totals = Counter()
-        for (_, prose, element), is_content in zip(self._tree.blocks, self._tree.is_content):
-            if is_content:
-                while element.parent and not element.is_container:
-                    element = element.parent
-                totals[element] += prose
-        return totals
-
-    @cached_property
-    def _alike(self) -> dict[tuple[str, str], list[Element]]:
-        """The containers with any content, by their paths."""
-        groups, seen = defaultdict(list), set()
-        for container in self._own_prose:
-            for element in container.ancestry():
-                if element in seen:
-                    break
-                seen.add(element)
-                groups[element.paths()].append(element)
-        return groups
+
+def _own_prose(tree: Tree) -> Counter:
+    """The unlinked characters of content that lie in each container and in no deeper one."""
+    totals = Counter()
+    for (_, prose, element), is_content in zip(tree.blocks, tree.is_content):
+        if is_content:
+            while element.parent and not element.is_container:
+                element = element.parent
+            totals[element] += prose
+    return totals
+
+
+def _by_paths(containers: Iterable[Element]) -> dict[tuple[str, str], list[Element]]:
+    """The containers and all elements around them, by their paths."""
+    groups, seen = defaultdict(list), set()
+    for container in containers:
+        for element in container.ancestry():
+            if element in seen:
+                break
+            seen.add(element)
+            groups[element.paths()].append(element)
+    return groups
 
 
 def _weight(container: Element) -> int:

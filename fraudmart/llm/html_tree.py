@@ -4,7 +4,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from html import unescape
 from typing import NamedTuple
 
@@ -158,9 +157,9 @@ class Tree:
         self._end_block()
         while self._open:
             self._close()
+        self.is_content = self._outside_furniture()
 
-    @cached_property
-    def is_content(self) -> list[bool]:
+    def _outside_furniture(self) -> list[bool]:
         """For each block, whether it lies outside all furniture.
 
         A form, or an element named like furniture, is spared if it wraps the title and most prose.
