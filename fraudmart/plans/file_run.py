@@ -34,7 +34,7 @@ from fraudmart.sources.landing import (
     named_feed_files,
 )
 from fraudmart.warehouse import tables
-from fraudmart.warehouse.bootstrap import provide_terminal_view, set_up
+from fraudmart.warehouse.bootstrap import set_up
 from fraudmart.warehouse.store import State, Update, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -87,9 +87,7 @@ def run_from_files(
         landed, _ = in_parallel(
             spark, lambda: materialize(area.listing()), lambda: set_up(store, master_folder)
         )
-        state = store.latest()
-        provide_terminal_view(state)
-        outcome = _plan_run(state, landed, offices)
+        outcome = _plan_run(store.latest(), landed, offices)
         try:
             for start in range(0, len(outcome.days), days_per_commit):
                 days = outcome.days[start : start + days_per_commit]

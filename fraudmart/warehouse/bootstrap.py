@@ -9,7 +9,7 @@ from fraudmart.session import in_parallel
 from fraudmart.sources.feeds import MasterData
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.errors import MissingMasterData
-from fraudmart.warehouse.store import COMMITS, State, Warehouse
+from fraudmart.warehouse.store import COMMITS, State, Update, Warehouse
 from fraudmart.warehouse.tables import Table
 
 MASTER_TABLES = (tables.CARDS, tables.ACCOUNTS, tables.CLIENTS)
@@ -17,15 +17,20 @@ LOADED_TABLES = (tables.TRANSACTIONS, tables.BLACKLIST, tables.TERMINAL_HISTORY,
 
 
 def set_up(warehouse: Warehouse, master_folder: Location | None) -> None:
-    """Create the tables that are absent. A table that exists is never reloaded or emptied.
+    """Create the absent tables and provide ``v_terminals``. No table is reloaded or emptied.
 
     Master data comes, unchanged, from ``<table name>.parquet`` in ``master_folder``, which is
     needed only until it has been loaded.
     """
-    spark = warehouse.spark
     update = warehouse.begin()
-    if all(update.has(table) for table in MASTER_TABLES + LOADED_TABLES):
-        return
+    if not all(update.has(table) for table in MASTER_TABLES + LOADED_TABLES):
+        _create_tables(update, master_folder)
+        update.commit()
+    provide_terminal_view(warehouse.latest())
+
+
+def _create_tables(update: Update, master_folder: Location | None) -> None:
+    spark = update.spark
     sources = {
         table: SharedPath(spark, master_folder) / f"{table.name}.parquet"
         for table in MASTER_TABLES
@@ -42,7 +47,6 @@ def set_up(warehouse: Warehouse, master_folder: Location | None) -> None:
     in_parallel(spark, *(partial(load, table) for table in sources))
     for table in LOADED_TABLES:
         update.create(table)
-    update.commit()
 
 
 def stored_master_data(state: State) -> MasterData:

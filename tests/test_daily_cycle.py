@@ -2,6 +2,7 @@
 
 import csv
 import io
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,7 +16,7 @@ from fraudmart.plans.reporting import reported_days, restate_report, stale_days,
 from fraudmart.sources.feeds import Deliveries, Feed
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.errors import MissingFeed, OutOfOrderDelivery, RepeatedTransactionId
-from fraudmart.warehouse.store import Warehouse
+from fraudmart.warehouse.store import State, Warehouse
 from tests.support.tables import at, bag, day, frame, one_client, operation, stored, write_tables
 
 ON_TIME, LATE, EARLY, BEFORE_ALL = at("10:00"), at("11:00"), at("12:00", 2), at("13:00", 0)
@@ -58,7 +59,8 @@ def test_late_rows_reach_the_report_only_by_restating_or_rebuilding(spark, wareh
     assert warehouse.latest().number == commits
 
     untouched = warehouse.read(tables.REPORT, [day(2)]).inputFiles()
-    assert stale_days(warehouse.latest()) == [day(1)]
+    with patch.object(State, "scan", side_effect=AssertionError("a table was read")):
+        assert stale_days(warehouse.latest()) == [day(1)]
     corrections = restate_report(warehouse).select("event_dt", "copies_before", "copies_after")
     assert bag(corrections) == bag([(LATE, 0, 1)])
     assert warehouse.read(tables.REPORT, [day(2)]).inputFiles() == untouched
