@@ -94,7 +94,6 @@ class Landmarks:
 
     def project(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """The words' similarities times a vector or matrix with a row for each landmark."""
-        coefficients = coefficients.astype(np.float32)
         return np.concatenate([block @ coefficients for block in self.similarities(words)])
 
     def whitening(self) -> np.ndarray:

@@ -25,6 +25,7 @@ _SPACED_LETTERS = 4
 # Clean sentences are trained towards a margin of -1 and toxic ones towards 1.
 _SUSPECT_MARGIN = -0.5
 
+_COPIED_RUN_WORDS = 4
 _CANDIDATES_PER_LANDMARK = 2
 _VARIANT_SIMILARITY = 0.1
 _PRIOR_TEXTS = 4
@@ -128,7 +129,7 @@ def fit(
     texts: pa.Array, is_toxic: np.ndarray, kernel: SubsequenceKernel, landmark_count: int
 ) -> ToxicityModel:
     """Fit to labelled texts. Without words from both classes, the model scores everything 0."""
-    is_original = _is_original(Words.of(texts))
+    is_original = _is_original(Words.of(texts), is_toxic)
     texts, is_toxic = texts.filter(is_original), is_toxic[is_original]
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(Landmarks(kernel, pa.array([], pa.string())), np.zeros(0))
@@ -150,9 +151,10 @@ def fit(
     return replace(model, slope=slope, intercept=intercept)
 
 
-def _is_original(words: Words) -> np.ndarray:
-    """Whether each text is largely new. Copies would make all of one text's words look telling."""
-    shingles, offsets = words.shingles(3)
+def _is_original(words: Words, is_toxic: np.ndarray) -> np.ndarray:
+    """Whether each text is largely new to its class. Copies would make all its words telling."""
+    shingles, offsets = words.shingles(_COPIED_RUN_WORDS)
+    shingles += np.repeat(is_toxic, np.diff(offsets))
     is_first = np.zeros(len(shingles))
     is_first[np.unique(shingles, return_index=True)[1]] = 1
     return reduce_runs(np.add, is_first, offsets) > np.diff(offsets) / 2

@@ -71,6 +71,12 @@ def test_disguised_insults_are_caught_wherever_they_stand(spark, model):
     assert min(scores) == scores[len(toxic)] >= 0 and max(scores) <= 1
 
 
+def test_a_score_does_not_depend_on_the_rest_of_its_batch(model):
+    texts = [f"{prose(n, n)} {'blockheadish'[: n % 13]} x" for n in range(200)]
+    alone = [model.scores(pa.array([text]))[0].as_py() for text in texts]
+    assert model.scores(pa.array(texts)).to_pylist() == alone
+
+
 def test_dropping_with_nulls_repeats_empty_tables_and_clashing_columns(spark, model):
     rows = [(1, "fine", None), (1, "fine", None), (None, None, "a"), (None, "halfwit", "a")]
     documents = frame(spark, DOCUMENTS, rows).withColumn("score", F.lit(1.0))
