@@ -14,7 +14,7 @@ from fraudmart.session import in_parallel
 from fraudmart.sources import landing
 from fraudmart.sources.landing import FILE_VERSION, LandingArea, listed_files
 from fraudmart.sources.transaction_files import read_transactions
-from fraudmart.streaming.sink import WarehouseSink
+from fraudmart.streaming.sink import WarehouseSink, on_every_trigger
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.store import State, Update
 
@@ -40,8 +40,7 @@ def start_ingest(
     file is reported once and stays in place until it is sent again.
 
     Spark's file source tells of a path only once and overlooks old files, so the warehouse's own
-    record decides what is loaded: every trigger also takes the landed files that it lacks. The job
-    is therefore never idle, and ``processAllAvailable`` would wait for ever.
+    record decides what is loaded: every trigger also takes the landed files that it lacks.
     """
     spark, warehouse = area.spark, sink.warehouse
     archive_name = posixpath.basename(str(archive).rstrip("/"))
@@ -82,16 +81,13 @@ def start_ingest(
 
 
 def _arrivals(area: LandingArea) -> DataFrame:
-    """The feed files as they land. A clock without rows makes a micro-batch of every trigger."""
     files = (
         area.spark.readStream.format("binaryFile")
         .schema(_FILE_SOURCE_SCHEMA)
         .options(recursiveFileLookup=True, ignoreMissingFiles=True)
         .load(area.everything)
     )
-    clock = area.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    ticking = area.versions_in(files).unionByName(clock.select(), allowMissingColumns=True)
-    return landing.named_feed_files(ticking)
+    return on_every_trigger(landing.named_feed_files(area.versions_in(files)))
 
 
 def ingest_log(state: State) -> DataFrame:

@@ -9,8 +9,7 @@ from fraudmart.paths import Location
 from fraudmart.plans.daily_cycle import load_and_report, load_stragglers, open_run_days
 from fraudmart.plans.export import refresh_exports
 from fraudmart.sources.feeds import Deliveries, Feed
-from fraudmart.streaming.sink import WarehouseSink
-from fraudmart.warehouse import tables
+from fraudmart.streaming.sink import WarehouseSink, on_every_trigger
 from fraudmart.warehouse.blacklist import upsert_blacklist
 from fraudmart.warehouse.store import Update
 from fraudmart.warehouse.terminals import merge_terminals
@@ -46,21 +45,19 @@ def start_daily_report(
     """Load and report each day when its transactions arrive, in a warehouse that is set up.
 
     The other two feeds are read afresh for each micro-batch and loaded up to its last day first.
-    One that lags is caught up by the next micro-batch or start, and the days that lacked it are
+    One that lags is caught up at the first trigger after it comes, and the days that lacked it are
     reported again. With ``reports``, every run day is also exported there.
     """
-    warehouse = sink.warehouse
 
     def run_days(update: Update, rows: DataFrame) -> None:
         deliveries = Deliveries.of(rows, read_terminals(), read_blacklist())
         load_and_report(update, deliveries, open_run_days(update, deliveries))
 
-    def export(_: DataFrame | None = None) -> None:
+    def catch_up_and_export(rows: DataFrame) -> None:
+        others = Feed.of(read_terminals()), Feed.of(read_blacklist())
+        load_stragglers(sink.warehouse, Deliveries(Feed(rows, dates=[]), *others))
         if reports:
-            refresh_exports(warehouse.latest(), reports)
+            refresh_exports(sink.warehouse.latest(), reports)
 
-    no_transactions = Feed(warehouse.read(tables.STAGED_TRANSACTIONS), [])
-    others = Feed.of(read_terminals()), Feed.of(read_blacklist())
-    load_stragglers(warehouse, Deliveries(no_transactions, *others))
-    export()
-    return sink.start("daily_report", transactions, run_days, after_commit=export)
+    stream = on_every_trigger(transactions)
+    return sink.start("daily_report", stream, run_days, after_commit=catch_up_and_export)

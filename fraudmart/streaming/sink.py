@@ -54,3 +54,12 @@ class WarehouseSink:
             .trigger(**trigger)
             .start()
         )
+
+
+def on_every_trigger(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a micro-batch also for a trigger at which nothing has arrived.
+
+    Such a job is never idle, so ``processAllAvailable`` would wait for ever.
+    """
+    clock = stream.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+    return stream.unionByName(clock.load().select().where("false"), allowMissingColumns=True)
