@@ -108,9 +108,12 @@ def _chain_shortcuts(edges: DataFrame, reached: DataFrame) -> DataFrame:
     """An edge from each end of an unbranched, unreached chain to every node along it.
 
     Each edge starts as a path of its own, which is doubled backwards until it begins at an end. So
-    there are never more shortcuts than edges, and a chain of n links takes log n joins.
+    there are never more shortcuts than edges, and a chain of n links takes log n joins. A lone node
+    that hangs off a chain is no branch.
     """
     links = edges.groupBy("node", "neighbour").agg(F.expr("CAST(min(cost) AS BIGINT) AS cost"))
+    lone = links.groupBy("node").count().where("count = 1")
+    links = skew_join(links, lone, "node", "anti")
     passages = (
         links.groupBy("neighbour")
         .agg(F.min("node"), F.max("node"), F.count("*"))

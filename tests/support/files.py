@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from fraudmart import schemas
+from tests.support.tables import day
 
 TRANSACTION_COLUMNS = schemas.column_names(schemas.TRANSACTION)
 TERMINAL_COLUMNS = schemas.column_names(schemas.TERMINAL)
@@ -156,3 +157,14 @@ def blacklist_rows(tables: Path) -> list[tuple]:
 
     rows = _sheet_rows(tables, "passport_blacklist", ["passport", "date"])
     return [(*row[:-1], as_date(row[-1])) for row in rows]
+
+
+def delivery(office, number, terminals=(["A", "POS", "City", "Street"],)):
+    """An office's three made-up files of a day, with one good and one short line."""
+    stamp = f"{day(number):%d%m%Y}"
+    lines = [HEADER, f"{number};{day(number)} 10:00:00;5,5;X;{office};SUCCESS;A", "short"]
+    return {
+        f"{office}/transactions_{stamp}.txt": "\n".join(lines).encode(),
+        f"{office}/terminals_{stamp}.xlsx": workbook(TERMINAL_COLUMNS, *terminals),
+        f"{office}/passport_blacklist_{stamp}.xlsx": workbook(["passport", "date"], ["P1", 45352]),
+    }

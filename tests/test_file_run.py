@@ -13,20 +13,10 @@ from fraudmart.sources.landing import LandingArea
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.terminals import current_terminals
 from tests.support import files
-from tests.support.files import HEADER, TERMINAL_COLUMNS, files_in, lay_out, workbook
+from tests.support.files import delivery, files_in, lay_out
 from tests.support.tables import bag, day, one_client, run_sql, write_tables
 
 
-def delivery(office, number, terminals=(["A", "POS", "City", "Street"],)):
-    stamp = f"{day(number):%d%m%Y}"
-    lines = [HEADER, f"{number};{day(number)} 10:00:00;5,5;X;{office};SUCCESS;A", "short"]
-    return {
-        f"{office}/transactions_{stamp}.txt": "\n".join(lines).encode(),
-        f"{office}/terminals_{stamp}.xlsx": workbook(TERMINAL_COLUMNS, *terminals),
-        f"{office}/passport_blacklist_{stamp}.xlsx": workbook(["passport", "date"], ["P1", 45352]),
-    }
-
-
 def test_files_give_the_same_report_as_their_rows_given_as_feeds(spark, sample_tables, tmp_path):
     def as_feed(rows):
         complete_days = sorted(row for row in rows if row[2] < date(2024, 3, 11))

@@ -57,12 +57,14 @@ def test_nearest_source_is_the_smallest_of_the_closest(spark, edges):
 def test_a_long_chain_takes_far_fewer_joins_than_hops(spark, monkeypatch):
     monkeypatch.setattr(graph, "skew_join", Mock(wraps=graph.skew_join))
     unreachable_ring = [*range(2000, 2007), 2000]
-    pairs = [*pairwise(range(1000)), *pairwise(unreachable_ring)]
+    hanging = [(node, 1000 + node) for node in range(0, 1000, 3)]
+    pairs = [*pairwise(range(1000)), *hanging, *pairwise(unreachable_ring)]
     links = frame(spark, "node int, neighbour int", pairs)
     found = graph.nearest_sources(
         graph.both_ways(links).selectExpr("*", "1 AS cost"), frame(spark, "node int", [(0,)])
     )
-    assert bag(found) == bag((node, node, 0) for node in range(1000))
+    along = bag((node, node, 0) for node in range(1000))
+    assert bag(found) == along + bag((lone, node + 1, 0) for node, lone in hanging)
     assert graph.skew_join.call_count < 30
 
 

@@ -11,8 +11,8 @@ from fraudmart.plans.rollback import changed_keys, withdraw_deliveries
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.compaction import compact, count_files
 from fraudmart.warehouse.store import Update, Warehouse
+from tests.support.files import delivery
 from tests.support.tables import at, bag, day, frame, one_client, operation, stored, write_tables
-from tests.test_file_run import delivery
 
 NOTES = tables.Table("notes", "note string, day date", day_column="day")
 LOG = tables.Table("log", NOTES.schema)
