@@ -5,10 +5,13 @@ import re
 from pathlib import Path
 
 import duckdb
+from hypothesis import HealthCheck, settings
 
 import fraudmart.llm
 from tests.support.tables import frame
 
+# The same examples in every run, however busy the machine is.
+STEADY = settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 DOCUMENTS = "doc_id bigint, text string, source string"
 _SYLLABLES = [onset + vowel for onset in "bdfgklmnprstvz" for vowel in "aeiou"]
 

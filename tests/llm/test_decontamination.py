@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fraudmart.llm.decontamination import LeakRule, drop_contaminated, with_leaks
 from fraudmart.llm.edit_matching import ItemIndex, closest_passage
 from fraudmart.llm.queries import benchmark_leaks
-from tests.llm.support import DOCUMENTS, documents_of, made_up_words, prose
+from tests.llm.support import DOCUMENTS, STEADY, documents_of, made_up_words, prose
 from tests.support.tables import bag, frame
 
 BENCHMARK = "item_id bigint, text string"
@@ -26,7 +26,7 @@ def by_full_table(pattern, text):
     return best
 
 
-@settings(deadline=None)
+@settings(STEADY)
 @given(st.text("abc", min_size=1, max_size=90), st.text("abc", max_size=120))
 def test_bit_vectors_give_the_tables_distance(pattern, text):
     assert closest_passage(pattern, text) == by_full_table(pattern, text)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fraudmart.llm.html_extraction import extract_main_text, winning_paths
 from fraudmart.llm.html_pages import Page
 from fraudmart.llm.queries import page_texts
-from tests.llm.support import prose
+from tests.llm.support import STEADY, prose
 from tests.support.tables import frame
 
 PAGES = "page_id bigint, url string, html string"
@@ -69,11 +69,14 @@ def test_hostile_markup_is_read_whole():
     assert Page("<article>" + "<p>line" * 30_000).main_text({}).count("line") == 30_000
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(
-    "<p> </p> <div> </div> <a> </a> <nav> </nav> <b> </b> <li> <td> <article> </article> <h1>"
-    " <header> <button> </button> <!-- --> <script> </script> < > ' &amp; text".split()
-)))
+MARKUP = """
+    <p> </p> <div> </div> <a> </a> <nav> </nav> <b> </b> <li> <td> <article> </article> <h1>
+    <header> <button> </button> <!-- --> <script> </script> < > ' &amp; text
+""".split()
+
+
+@settings(STEADY, max_examples=300)
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_no_markup_fails(parts):
     assert all(line == line.strip() for line in Page("".join(parts)).main_text({}).splitlines())
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from fraudmart.llm.license_rules import RULES, Rule
 from fraudmart.llm.licenses import scan_licenses
 from fraudmart.llm.queries import license_scan
-from tests.llm.support import run_statement, values_of
+from tests.llm.support import STEADY, run_statement, values_of
 from tests.support.tables import bag
 
 STATEMENTS = {
@@ -49,7 +49,7 @@ def test_gated_rules_find_what_trying_every_rule_finds(spark):
 
 
 @pytest.mark.parametrize("first", range(0, len(RULES), 20))
-@settings(deadline=None, max_examples=8)
+@settings(STEADY, max_examples=8)
 @given(st.data())
 def test_every_match_of_a_rule_has_its_keywords(first, data):
     for rule in RULES[first : first + 20]:

@@ -9,7 +9,7 @@ from tokenizers.models import WordPiece
 from fraudmart.llm.corpus import default_vocabulary
 from fraudmart.llm.queries import token_counts
 from fraudmart.llm.token_counts import PieceCounter, count_tokens, read_pieces
-from tests.llm.support import made_up_words, values_of, words_in
+from tests.llm.support import STEADY, made_up_words, values_of, words_in
 
 
 def greedy_count(word: bytes, pieces: set[bytes]) -> int:
@@ -22,7 +22,7 @@ def greedy_count(word: bytes, pieces: set[bytes]) -> int:
     return count
 
 
-@settings(deadline=None, max_examples=500)
+@settings(STEADY, max_examples=500)
 @given(st.sets(st.from_regex(rb" ?[ab]{0,5}", fullmatch=True)), st.text("ab", min_size=1))
 def test_any_vocabulary_and_word(pieces, word):
     for vocabulary in (pieces, pieces | {b" ", b"a", b"b"}):
