@@ -32,11 +32,13 @@ class Page:
         if not best:
             return ""
 
-        def standing(paths: tuple[str, str]) -> tuple[int, int]:
-            """The general path decides. Among its containers, the page's own prose has a say."""
-            prose = sum(_weight(element) * element.prose for element in self._alike[paths])
+        def standing(paths: tuple[str, str]) -> tuple[int, int, int]:
+            """General votes, then exact ones. A mere place may shift, so there prose has a say."""
+            alike = self._alike[paths]
             exact, general = (votes.get(path, 0) for path in paths)
-            return general, (exact + general) * prose
+            is_recognisable = bool(alike[0].names or alike[0].holds_title)
+            prose = sum(_weight(element) * element.prose for element in alike)
+            return general, exact * is_recognisable, (exact + general) * prose
 
         others = (paths for paths, alike in self._alike.items() if alike[0].parent)
         chosen = max([best.paths(), *others], key=standing)

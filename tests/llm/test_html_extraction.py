@@ -62,6 +62,18 @@ def test_unnamed_containers_are_voted_for_by_their_place():
     assert Page(much_talk).main_text(votes) == Page(moved_down).main_text(votes) == f"{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize("names", ["content comments comment", "ka kb kc", "c1 c2 c3", "  "])
+def test_votes_find_short_articles_among_long_comments(names):
+    def page(article, comments):
+        main, section, comment = names.split(" ")
+        talk = f"<div class='{comment}'><b>Reader</b><p>{OTHER}</p></div>" * comments
+        story = f"<div class='{main}'><h1>Title</h1><p>{article}</p></div>"
+        return Page(f"<div>{MENU}</div>{story}<div class='{section}'>{talk}</div>")
+
+    votes = dict.fromkeys(page(OTHER, 1).best_container().paths(), 9)
+    assert page("Brief", 15).main_text(votes) == "Title\nBrief"
+
+
 def test_hostile_markup_is_read_whole():
     assert Page("<div>" * 50_000 + "deep").main_text({}) == "deep"
     assert Page("<p>a" + "<b x='" * 50_000).main_text({}) == "a"
