@@ -36,11 +36,10 @@ class Page:
             """General votes, then exact ones. A mere place may shift, so there prose has a say."""
             alike = self._alike[paths]
             exact, general = (votes.get(path, 0) for path in paths)
-            is_recognisable = bool(alike[0].names or alike[0].holds_title)
             prose = sum(_weight(element) * element.prose for element in alike)
-            return general, exact * is_recognisable, (exact + general) * prose
+            return general, exact * _is_recognisable(alike[0]), (exact + general) * prose
 
-        others = (paths for paths, alike in self._alike.items() if alike[0].parent)
+        others = (paths for paths, alike in self._alike.items() if _may_replace(alike[0], best))
         chosen = max([best.paths(), *others], key=standing)
         emptied = (votes.get(element.paths()[1], 0) for element in tree.empty_containers)
         if not best.is_article and max(emptied, default=0) > standing(chosen)[0]:
@@ -91,3 +90,14 @@ def _widened(container: Element) -> Element:
                 break
             container = parent
     return container
+
+
+def _is_recognisable(container: Element) -> bool:
+    return bool(container.names or container.holds_title)
+
+
+def _may_replace(container: Element, best: Element) -> bool:
+    """Whether votes can overrule the page. One layout's path may turn up in another by chance."""
+    if not best.holds_title or not best.parent:
+        return bool(container.parent)
+    return _is_recognisable(container) and container not in best.ancestry()

@@ -74,6 +74,12 @@ def test_votes_find_short_articles_among_long_comments(names):
     assert page("Brief", 15).main_text(votes) == "Title\nBrief"
 
 
+def test_a_chance_match_with_the_hosts_usual_layout_does_not_displace_an_article():
+    votes = dict.fromkeys(Page(f"<div>{BODY}</div>").best_container().paths(), 9)
+    page = Page(f"<div><p>We use</p><p>biscuits</p></div><div><article>{BODY}</article><p>Bye")
+    assert page.main_text(votes) == f"{ONE}\n{TWO}"
+
+
 def test_hostile_markup_is_read_whole():
     assert Page("<div>" * 50_000 + "deep").main_text({}) == "deep"
     assert Page("<p>a" + "<b x='" * 50_000).main_text({}) == "a"
