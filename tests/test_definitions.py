@@ -25,7 +25,7 @@ def results(request, spark):
         return result.columns, bag(result)
 
     items = [item for item in request.session.items if item.parent is request.node]
-    selected = [item.callspec.params for item in items]
+    selected = [item.callspec.params for item in items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(
