@@ -30,7 +30,10 @@ def apply_to_texts(
     """
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks_of(texts, chunk_bytes)])
+        values = pa.concat_arrays([function(chunk) for chunk in chunks_of(texts, chunk_bytes)])
+        # Workers outlive their tasks, and would hold on to this memory while they are idle.
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(in_chunks, returns)(F.make_valid_utf8(or_empty(text)))
 

@@ -44,7 +44,7 @@ def with_leaks(
     """
     rows = documents.withColumn(column, F.array().cast(MATCHES))
     for block, index in enumerate(_indexes(benchmark, rule)):
-        found = apply_to_texts(index.matches, "text", MATCHES, 8 * MEGABYTE)
+        found = apply_to_texts(index.matches, "text", MATCHES)
         rows = materialize(rows) if block else rows
         rows = rows.withColumn(column, F.sort_array(F.concat(column, found)))
     return rows

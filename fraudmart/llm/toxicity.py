@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.llm import toxicity_model
-from fraudmart.llm.batches import MEGABYTE, apply_to_texts
+from fraudmart.llm.batches import apply_to_texts
 from fraudmart.llm.string_kernel import SubsequenceKernel
 from fraudmart.llm.toxicity_model import ToxicityModel
 from fraudmart.operators.ranking import first_per_key
@@ -71,7 +71,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     Nothing but the text counts, so equal texts score alike. A null or empty text gets the model's
     lowest score.
     """
-    return apply_to_texts(model.scores, text, "double", 16 * MEGABYTE)
+    return apply_to_texts(model.scores, text, "double")
 
 
 def drop_toxic(
