@@ -62,7 +62,7 @@ def format_conversations(
     loss_roles: tuple[str, ...] = ("assistant",),
     turns_per_part: int = 1000,
 ) -> DataFrame:
-    """``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans`` for each conversation.
+    """``conv_id``, ``part``, ``is_whole``, the ``formatted`` text and its ``loss_spans``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Adjacent
     turns of one role become one message. The spans count code points from 0, end excluded, and
@@ -80,12 +80,12 @@ def format_conversations(
         or_empty("text").alias("text"),
     )
     in_order = F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns")
-    pieces = _pieces(_merge_adjacent(F.col("turns")), template, loss_roles)
+    rendered = bind(_pieces(_merge_adjacent(F.col("turns")), template, loss_roles), _joined)
     return (
         _with_part(rows, turns_per_part)
-        .groupBy("conversation", "part")
+        .groupBy("conversation", "part", "is_whole")
         .agg(in_order)
-        .select("conversation.conv_id", "part", F.inline(F.array(bind(pieces, _joined))))
+        .select("conversation.conv_id", "part", "is_whole", F.inline(F.array(rendered)))
     )
 
 
@@ -119,7 +119,7 @@ def _with_part(rows: DataFrame, turns_per_part: int) -> DataFrame:
     overlong = materialize(
         rows.groupBy("conversation").count().where(F.col("count") > turns_per_part).drop("count")
     )
-    whole = rows.withColumn("part", F.lit(0).cast("long"))
+    whole = rows.selectExpr("*", "0L AS part", "true AS is_whole")
     if overlong.isEmpty():
         return whole
     numbered = with_running(
@@ -132,7 +132,8 @@ def _with_part(rows: DataFrame, turns_per_part: int) -> DataFrame:
         [*_ORDER, "copy"],
         place=Running("sum", "1"),
     )
-    in_parts = numbered.selectExpr(*rows.columns, f"(place - 1) DIV {turns_per_part} AS part")
+    part = f"(place - 1) DIV {turns_per_part} AS part"
+    in_parts = numbered.selectExpr(*rows.columns, part, "false AS is_whole")
     return skew_join(whole, overlong, "conversation", "anti").unionByName(in_parts)
 
 

@@ -58,6 +58,7 @@ def test_a_huge_conversation_goes_on_in_bounded_parts(spark):
     rows = [(7, n // 50, "assistant", str(n // 25).zfill(2)) for n in range(130)]
     parts = formatted(spark, [*rows, (8, 0, "user", "short")], turns_per_part=20)
     assert [len(row.turns) for row in parts] == [20] * 6 + [10, 1]
+    assert [row.is_whole for row in parts] == [False] * 7 + [True]
     assert "".join(row.loss for row in parts) == "".join(row[3] for row in rows)
 
 
