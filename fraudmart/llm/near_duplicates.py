@@ -1,11 +1,13 @@
 """Groups of near-duplicate documents, by banded b-bit MinHash confirmed on the full sets.
 
-The work is narrowed in three steps, so that a group of any size is never listed as pairs:
+The work is narrowed in four steps, so that a group of any size is never listed as pairs:
 
 1. Documents with equal shingle sets are merged, and only one of them goes on.
 2. Each document that shares a band bucket is tried against one other, its pivot. This joins up
    most of a group of copies at one comparison each.
-3. Buckets that still span several groups are cut into tiles of bounded size, in which the pairs
+3. A common passage can crowd a bucket with unrelated documents. Those with too much text that no
+   other group in a crowd has are taken out, since they provably have no link there.
+4. Buckets that still span several groups are cut into tiles of bounded size, in which the pairs
    from different groups are screened by bit counts and then confirmed. No candidate is skipped, so
    the groups are those that confirming every pair in every bucket would give.
 """
@@ -140,7 +142,8 @@ def _remaining_links(
     labelled = _with_component(candidates, stars).selectExpr(
         "doc_id", "component", f"ceil(n_shingles / {_SHINGLES_PER_PLACE}) AS places"
     )
-    tiles = _tiles(materialize(members.drop("pivot").join(labelled, "doc_id")), tile_side)
+    members = materialize(members.drop("pivot").join(labelled, "doc_id"))
+    tiles = _tiles(_without_bystanders(members, candidates, minhash, tile_side), tile_side)
     screen = partial(_screen_tile, minhash, minhash.least_estimate())
     return (
         tiles.join(candidates.select("doc_id", "signature", "bands"), "doc_id")
@@ -155,14 +158,40 @@ def _remaining_links(
     )
 
 
-def _tiles(members: DataFrame, tile_side: int) -> DataFrame:
-    """Lay each bucket of several components out as a grid, and copy its members to their tiles.
+def _without_bystanders(
+    members: DataFrame, candidates: DataFrame, minhash: MinHash, tile_side: int
+) -> DataFrame:
+    """Thin out the buckets that need several rows of tiles, in work that is linear in their text.
 
-    All members are targets and are dealt over the columns. Those outside the bucket's largest
-    component are also probes and are dealt over the rows. So a bucket of a million settled copies
-    and a few strays is a single row of tiles.
+    A document can share with another component only shingles that occur in several components. It
+    stays only if a partner that consists of all those and nothing else would be a link.
     """
-    grids = (
+    crowded = materialize(_grids(members, tile_side).where("height > 1").select("bucket"))
+    if crowded.isEmpty():
+        return members
+    crowd = skew_join(members, crowded, "bucket", "semi")
+    uses = candidates.join(crowd.select("doc_id", "component").distinct(), "doc_id").select(
+        "doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle")
+    )
+    common = materialize(
+        uses.groupBy("shingle")
+        .agg(F.expr("min(component) < max(component) AS is_common"))
+        .where("is_common")
+        .select("shingle")
+    )
+    may_link = (
+        skew_join(uses, common, "shingle", "semi")
+        .groupBy("doc_id", "n_shingles")
+        .count()
+        .where(minhash.is_link(F.col("count"), F.col("n_shingles"), F.col("count")))
+    )
+    elsewhere = skew_join(members, crowded, "bucket", "anti")
+    return materialize(elsewhere.unionByName(crowd.join(may_link, "doc_id", "semi")))
+
+
+def _grids(members: DataFrame, tile_side: int) -> DataFrame:
+    """The ``height`` and ``width`` in tiles of each ``bucket`` that has several components."""
+    return (
         members.groupBy("bucket", "component")
         .agg(F.sum("places").alias("places"))
         .groupBy("bucket")
@@ -173,8 +202,17 @@ def _tiles(members: DataFrame, tile_side: int) -> DataFrame:
         )
         .where("height > 0")
     )
+
+
+def _tiles(members: DataFrame, tile_side: int) -> DataFrame:
+    """Lay each bucket of several components out as a grid, and copy its members to their tiles.
+
+    All members are targets and are dealt over the columns. Those outside the bucket's largest
+    component are also probes and are dealt over the rows. So a bucket of a million settled copies
+    and a few strays is a single row of tiles.
+    """
     return (
-        skew_join(members, grids, "bucket")
+        skew_join(members, _grids(members, tile_side), "bucket")
         .selectExpr(
             "*",
             "if(component = largest, -1, pmod(xxhash64(doc_id), height)) AS own_row",

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fraudmart.llm import near_duplicates as grouping
 from fraudmart.llm.minhash import MinHash
 from fraudmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from fraudmart.llm.queries import near_duplicates
@@ -46,6 +47,24 @@ def test_loose_crowds_chains_and_borderline_pairs_over_many_tiles(spark):
     assert bag(found) == bag(all_pairs_groups(texts))
 
 
+def test_documents_that_share_only_a_passage_are_not_compared(spark, monkeypatch):
+    passage = prose(100, "passage")
+    unrelated = [f"{passage} {prose(36, n)}" for n in range(400)]
+    # Copies that only the tiles can find, and a pair exactly on the threshold.
+    copies = [f"{text} {prose(30, text)}" for text in unrelated[200:210]]
+    texts = [*unrelated, *copies, f"{passage} {prose(32, 'edge')}", passage]
+    fullest, lay_out = [], grouping._tiles
+
+    def measured(members, tile_side):
+        fullest.append(members.groupBy("bucket").count().agg(F.max("count")).first()[0])
+        return lay_out(members, tile_side)
+
+    monkeypatch.setattr(grouping, "_tiles", measured)
+    found = near_duplicate_groups(documents_of(spark, texts), tile_side=32)
+    assert bag(found) == bag(all_pairs_groups(texts))
+    assert fullest[0] < 40
+
+
 def test_the_sample_corpus_matches_its_statement(spark, sample_tables):
     columns, rows = run_statement("near_duplicates", sample_tables)
     found = near_duplicates(spark, str(sample_tables))
