@@ -2,7 +2,9 @@
 
 Two words are alike if they have letter subsequences in common, which count for less the more
 letters they skip (Lodhi et al., "Text Classification using String Kernels", 2002). A word with a
-letter put in, doubled or masked therefore stays close to the plain word.
+letter put in, doubled or masked therefore stays close to the plain word. A short word has few
+subsequences to spare, so the kernel is also jittered (DeCoste and Schölkopf, "Training Invariant
+Support Vector Machines", 2002): a word that is a landmark but for one gap is read as that landmark.
 """
 
 from collections.abc import Iterator
@@ -17,8 +19,12 @@ from fraudmart.llm.batches import chunks_of, offsets_of, ranges
 
 _FEATURE_BITS = 20
 _GAP_BITS = 4
+_LEAD_BITS = 3
+_WEIGHT_BITS = _GAP_BITS + _LEAD_BITS
 _CHUNK_BYTES = 4000
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_RADIX = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE_RADIX = np.uint64(pow(int(_RADIX), -1, 1 << 64))
 
 
 @dataclass(frozen=True)
@@ -27,35 +33,38 @@ class SubsequenceKernel:
 
     Subsequences have ``order`` letters, of which the word's two ends count as one each. They may
     skip ``max_gap`` letters in all, and each skipped letter multiplies their weight by ``decay``.
+    Each of up to seven letters before a subsequence multiplies it by ``lead_decay``, so that a stem
+    counts for more than its endings.
     """
 
     order: int = 4
-    max_gap: int = 2
+    max_gap: int = 1
     decay: float = 0.8
     degree: int = 2
+    lead_decay: float = 0.75
 
     def subsequences(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words as sparse unit vectors: each entry's word, hashed subsequence and weight."""
         framed = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
-        joined = "".join(framed.to_numpy(zero_copy_only=False))
-        letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        owners = np.repeat(np.arange(len(words)), pc.utf8_length(framed).to_numpy())
+        letters, owners, places = _letters_of(framed)
+        leads = np.minimum(places, (1 << _LEAD_BITS) - 1)
+        origins = (owners << (_FEATURE_BITS + _WEIGHT_BITS)) | (leads << _GAP_BITS)
 
-        # Word, subsequence and gap are packed into one number, so one sort groups the repeats.
+        # Word, subsequence, lead and gap are packed into one number, so one sort groups repeats.
         packed = []
         for steps in combinations(range(1, self.order + self.max_gap), self.order - 1):
             reach = steps[-1]
             hashes = letters[:-reach] * _GOLDEN_RATIO
             for step in steps:
                 hashes = (hashes ^ (hashes >> 15) ^ letters[step:][: len(hashes)]) * _GOLDEN_RATIO
-            entries = (hashes >> (32 - _FEATURE_BITS) << _GAP_BITS) | (reach + 1 - self.order)
-            placed = (owners[:-reach] << (_FEATURE_BITS + _GAP_BITS)) | entries
-            packed.append(placed[owners[:-reach] == owners[reach:]])
+            entries = (hashes >> (32 - _FEATURE_BITS) << _WEIGHT_BITS) | (reach + 1 - self.order)
+            packed.append((origins[:-reach] | entries)[owners[:-reach] == owners[reach:]])
         packed = np.sort(np.concatenate(packed))
 
-        keys = packed >> _GAP_BITS
+        keys = packed >> _WEIGHT_BITS
         is_first = np.diff(keys, prepend=-1) != 0
-        decays = self.decay ** np.arange(1 << _GAP_BITS)
+        lead, gap = np.divmod(np.arange(1 << _WEIGHT_BITS), 1 << _GAP_BITS)
+        decays = self.lead_decay**lead * self.decay**gap
         weights = np.bincount(np.cumsum(is_first) - 1, decays[packed & (len(decays) - 1)])
         keys = keys[is_first]
         rows = keys >> _FEATURE_BITS
@@ -93,12 +102,51 @@ class Landmarks:
             yield cosines
 
     def project(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """The words' similarities times a vector or matrix with a row for each landmark."""
-        return np.concatenate([block @ coefficients for block in self.similarities(words)])
+        """The words' similarities times a vector or matrix with a row for each landmark.
+
+        A word that hides a landmark gets the landmark's result, decayed for the one gap.
+        """
+        hiding, hidden = self.hidden_in(words)
+        all_words = pa.concat_arrays([words, self.words.cast(words.type)])
+        results = np.concatenate([block @ coefficients for block in self.similarities(all_words)])
+        results[hiding] = self.kernel.decay * results[len(words) + hidden]
+        return results[: len(words)]
+
+    def hidden_in(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are no landmark but become one without an inner letter, and which one."""
+        known = _spelling_hashes(self.words)[0]
+        whole, shortened, owners = _spelling_hashes(words)
+        may_be_known = np.zeros(1 << _FEATURE_BITS, bool)
+        may_be_known[known >> (64 - _FEATURE_BITS)] = True
+        hits = np.flatnonzero(may_be_known[shortened >> (64 - _FEATURE_BITS)])
+        hits = hits[np.isin(shortened[hits], known) & ~np.isin(whole[owners[hits]], known)]
+        hiding, first = np.unique(owners[hits], return_index=True)
+        order = np.argsort(known)
+        return hiding, order[np.searchsorted(known, shortened[hits[first]], sorter=order)]
 
     def whitening(self) -> np.ndarray:
         """The projection that gives Nyström features, whose dot products approximate the kernel."""
         gram = np.concatenate(list(self.similarities(self.words))).astype(np.float64)
         values, vectors = np.linalg.eigh(gram)
         usable = values > 1e-6
-        return vectors[:, usable] / np.sqrt(values[usable])
+        return (vectors[:, usable] / np.sqrt(values[usable])).astype(np.float32)
+
+
+def _letters_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code point of every letter, the word that it is in, and its place there."""
+    joined = "".join(words.to_numpy(zero_copy_only=False))
+    sizes = pc.utf8_length(words).to_numpy()
+    letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    return letters, np.repeat(np.arange(len(words)), sizes), ranges(np.zeros_like(sizes), sizes)
+
+
+def _spelling_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Polynomial hashes of the words, of each without one inner letter, and whose those are."""
+    letters, owners, places = _letters_of(words)
+    powers = np.cumprod(np.full(places.max(initial=0) + 1, _RADIX))
+    sums = np.insert(np.cumsum(letters * powers[places]), 0, 0)
+    bounds = offsets_of(np.bincount(owners, minlength=len(words)))
+    inner = np.flatnonzero((places[:-1] > 0) & (places[1:] > 0))
+    owners = owners[inner]
+    before, after = sums[inner] - sums[bounds[owners]], sums[bounds[owners + 1]] - sums[inner + 1]
+    return np.diff(sums[bounds]), before + after * _INVERSE_RADIX, owners

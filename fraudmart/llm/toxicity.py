@@ -30,7 +30,7 @@ def fit_toxicity(
     labels: DataFrame,
     limits: TrainingLimits = TrainingLimits(),
     kernel: SubsequenceKernel = SubsequenceKernel(),
-    landmarks: int = 256,
+    landmarks: int = 512,
 ) -> ToxicityModel:
     """Learn from the ``text`` of documents whose ``labels.toxic`` is 0 or 1, joined by ``doc_id``.
 

@@ -6,7 +6,8 @@ batch of texts costs one comparison with the landmarks for each distinct word.
 
 Labels belong to texts, which may be single sentences or whole documents. Every sentence of a clean
 text is clean. Which sentences of a toxic text are toxic is worked out along with the fit, as in
-Andrews et al., "Support Vector Machines for Multiple-Instance Learning" (2002).
+Andrews et al., "Support Vector Machines for Multiple-Instance Learning" (2002). The most telling
+words are also shown to the machine in disguise and cut short, so that it learns where they end.
 """
 
 from dataclasses import dataclass, replace
@@ -32,6 +33,7 @@ _PRIOR_TEXTS = 4
 
 _CLEAN_SENTENCES = 3000
 _TOXIC_SENTENCES = 6000
+_DISGUISED_WORDS = 64
 _PASSES = 2
 _SVM_COST = 1.0
 _CALIBRATION_PENALTY = 1e-3
@@ -136,14 +138,21 @@ def fit(
 
     sentences = Sentences.of(texts)
     landmarks, guesses = _choose_landmarks(sentences.by_text, is_toxic, kernel, landmark_count)
-    whitening = landmarks.whitening()
     margins = reduce_runs(np.maximum, guesses[sentences.words.codes], sentences.words.offsets)
+    insults = np.argsort(-guesses, kind="stable")[:_DISGUISED_WORDS]
+    insults = sentences.words.vocabulary.take(insults[guesses[insults] > _SUSPECT_MARGIN])
+    variants, variant_signs = _variants_of(insults)
+    harmless = variants.filter(variant_signs < 0).cast(landmarks.words.type)
+    landmarks = replace(landmarks, words=pa.concat_arrays([landmarks.words, harmless]).unique())
+    whitening = landmarks.whitening()
+    variant_features = landmarks.project(variants, whitening)
     clean = np.zeros(0, int)
     for _ in range(_PASSES):
         toxic, hard = _label_sentences(sentences, is_toxic, margins)
         clean = np.union1d(clean, hard)
         features = _features(sentences.words, np.concatenate([toxic, clean]), landmarks, whitening)
-        weights, bias = _fit_svm(features, np.repeat([1.0, -1.0], [len(toxic), len(clean)]))
+        signs = np.repeat(np.float32([1, -1]), [len(toxic), len(clean)])
+        weights, bias = _fit_svm(np.r_[features, variant_features], np.r_[signs, variant_signs])
         # However few the examples, a sentence that is like no landmark must not be suspect.
         model = ToxicityModel(landmarks, whitening @ weights, min(bias, _SUSPECT_MARGIN))
         margins = model.margins(sentences)
@@ -151,6 +160,15 @@ def fit(
     return replace(model, slope=slope, intercept=intercept)
 
 
+def _variants_of(insults: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Spellings and their signs: an insult with a character put in is one, its first half not."""
+    words = insults.to_pylist()
+    disguises = [f"{word[:n]}_{word[n:]}" for word in words for n in range(1, len(word))]
+    halves = sorted({word[: (len(word) + 1) // 2] for word in words}.difference(words))
+    signs = np.repeat(np.float32([1, -1]), [len(disguises), len(halves)])
+    return pa.array(disguises + halves, pa.string()), signs
+
+
 def _is_original(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     """Whether each text is largely new to its class. Copies would make all its words telling."""
     shingles, offsets = words.shingles(_COPIED_RUN_WORDS)
@@ -233,7 +251,7 @@ def _features(
 
 def _fit_svm(features: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, float]:
     """Minimise the squared hinge loss by Newton's method on the current support vectors."""
-    rows = np.column_stack([features, np.ones(len(features))])
+    rows = np.column_stack([features, np.ones(len(features), features.dtype)])
     penalty = np.diag([1.0] * features.shape[1] + [1e-6]) / (2 * _SVM_COST)
     is_support = np.ones(len(rows), bool)
     for _ in range(_NEWTON_STEPS):

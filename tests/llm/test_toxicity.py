@@ -7,6 +7,8 @@ from math import hypot
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fraudmart.llm.queries import toxicity_scores
@@ -18,7 +20,7 @@ from fraudmart.llm.toxicity import (
     fit_toxicity,
     toxicity_score,
 )
-from tests.llm.support import DOCUMENTS, documents_of, prose, values_of
+from tests.llm.support import DOCUMENTS, STEADY, documents_of, prose, values_of
 from tests.support.tables import bag, frame
 
 LABELS = "doc_id bigint, toxic int"
@@ -46,7 +48,8 @@ def test_the_kernel_and_its_nystrom_features_against_listing_all_subsequences():
         for places in combinations(range(len(word) + 2), kernel.order):
             gap = places[-1] - places[0] + 1 - kernel.order
             if gap <= kernel.max_gap:
-                counts["".join(f" {word} "[n] for n in places)] += kernel.decay**gap
+                weight = kernel.decay**gap * kernel.lead_decay ** min(places[0], 7)
+                counts["".join(f" {word} "[n] for n in places)] += weight
         return Counter({key: value / hypot(*counts.values()) for key, value in counts.items()})
 
     vectors = list(map(unit_vector, words))
@@ -56,6 +59,34 @@ def test_the_kernel_and_its_nystrom_features_against_listing_all_subsequences():
     assert features @ features.T == pytest.approx(gram**kernel.degree, abs=1e-5)
 
 
+@STEADY
+@given(st.lists(st.text("abñ", max_size=4), unique=True), st.lists(st.text("abñ", max_size=5)))
+def test_hidden_landmarks_against_taking_out_every_letter(known, words):
+    expected = {}
+    for row, word in enumerate(words):
+        for shortened in (word[:n] + word[n + 1 :] for n in range(1, len(word) - 1)):
+            if shortened in known and word not in known:
+                expected.setdefault(row, known.index(shortened))
+    landmarks = Landmarks(SubsequenceKernel(), pa.array(known, pa.string()))
+    assert dict(zip(*landmarks.hidden_in(pa.array(words, pa.string())))) == expected
+
+
+def test_one_insult_is_caught_with_a_character_put_in_at_any_place(model):
+    disguises = [f"{w[:n]}{c}{w[n:]}" for w in INSULTS for n in range(1, len(w)) for c in "x7é"]
+    scores = model.scores(pa.array([f"{prose(5, word)} {word}." for word in disguises]))
+    assert min(scores.to_pylist()) >= THRESHOLD
+
+
+def test_an_insult_is_caught_with_an_ending_that_was_never_seen(model):
+    scores = model.scores(pa.array(["blockheaded", "nincompoopery", "halfwits"]))
+    assert min(scores.to_pylist()) >= THRESHOLD
+
+
+def test_words_that_only_begin_like_an_insult_are_clean(model):
+    scores = model.scores(pa.array(["half", "halfway", "blocks", "blockade", "nine"]))
+    assert max(scores.to_pylist()) < THRESHOLD
+
+
 def test_disguised_insults_are_caught_wherever_they_stand(spark, model):
     toxic = [
         "you BLOCKHEAD",
