@@ -1,7 +1,7 @@
 """A support vector machine that finds toxic sentences, and how it is fitted.
 
-The kernel between two sentences is the sum of the subsequence kernel over their pairs of words, and
-single words serve as Nyström landmarks. A sentence's margin is then a sum over its words, so a
+The kernel between two sentences sums the subsequence kernel over the pairs of their distinct words,
+and single words serve as Nyström landmarks. A sentence's margin is then a sum over its words, so a
 batch of texts costs one comparison with the landmarks for each distinct word.
 
 Labels belong to texts, which may be single sentences or whole documents. Every sentence of a clean
@@ -61,7 +61,7 @@ class Sentences:
         places = np.arange(len(is_bound))
         since_bound = places - np.maximum.accumulate(places * is_bound)
         bounds = np.flatnonzero(since_bound % _SENTENCE_WORDS == 0)
-        words = replace(_with_spaced_letters_joined(words), offsets=bounds)
+        words = _without_repeats(replace(_with_spaced_letters_joined(words), offsets=bounds))
         return cls(_with_overlong_words_cut(words), np.searchsorted(bounds, raw.offsets))
 
     @property
@@ -81,6 +81,15 @@ class Sentences:
         return reduce_runs(np.maximum, so_far[ends] - so_far[:-1], self.offsets)
 
 
+def _without_repeats(words: Words) -> Words:
+    """Each word once in its sentence, so that repeating a faint likeness makes no insult."""
+    uses = words.owners * len(words.vocabulary) + words.codes
+    is_new = np.ones(len(uses), bool)
+    for back in range(1, _SENTENCE_WORDS):
+        is_new[back:] &= uses[back:] != uses[:-back]
+    return Words(words.vocabulary, words.codes[is_new], offsets_of(is_new)[words.offsets])
+
+
 def _with_overlong_words_cut(words: Words) -> Words:
     """A word's subsequences take far more memory than its letters, so none may be very long."""
     if pc.utf8_length(words.vocabulary).to_numpy().max(initial=0) <= _WORD_LETTERS:

@@ -87,6 +87,11 @@ def test_words_that_only_begin_like_an_insult_are_clean(model):
     assert max(scores.to_pylist()) < THRESHOLD
 
 
+def test_repeating_a_harmless_word_does_not_make_it_toxic(model):
+    once, often = model.scores(pa.array(["blond", "blond " * 500])).to_pylist()
+    assert once == often < THRESHOLD
+
+
 def test_disguised_insults_are_caught_wherever_they_stand(spark, model):
     toxic = [
         "you BLOCKHEAD",
