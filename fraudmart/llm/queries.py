@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from fraudmart.llm import corpus, toxicity
 from fraudmart.llm.corpus import read_table
 from fraudmart.llm.decontamination import with_leaks
+from fraudmart.llm.expressions import record
 from fraudmart.llm.html_extraction import extract_main_text
 from fraudmart.llm.license_rules import RULES
 from fraudmart.llm.licenses import scan_licenses
 from fraudmart.llm.mixing import document_shares
 from fraudmart.llm.near_duplicates import near_duplicate_groups
-from fraudmart.llm.secret_scan import EXAMPLE, LIVE, with_secrets
+from fraudmart.llm.secret_scan import DETECTORS, EXAMPLE, LIVE, with_secrets
 from fraudmart.llm.token_counts import PieceCounter, count_tokens, read_pieces
 
 # What every scan reports in full, so that its figures stay comparable as rules are added.
@@ -90,13 +91,23 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each document has credentials, and which of them look live. No value is shown."""
+    """Where each document has credentials, and which of them look live. No value is shown.
+
+    The span of a base kind is its whole match, so an assignment's begins with the name.
+    """
+    kinds = F.lit([detector.kind for detector in DETECTORS])
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
+    def span(secret: Column) -> Column:
+        kind = secret["kind"]
+        start = F.when(kind.isin(*_BASE_KINDS), secret["match_start"]).otherwise(secret["start"])
+        return record(start=start, rank=F.array_position(kinds, kind), end=secret["end"], kind=kind)
+
     def spans(secrets: Column | str) -> Column:
-        each = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        ordered = F.sort_array(F.transform(secrets, span))
+        each = F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(each, ",")
 
     return with_secrets(read_table(spark, sf_dir, "documents")).select(

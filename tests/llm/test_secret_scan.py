@@ -24,7 +24,7 @@ def base_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = sorted(
-        (found.start(group), rank, f"{kind}:{found.start(group)}:{found.end(group)}")
+        (found.start(), rank, f"{kind}:{found.start()}:{found.end()}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -45,6 +45,17 @@ def test_the_report_against_plain_regular_expressions(spark, tmp_path):
         assert row[1:4] == tuple(map(spans.count, ("assign", "access", "hex")))
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    texts = {
+        f"😀 token = {HEX}": "assign:2:42,hex:10:42",
+        f"{HEX}api_key=abcdef": "hex:0:33,assign:32:46",
+        "Bearer token=abcdef": "assign:7:19",
+    }
+    pq.write_table(arrow_table(DOCUMENTS, enumerate(texts)), tmp_path / "documents.parquet")
+    rows = secret_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in rows] == list(texts.values())
+
+
 def test_further_kinds(spark):
     texts = {
         "-----BEGIN PRIVATE KEY-----\nTWFkZSB1cA==\n-----END PRIVATE KEY-----": "private_key",
