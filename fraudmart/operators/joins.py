@@ -2,13 +2,18 @@
 
 import zlib
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.scratch import materialize
+
 _KEYS_PER_WORD = 2
 _BITS_PER_KEY = 5
 _MAX_FILTER_WORDS = 1 << 22
+# A side with fewer rows is broadcast as it is, so a filter would save nothing.
+_MIN_FILTER_KEYS = 200
 
 
 def skew_join(
@@ -41,6 +46,23 @@ def skew_join(
     return joined.drop(*renamed.values())
 
 
+def sparse_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: Literal["inner", "semi"] = "inner",
+    where: str = "true",
+) -> DataFrame:
+    """A ``skew_join`` in which few rows of ``left`` find a match. The others are not shuffled.
+
+    ``right`` is computed at once. The keys must have the same types on both sides.
+    """
+    stored = materialize(right)
+    if (count := stored.count()) >= _MIN_FILTER_KEYS:
+        left = possibly_among(left, stored, on if isinstance(on, str) else ", ".join(on), count)
+    return skew_join(left, stored, on, how, where)
+
+
 def possibly_among(rows: DataFrame, others: DataFrame, key: str, other_count: int) -> DataFrame:
     """The rows whose key is among the ``others``, and a few more, found without shuffling the rows.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.clock import period_of_day
 from fraudmart.functions.people import full_name
-from fraudmart.operators.joins import skew_join
+from fraudmart.operators.joins import possibly_among, skew_join
 from fraudmart.operators.ordered import with_previous
 from fraudmart.rules import hits
 from fraudmart.rules.owners import card_holders, one_row_per_client
@@ -25,6 +25,7 @@ CLIENT_DAY = ["client_id", "transaction_day"]
 PERIOD = [*CLIENT_DAY, "period"]
 STAY = [*PERIOD, "terminal_city"]
 _MOMENT = [*CLIENT_DAY, "transaction_date", "terminal_city"]
+_CARD_HASH_BITS = 40
 
 
 def sightings_of(transactions: DataFrame, master: MasterData, history: DataFrame) -> DataFrame:
@@ -40,6 +41,33 @@ def sightings_by(transactions: DataFrame, holders: DataFrame, history: DataFrame
     )
 
 
+def of_possible_travellers(
+    transactions: DataFrame, holders: DataFrame, history: DataFrame
+) -> DataFrame:
+    """All transactions of the days on which a client was in several cities, and a few more.
+
+    Those days are found from hashed keys and numbered cities, which take far fewer bytes to shuffle
+    than the rows. Keys that share a hash only add cities to a day, so no such day is missed.
+    """
+    names = history.select("terminal_city").dropna().distinct()
+    numbers = materialize(names.withColumn("city_no", F.monotonically_increasing_id()))
+    versions = skew_join(history, numbers, "terminal_city").withColumns(
+        {"terminal_id": F.hash("terminal_id"), "terminal_city": F.col("city_no")}
+    )
+    card = F.shiftrightunsigned(F.xxhash64("card_num"), 64 - _CARD_HASH_BITS).alias("card")
+    visits = transactions.select(card, F.hash("terminal").alias("terminal"), "transaction_day")
+    held = materialize(holders.select(card, F.xxhash64("client_id").alias("client_id")).distinct())
+    travel_days = (
+        skew_join(with_terminal_version(visits, versions), held, "card")
+        .groupBy(*CLIENT_DAY)
+        .agg(F.expr("min(terminal_city) <> max(terminal_city) AS travels"))
+        .where("travels")
+    )
+    card_days = materialize(skew_join(travel_days, held, "client_id").drop("client_id", "travels"))
+    keyed = transactions.select("*", card)
+    return possibly_among(keyed, card_days, "card, transaction_day", card_days.count()).drop("card")
+
+
 def _on_travel_days(sightings: DataFrame) -> DataFrame:
     """The stored sightings of the few clients who were in more than one city that day."""
     stored = materialize(sightings)

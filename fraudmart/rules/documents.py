@@ -10,8 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.operators.joins import skew_join
+from fraudmart.operators.joins import possibly_among, skew_join
 from fraudmart.rules import hits
+from fraudmart.scratch import materialize
 from fraudmart.sources.feeds import MasterData
 
 PASSPORT_REASONS = ("passport_expired", "passport_blacklisted")
@@ -38,9 +39,13 @@ def invalid_document_hits(
     rules = ", ".join(f"'{event_type}', {_INVALID_FROM[event_type]}" for event_type in event_types)
     in_time = " OR ".join(f"{_INVALID_FROM[rule]} <= DATE '{last_day}'" for rule in event_types)
     blocks = owners.where(in_time).selectExpr(
-        "*", f"stack({len(event_types)}, {rules}) AS (event_type, blocked_from)"
+        *("card_num", "passport_num", "fio", "phone"),
+        f"stack({len(event_types)}, {rules}) AS (event_type, blocked_from)",
     )
-    return hits.report_rows(on_blocked_cards(transactions, blocks))
+    begun = blocks.where(f"blocked_from <= DATE '{last_day}'")
+    cards = materialize(begun.select("card_num"))
+    suspects = possibly_among(transactions, cards, "card_num", cards.count())
+    return hits.report_rows(on_blocked_cards(suspects, begun))
 
 
 def with_listing(people: DataFrame, blacklist: DataFrame) -> DataFrame:

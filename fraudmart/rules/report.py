@@ -39,7 +39,8 @@ def fraud_report(inputs: RuleInputs) -> DataFrame:
     def owners_and_city_hits() -> tuple[DataFrame, DataFrame]:
         owners = materialize(documents.with_listing(card_owners(master), inputs.blacklist))
         holders = owners.select("card_num", "client_id").distinct()
-        sightings = cities.sightings_by(transactions, holders, inputs.terminal_history)
+        suspects = cities.of_possible_travellers(transactions, owners, inputs.terminal_history)
+        sightings = cities.sightings_by(suspects, holders, inputs.terminal_history)
         return owners, cities.different_city_hits(sightings, master.clients)
 
     (owners, city_hits), chains = in_parallel(
