@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.operators.joins import possibly_among
 from fraudmart.plans.daily_load import (
     STAGING,
     loaded_days,
@@ -14,7 +15,7 @@ from fraudmart.plans.daily_load import (
     withdrawn_days,
 )
 from fraudmart.plans.reporting import report_days, reported_days, unreport_day
-from fraudmart.scratch import scratch_scope
+from fraudmart.scratch import materialize, scratch_scope
 from fraudmart.session import in_parallel
 from fraudmart.sources.feeds import Deliveries
 from fraudmart.warehouse import tables
@@ -33,6 +34,7 @@ _KEYS = {
 }
 # These say where a row came from and not what it holds.
 _BOOKKEEPING = {"row_id", "last_seen_dt", "last_row_id"}
+_PARTS_PER_BATCH = 1024
 
 
 def withdraw_deliveries(warehouse: Warehouse, deliveries: Deliveries, day: date) -> bool:
@@ -88,8 +90,11 @@ def _changed_keys(before: State, after: State, table: Table, key: str) -> DataFr
         .selectExpr("*", "1 AS was", "0 AS now")
         .union(after.scan(table, sorted(new - shared)).selectExpr("*", "0", "1"))
     )
+    compared = [column for column in table.columns if column not in _BOOKKEEPING]
+    if table == tables.TRANSACTIONS:
+        rows = _in_changed_batches(rows, compared)
     return (
-        rows.groupBy(*(column for column in table.columns if column not in _BOOKKEEPING))
+        rows.groupBy(*compared)
         .agg(F.expr("sum(was) AS was"), F.expr("sum(now) AS now"))
         .groupBy(F.lit(table.name).alias("table_name"), F.expr(f"string({key}) AS key_value"))
         .agg(
@@ -100,3 +105,22 @@ def _changed_keys(before: State, after: State, table: Table, key: str) -> DataFr
         .where("differs")
         .drop("differs")
     )
+
+
+def _in_changed_batches(rows: DataFrame, compared: list[str]) -> DataFrame:
+    """The fact rows in those parts of a batch whose count or checksum differs between the states.
+
+    A state holds each id once, so an id in an unchanged part has no other row to be counted.
+    """
+    part = F.xxhash64(
+        "batch_date", "transaction_day", F.pmod(F.hash("transaction_id"), F.lit(_PARTS_PER_BATCH))
+    )
+    # A hash passes over nulls, so their places are hashed as well.
+    content = F.xxhash64(*compared, *map(F.isnull, compared))
+    changed = materialize(
+        rows.groupBy(part.alias("part"))
+        .agg(F.expr("sum(now - was) AS growth"), F.bit_xor(content).alias("difference"))
+        .where("growth <> 0 OR difference <> 0")
+        .select("part")
+    )
+    return possibly_among(rows.withColumn("part", part), changed, "part", changed.count())

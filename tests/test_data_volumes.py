@@ -3,8 +3,11 @@
 import pytest
 
 from fraudmart import schemas
+from fraudmart.plans.rollback import changed_keys
 from fraudmart.rules import cities, documents
 from fraudmart.sources.feeds import Feed
+from fraudmart.warehouse import tables
+from fraudmart.warehouse.store import Warehouse
 from fraudmart.warehouse.terminals import history_of
 from fraudmart.warehouse.transactions import with_transaction_day
 from tests.support.costs import costs
@@ -59,3 +62,21 @@ def test_travellers_keep_their_whole_day_and_few_others_do(session):
     suspects = cities.of_possible_travellers(with_transaction_day(feed), holders, history)
     kept = {row.row_id for row in suspects.collect()}
     assert kept >= {n for n in range(ROWS) if n % 1000 < 4} and len(kept) < ROWS / 50
+
+
+def test_rewritten_but_equal_transactions_are_compared_without_a_shuffle(session, tmp_path):
+    def state_with(**values):
+        warehouse.replace({tables.TRANSACTIONS: with_transaction_day(feed_of(session, **values))})
+        return warehouse.latest()
+
+    warehouse = Warehouse(session, tmp_path)
+    before = state_with(oper_type="if(id = 3, NULL, 'A')", oper_result="'A'")
+    after = state_with(
+        oper_type="if(id = 2, 'B', 'A')",
+        oper_result="if(id = 3, NULL, 'A')",
+        transaction_id="if(id = 1, 'new', string(id))",
+    )
+    with costs(session) as cost:
+        changes = bag(changed_keys(before, after).drop("table_name"))
+    assert changes == bag([("1", 1, 0), ("new", 0, 1), ("2", 1, 1), ("3", 1, 1)])
+    assert cost["shuffled_rows"] < ROWS / 2
