@@ -31,6 +31,7 @@ from fraudmart.sources.landing import (
     LandingArea,
     file_listing,
     listed_files,
+    many_files_per_task,
     named_feed_files,
 )
 from fraudmart.warehouse import tables
@@ -84,9 +85,10 @@ def run_from_files(
     """
     area, store = LandingArea(spark, landing), Warehouse(spark, warehouse)
     with scratch_scope(spark):
-        landed, _ = in_parallel(
-            spark, lambda: materialize(area.listing()), lambda: set_up(store, master_folder)
-        )
+        with many_files_per_task(spark):
+            landed, _ = in_parallel(
+                spark, lambda: materialize(area.listing()), lambda: set_up(store, master_folder)
+            )
         outcome = _plan_run(store.latest(), landed, offices)
         try:
             for start in range(0, len(outcome.days), days_per_commit):

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,6 +18,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each overridden setting of a session: its own value, then those of the blocks still running.
+_overrides: dict[tuple[SparkSession, str], list[str | int]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,13 +33,23 @@ def build_session(
 
 @contextmanager
 def overriding(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
-    """Change a SQL setting for the length of the block, and then put the session's own back."""
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, value)
+    """Change a SQL setting for the length of the block, and then put the session's own back.
+
+    Blocks in different threads may end in any order.
+    """
+    with _overrides_lock:
+        previous = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        values = _overrides.setdefault((spark, setting), [previous])
+        values.append(value)
     try:
         yield
     finally:
-        spark.conf.set(setting, previous)
+        with _overrides_lock:
+            del values[values.index(value, 1)]
+            if len(values) == 1:
+                del _overrides[spark, setting]
+            spark.conf.set(setting, values[-1])
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable) -> list:

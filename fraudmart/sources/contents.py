@@ -32,10 +32,11 @@ def read_contents(area: LandingArea, files: Sequence[FeedFile]) -> Contents:
     def files_of(feed: str) -> list[FeedFile]:
         return [file for file in files if file.feed == feed]
 
-    contents = in_parallel(
-        area.spark,
-        lambda: read_transactions(area, files_of(landing.TRANSACTIONS)),
-        lambda: read_terminals(area, files_of(landing.TERMINALS)),
-        lambda: read_blacklist(area, files_of(landing.BLACKLIST)),
-    )
+    with landing.many_files_per_task(area.spark):
+        contents = in_parallel(
+            area.spark,
+            lambda: read_transactions(area, files_of(landing.TRANSACTIONS)),
+            lambda: read_terminals(area, files_of(landing.TERMINALS)),
+            lambda: read_blacklist(area, files_of(landing.BLACKLIST)),
+        )
     return Contents(*contents)

@@ -1,7 +1,9 @@
-"""Writing rows out as files inside a task. Self-contained, so that it can travel with the task."""
+"""Writing and moving files inside a task. Self-contained, so that it can travel with the task."""
 
+import uuid
 from collections.abc import Callable, Iterator
-from pathlib import PurePosixPath
+from contextlib import suppress
+from pathlib import Path, PurePosixPath
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -28,3 +30,32 @@ def writer_into(folder_uri: str) -> Callable:
             yield batch.select(["file_path"])
 
     return write
+
+
+def mover_between(source_folder: str, target_folder: str, suffix: str) -> Callable:
+    """A ``mapInArrow`` function that moves each ``file_path`` between two mounted folders.
+
+    A file that already has the new name is kept under a longer one. A retried task passes over the
+    files that have gone.
+    """
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_path in batch["file_path"].to_pylist():
+                source = Path(source_folder, file_path)
+                target = Path(target_folder, file_path + suffix)
+                if source.exists():
+                    target.parent.mkdir(parents=True, exist_ok=True)
+                    if target.exists():
+                        _rename(target, Path(f"{target}.{uuid.uuid4().hex}"))
+                    _rename(source, target)
+            yield batch.select(["file_path"])
+
+    return move
+
+
+def _rename(source: Path, target: Path) -> None:
+    """Rename a file, and the checksum that Hadoop may keep beside it."""
+    source.rename(target)
+    with suppress(FileNotFoundError):
+        source.with_name(f".{source.name}.crc").rename(target.with_name(f".{target.name}.crc"))

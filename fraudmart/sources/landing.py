@@ -3,7 +3,8 @@
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from itertools import count
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.paths import Location, SharedPath, concurrently
+from fraudmart.session import overriding
 from fraudmart.sources import file_writer
 
 TRANSACTIONS = "transactions"
@@ -30,6 +32,13 @@ FILE_VERSION = ["file_path", "size_bytes", "modified_at"]
 _SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*)?"
 _DATED_NAME = "([a-z_]+)_([0-9]{2})([0-9]{2})(?!0000)([0-9]{4})[.]([a-z]+)"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_OPEN_COST_BYTES = 256 << 10
+_MOUNTED = "file:"
+# Fewer files are renamed in less time than a job takes to start.
+_MIN_FILES_FOR_JOB = 100
+
 
 @dataclass(frozen=True, order=True)
 class FeedFile:
@@ -96,6 +105,16 @@ def listed_files(listing: DataFrame) -> list[FeedFile]:
     return sorted(map(FeedFile.parse, paths))
 
 
+@contextmanager
+def many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Settings for small files. By default Spark lists each in a task, and reads 32 to a task."""
+    with (
+        overriding(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism),
+        overriding(spark, _OPEN_COST, _OPEN_COST_BYTES),
+    ):
+        yield
+
+
 class LandingArea:
     """Finds, locates and archives feed files. Only executors ever read their content."""
 
@@ -150,8 +169,14 @@ class LandingArea:
     def archive(self, files: Sequence[FeedFile], archive: Location) -> None:
         """Move loaded files to the same place under ``archive``, with the suffix ``.backup``.
 
-        Repeating this is harmless. An older backup of that name is kept under a longer one.
+        Repeating this is harmless. An older backup of that name is kept under a longer one. On a
+        mounted file system, the executors share a large number of files among them.
         """
+        folders = str(self.root), str(SharedPath(self.spark, archive).qualified())
+        if len(files) >= _MIN_FILES_FOR_JOB and all(f.startswith(_MOUNTED) for f in folders):
+            paths = (re.sub(_SCHEME_AND_HOST, "", folder) for folder in folders)
+            mover = file_writer.mover_between(*paths, ARCHIVE_SUFFIX)
+            return _for_each_file(file_listing(self.spark, files), mover)
 
         def move(file: FeedFile) -> None:
             source = self.root / file.file_path
@@ -172,18 +197,23 @@ class LandingArea:
 
     def unpack(self, files: DataFrame) -> None:
         """Lay out a table of files (``file_path``, ``content``) here, from the executors."""
-        cloudpickle.register_pickle_by_value(file_writer)
         self.root.make_folder()
         write = file_writer.writer_into(str(self.root))
-        written = files.select("file_path", "content").mapInArrow(write, "file_path string")
-        written.write.format("noop").mode("append").save()
+        _for_each_file(files.select("file_path", "content"), write)
 
     def _scan(self) -> DataFrame:
         if not self.root.exists():
             raise FileNotFoundError(f"There is no folder of feed files at {self.root}")
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self.root.pattern if self.root.is_empty() else self.everything)
+        with many_files_per_task(self.spark):
+            return reader.load(self.root.pattern if self.root.is_empty() else self.everything)
 
     def _relative(self, uri: str) -> Column:
         path = f"url_decode(replace(regexp_replace({uri}, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
         return F.expr(f"substr({path}, {len(self._prefix) + 1}) AS file_path")
+
+
+def _for_each_file(files: DataFrame, action: Callable) -> None:
+    cloudpickle.register_pickle_by_value(file_writer)
+    with many_files_per_task(files.sparkSession):
+        files.mapInArrow(action, "file_path string").write.format("noop").mode("append").save()

@@ -3,9 +3,12 @@
 import pytest
 
 from fraudmart import schemas
+from fraudmart.paths import SharedPath
 from fraudmart.plans.rollback import changed_keys
 from fraudmart.rules import cities, documents
+from fraudmart.sources.contents import read_contents
 from fraudmart.sources.feeds import Feed
+from fraudmart.sources.landing import LandingArea
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.store import Warehouse
 from fraudmart.warehouse.terminals import history_of
@@ -80,3 +83,25 @@ def test_rewritten_but_equal_transactions_are_compared_without_a_shuffle(session
         changes = bag(changed_keys(before, after).drop("table_name"))
     assert changes == bag([("1", 1, 0), ("new", 0, 1), ("2", 1, 1), ("3", 1, 1)])
     assert cost["shuffled_rows"] < ROWS / 2
+
+
+def test_many_small_files_share_tasks_and_are_archived_by_them(spark, tmp_path, monkeypatch):
+    count = max(60 * spark.sparkContext.defaultParallelism, 200)
+    names = [f"office {n}/transactions_08032024.txt" for n in range(count)]
+    header = ";".join(schemas.column_names(schemas.TRANSACTION))
+    area, archive = LandingArea(spark, tmp_path / "landing"), tmp_path / "arch ive"
+    area.unpack(frame(spark, schemas.LANDING_FILES, [(name, header.encode()) for name in names]))
+    with costs(spark) as cost:
+        files = area.feed_files()
+        assert read_contents(area, files).unreadable.isEmpty()
+    assert cost["tasks"] < count
+
+    older = archive / f"{names[0]}.backup"
+    SharedPath(spark, older).create_text("older")
+    monkeypatch.delattr(SharedPath, "move_to")
+    for _ in range(2):
+        area.archive(files, archive)
+    assert not area.feed_files()
+    assert {(archive / f"{name}.backup").read_text() for name in names} == {header}
+    assert SharedPath(spark, older).read_text() == header
+    assert [path.read_text() for path in archive.glob("*/trans*.backup.*")] == ["older"]
