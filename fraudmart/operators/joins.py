@@ -70,10 +70,17 @@ def possibly_among(rows: DataFrame, others: DataFrame, key: str, other_count: in
     lets about one unrelated row in a thousand through. Its size has a fixed limit, so beyond eight
     million keys it lets more through, but it never holds a related row back.
     """
+    return split_by_keys(rows, others, key, other_count)[0]
+
+
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, key: str, other_count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``possibly_among`` the others, and the rest. Null counts as a key."""
     words = min(other_count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
     word_no = F.expr(f"pmod(xxhash64({key}), {words})")
     # A shift uses the lowest six bits of its distance.
     bits = " | ".join(f"shiftleft(1L, hash({key}) >> {6 * n})" for n in range(_BITS_PER_KEY))
     bloom = others.groupBy(word_no.alias("_word_no")).agg(F.expr(f"bit_or({bits}) AS _word"))
     passes = (word_no == F.col("_word_no")) & F.expr(f"(({bits}) & ~_word) = 0")
-    return rows.join(F.broadcast(bloom), passes, "semi")
+    return tuple(rows.join(F.broadcast(bloom), passes, how) for how in ("semi", "anti"))

@@ -156,6 +156,10 @@ class Update(State):
         """Add the rows, and return them as stored."""
         return self._write(table, rows, keep=self.folders.get(table.name, []))
 
+    def append_in_place(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``append`` for bulky rows: each task writes a file per day that it holds, unshuffled."""
+        return self._write(table, rows, self.folders.get(table.name, []), rebalance=False)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows, which may be computed from the table, its whole content."""
         return self._write(table, rows, keep=[])
@@ -175,7 +179,9 @@ class Update(State):
         content = {"number": self.number, "folders": self.folders, "progress": self.progress}
         commit_file(self.root, self.number).create_text(json.dumps(content, sort_keys=True))
 
-    def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> DataFrame:
+    def _write(
+        self, table: Table, rows: DataFrame, keep: list[str], rebalance: bool = True
+    ) -> DataFrame:
         target = OwnFolder(self.root / table.name, f"write={self.number}")
         self._made.append(target)
         name = str(target).rpartition("/")[2]
@@ -184,7 +190,7 @@ class Update(State):
             rows = rows.selectExpr("*", f"{table.day_expression} AS {table.day_column}")
         if table.day_column:
             # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
-            by_day = rows.hint("rebalance", table.day_column)
+            by_day = rows.hint("rebalance", table.day_column) if rebalance else rows
             by_day.write.parquet(str(target), "append", partitionBy=table.day_column)
             written = [f"{name}/{day}" for day in target.names() if "=" in day]
         else:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.operators.joins import possibly_among, skew_join
+from fraudmart.operators.joins import possibly_among, skew_join, split_by_keys
 from fraudmart.operators.ranking import first_per_key
 from fraudmart.scratch import materialize
 from fraudmart.session import in_parallel
@@ -51,22 +51,21 @@ def first_deliveries_between(feed: DataFrame, first_day: date, last_day: date) -
 def check_keys(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Add to each delivered row the ``reason`` it cannot be stored, if any, and the row that is.
 
-    Only the ids are shuffled to find the few that are contested, so the wide rows need no shuffle
-    while those are few enough to broadcast. A row that is itself the stored one has the reason
-    ``replayed``.
+    Only the ids are shuffled to find the contested ones, and the other rows stay where they are.
+    A row that is itself the stored one has the reason ``replayed``.
     """
-    claims = batch.selectExpr("transaction_id", "true AS is_new", *DELIVERY_ORDER)
+    suspects, clear = _split_off_repeats(batch, stored)
+    claims = suspects.selectExpr("transaction_id", "true AS is_new", *DELIVERY_ORDER)
     if stored is not None:
         claims = claims.unionByName(
             stored.selectExpr("transaction_id", "false AS is_new", *DELIVERY_ORDER)
         )
-    repeated = claims.groupBy("transaction_id").count().where("count > 1")
-    contested = materialize(
-        skew_join(claims, repeated, "transaction_id", "semi")
-        .groupBy("transaction_id")
-        .agg(F.expr("min(struct(is_new, batch_date, row_id)) AS kept"))
+    contested = (
+        claims.groupBy("transaction_id")
+        .agg(F.expr("min(struct(is_new, batch_date, row_id)) AS kept"), F.expr("count(*) AS _n"))
+        .where("_n > 1")
     )
-    return skew_join(batch, contested, "transaction_id", "left").selectExpr(
+    judged = skew_join(suspects, contested, "transaction_id", "left").selectExpr(
         *batch.columns,
         """CASE
                WHEN transaction_id IS NULL THEN 'null_id'
@@ -76,6 +75,7 @@ def check_keys(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
            END AS reason""",
         "kept.row_id AS kept_row_id",
     )
+    return judged.unionByName(clear, allowMissingColumns=True)
 
 
 def append_transactions(update: Update, batch: DataFrame, strict: bool = False) -> Appended:
@@ -97,7 +97,7 @@ def append_transactions(update: Update, batch: DataFrame, strict: bool = False)
     accepted = with_transaction_day(checked.where("reason IS NULL"))
     written = in_parallel(
         update.spark,
-        lambda: _noting_deliveries(update, update.append(tables.TRANSACTIONS, accepted)),
+        lambda: _noting_deliveries(update, update.append_in_place(tables.TRANSACTIONS, accepted)),
         lambda: update.append(tables.REJECTED_TRANSACTIONS, rejected.hint("rebalance")),
     )
     return Appended(*written)
@@ -149,6 +149,19 @@ def offered_before(state: State, batch: DataFrame) -> tuple[DataFrame, DataFrame
     )
 
 
+def _split_off_repeats(
+    batch: DataFrame, stored: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may be null, repeated or stored, as a scratch table, and all the others."""
+    ids = batch.select("transaction_id")
+    if stored is not None:
+        ids = ids.union(stored.select("transaction_id"))
+    counts = ids.groupBy("transaction_id").count()
+    faulty = materialize(counts.where("count > 1 OR transaction_id IS NULL"))
+    suspects, clear = split_by_keys(batch, faulty, "transaction_id", faulty.count())
+    return materialize(suspects), clear
+
+
 def _noting_deliveries(update: Update, stored: DataFrame) -> DataFrame:
     noted = update.progress.setdefault(_LATEST_DELIVERIES, {})
     latest = stored.groupBy("transaction_day").agg(F.max("batch_date")).dropna()

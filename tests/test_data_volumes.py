@@ -12,7 +12,7 @@ from fraudmart.sources.landing import LandingArea
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.store import Warehouse
 from fraudmart.warehouse.terminals import history_of
-from fraudmart.warehouse.transactions import with_transaction_day
+from fraudmart.warehouse.transactions import append_transactions, with_transaction_day
 from tests.support.costs import costs
 from tests.support.tables import bag, day, frame
 
@@ -105,3 +105,12 @@ def test_many_small_files_share_tasks_and_are_archived_by_them(spark, tmp_path,
     assert {(archive / f"{name}.backup").read_text() for name in names} == {header}
     assert SharedPath(spark, older).read_text() == header
     assert [path.read_text() for path in archive.glob("*/trans*.backup.*")] == ["older"]
+
+
+def test_a_load_shuffles_ids_and_repeats_but_no_other_rows(session, tmp_path):
+    feed = feed_of(session, transaction_id=f"if(id = 500, NULL, string(id % {ROWS - 100}))")
+    with costs(session) as cost:
+        accepted, rejected = append_transactions(Warehouse(session, tmp_path).begin(), feed)
+    assert bag(accepted.select("row_id")) == bag((n,) for n in range(ROWS - 100) if n != 500)
+    assert bag(rejected.select("reason")) == {("repeat_in_batch",): 100, ("null_id",): 1}
+    assert cost["shuffled_bytes"] < 30 * ROWS
