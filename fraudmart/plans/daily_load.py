@@ -35,7 +35,7 @@ STAGING = {
     "blacklist": tables.STAGED_BLACKLIST,
 }
 
-# Sees some days' transactions once they are written, before anything else is, and may raise.
+# Sees some days' transactions once they are written, before the other feeds are, and may raise.
 Audit = Callable[[list[date], Appended], None]
 
 _LOADED_DAYS = "loaded_days"
@@ -126,6 +126,8 @@ def load_deliveries(
     if not new.dates:
         return new
     _check_order(update, new, strict)
+    stagings = (partial(_staged, update, name, feed) for name, feed in new.feeds.items())
+    new = Deliveries(*in_parallel(update.spark, *stagings))
 
     def load_transactions() -> None:
         appended = append_transactions(update, new.transactions.rows, strict)
@@ -142,8 +144,6 @@ def load_deliveries(
     for name, feed in new.feeds.items():
         days = sorted(loaded_days(update, name) + feed.dates)
         update.progress.setdefault(_LOADED_DAYS, {})[name] = list(map(str, days))
-        if feed.dates and feed.dates[-1] == days[-1]:
-            jobs.append(partial(update.replace, STAGING[name], feed.latest().rows))
     in_parallel(update.spark, *jobs)
     return new
 
@@ -156,6 +156,18 @@ def log_days_since(update: Update, first_day: date) -> None:
     update.replace(tables.LOAD_LOG, log.coalesce(1))
 
 
+def _staged(update: Update, name: str, feed: Feed) -> Feed:
+    """Stage the feed's latest delivery, unless a later one is loaded, and return what to merge.
+
+    A merge reads its rows several times. A single delivery is therefore read from its staged copy,
+    so that the source, which may hold every day's rows, is searched only once for it.
+    """
+    if not feed.dates or feed.dates[-1] < max(loaded_days(update, name), default=date.min):
+        return feed
+    rows = update.replace(STAGING[name], feed.latest().rows)
+    return Feed(rows, feed.dates) if len(feed.dates) == 1 else feed
+
+
 def _terminals_job(update: Update, delivered: Feed, new: Feed) -> Callable[[], None]:
     applied, since = loaded_days(update, "terminals"), min(new.dates, default=date.max)
     overtaking = {day for day in applied if day > since}

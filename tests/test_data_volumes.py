@@ -4,10 +4,11 @@ import pytest
 
 from fraudmart import schemas
 from fraudmart.paths import SharedPath
+from fraudmart.plans.daily_load import run_daily_load
 from fraudmart.plans.rollback import changed_keys
 from fraudmart.rules import cities, documents
 from fraudmart.sources.contents import read_contents
-from fraudmart.sources.feeds import Feed
+from fraudmart.sources.feeds import Deliveries, Feed
 from fraudmart.sources.landing import LandingArea
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.store import Warehouse
@@ -114,3 +115,17 @@ def test_a_load_shuffles_ids_and_repeats_but_no_other_rows(session, tmp_path):
     assert bag(accepted.select("row_id")) == bag((n,) for n in range(ROWS - 100) if n != 500)
     assert bag(rejected.select("reason")) == {("repeat_in_batch",): 100, ("null_id",): 1}
     assert cost["shuffled_bytes"] < 30 * ROWS
+
+
+def test_a_single_delivery_is_read_from_its_source_once(spark, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    source = feed_of(spark).mapInArrow(counted, feed_of(spark).schema)
+    empty = (Feed(frame(spark, s, []), []) for s in (schemas.TERMINAL_FEED, schemas.BLACKLIST_FEED))
+    run_daily_load(warehouse, Deliveries(Feed(source, [day(1)]), *empty))
+    assert rows_read.value == warehouse.read(tables.TRANSACTIONS).count() == ROWS
