@@ -5,14 +5,17 @@ import re
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.functions.clock import date_array, time_text
+from fraudmart.functions.clock import time_text
 from fraudmart.paths import Location, OwnFolder, SharedPath, concurrently
 from fraudmart.plans.daily_load import withdrawn_days
 from fraudmart.plans.reporting import reported_days
+from fraudmart.scratch import materialize, scratch_scope
+from fraudmart.session import in_parallel
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.store import State
 
@@ -21,6 +24,7 @@ _ORIGIN = "_origin"
 _EXPORT_NAME = re.compile(r"report_([0-9]{4}-[0-9]{2}-[0-9]{2})[.]csv")
 # Spark's row ids count from 0 in these low bits within each task.
 _ROW_IN_TASK = (1 << 33) - 1
+_EXPORTS_AT_ONCE = 16
 
 
 def export_name(day: date) -> str:
@@ -67,10 +71,18 @@ def export_days(state: State, reports: Location, days: Sequence[date]) -> None:
     """
     folder = SharedPath(state.spark, reports)
     drafts = OwnFolder(folder, "_drafts")
-    lines = _lines(state.scan(tables.REPORT, _folders_up_to(state, max(days))), days)
-    writer = lines.write.mode("append").partitionBy("day").option("maxRecordsPerFile", 0)
-    writer.text(str(drafts), lineSep="\r\n")
     written = {day: drafts / f"day={day}" for day in sorted(days)}
+
+    # One write for all days would sort a copy of each record for every export that holds it.
+    def write(records: DataFrame, day: date) -> None:
+        writer = _lines(records, day).write.option("maxRecordsPerFile", 0)
+        writer.text(str(written[day]), lineSep="\r\n")
+
+    with scratch_scope(state.spark):
+        records = materialize(_records(state.scan(tables.REPORT, _folders_up_to(state, max(days)))))
+        jobs = [partial(write, records, day) for day in written]
+        for start in range(0, len(jobs), _EXPORTS_AT_ONCE):
+            in_parallel(state.spark, *jobs[start : start + _EXPORTS_AT_ONCE])
     concurrently(lambda day: (written[day] / _ORIGIN).create_text(_origin(state, day)), days)
     for day, draft in written.items():
         _set_aside(folder, day)
@@ -110,8 +122,8 @@ def _origin(state: State, day: date) -> str:
     return hashlib.sha256(" ".join(sorted(_folders_up_to(state, day))).encode()).hexdigest()
 
 
-def _lines(report: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each export ``day``'s lines, with a header at the start of every task's share of them.
+def _records(report: DataFrame) -> DataFrame:
+    """Each row's ``report_dt`` and its ``record`` in CSV.
 
     Spark's own CSV writer is not used because it rewrites line breaks inside fields.
     """
@@ -119,16 +131,16 @@ def _lines(report: DataFrame, days: Sequence[date]) -> DataFrame:
     record = F.concat_ws(",", *map(_field, tables.REPORT.columns))
     # This row belongs to no day. It makes sure that even an empty report has a task for headers.
     blank = report.sparkSession.sql("SELECT CAST(NULL AS DATE), CAST(NULL AS STRING)")
+    return texts.select("report_dt", record.alias("record")).union(blank).hint("rebalance")
+
+
+def _lines(records: DataFrame, day: date) -> DataFrame:
+    """The lines of a day's export, with a header at the start of every task's share of them."""
     return (
-        texts.select("report_dt", record.alias("record"))
-        .union(blank)
-        .hint("rebalance")
-        .withColumn("is_first", F.expr(f"(monotonically_increasing_id() & {_ROW_IN_TASK}) = 0"))
+        records.selectExpr("*", f"(monotonically_increasing_id() & {_ROW_IN_TASK}) = 0 AS is_first")
         .withColumn("is_record", F.expr("explode(if(is_first, array(false, true), array(true)))"))
-        .withColumn("day", F.explode(date_array(days)))
-        .where("report_dt <= day OR NOT is_record")
-        .sortWithinPartitions("day", "is_record")
-        .selectExpr("day", f"if(is_record, record, '{','.join(tables.REPORT.columns)}') AS line")
+        .where(f"report_dt <= DATE '{day}' OR NOT is_record")
+        .selectExpr(f"if(is_record, record, '{','.join(tables.REPORT.columns)}') AS line")
     )
 
 

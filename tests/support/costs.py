@@ -7,7 +7,7 @@ from uuid import uuid4
 
 @contextmanager
 def costs(spark):
-    """The block's ``shuffled_rows``, ``shuffled_bytes``, ``spilled_bytes`` and ``tasks``."""
+    """The block's ``shuffled_rows``, ``shuffled_bytes``, ``memory_bytes`` and ``tasks``."""
     context, tag, totals = spark.sparkContext, uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -23,7 +23,7 @@ def costs(spark):
             totals.update(
                 shuffled_rows=stage.shuffleWriteRecords(),
                 shuffled_bytes=stage.shuffleWriteBytes(),
-                spilled_bytes=stage.diskBytesSpilled(),
+                memory_bytes=stage.peakExecutionMemory(),
                 tasks=stage.numCompleteTasks(),
             )
     assert totals["tasks"]

@@ -5,6 +5,7 @@ import pytest
 from fraudmart import schemas
 from fraudmart.paths import SharedPath
 from fraudmart.plans.daily_load import run_daily_load
+from fraudmart.plans.export import export_days, read_export
 from fraudmart.plans.rollback import changed_keys
 from fraudmart.rules import cities, documents
 from fraudmart.sources.contents import read_contents
@@ -129,3 +130,17 @@ def test_a_single_delivery_is_read_from_its_source_once(spark, warehouse):
     empty = (Feed(frame(spark, s, []), []) for s in (schemas.TERMINAL_FEED, schemas.BLACKLIST_FEED))
     run_daily_load(warehouse, Deliveries(Feed(source, [day(1)]), *empty))
     assert rows_read.value == warehouse.read(tables.TRANSACTIONS).count() == ROWS
+
+
+def test_cumulative_exports_are_written_without_holding_their_lines(spark, warehouse, tmp_path):
+    report = feed_of(spark).selectExpr(
+        "transaction_date AS event_dt",
+        *(f"card_num AS {name}" for name in ("passport", "fio", "phone", "event_type")),
+        "batch_date + int(row_id % 4) AS report_dt",
+    )
+    warehouse.replace({tables.REPORT: report})
+    with costs(spark) as cost:
+        export_days(warehouse.latest(), tmp_path / "reports", [day(n) for n in range(5)])
+    for n in range(5):
+        assert read_export(spark, tmp_path / "reports", day(n)).count() == n * ROWS / 4
+    assert cost["memory_bytes"] < 100 * ROWS
