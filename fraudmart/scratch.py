@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.paths import OwnFolder, SharedPath
 
+# The codec of every Parquet file that is written. Spark's default leaves them far larger.
+COMPRESSION = "zstd"
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -61,5 +64,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(path))
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(str(path), compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path.pattern)

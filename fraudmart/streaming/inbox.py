@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fraudmart.paths import Location, SharedPath
+from fraudmart.scratch import COMPRESSION
 
 
 class Inbox:
@@ -26,7 +27,7 @@ class Inbox:
         """Add one or more complete deliveries, later than all that came before."""
         name = f"delivery-{uuid.uuid4().hex}"
         hidden = self._root / f"_{name}"
-        rows.write.parquet(str(hidden))
+        rows.write.parquet(str(hidden), compression=COMPRESSION)
         hidden.move_to(self._root / name)
 
     def stream(self) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fraudmart.paths import Location, OwnFolder, SharedPath
+from fraudmart.scratch import COMPRESSION
 from fraudmart.session import in_parallel
 from fraudmart.warehouse.tables import Table
 
@@ -191,10 +192,10 @@ class Update(State):
         if table.day_column:
             # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
             by_day = rows.hint("rebalance", table.day_column) if rebalance else rows
-            by_day.write.parquet(str(target), "append", partitionBy=table.day_column)
+            by_day.write.parquet(str(target), "append", table.day_column, COMPRESSION)
             written = [f"{name}/{day}" for day in target.names() if "=" in day]
         else:
-            rows.write.parquet(str(target), "append")
+            rows.write.parquet(str(target), "append", compression=COMPRESSION)
             written = [name]
         self.folders[table.name] = keep + written
         return self.scan(table, written)

@@ -11,6 +11,7 @@ from fraudmart.rules import cities, documents
 from fraudmart.sources.contents import read_contents
 from fraudmart.sources.feeds import Deliveries, Feed
 from fraudmart.sources.landing import LandingArea
+from fraudmart.streaming.inbox import Inbox
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.store import Warehouse
 from fraudmart.warehouse.terminals import history_of
@@ -144,3 +145,10 @@ def test_cumulative_exports_are_written_without_holding_their_lines(spark, wareh
     for n in range(5):
         assert read_export(spark, tmp_path / "reports", day(n)).count() == n * ROWS / 4
     assert cost["memory_bytes"] < 100 * ROWS
+
+
+def test_deliveries_and_tables_take_less_room_than_their_text(spark, warehouse, tmp_path):
+    Inbox(spark, tmp_path / "inbox", schemas.TRANSACTION_FEED).publish(feed_of(spark))
+    warehouse.replace({tables.TRANSACTIONS: with_transaction_day(feed_of(spark))})
+    for folder in (SharedPath(spark, tmp_path / "inbox"), warehouse.root):
+        assert 0 < sum(folder.data_file_sizes()) < 55 * ROWS
