@@ -57,7 +57,10 @@ def with_previous(
     depth: int = 1,
 ) -> DataFrame:
     """Add ``previous_1`` to ``previous_<depth>``: structs of the earlier rows' ``columns``."""
-    sliced, _ = slice_groups(rows, keys, order, overlap=depth)
+    sliced, is_cut = slice_groups(rows, keys, order, overlap=depth)
+    if is_cut:
+        # Left to the window, the shuffle would carry the columns twice: also in their struct.
+        sliced = sliced.repartition(*keys, SLICE)
     window = _over([*keys, SLICE], order)
     previous = [f"lag(_row, {back}) {window} AS previous_{back}" for back in range(1, depth + 1)]
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.measures import DECLINED, SUCCEEDED, total
-from fraudmart.operators.joins import skew_join
+from fraudmart.operators.joins import skew_join, sparse_join
 from fraudmart.operators.ordered import Running, with_previous, with_running
 from fraudmart.rules import hits
 from fraudmart.scratch import materialize
@@ -28,7 +28,7 @@ _STEP = ("transaction_date", "amount", "oper_result")
 
 
 def _with_predecessors(transactions: DataFrame, within: Sequence[str], depth: int) -> DataFrame:
-    needed = dict.fromkeys([*within, *ORDER, *COLUMNS])
+    needed = dict.fromkeys([*within, *ORDER, *_STEP])
     rows = transactions.selectExpr(*needed).dropna(subset=[*within, "transaction_date"])
     return with_previous(rows, within, ORDER, _STEP, depth)
 
@@ -55,20 +55,29 @@ def probing_chains(
     breaks it. On busy traffic ``CARD_AND_DAY`` is the more telling setting.
     """
     first = f"previous_{chain_length - 1}"
-    return (
+    ends = (
         _with_predecessors(transactions, within, chain_length - 1)
         .where(_ends_chain(chain_length))
         .where(f"transaction_date <= {first}.transaction_date + INTERVAL {limit_seconds} SECONDS")
-        .selectExpr(
-            "transaction_id",
-            "card_num",
-            "transaction_date",
-            "CAST(transaction_date AS DATE) AS transaction_day",
-            "amount",
-            f"{first}.transaction_date AS started_at",
-            f"{first}.amount AS first_amount",
-        )
     )
+    if "card_num" not in within:
+        ends = _with_cards(ends, transactions)
+    return ends.selectExpr(
+        "transaction_id",
+        "card_num",
+        "transaction_date",
+        "CAST(transaction_date AS DATE) AS transaction_day",
+        "amount",
+        f"{first}.transaction_date AS started_at",
+        f"{first}.amount AS first_amount",
+    )
+
+
+def _with_cards(ends: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Look up the cards of the few chains, which spares the sort every other row's card."""
+    place = F.struct(*ORDER).alias("place")
+    cards = transactions.select(place, "card_num")
+    return sparse_join(cards, ends.select("*", place), "place").distinct()
 
 
 def probing_hits(chains: DataFrame, owners: DataFrame, *leading: str) -> DataFrame:

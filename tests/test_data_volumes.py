@@ -3,11 +3,12 @@
 import pytest
 
 from fraudmart import schemas
+from fraudmart.functions.measures import DECLINED
 from fraudmart.paths import SharedPath
 from fraudmart.plans.daily_load import run_daily_load
 from fraudmart.plans.export import export_days, read_export
 from fraudmart.plans.rollback import changed_keys
-from fraudmart.rules import cities, documents
+from fraudmart.rules import cities, documents, probing
 from fraudmart.sources.contents import read_contents
 from fraudmart.sources.feeds import Deliveries, Feed
 from fraudmart.sources.landing import LandingArea
@@ -152,3 +153,18 @@ def test_deliveries_and_tables_take_less_room_than_their_text(spark, warehouse,
     warehouse.replace({tables.TRANSACTIONS: with_transaction_day(feed_of(spark))})
     for folder in (SharedPath(spark, tmp_path / "inbox"), warehouse.root):
         assert 0 < sum(folder.data_file_sizes()) < 55 * ROWS
+
+
+def test_cards_are_not_sorted_with_the_whole_day(session):
+    declined = DECLINED.partition("=")[2]
+    feed = feed_of(
+        session,
+        transaction_id="nullif(string(id), '2')",
+        oper_result=f"if(id % 80 < 2, {declined}, 'SUCCESS')",
+        amount="100 - id % 80",
+    )
+    with costs(session) as cost:
+        chains = probing.probing_chains(with_transaction_day(feed))
+        found = bag(chains.select("transaction_id", "card_num"))
+    assert found == bag(feed.where("row_id % 80 = 2").select("transaction_id", "card_num"))
+    assert cost["shuffled_bytes"] < 60 * ROWS
