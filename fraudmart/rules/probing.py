@@ -82,7 +82,7 @@ def _with_cards(ends: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def probing_hits(chains: DataFrame, owners: DataFrame, *leading: str) -> DataFrame:
     """A report row for each chain and each owner of the card that succeeded."""
-    owned = skew_join(chains, owners, "card_num")
+    owned = sparse_join(owners, chains, "card_num")
     return hits.report_rows(owned.withColumn("event_type", F.lit(hits.AMOUNT_PROBING)), *leading)
 
 

@@ -46,7 +46,7 @@ def fraud_report(inputs: RuleInputs) -> DataFrame:
     (owners, city_hits), chains = in_parallel(
         transactions.sparkSession,
         owners_and_city_hits,
-        lambda: materialize(probing.probing_chains(transactions)),
+        lambda: probing.probing_chains(transactions),
     )
     return (
         documents.invalid_document_hits(transactions, owners, last_day=inputs.last_day)

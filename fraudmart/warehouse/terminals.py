@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from fraudmart import schemas
 from fraudmart.operators.history import IS_OPEN, OPEN_DAY, Dimension, apply_snapshots, rewound
-from fraudmart.operators.joins import skew_join
+from fraudmart.operators.joins import possibly_among, skew_join
 from fraudmart.operators.ranking import first_per_key
+from fraudmart.scratch import materialize
 from fraudmart.session import in_parallel
 from fraudmart.sources.feeds import DELIVERY_ORDER, Feed
 from fraudmart.warehouse import tables
@@ -29,7 +30,10 @@ def listed_terminals(snapshots: DataFrame) -> DataFrame:
 
 def rejected_terminals(snapshots: DataFrame) -> DataFrame:
     """The other rows, with the ``reason``."""
-    others = snapshots.join(listed_terminals(snapshots), [*DELIVERY_ORDER], "anti")
+    counts = snapshots.groupBy("terminal_id", "batch_date").count()
+    faulty = materialize(counts.where("count > 1 OR terminal_id IS NULL"))
+    suspects = possibly_among(snapshots, faulty, "terminal_id, batch_date", faulty.count())
+    others = suspects.join(listed_terminals(suspects), [*DELIVERY_ORDER], "anti")
     reason = F.expr("if(terminal_id IS NULL, 'null_id', 'repeat_in_batch')")
     return others.select(*snapshots.columns, reason.alias("reason"))
 

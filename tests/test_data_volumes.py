@@ -15,7 +15,7 @@ from fraudmart.sources.landing import LandingArea
 from fraudmart.streaming.inbox import Inbox
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.store import Warehouse
-from fraudmart.warehouse.terminals import history_of
+from fraudmart.warehouse.terminals import history_of, rejected_terminals
 from fraudmart.warehouse.transactions import append_transactions, with_transaction_day
 from tests.support.costs import costs
 from tests.support.tables import bag, day, frame
@@ -168,3 +168,16 @@ def test_cards_are_not_sorted_with_the_whole_day(session):
         found = bag(chains.select("transaction_id", "card_num"))
     assert found == bag(feed.where("row_id % 80 = 2").select("transaction_id", "card_num"))
     assert cost["shuffled_bytes"] < 60 * ROWS
+
+
+def test_only_faulty_terminal_rows_are_shuffled_whole(session):
+    snapshots = feed_of(session).selectExpr(
+        "row_id",
+        "batch_date",
+        f"if(row_id = 500, NULL, string(row_id % {ROWS - 1})) AS terminal_id",
+        "card_num AS terminal_address",
+    )
+    with costs(session) as cost:
+        rejected = {row.row_id: row.reason for row in rejected_terminals(snapshots).collect()}
+    assert rejected == {500: "null_id", ROWS - 1: "repeat_in_batch"}
+    assert cost["shuffled_bytes"] < 30 * ROWS
