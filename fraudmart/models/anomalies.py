@@ -32,17 +32,19 @@ def ranked_anomalies(transactions: DataFrame, master: MasterData, history: DataF
     shown = ["transaction_id", "client_id", "transaction_date", "amount", "terminal_city"]
     rows = materialize(
         skew_join(located, card_holders(master), "card_num").selectExpr(
-            *shown,
-            "ln(1 + abs(double(amount))) AS log_amount",
-            *(f"{value} AS {trait}" for trait, value in _TRAITS.items()),
+            *shown, *(f"{value} AS {trait}" for trait, value in _TRAITS.items())
         )
     )
+    # Logarithms do not compress, so they are taken where needed rather than stored and shuffled.
+    log_amount = F.expr("ln(1 + abs(double(amount))) AS log_amount")
+    habits = _client_habits(rows.select("*", log_amount))
     surprises = {
         "amount": "coalesce(pow(greatest(log_amount - usual, 0), 2) / (2 * variance), 0)",
         **{trait: f"{trait}_surprise" for trait in _TRAITS},
     }
     reasons = ", ".join(f"struct({size} AS n, '{why}' AS why)" for why, size in surprises.items())
-    scored = skew_join(rows, _client_habits(rows), ["client_id", *_TRAITS]).selectExpr(
+    compared = skew_join(rows, habits, ["client_id", *_TRAITS]).select("*", log_amount)
+    scored = compared.selectExpr(
         *shown,
         f"round({' + '.join(surprises.values())}, 6) AS anomaly_score",
         f"greatest({reasons}).why AS main_reason",
@@ -71,12 +73,16 @@ def _client_habits(rows: DataFrame) -> DataFrame:
             F.expr("sum(log_amount) AS total"),
             F.expr("sum(log_amount * log_amount) AS squares"),
         )
+        # The windows over a whole client come first, so that the others reuse their shuffle.
         .selectExpr(
-            "client_id",
-            *_TRAITS,
-            *(f"ln({summed('n')} / {summed('n', trait)}) AS {trait}_surprise" for trait in _TRAITS),
+            *("client_id", *_TRAITS, "n"),
+            f"{summed('n')} AS operations",
             *(f"{summed(value)} AS {value}" for value in ("amounts", "total", "squares")),
         )
+        .selectExpr(
+            "*",
+            *(f"ln(operations / {summed('n', trait)}) AS {trait}_surprise" for trait in _TRAITS),
+        )
         .withColumn("usual", F.expr("try_divide(total, amounts)"))
         .withColumn("variance", F.expr(variance))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudmart.dataset import Dataset, latest_day
 from fraudmart.models import anomalies, fraud_score, segments
 from fraudmart.scratch import materialize, scratch_path
+from fraudmart.warehouse.transactions import first_deliveries_in_place
 
 
 def fraud_score_model(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,4 +36,5 @@ def card_behaviour_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def transaction_anomaly_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All clients' transactions, ranked by how unusual each is for its client."""
     data = Dataset(spark, sf_dir)
-    return anomalies.ranked_anomalies(data.transactions, data.master, data.terminal_history)
+    dated = first_deliveries_in_place(data.transaction_feed).where("transaction_date IS NOT NULL")
+    return anomalies.ranked_anomalies(dated, data.master, data.terminal_history)

@@ -35,6 +35,12 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return with_transaction_day(first_per_key(identified, ["transaction_id"], DELIVERY_ORDER))
 
 
+def first_deliveries_in_place(feed: DataFrame) -> DataFrame:
+    """``first_deliveries`` from three scans, shuffling only the ids and the contested rows."""
+    suspects, clear = _split_off_repeats(feed)
+    return first_deliveries(suspects).unionByName(with_transaction_day(clear))
+
+
 def first_deliveries_between(feed: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The part of ``first_deliveries`` that is dated in a range of days.
 

@@ -16,7 +16,12 @@ from fraudmart.streaming.inbox import Inbox
 from fraudmart.warehouse import tables
 from fraudmart.warehouse.store import Warehouse
 from fraudmart.warehouse.terminals import history_of, rejected_terminals
-from fraudmart.warehouse.transactions import append_transactions, with_transaction_day
+from fraudmart.warehouse.transactions import (
+    append_transactions,
+    first_deliveries,
+    first_deliveries_in_place,
+    with_transaction_day,
+)
 from tests.support.costs import costs
 from tests.support.tables import bag, day, frame
 
@@ -181,3 +186,12 @@ def test_only_faulty_terminal_rows_are_shuffled_whole(session):
         rejected = {row.row_id: row.reason for row in rejected_terminals(snapshots).collect()}
     assert rejected == {500: "null_id", ROWS - 1: "repeat_in_batch"}
     assert cost["shuffled_bytes"] < 30 * ROWS
+
+
+def test_first_rows_are_found_without_shuffling_the_uncontested_ones(session):
+    feed = feed_of(session, transaction_id=f"if(id = 500, NULL, string(id % {ROWS - 100}))")
+    feed = feed.union(feed.where("row_id = 700"))
+    with costs(session) as cost:
+        firsts = bag(first_deliveries_in_place(feed))
+    assert firsts == bag(first_deliveries(feed))
+    assert cost["shuffled_bytes"] < 30 * ROWS
